@@ -1,5 +1,7 @@
 """Small DataFrame helpers used throughout the library."""
 
+import json
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -7,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from facetry.errors import ConfigError
 
@@ -15,13 +17,28 @@ from facetry.errors import ConfigError
 MAX_METADATA_ROWS = 100_000
 
 
-def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_frame(
+    spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str
+) -> DataFrame:
     """A few rows of metadata as a local relation, which needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True))
+        for row in rows
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def literal_list(values: Iterable[object], element_type: str) -> Column:
+    """Some values as a constant array column, built in one step however many they are."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def literal_lookup(entries: Mapping[str, object], value_type: str) -> Column:
+    """A small dictionary, whose values may be nested, as a constant map column."""
+    return F.from_json(F.lit(json.dumps(dict(entries))), f"map<string, {value_type}>")
+
+
 def collect_metadata(frame: DataFrame, what: str) -> list[Row]:
     """Collect a metadata table, refusing one that is too large to be metadata."""
     rows = frame.limit(MAX_METADATA_ROWS + 1).collect()
@@ -30,14 +47,43 @@ def collect_metadata(frame: DataFrame, what: str) -> list[Row]:
     return rows
 
 
+def find_field(schema: StructType, name: str) -> StructField | None:
+    """The field that SQL would take ``name`` to mean: spelt exactly so, else in another case."""
+    if name in schema.names:
+        return schema[name]
+    return next((field for field in schema if field.name.lower() == name.lower()), None)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def union_named(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """Stack frames, with each one's name in a new first column."""
+    return union_all(
+        frame.select(F.lit(name).alias(name_column), "*") for name, frame in frames.items()
+    )
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of the conditions; true if there are none."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def named(**values: Column) -> list[Column]:
+    """The values under the given names, for ``select`` or ``agg``."""
+    return [value.alias(name) for name, value in values.items()]
+
+
 def record(**fields: Column) -> Column:
     """A struct with the given field names."""
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
+    return F.struct(*named(**fields))
 
 
 def fan_out(variants: Sequence[Mapping[str, Column]]) -> Column:

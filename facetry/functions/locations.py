@@ -5,12 +5,13 @@ Genome Browser at UCSC" (Genome Research, 2002), with their extension to longer
 """
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from facetry.errors import ConfigError
-from facetry.frames import record
+from facetry.frames import any_of, record
 from facetry.functions.text import null_if_empty
 
 # region:start-end with an optional strand, such as chr1:100-900:+
@@ -70,14 +71,9 @@ def feature_bin(start: Column, end: Column) -> Column:
     return F.when((start >= 1) & (start <= end), F.coalesce(*fitting)).cast("int")
 
 
-def candidate_bin_ranges(start: Column, end: Column) -> Column:
-    """The bins in which a feature overlapping a location can lie.
-
-    Gives one ``(family, shift, first_bin, last_bin)`` per level. Both families are needed, as a
-    feature may start within reach of the standard bins and end beyond it.
-    """
+def _bin_ranges(start: Column, end: Column) -> Iterator[Column]:
+    """Per level, the bins that a location touches; null for a family that it lies beyond."""
     first = F.greatest(start.cast("bigint"), F.lit(1)) - 1
-    ranges = []
     for family, (limit, levels) in BIN_FAMILIES.items():
         last = F.least(end.cast("bigint"), F.lit(limit)) - 1
         in_reach = start.isNotNull() & end.isNotNull() & (first <= last)
@@ -88,5 +84,19 @@ def candidate_bin_ranges(start: Column, end: Column) -> Column:
                 first_bin=(F.shiftright(first, shift) + offset).cast("int"),
                 last_bin=(F.shiftright(last, shift) + offset).cast("int"),
             )
-            ranges.append(F.when(in_reach, bins))
-    return F.array_compact(F.array(*ranges))
+            yield F.when(in_reach, bins)
+
+
+def candidate_bin_ranges(start: Column, end: Column) -> Column:
+    """The bins in which a feature overlapping a location can lie.
+
+    Gives one ``(family, shift, first_bin, last_bin)`` per level. Both families are needed, as a
+    feature may start within reach of the standard bins and end beyond it.
+    """
+    return F.array_compact(F.array(*_bin_ranges(start, end)))
+
+
+def in_candidate_bins(stored_bin: Column, start: Column, end: Column) -> Column:
+    """Whether a bin is among the candidates for a location, whose ends may be in either order."""
+    ranges = _bin_ranges(F.least(start, end), F.greatest(start, end))
+    return any_of(stored_bin.between(bins["first_bin"], bins["last_bin"]) for bins in ranges)

@@ -73,6 +73,8 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
 
 def as_number(value: Column, data_type: T.DataType) -> Column:
     """The value as a finite double, or null if it is none. Bad text never fails the job."""
+    if isinstance(data_type, T.IntegralType):
+        return value.cast("double")
     if isinstance(data_type, T.StringType):
         number = F.when(value.rlike(DECIMAL_PATTERN), value.try_cast("double"))
     elif isinstance(data_type, T.NumericType):

@@ -27,11 +27,17 @@ class Ordered:
 
     @classmethod
     def by(cls, rows: DataFrame, order: Sequence[Column | str], group: Sequence[str] = ()) -> Self:
-        """Slice ``rows``. Rows that tie in ``order`` share a slice, so aggregate mass ties first.
+        """Slice ``rows`` and store the slices, so that all readers agree on their borders.
 
-        Slice borders are sampled, and the slices are stored so that all readers agree on them.
+        The partition that a row comes from breaks ties, so even a flood of identical rows is
+        spread over several slices.
         """
-        sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
+        sliced = (
+            rows.withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange(*group, *order, "_origin")
+            .withColumn(_SLICE, F.spark_partition_id())
+            .drop("_origin")
+        )
         return cls(materialize(sliced), tuple(order), tuple(group))
 
     @property
@@ -98,12 +104,9 @@ def number_rows(
 ) -> DataFrame:
     """Add the bigint column ``name``: each row's place in its group, from 1 without gaps.
 
-    Rows that tie take consecutive places. The partition they come from breaks the tie, so even
-    a flood of identical rows is spread over several slices.
+    Rows that tie take consecutive places.
     """
-    spread = rows.withColumn("_origin", F.spark_partition_id())
-    ordered = Ordered.by(spread, [*order, "_origin"], group)
-    return ordered.running_sum(**{name: F.lit(1)}).rows.drop("_origin")
+    return Ordered.by(rows, order, group).running_sum(**{name: F.lit(1)}).rows
 
 
 def top_per_group(

@@ -1,17 +1,23 @@
-"""An equi-join that spreads hot keys over many tasks."""
+"""Equi-joins that spread hot keys over many tasks.
+
+A first job counts the rows per key, reading only the key columns. For each hot key, one side is
+then cut into pieces and the other copied to every piece. Adaptive execution cannot stand in for
+this: it does not split a join whose other side was just aggregated, and it weighs a key by its
+input, not by the pairs it produces.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from facetry.frames import literal_frame
+from facetry.frames import literal_frame, union_all
 from facetry.functions.text import column
 
 # Session setting: how many rows one key may make a task read or produce before it is split.
-ROWS_PER_TASK_SETTING = "spark.facetry.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 1_000_000
+ROWS_PER_KEY_SETTING = "spark.facetry.rowsPerKey"
+DEFAULT_ROWS_PER_KEY = 50_000
 
 # Bounds the broadcast list of keys to split. A key that misses the list is joined unsplit, and
 # holds less than one part in this many of the work.
@@ -20,50 +26,77 @@ MAX_HOT_KEYS = 10_000
 _SPREAD_SCHEMA = "_key_hash bigint, _pieces int, _split_left boolean"
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's size estimate of ``frame`` is within the session's broadcast threshold."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
+
+    ``how`` is inner, left, left_semi or left_anti. A small table is left to Spark to broadcast,
+    and few rows hold no key worth splitting; otherwise the keys of ``rows`` are read twice.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"lookup_join does not support {how!r} joins")
+    is_small = fits_broadcast(table) or fits_broadcast(rows)
+    return _join(rows, table, keys, how, [] if is_small else _hot_keys(rows, None, keys))
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """``left.join(right, keys, how)``, safe when one key holds much of the data.
+    """An inner or left join in which a key may be hot on either side, or on both.
 
-    A first job counts the rows per key, reading only the key columns. For each hot key, one
-    side is then cut into pieces and the other copied to every piece. Adaptive execution cannot
-    stand in for this: it does not split a join whose other side was just aggregated, and it
-    weighs a key by its input, not by the pairs it produces.
-
-    An inner join may be hot on either side. For ``left``, ``left_semi`` and ``left_anti``, the
-    right side must have few rows per key. Both inputs are evaluated twice, so pass scans or
-    materialized frames. The left columns keep their order.
+    The keys of both inputs are read twice, so pass scans or materialized frames.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in ("inner", "left"):
         raise ValueError(f"skew_join does not support {how!r} joins")
-    if any(dict(left.dtypes)[key] != dict(right.dtypes)[key] for key in keys):
-        raise TypeError(f"the join keys {list(keys)} must have the same types on both sides")
+    hot_keys = _hot_keys(left, right, keys)
+    if how == "inner" or not hot_keys:
+        return _join(left, right, keys, how, hot_keys)
+    # An outer join would report a copied row as unmatched in every piece that stayed empty.
+    present = right.select(*map(column, keys)).distinct()
+    unmatched = lookup_join(left, present, keys, "left_anti")
+    return union_all([_join(left, right, keys, "inner", hot_keys), unmatched])
+
+
+def _shuffle_tasks(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot_keys: list[T.Row]
+) -> DataFrame:
+    """The join with the hot keys split. The left columns keep their order."""
     output = list(left.columns)
     if how in ("inner", "left"):
         output += [name for name in right.columns if name not in keys]
-
-    spark = left.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = _hot_keys(left, right if how == "inner" else None, keys, max_pieces=4 * tasks)
     if hot_keys:
-        spread = F.broadcast(literal_frame(spark, hot_keys, _SPREAD_SCHEMA))
-        left = _salted(left, keys, spread, is_left=True)
-        right = _salted(right, keys, spread, is_left=False)
+        spread = F.broadcast(literal_frame(left.sparkSession, hot_keys, _SPREAD_SCHEMA))
+        key_types = {key: left.schema[key].dataType for key in keys}
+        left = _salted(left, key_types, spread, is_left=True)
+        right = _salted(right, key_types, spread, is_left=False)
         keys = [*keys, "_salt"]
         if how == "inner":
             # A fixed number of tasks keeps small pieces with a large output from being merged.
+            tasks = _shuffle_tasks(left)
             left, right = (side.repartition(tasks, *map(column, keys)) for side in (left, right))
     return left.join(right, list(keys), how).select(*map(column, output))
 
 
-def _hot_keys(
-    left: DataFrame, right: DataFrame | None, keys: Sequence[str], max_pieces: int
-) -> list[T.Row]:
+def _key_hash(key_types: dict[str, T.DataType]) -> Column:
+    """Hashed in the left side's types, so that equal keys get equal hashes on both sides."""
+    return F.xxhash64(*[column(key).try_cast(data_type) for key, data_type in key_types.items()])
+
+
+def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> list[T.Row]:
     """The heaviest keys, each with its number of pieces and the side to cut."""
-    rows_per_task = int(
-        left.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))
-    )
-    key_hash = F.xxhash64(*map(column, keys)).alias("key_hash")
+    limit = int(left.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
+    key_hash = _key_hash({key: left.schema[key].dataType for key in keys}).alias("key_hash")
     sides = left.select(key_hash, F.lit(True).alias("is_left"))
     if right is not None:
         sides = sides.union(right.select(key_hash, F.lit(False)))
@@ -72,9 +105,9 @@ def _hot_keys(
         F.greatest(left_rows.cast("double") * right_rows, left_rows + right_rows).alias("work"),
         (left_rows >= right_rows).alias("split_left"),
     )
-    pieces = F.ceil(F.least(F.col("work") / rows_per_task, F.lit(max_pieces))).cast("int")
+    pieces = F.ceil(F.least(F.col("work") / limit, F.lit(4 * _shuffle_tasks(left)))).cast("int")
     return (
-        weighed.where(F.col("work") > rows_per_task)
+        weighed.where(F.col("work") > limit)
         .orderBy(F.desc("work"))
         .limit(MAX_HOT_KEYS)
         .select("key_hash", pieces, "split_left")
@@ -82,19 +115,21 @@ def _hot_keys(
     )
 
 
-def _salted(side: DataFrame, keys: Sequence[str], spread: DataFrame, is_left: bool) -> DataFrame:
+def _salted(
+    side: DataFrame, key_types: dict[str, T.DataType], spread: DataFrame, is_left: bool
+) -> DataFrame:
     """Add ``_salt``: one piece per row where this side is cut, every piece where it is copied.
 
     The piece depends on a row's content and on the partition it comes from. Identical rows are
     spread too, and a task that is run again gives each row the same piece as before.
     """
     content = [
-        column(field.name)
-        for field in side.schema
-        if isinstance(field.dataType, T.StringType | T.NumericType | T.BinaryType)
+        column(name)
+        for name, data_type in side.dtypes
+        if "map<" not in data_type and "variant" not in data_type
     ]
     tagged = side.withColumns(
-        {"_key_hash": F.xxhash64(*map(column, keys)), "_origin": F.spark_partition_id()}
+        {"_key_hash": _key_hash(key_types), "_origin": F.spark_partition_id()}
     )
     pieces = F.col("_pieces")
     salts = (
@@ -105,9 +140,3 @@ def _salted(side: DataFrame, keys: Sequence[str], spread: DataFrame, is_left: bo
     return tagged.join(spread, "_key_hash", "left").select(
         *map(column, side.columns), F.explode(salts).alias("_salt")
     )
-
-
-def known_values(rows: DataFrame, key: str, values: DataFrame, flag: str) -> DataFrame:
-    """``rows`` with a column ``flag`` that says whether ``key`` is among the distinct ``values``."""
-    marked = values.toDF(key).withColumn(flag, F.lit(True))
-    return skew_join(rows, marked, [key], "left").withColumn(flag, F.col(flag).isNotNull())

@@ -2,6 +2,9 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,13 +30,24 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-def map_concurrently[K, V](
-    spark: SparkSession, action: Callable[[K], V], keys: Iterable[K]
-) -> dict[K, V]:
-    """Run ``action`` for each key on a few threads, so that their Spark jobs share the cluster.
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions on a few threads, so that their Spark jobs share the cluster.
 
-    If an action fails, the others still finish before its error is raised.
+    Returns their results in order. If one fails, the others still finish before its error is
+    raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
-    return {key: future.result() for key, future in futures.items()}
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [future.result() for future in futures]
+
+
+def map_concurrently[K, V](
+    spark: SparkSession, action: Callable[[K], V], keys: Iterable[K]
+) -> dict[K, V]:
+    """``{key: action(key)}``, with the actions run as by ``run_concurrently``."""
+    keys = list(keys)
+    results = run_concurrently(spark, *[partial(action, key) for key in keys])
+    return dict(zip(keys, results, strict=True))

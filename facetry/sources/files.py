@@ -42,12 +42,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, not a folder, lies at ``path``."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names with the prefix directly inside ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

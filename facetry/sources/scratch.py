@@ -1,9 +1,10 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import atexit
-import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,27 +13,43 @@ from facetry.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_local_root_lock = threading.Lock()
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_lock = threading.Lock()
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """The session's shared scratch folder. Only a local session may go without naming one."""
+def shared_folder(spark: SparkSession) -> str:
+    """The session's shared folder. Only a local session may go without naming one."""
     context = spark.sparkContext
-    with _local_root_lock:
-        root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if root:
-            return root
+    with _lock:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if folder:
+            return folder
         if context.master.partition("[")[0] != "local":
             raise ConfigError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        own_root = tempfile.mkdtemp(prefix="facetry-")
-        atexit.register(shutil.rmtree, own_root, ignore_errors=True)
-        context.setCheckpointDir(own_root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="facetry-"))
         return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the scratch folder that nothing else uses."""
-    return files.join(scratch_root(spark), f"{purpose}-{files.unique_suffix()}")
+    """A path in the scratch space that nothing else uses."""
+    parent = _temporary_folder.get() or files.join(shared_folder(spark), "facetry")
+    return files.join(parent, f"{purpose}-{files.unique_suffix()}")
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch output in a new folder, and remove that folder afterwards.
+
+    DataFrames from the block must be written or collected inside it. Outside such a block,
+    scratch output stays, as Spark's own checkpoints do.
+    """
+    folder = files.OwnFolder(spark, shared_folder(spark), "facetry")
+    token = _temporary_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

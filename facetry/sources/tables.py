@@ -34,9 +34,18 @@ def _explaining_missing(path: str) -> Iterator[None]:
         raise ConfigError(f"nothing found at {path}") from error
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a folder of tables, with its own schema."""
-    return read_source(spark, files.join(data_dir, f"{name}.parquet"))
+def table_path(folder: str, name: str) -> str:
+    """Where the Parquet table ``name`` lies in a folder of tables."""
+    return files.join(folder, f"{name}.parquet")
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str | None = None
+) -> DataFrame:
+    """The Parquet table ``name`` of a folder of tables, by default with its own schema."""
+    path = table_path(data_dir, name)
+    with _explaining_missing(path):
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def read_source(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -60,11 +69,6 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     )
 
 
-def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
-    """Write CSV files with a header, in the dialect that ``read_csv`` reads."""
-    rows.write.options(**CSV_DIALECT).csv(path, header=True, lineSep="\n", compression=compression)
-
-
 def read_value_list(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file, as the column ``entry``."""
     with _explaining_missing(path):

@@ -1,6 +1,6 @@
 """Numbered Parquet outputs in one folder, each of them written completely or not at all."""
 
-import re
+from collections import deque
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,28 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 from facetry.sources import files
 from facetry.sources.tables import write_dataset
 
-_COMMIT_MARKER = re.compile(r"_(v(\d+)-[0-9a-f]+)\.committed")
+_ROWS, _MARKER = "rows.parquet", "_COMMITTED"
 
 
 class Versions:
     """The snapshots of a table, or the batches of a stream, as numbered subfolders.
 
     Every attempt writes a subfolder of its own and counts only once its marker exists. A failed
-    write therefore leaves earlier versions readable, and nothing is renamed or overwritten.
-    One writer at a time is assumed.
+    write therefore leaves earlier versions readable, and nothing is overwritten. With ``keep``,
+    only that many of the versions written through this object are retained. One writer at a
+    time is assumed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep: int | None = None):
         self._spark = spark
         self._folder = folder
+        self._keep = keep
+        self._written: deque[files.OwnFolder] = deque()
+        self._seen_committed: set[str] = set()
 
     def _committed(self) -> dict[int, str]:
-        markers = map(_COMMIT_MARKER.fullmatch, files.list_names(self._spark, self._folder))
-        return {int(found[2]): files.join(self._folder, found[1]) for found in markers if found}
+        self._seen_committed = {
+            name
+            for name in files.list_names(self._spark, self._folder, prefix="v-")
+            if name in self._seen_committed
+            or files.exists(self._spark, files.join(self._folder, f"{name}/{_MARKER}"))
+        }
+        return {
+            int(name.split("-")[1]): files.join(self._folder, f"{name}/{_ROWS}")
+            for name in sorted(self._seen_committed)
+        }
 
     def numbers(self) -> list[int]:
         """The committed versions, oldest first."""
-        return sorted(self._committed())
+        return list(self._committed())
 
     def commit(self, rows: DataFrame, number: int | None = None) -> int:
         """Store ``rows`` as version ``number``, by default the next one, and return the number.
@@ -43,9 +55,13 @@ class Versions:
             # A replayed batch must still be consumed, or its state stores would not advance.
             rows.write.format("noop").mode("append").save()
             return number
-        attempt = f"v{number:010d}-{files.unique_suffix()}"
-        write_dataset(rows, files.join(self._folder, attempt))
-        files.write_text(self._spark, files.join(self._folder, f"_{attempt}.committed"), "")
+        attempt = files.OwnFolder(self._spark, self._folder, f"v-{number:010d}")
+        write_dataset(rows, files.join(attempt.path, _ROWS))
+        files.write_text(self._spark, files.join(attempt.path, _MARKER), "")
+        if self._keep is not None:
+            self._written.append(attempt)
+            if len(self._written) > self._keep:
+                self._written.popleft().remove()
         return number
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
