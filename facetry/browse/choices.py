@@ -1,0 +1,87 @@
+"""Counting the rows of many multi-choice selections without comparing rows with selections.
+
+A selection such as "one of these drugs, in one of these countries" is a sum of *combinations*,
+each with one value per restricted column. The rows are rolled up to each set of columns that
+some selection restricts, its *shape*, and every combination looks up its total by equality.
+"""
+
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from facetry.frames import collect_metadata, literal_list
+from facetry.operators.skew import lookup_join
+
+# Up to this many combinations, their 8-byte hashes are broadcast to skip totals nobody asked for.
+MAX_BROADCAST_COMBINATIONS = 4_000_000
+
+
+def shape_of(restricted: Sequence[Column]) -> Column:
+    """A bigint with one bit per condition that is true."""
+    bits = (F.when(flag, 1 << bit).otherwise(0) for bit, flag in enumerate(restricted))
+    return reduce(operator.add, bits, F.lit(0).cast("bigint"))
+
+
+def in_shape(bit: int) -> Column:
+    """Whether that bit of the column ``shape`` is set."""
+    return F.col("shape").bitwiseAND(1 << bit) != 0
+
+
+def combination_count(allowed: Sequence[Column]) -> Column:
+    """The number of combinations in lists of allowed values, of which null allows anything."""
+    sizes = (F.coalesce(F.array_size(values), F.lit(1)) for values in allowed)
+    return reduce(operator.mul, sizes, F.lit(1.0))
+
+
+def count_choices(rows: DataFrame, selections: DataFrame) -> DataFrame:
+    """``(selection, row_count)`` for the selections that match any of the all-text ``rows``.
+
+    ``selections`` has a distinct ``selection`` and, under each of the rows' column names, the
+    distinct values that it allows there, or null for any.
+    """
+    names = rows.columns
+    allowed = [F.col(name) for name in names]
+    shapes = collect_metadata(
+        selections.groupBy(shape_of([values.isNotNull() for values in allowed])).agg(
+            F.sum(combination_count(allowed))
+        ),
+        "the list of selection shapes",
+    )
+
+    wanted = selections.withColumn("shape", shape_of([values.isNotNull() for values in allowed]))
+    for name in names:
+        wanted = wanted.withColumn(name, F.explode(F.coalesce(name, F.array(F.lit("")))))
+    parts, key, key_hash = _combination_keys(names)
+    wanted = wanted.withColumns(parts)
+
+    profiles = rows.groupBy(names).count().withColumns(parts)
+    rolled = profiles.withColumn(
+        "shape", F.explode(literal_list([shape for shape, _ in shapes], "bigint"))
+    )
+    if sum(combinations for _, combinations in shapes) <= MAX_BROADCAST_COMBINATIONS:
+        hashes = wanted.select(key_hash.alias("wanted_hash"))
+        rolled = rolled.join(F.broadcast(hashes), key_hash == F.col("wanted_hash"), "left_semi")
+    totals = rolled.groupBy(key.alias("key")).agg(F.sum("count").alias("count"))
+    return (
+        lookup_join(wanted.select("selection", key.alias("key")), totals, ["key"])
+        .groupBy("selection")
+        .agg(F.sum("count").alias("row_count"))
+    )
+
+
+def _combination_keys(names: Sequence[str]) -> tuple[dict[str, Column], Column, Column]:
+    """Per-column parts, and the exact key and the hash that ``shape`` picks from them.
+
+    A part spells out the column and the value's length, so different combinations never get
+    the same key.
+    """
+    parts, texts, key_hash = {}, [], F.lit(0).cast("bigint")
+    for bit, name in enumerate(names):
+        text = F.concat_ws(":", F.lit(f";{bit}"), F.length(name), name)
+        parts |= {f"text_{bit}": text, f"hash_{bit}": F.xxhash64(text)}
+        texts.append(F.when(in_shape(bit), F.col(f"text_{bit}")))
+        key_hash = key_hash.bitwiseXOR(F.when(in_shape(bit), F.col(f"hash_{bit}")).otherwise(0))
+    return parts, F.concat_ws("", *texts), key_hash

@@ -1,0 +1,202 @@
+"""The number of matching rows for every request of a log, whatever filters each combines.
+
+Requests that ask the same are one *selection*, answered once. A selection that only picks from
+lists is added up from rolled-up totals. Any other starts from its most selective condition, its
+*anchor*: an equi-join finds the anchor's rows, these are aggregated down to the cells that the
+other conditions look at, and only then meet those conditions. A range is applied last, through
+running sums.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from facetry.browse.choices import combination_count, count_choices, in_shape, shape_of
+from facetry.browse.filters import Filter, Prefix, Range, TermFilter
+from facetry.errors import RequestError
+from facetry.frames import all_of, collect_metadata, literal_list, named, union_all
+from facetry.functions.text import digest
+from facetry.operators.ranges import count_in_ranges
+from facetry.operators.skew import lookup_join, skew_join
+from facetry.session import run_concurrently
+from facetry.sources.scratch import materialize
+
+# A selection with more combinations of picked values than this is answered from its anchor.
+MAX_COMBINATIONS = 1_000
+
+# The filters that a selection restricts are kept as the bits of a bigint.
+MAX_FILTERS = 62
+
+# From the most selective type to the least. The first two tell nearly all rows apart.
+_BY_SELECTIVITY = ("select_in", "location", "select", "list_contains", "select_list", "range")
+_ROW_LEVEL_TYPES = _BY_SELECTIVITY[:2]
+
+# Values of ``anchor`` besides a filter's position.
+_PICKS_ONLY, _ALL_ROWS = -1, -2
+
+
+def count_requests(rows: DataFrame, filters: Sequence[Filter], conditions: DataFrame) -> DataFrame:
+    """``(request_id, filter_count, row_count)`` for every request in ``conditions``.
+
+    ``conditions`` has ``request_id``, ``filter_id``, ``terms``, ``low`` and ``high``; those on
+    other filters than the given ones restrict nothing. ``filter_count`` is the number of filters
+    that the request restricts. A request's distinct conditions are gathered into one row.
+    """
+    if len(filters) > MAX_FILTERS:
+        raise RequestError(f"requests can be counted over at most {MAX_FILTERS} filters at once")
+    batch = _Batch(rows, filters)
+    requests = materialize(batch.gather(conditions))
+    counts = batch.count(requests.drop("request_id").distinct())
+    restricted = F.bit_count(shape_of([F.size(wants) > 0 for wants in batch.wants]))
+    asked = requests.select("request_id", "selection", restricted.alias("filter_count"))
+    return lookup_join(asked, counts, ["selection"], "left").select(
+        "request_id", "filter_count", F.zeroifnull("row_count").alias("row_count")
+    )
+
+
+class _Batch:
+    """The filters in order of selectivity, with two columns for the one at each position.
+
+    ``cell_<n>`` is what it sees of a row. ``wants_<n>`` is what a selection asks of it: a list of
+    conditions that must all hold, each a list of terms of which one must match.
+    """
+
+    def __init__(self, rows: DataFrame, filters: Sequence[Filter]):
+        self.filters = sorted(
+            filters,
+            key=lambda f: (_BY_SELECTIVITY.index(f.definition.filter_type), type(f) is not Prefix),
+        )
+        self.positions = range(len(filters))
+        self.cells = [f"cell_{n}" for n in self.positions]
+        self.wants = [f"wants_{n}" for n in self.positions]
+        self.rows = rows.select([self.filters[n].cell().alias(self.cells[n]) for n in self.positions])
+        self.anchors = [n for n in self.positions if isinstance(self.filters[n], TermFilter)]
+        self.picks = [n for n in self.anchors if self._type(n) == "select_list"]
+        self.swept = [n for n in self.positions if isinstance(self.filters[n], Range)][-1:]
+
+    def _type(self, position: int) -> str:
+        return self.filters[position].definition.filter_type
+
+    def gather(self, conditions: DataFrame) -> DataFrame:
+        """One row per request, with its ``selection``, its ``anchor`` and what it wants."""
+        given = [
+            F.when(F.col("filter_id") == found.definition.id, found.logged_terms())
+            for found in self.filters
+        ]
+        lists = [F.sort_array(F.collect_set(given[n])).alias(self.wants[n]) for n in self.positions]
+        requests = conditions.groupBy("request_id").agg(F.count("*"), *lists)
+        picks_only = all_of(
+            F.size(self.wants[n]) == 0 for n in self.positions if n not in self.picks
+        ) & (combination_count([self._allowed(n) for n in self.picks]) <= MAX_COMBINATIONS)
+        anchor = F.coalesce(
+            F.when(picks_only, _PICKS_ONLY),
+            *[F.when(F.size(self.wants[n]) > 0, n) for n in self.anchors],
+            F.lit(_ALL_ROWS),
+        )
+        selection = digest(*map(F.col, self.wants))
+        return requests.select("request_id", *named(selection=selection, anchor=anchor), *self.wants)
+
+    def _allowed(self, position: int) -> Column:
+        """The values that all conditions on a pick list allow; null if there is no condition."""
+        return F.aggregate(
+            self.wants[position],
+            F.get(self.wants[position], 0).cast("array<string>"),
+            lambda allowed, terms: F.array_intersect(allowed, terms),
+        )
+
+    def count(self, selections: DataFrame) -> DataFrame:
+        """``(selection, row_count)``; a selection without matches may be left out."""
+        picked = selections.where(F.col("anchor") == _PICKS_ONLY).select(
+            "selection", *[self._allowed(n).alias(self.cells[n]) for n in self.picks]
+        )
+        parts = run_concurrently(
+            selections.sparkSession,
+            lambda: count_choices(self.rows.select([self.cells[n] for n in self.picks]), picked),
+            lambda: self._count_anchored(selections.where(F.col("anchor") != _PICKS_ONLY)),
+        )
+        return union_all(part for part in parts if part is not None)
+
+    def _count_anchored(self, selections: DataFrame) -> DataFrame | None:
+        if selections.isEmpty():
+            return None
+        plans = materialize(self._split_off_anchors(selections))
+        shapes = collect_metadata(
+            plans.groupBy("anchor").agg(F.collect_set("shape")), "the list of anchors"
+        )
+        found = run_concurrently(
+            plans.sparkSession, *[partial(self._hits, plans, *in_use) for in_use in shapes]
+        )
+        hits = materialize(
+            union_all(found).groupBy("search", *self.cells).agg(F.sum("count").alias("count"))
+        )
+
+        checked = [n for n in self.positions if n not in self.swept]
+        bases = plans.select("search", "base", "shape", *[self.wants[n] for n in checked])
+        matching = skew_join(hits, bases.distinct(), ["search"]).where(
+            all_of(F.forall(self.wants[n], partial(self._any_matches, n)) for n in checked)
+        )
+        value, ends = F.lit(0.0), named(low=F.lit(0.0), high=F.lit(0.0))
+        for n in self.swept:
+            value = F.when(in_shape(n), F.col(self.cells[n])).otherwise(value)
+            ranges = F.flatten(self.wants[n])
+            ends = named(low=F.array_max(ranges["low"]), high=F.array_min(ranges["high"]))
+        per_value = matching.groupBy("base", value.alias("value")).agg(
+            F.sum("count").alias("row_count")
+        )
+        counted = count_in_ranges(per_value, plans.select("selection", "base", *ends), ["base"])
+        return counted.select("selection", "row_count")
+
+    def _any_matches(self, position: int, terms: Column) -> Column:
+        cell = F.col(self.cells[position])
+        return F.exists(terms, lambda term: self.filters[position].matches(cell, term))
+
+    def _split_off_anchors(self, selections: DataFrame) -> DataFrame:
+        """Move each anchor's first condition from ``wants_<n>`` to ``terms_<n>``.
+
+        ``shape`` marks the filters that are still wanted then. Selections share a ``search`` if
+        they agree in that and in the anchor's terms, and a ``base`` if only their ranges differ.
+        """
+        moved, terms = {}, [f"terms_{n}" for n in self.anchors]
+        for n in self.anchors:
+            is_anchor, wants = F.col("anchor") == n, F.col(self.wants[n])
+            rest = F.when(is_anchor, F.slice(wants, 2, F.size(wants))).otherwise(wants)
+            moved |= {terms[n]: F.when(is_anchor, wants[0]), self.wants[n]: rest}
+        checked = [self.wants[n] for n in self.positions if n not in self.swept]
+        return (
+            selections.withColumns(moved)
+            .withColumn("shape", shape_of([F.size(wants) > 0 for wants in self.wants]))
+            .withColumn("search", digest(*map(F.col, ["shape", *terms])))
+            .withColumn("base", digest(*map(F.col, ["search", *checked])))
+        )
+
+    def _hits(self, plans: DataFrame, anchor: int, shapes: Sequence[int]) -> DataFrame:
+        """The rows that each search of one anchor finds, with the cells outside its shape null."""
+        needed = [n for n in self.positions if any(shape >> n & 1 for shape in shapes)]
+        rows = self.rows.select([self.cells[n] for n in self.positions if n in (anchor, *needed)])
+        if anchor in self.anchors and self._type(anchor) in _ROW_LEVEL_TYPES:
+            rows = rows.withColumn("count", F.lit(1))
+        else:
+            rows = rows.groupBy(rows.columns).count()
+
+        own_plans = plans.where(F.col("anchor") == anchor)
+        if anchor == _ALL_ROWS:
+            shaped = rows.withColumn("shape", F.explode(literal_list(shapes, "bigint")))
+            pairs = lookup_join(shaped, own_plans.select("shape", "search").distinct(), ["shape"])
+        else:
+            searches = own_plans.select("search", "shape", F.col(f"terms_{anchor}").alias("terms"))
+            pairs = self._search(anchor, rows, searches.distinct())
+        kept = {self.cells[n]: F.when(in_shape(n), F.col(self.cells[n])) for n in needed}
+        blank = {name: F.lit(None).cast(kind) for name, kind in self.rows.dtypes}
+        return pairs.select("search", "count", *named(**blank | kept))
+
+    def _search(self, anchor: int, rows: DataFrame, searches: DataFrame) -> DataFrame:
+        """Each search with its rows, once each: a row is credited to the first term it matches."""
+        searched = self.filters[anchor]
+        terms = searches.select("*", F.posexplode("terms").alias("index", "term"))
+        if not searched.terms_overlap:
+            return searched.search(rows, self.cells[anchor], terms.drop("terms"))
+        terms = terms.withColumn("terms", F.slice("terms", 1, F.col("index")))
+        pairs = searched.search(rows, self.cells[anchor], terms)
+        return pairs.where(~self._any_matches(anchor, F.col("terms")).eqNullSafe(True))
