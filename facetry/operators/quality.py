@@ -163,7 +163,7 @@ def _statements(
         return labels | {"key_value": key}
 
     def key_of(*names: str) -> Column:
-        return F.to_json(F.struct(*map(column, names)))
+        return F.to_json(F.struct(*map(column, names)), {"ignoreNullFields": "false"})
 
     own = rules[table]
     unfilled = [

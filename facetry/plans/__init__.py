@@ -3,3 +3,25 @@
 Each job takes a session and the folder of the portal's tables and returns a DataFrame. One that
 stores something also takes ``out_dir``, which defaults to a new folder in the scratch space.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs by name: the public functions here that need only a session and an input folder."""
+    jobs = {}
+    for found in pkgutil.iter_modules(__path__):
+        if found.name in ("portal", "sql"):
+            continue
+        module = importlib.import_module(f"{__name__}.{found.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = inspect.signature(function).parameters.values()
+            needed = [p for p in parameters if p.default is inspect.Parameter.empty]
+            if function.__module__ == module.__name__ and name[0] != "_" and len(needed) == 2:
+                jobs[name] = function
+    return jobs

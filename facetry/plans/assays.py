@@ -8,6 +8,7 @@ from facetry.plans import portal
 from facetry.release.build import publish_release
 from facetry.release.datasets import add_columns
 from facetry.release.store import ReleaseStore
+from facetry.sources import files
 from facetry.sources.deliveries import audit_contents, read_delivery
 from facetry.sources.scratch import scratch_path
 from facetry.sources.tables import read_table, table_path, write_dataset
@@ -40,16 +41,16 @@ def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_contents(read_table(spark, data_dir, "csv_files"), HEADER)
 
 
-def _usable_records(spark: SparkSession, csv_dir: str, rejects_path: str) -> DataFrame:
+def _usable_records(spark: SparkSession, csv_dir: str, folder: str, name: str) -> DataFrame:
     delivery = read_delivery(spark, csv_dir, HEADER)
-    write_dataset(delivery.rejects, rejects_path)
+    write_dataset(delivery.rejects, table_path(files.join(folder, "rejected"), name))
     return delivery.records
 
 
 def load_assays(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a folder's usable records with the ``file`` they come from, and the rejects beside."""
     folder = portal.output_folder(spark, out_dir)
-    records = _usable_records(spark, csv_dir, table_path(folder, "_rejected"))
+    records = _usable_records(spark, csv_dir, folder, "assay")
     return write_dataset(add_columns(records, COMMANDS), table_path(folder, "assay"))
 
 
@@ -58,7 +59,7 @@ def release_assays(
 ) -> DataFrame:
     """Publish a folder's usable records as a release with one view, and give its pick lists."""
     root, name = portal.output_folder(spark, out_dir), portal.release_name(release)
-    records = _usable_records(spark, csv_dir, table_path(root, f"_rejected-{name}"))
+    records = _usable_records(spark, csv_dir, root, name)
     source = table_path(scratch_path(spark, "source"), "assay")
     write_dataset(records.drop("file"), source)
 

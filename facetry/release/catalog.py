@@ -215,7 +215,7 @@ class Catalog:
             case "view_filter":
                 return self.filters.drop("view", "source", "filter_id")
             case "view_filter_value":
-                return self.values
+                return self.values.sortWithinPartitions("view_filter_id", "rank")
             case "view_column":
                 return self.columns
             case "release":

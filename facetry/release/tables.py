@@ -58,13 +58,12 @@ class Database:
     def claim(self) -> None:
         """Create the database, unless it exists for this release. Refuse one of another's."""
         location = files.qualify(self.spark, self.folder)
-        if not self.spark.catalog.databaseExists(quote(self.name)):
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {quote(self.name)} LOCATION :location",
-                {"location": location},
-            )
-        found = self.spark.sql(f"DESCRIBE DATABASE {quote(self.name)}").collect()
-        if files.qualify(self.spark, dict(found)["Location"]) != location:
+        comment = f"{OWN_COMMENT} from {location}"
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {quote(self.name)} COMMENT :comment LOCATION :location",
+            {"comment": comment, "location": location},
+        )
+        if self.spark.catalog.getDatabase(quote(self.name)).description != comment:
             raise ConfigError(f"the database {self.name!r} belongs to something else")
 
     def publish(
