@@ -14,13 +14,11 @@ from pyspark.sql import types as T
 
 from facetry.config.model import FilterDef
 from facetry.errors import ConfigError
-from facetry.frames import all_of, any_of, collect_metadata, find_field, literal_list, named, record
+from facetry.frames import all_of, any_of, collect_metadata, find_field, literal_list, record
 from facetry.functions.arrays import or_empty
 from facetry.functions.locations import in_candidate_bins, parse_location
 from facetry.functions.text import as_number, as_text, column
-from facetry.operators.intervals import Span, overlap_join
 from facetry.operators.ranges import open_end
-from facetry.operators.skew import skew_join
 
 
 @dataclass(frozen=True)
@@ -36,6 +34,9 @@ class Condition:
 class Filter(ABC):
     """A filter definition applied to a dataset's schema. A target that is absent is all null."""
 
+    # Whether one cell can match several distinct terms.
+    terms_overlap = True
+
     def __init__(self, definition: FilterDef, schema: T.StructType):
         self.definition = definition
         self._schema = schema
@@ -61,18 +62,15 @@ class Filter(ABC):
         return any_of(self.matches(self.cell(), F.lit(term)) for term in condition.terms)
 
 
-class TermFilter(Filter):
-    """A filter whose matches can be found for a whole table of terms with an equi-join."""
-
-    # Whether one cell can match several distinct terms.
-    terms_overlap = True
+class TextFilter(Filter):
+    """A filter whose cells can name the terms they match, so that an equi-join finds them."""
 
     @abstractmethod
-    def search(self, rows: DataFrame, cell: str, terms: DataFrame) -> DataFrame:
-        """The pairs of ``rows`` and ``terms`` in which the column ``cell`` matches ``term``."""
+    def with_terms(self, rows: DataFrame, cell: str, terms: DataFrame) -> DataFrame:
+        """One row per ``term`` that the column ``cell`` matches, at least for those in ``terms``."""
 
 
-class Equals(TermFilter):
+class Equals(TextFilter):
     """The cell, as text, is the term."""
 
     terms_overlap = False
@@ -88,21 +86,21 @@ class Equals(TermFilter):
             tests.append(value.isin([F.lit(term).try_cast(data_type) for term in condition.terms]))
         return all_of(tests)
 
-    def search(self, rows: DataFrame, cell: str, terms: DataFrame) -> DataFrame:
-        return skew_join(rows.withColumn("term", F.col(cell)).dropna(subset="term"), terms, ["term"])
+    def with_terms(self, rows: DataFrame, cell: str, terms: DataFrame) -> DataFrame:
+        return rows.withColumn("term", F.col(cell)).dropna(subset="term")
 
 
-class Prefix(TermFilter):
+class Prefix(TextFilter):
     """The cell starts with the term, in which no character is a wildcard."""
 
     def matches(self, cell: Column, term: Column) -> Column:
         return cell.startswith(term)
 
-    def search(self, rows: DataFrame, cell: str, terms: DataFrame) -> DataFrame:
-        return skew_join(with_prefixes(rows, cell, terms), terms, ["term"])
+    def with_terms(self, rows: DataFrame, cell: str, terms: DataFrame) -> DataFrame:
+        return with_prefixes(rows, cell, terms)
 
 
-class Contains(TermFilter):
+class Contains(TextFilter):
     """The cell is a list with the term among its elements."""
 
     def cell(self) -> Column:
@@ -114,13 +112,15 @@ class Contains(TermFilter):
     def matches(self, cell: Column, term: Column) -> Column:
         return F.array_position(cell, term.cast("string")) > 0
 
-    def search(self, rows: DataFrame, cell: str, terms: DataFrame) -> DataFrame:
-        return skew_join(rows.withColumn("term", F.explode(_tidy(F.col(cell)))), terms, ["term"])
+    def with_terms(self, rows: DataFrame, cell: str, terms: DataFrame) -> DataFrame:
+        return rows.withColumn("term", F.explode(F.array_distinct(cell))).dropna(subset="term")
 
 
-class Location(TermFilter):
+class Location(Filter):
     """The cell is an interval that overlaps the term's, on its strand if both have one."""
 
+    TERM_TYPE = "struct<region string, start bigint, end bigint, strand string>"
+
     def cell(self) -> Column:
         region, start, end, strand = (
             self._source(self.definition.query_columns.get(role))
@@ -159,19 +159,6 @@ class Location(TermFilter):
             for term in self._parse_all(condition)
         )
 
-    def search(self, rows: DataFrame, cell: str, terms: DataFrame) -> DataFrame:
-        def spread(frame: DataFrame, name: str) -> DataFrame:
-            ends = {f"{name}_{end}": F.col(name)[end] for end in ("start", "end")}
-            return frame.select("*", *named(region=F.col(name)["region"], **ends))
-
-        pairs = overlap_join(
-            spread(rows, cell),
-            Span(f"{cell}_start", f"{cell}_end"),
-            spread(terms, "term"),
-            Span("term_start", "term_end"),
-        )
-        return pairs.where(self.matches(F.col(cell), F.col("term")))
-
     def _parse(self, text: Column) -> Column:
         return parse_location(text, self.definition.regex)
 

@@ -8,7 +8,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from facetry.browse.counts import count_requests
+from facetry.browse.batch.counts import count_requests
 from facetry.browse.filters import Condition, Filter, Location, bind
 from facetry.config.model import Configuration, FilterDef
 from facetry.errors import RequestError

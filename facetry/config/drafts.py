@@ -67,8 +67,8 @@ def parse_drafts(drafts: DataFrame) -> DataFrame:
 
 def unreadable_drafts(drafts: DataFrame) -> DataFrame:
     """The ``draft_id`` of each draft whose ``config_text`` is no well-formed JSON object."""
-    skimmed = parse_document(F.col("config_text"), "struct<nothing string>")
-    return drafts.where(skimmed.isNull()).select("draft_id")
+    skimmed = with_config(drafts, "struct<nothing string>")
+    return skimmed.where(F.col("config").isNull()).select("draft_id")
 
 
 def flatten_filters(drafts: DataFrame) -> DataFrame:

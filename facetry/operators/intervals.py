@@ -14,8 +14,10 @@ from facetry.frames import named, union_all
 from facetry.functions.text import column
 from facetry.operators.ordering import Ordered
 from facetry.operators.ranges import sweep_totals
-from facetry.operators.skew import lookup_join, skew_join
+from facetry.operators.sizing import prefilter
+from facetry.operators.skew import skew_join
 from facetry.session import run_concurrently
+from facetry.sources.scratch import materialize
 
 # The join lays intervals on grids whose cells are 2**shift positions wide. Each grid's cells are
 # MAX_CELLS times as wide as the last one's, and the coarsest can hold any bigint interval.
@@ -110,10 +112,11 @@ def count_overlaps(features: DataFrame, windows: DataFrame, weights: Sequence[st
     one position. Only where one of two intervals is reversed and lies inside the other, or
     around it, do pairs have to be looked at. The windows are read several times.
     """
-    placed = features.dropna(subset=["region", "start", "end"]).select(
-        "region", "start", "end", "strand", *weights
+    nearby = materialize(
+        prefilter(features.dropna(subset=["region", "start", "end"]), windows, ["region"])
+        .groupBy("region", "start", "end", "strand")
+        .agg(*[F.sum(name).alias(name) for name in weights])
     )
-    nearby = lookup_join(placed, windows.select("region").distinct(), ["region"], "left_semi")
     # A feature counts for windows on its strand, and for those that name none.
     by_strand = nearby.withColumn(
         "strand", F.explode(F.array_distinct(F.array("strand", F.lit(None))))
@@ -146,8 +149,9 @@ def _missed_by_sweep(features: DataFrame, windows: DataFrame, weights: Sequence[
         *named(_low=span.low(), _high=span.high(), _covers=span.is_forward()),
     )
     points = windows.withColumn("_covers", ~span.is_forward())
+    keys = ["region", "_covers"]
     pairs = overlap_join(
-        stretches, Span("_low", "_high"), points, Span("start", "start"), ["region", "_covers"]
+        prefilter(stretches, points, keys), Span("_low", "_high"), points, Span("start", "start"), keys
     )
     covers = F.col("_start") <= F.col("end")
     encloses = (F.col("_end") < F.col("start")) & (F.col("end") < F.col("_start"))

@@ -11,6 +11,7 @@ from facetry.errors import ConstraintError
 from facetry.frames import fan_out, literal_frame, named, record, union_all
 from facetry.functions.text import column, digest
 from facetry.operators.facets import pick_list_status
+from facetry.operators.sizing import prefilter
 from facetry.operators.skew import lookup_join
 from facetry.sources.scratch import materialize
 
@@ -24,11 +25,12 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     One variant means plain repeats; more mean rows that conflict. Rows are compared by their
     digests, so that the shuffle stays narrow however wide the table is.
     """
-    variants = rows.groupBy(
-        column(key).alias("key"), digest(*map(column, rows.columns)).alias("content")
-    ).count()
+    repeated = materialize(repeated_values(rows, key).toDF(key))
     return (
-        variants.groupBy("key")
+        prefilter(rows, repeated, [key])
+        .groupBy(*named(key=column(key), content=digest(*map(column, rows.columns))))
+        .count()
+        .groupBy("key")
         .agg(*named(row_count=F.sum("count"), variant_count=F.count("*")))
         .where(F.col("row_count") > 1)
         .select(F.col("key").cast("string").alias("key_value"), "row_count", "variant_count")

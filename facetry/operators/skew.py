@@ -6,30 +6,40 @@ this: it does not split a join whose other side was just aggregated, and it weig
 input, not by the pairs it produces.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from facetry.frames import literal_frame, union_all
+from facetry.frames import literal_frame, named, union_all
 from facetry.functions.text import column
+from facetry.operators.sizing import fits_broadcast
 
-# Session setting: how many rows one key may make a task read or produce before it is split.
+# Session setting: a key that makes a task read or produce no more rows than this is never split.
 ROWS_PER_KEY_SETTING = "spark.facetry.rowsPerKey"
 DEFAULT_ROWS_PER_KEY = 50_000
 
-# Bounds the broadcast list of keys to split. A key that misses the list is joined unsplit, and
-# holds less than one part in this many of the work.
+# Bounds the list of hot keys, which is collected and broadcast. A key that misses the list is
+# joined unsplit, and holds less than one part in this many of the work.
 MAX_HOT_KEYS = 10_000
 
-_SPREAD_SCHEMA = "_key_hash bigint, _pieces int, _split_left boolean"
+# Spark's size estimates overlook exploded rows. A side that is counted to have more rows than
+# this is not broadcast, whatever the estimate says.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``frame`` is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def rows_per_key(spark: SparkSession) -> int:
+    """The session's value of ``ROWS_PER_KEY_SETTING``."""
+    return int(spark.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
+
+
+def hot_values(rows: DataFrame, value: Column) -> list:
+    """The most frequent non-null values among those with more than ``rows_per_key`` rows."""
+    counts = rows.where(value.isNotNull()).groupBy(value).count()
+    hot = counts.where(F.col("count") > rows_per_key(rows.sparkSession))
+    return [found for found, _ in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
 def lookup_join(
@@ -42,8 +52,10 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"lookup_join does not support {how!r} joins")
-    is_small = fits_broadcast(table) or fits_broadcast(rows)
-    return _join(rows, table, keys, how, [] if is_small else _hot_keys(rows, None, keys))
+    join = _Join(rows, table, list(keys))
+    if fits_broadcast(rows) or fits_broadcast(table):
+        return join.plain(how)
+    return join.split(how, join.census(count_right=False))
 
 
 def skew_join(
@@ -55,88 +67,107 @@ def skew_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"skew_join does not support {how!r} joins")
-    hot_keys = _hot_keys(left, right, keys)
-    if how == "inner" or not hot_keys:
-        return _join(left, right, keys, how, hot_keys)
+    join = _Join(left, right, list(keys))
+    census = join.census(count_right=True)
+    if how == "inner" or not census.hot_keys:
+        return join.split(how, census)
     # An outer join would report a copied row as unmatched in every piece that stayed empty.
     present = right.select(*map(column, keys)).distinct()
-    unmatched = lookup_join(left, present, keys, "left_anti")
-    return union_all([_join(left, right, keys, "inner", hot_keys), unmatched])
-
-
-def _shuffle_tasks(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot_keys: list[T.Row]
-) -> DataFrame:
-    """The join with the hot keys split. The left columns keep their order."""
-    output = list(left.columns)
-    if how in ("inner", "left"):
-        output += [name for name in right.columns if name not in keys]
-    if hot_keys:
-        spread = F.broadcast(literal_frame(left.sparkSession, hot_keys, _SPREAD_SCHEMA))
-        key_types = {key: left.schema[key].dataType for key in keys}
-        left = _salted(left, key_types, spread, is_left=True)
-        right = _salted(right, key_types, spread, is_left=False)
-        keys = [*keys, "_salt"]
-        if how == "inner":
+    return union_all([join.split("inner", census), lookup_join(left, present, keys, "left_anti")])
+
+
+@dataclass(frozen=True)
+class _Census:
+    """Per hot key its hash, its number of pieces and whether the left side is the one to cut."""
+
+    hot_keys: list[tuple[int, int, bool]]
+    rows_of_smaller_side: int
+
+
+@dataclass(frozen=True)
+class _Join:
+    left: DataFrame
+    right: DataFrame
+    keys: list[str]
+
+    @property
+    def _tasks(self) -> int:
+        return int(self.left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    @property
+    def _key_hash(self) -> Column:
+        """Hashed in the left side's types, so that equal keys get equal hashes on both sides."""
+        types = self.left.schema
+        return F.xxhash64(*[column(key).try_cast(types[key].dataType) for key in self.keys])
+
+    def census(self, count_right: bool) -> _Census:
+        """Find the keys with more work than half of what a task would get in an even split."""
+        least_work = rows_per_key(self.left.sparkSession)
+        sides = self.left.select(self._key_hash.alias("key_hash"), F.lit(True).alias("is_left"))
+        if count_right:
+            sides = sides.union(self.right.select(self._key_hash, F.lit(False)))
+        left, right = F.col("left"), F.col("right")
+        work = F.greatest(left.cast("double") * right, left + right)
+        # All light keys are summed up under a null hash, which is kept in front.
+        weights = (
+            sides.groupBy("key_hash")
+            .agg(*named(left=F.count_if("is_left"), right=F.count_if(~F.col("is_left"))))
+            .groupBy(F.when(work > least_work, F.col("key_hash")).alias("key_hash"))
+            .agg(*named(work=F.sum(work), left=F.sum(left), right=F.sum(right)))
+            .orderBy(F.isnotnull("key_hash"), F.desc("work"))
+            .limit(MAX_HOT_KEYS + 1)
+            .collect()
+        )
+        piece = max(least_work, sum(key.work for key in weights) / (2 * self._tasks))
+        hot_keys = [
+            (key.key_hash, math.ceil(4 * key.work / piece), key.left >= key.right)
+            for key in weights
+            if key.key_hash is not None and key.work > piece
+        ]
+        return _Census(hot_keys, min(sum(k.left for k in weights), sum(k.right for k in weights)))
+
+    def plain(self, how: str) -> DataFrame:
+        """The join as Spark would plan it. The left columns keep their order."""
+        output = list(self.left.columns)
+        if how in ("inner", "left"):
+            output += [name for name in self.right.columns if name not in self.keys]
+        return self.left.join(self.right, self.keys, how).select(*map(column, output))
+
+    def split(self, how: str, census: _Census) -> DataFrame:
+        """The join with its hot keys split."""
+        left, right, keys = self.left, self.right, self.keys
+        if census.hot_keys:
+            schema = "_key_hash bigint, _pieces int, _split_left boolean"
+            hot_keys = F.broadcast(literal_frame(left.sparkSession, census.hot_keys, schema))
+            keys = [*keys, "_salt"]
             # A fixed number of tasks keeps small pieces with a large output from being merged.
-            tasks = _shuffle_tasks(left)
-            left, right = (side.repartition(tasks, *map(column, keys)) for side in (left, right))
-    return left.join(right, list(keys), how).select(*map(column, output))
-
-
-def _key_hash(key_types: dict[str, T.DataType]) -> Column:
-    """Hashed in the left side's types, so that equal keys get equal hashes on both sides."""
-    return F.xxhash64(*[column(key).try_cast(data_type) for key, data_type in key_types.items()])
-
-
-def _hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> list[T.Row]:
-    """The heaviest keys, each with its number of pieces and the side to cut."""
-    limit = int(left.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
-    key_hash = _key_hash({key: left.schema[key].dataType for key in keys}).alias("key_hash")
-    sides = left.select(key_hash, F.lit(True).alias("is_left"))
-    if right is not None:
-        sides = sides.union(right.select(key_hash, F.lit(False)))
-    left_rows, right_rows = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-    weighed = sides.groupBy("key_hash").agg(
-        F.greatest(left_rows.cast("double") * right_rows, left_rows + right_rows).alias("work"),
-        (left_rows >= right_rows).alias("split_left"),
-    )
-    pieces = F.ceil(F.least(F.col("work") / limit, F.lit(4 * _shuffle_tasks(left)))).cast("int")
-    return (
-        weighed.where(F.col("work") > limit)
-        .orderBy(F.desc("work"))
-        .limit(MAX_HOT_KEYS)
-        .select("key_hash", pieces, "split_left")
-        .collect()
-    )
-
-
-def _salted(
-    side: DataFrame, key_types: dict[str, T.DataType], spread: DataFrame, is_left: bool
-) -> DataFrame:
-    """Add ``_salt``: one piece per row where this side is cut, every piece where it is copied.
-
-    The piece depends on a row's content and on the partition it comes from. Identical rows are
-    spread too, and a task that is run again gives each row the same piece as before.
-    """
-    content = [
-        column(name)
-        for name, data_type in side.dtypes
-        if "map<" not in data_type and "variant" not in data_type
-    ]
-    tagged = side.withColumns(
-        {"_key_hash": _key_hash(key_types), "_origin": F.spark_partition_id()}
-    )
-    pieces = F.col("_pieces")
-    salts = (
-        F.when(pieces.isNull(), F.array(F.lit(0)))
-        .when(F.col("_split_left") == is_left, F.array(F.pmod(F.hash("_origin", *content), pieces)))
-        .otherwise(F.sequence(F.lit(0), pieces - 1))
-    )
-    return tagged.join(spread, "_key_hash", "left").select(
-        *map(column, side.columns), F.explode(salts).alias("_salt")
-    )
+            left, right = (
+                self._salted(side, hot_keys, is_left).repartition(self._tasks, *map(column, keys))
+                for side, is_left in ((left, True), (right, False))
+            )
+        if census.rows_of_smaller_side > MAX_BROADCAST_ROWS:
+            right = right.hint("merge")
+        return _Join(left, right, keys).plain(how).drop("_salt")
+
+    def _salted(self, side: DataFrame, hot_keys: DataFrame, is_left: bool) -> DataFrame:
+        """Add ``_salt``: one piece per row where this side is cut, every piece where it is copied.
+
+        The piece depends on a row's content and on the partition it comes from. Identical rows
+        are spread too, and a task that is run again gives each row the same piece as before.
+        """
+        content = [
+            column(name)
+            for name, data_type in side.dtypes
+            if "map<" not in data_type and "variant" not in data_type
+        ]
+        tagged = side.withColumns({"_key_hash": self._key_hash, "_origin": F.spark_partition_id()})
+        pieces = F.col("_pieces")
+        own_piece = F.pmod(F.hash("_origin", *content), pieces)
+        salts = (
+            F.when(pieces.isNull(), F.array(F.lit(0)))
+            .when(F.col("_split_left") == is_left, F.array(own_piece))
+            .otherwise(F.sequence(F.lit(0), pieces - 1))
+        )
+        return tagged.join(hot_keys, "_key_hash", "left").select(
+            *map(column, side.columns), F.explode(salts).alias("_salt")
+        )

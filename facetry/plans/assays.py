@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetry.config.model import Configuration
+from facetry.operators.sizing import spread
 from facetry.plans import portal
 from facetry.release.build import publish_release
 from facetry.release.datasets import add_columns
@@ -38,7 +39,7 @@ VIEW_CONFIG = {
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file's header and records, and whether it was delivered before."""
-    return audit_contents(read_table(spark, data_dir, "csv_files"), HEADER)
+    return audit_contents(spread(read_table(spark, data_dir, "csv_files")), HEADER)
 
 
 def _usable_records(spark: SparkSession, csv_dir: str, folder: str, name: str) -> DataFrame:

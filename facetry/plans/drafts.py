@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from facetry.config import audits, shapes
 from facetry.config.drafts import flatten_filters, unreadable_drafts
+from facetry.operators.sizing import spread
 from facetry.plans import portal
 from facetry.sources.tables import read_table, table_path, write_dataset
 
@@ -13,7 +14,7 @@ log = logging.getLogger(__name__)
 
 
 def _drafts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "config_drafts")
+    return spread(read_table(spark, data_dir, "config_drafts"))
 
 
 def _sources(spark: SparkSession, data_dir: str) -> audits.Sources:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetry.browse import request_log, searches
-from facetry.browse.counts import count_requests
+from facetry.browse.batch.counts import count_requests
 from facetry.browse.filters import bind
 from facetry.config.model import Configuration, FilterDef
 from facetry.plans import portal

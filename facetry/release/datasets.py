@@ -50,18 +50,17 @@ def list_misses(rows: DataFrame, filter_column: str, lines: DataFrame) -> DataFr
 
     ``case_match`` is the smallest value that the entry would match in another case, if any.
     """
-    values = rows.select(text_of(rows, filter_column).alias("entry")).dropna().distinct()
-    spellings = values.groupBy(F.lower("entry").alias("folded")).agg(
-        F.min("entry").alias("case_match")
-    )
-    return (
-        list_entries(lines)
+    cells = rows.select(text_of(rows, filter_column).alias("entry"), F.lit(False).alias("listed"))
+    texts = (
+        cells.union(list_entries(lines).withColumn("listed", F.lit(True)))
+        .dropna()
         .groupBy("entry")
-        .agg(F.count("*").alias("line_count"))
-        .join(values, "entry", "left_anti")
-        .join(spellings, F.lower("entry") == F.col("folded"), "left")
-        .drop("folded")
+        .agg(*named(line_count=F.count_if("listed"), is_value=F.bool_or(~F.col("listed"))))
+        .withColumn("folded", F.lower("entry"))
     )
+    spellings = texts.where("is_value").groupBy("folded").agg(F.min("entry").alias("case_match"))
+    misses = texts.where(~F.col("is_value")).join(spellings, "folded", "left")
+    return misses.select("entry", "line_count", "case_match")
 
 
 def open_dataset(spark: SparkSession, definition: DatasetDef) -> DataFrame:

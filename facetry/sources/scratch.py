@@ -52,13 +52,13 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a scratch table and continue from that.
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once into a scratch table and continue from that, in ``spark`` if given.
 
     This cuts the lineage in a way that survives lost executors. Unlike an RDD checkpoint it
     keeps column pruning and tells the planner the true size, so small results get broadcast.
     """
-    spark = frame.sparkSession
+    spark = spark or frame.sparkSession
     path = scratch_path(spark, "stage")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

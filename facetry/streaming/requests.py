@@ -39,7 +39,8 @@ class LocationAnswers:
 
         def answer(batch: DataFrame, number: int) -> None:
             with temporary_scratch(batch.sparkSession):
-                asked = materialize(batch)
+                # The stream's own session has adaptive execution switched off.
+                asked = materialize(batch, features.sparkSession)
                 terms = asked.select("term").distinct()
                 counts = count_located(features, terms, row_count=F.lit(True))
                 answers = lookup_join(asked, counts, ["term"], "left")

@@ -5,8 +5,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from facetry.browse import choices, counts
 from facetry.browse import view as view_module
+from facetry.browse.batch import choices, counts
 from facetry.browse.export import export_csv, read_export
 from facetry.browse.filters import Condition, bind
 from facetry.browse.view import SortKey, View
@@ -143,6 +143,6 @@ def test_counts_over_two_ranges_and_text_numbers(spark, as_if_large):
 
 def test_counts_stay_exact_beyond_the_limits_of_the_quick_ways(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(counts, "MAX_COMBINATIONS", 2)
-    monkeypatch.setattr(choices, "MAX_BROADCAST_COMBINATIONS", 0)
+    monkeypatch.setattr(choices, "MAX_BROADCAST_ROWS", 0)
     found = searches.phenotype_request_counts(spark, awkward_dir)
     assert_matches_sql(found, plain_sql("phenotype_request_counts"), awkward_dir)
