@@ -4,19 +4,19 @@ An equi-join finds the anchor's rows. These are aggregated down to the cells tha
 conditions look at, and only then meet those conditions. A range comes last, through running sums.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetry.browse.batch.slots import Slot, wanted_shape
+from facetry.browse.batch.places import search_places
+from facetry.browse.batch.slots import Slot, masked_cells, wanted_shape
 from facetry.browse.filters import Location, Range, TextFilter
-from facetry.frames import all_of, any_of, collect_metadata, literal_list, named, union_all
+from facetry.frames import all_of, any_of, collect_metadata, named, union_all
 from facetry.functions.text import digest
-from facetry.operators.intervals import Span, count_overlaps, overlap_join
 from facetry.operators.ranges import count_in_ranges
-from facetry.operators.skew import hot_values, skew_join
+from facetry.operators.skew import skew_join
 from facetry.session import run_concurrently
 from facetry.sources.scratch import materialize
 
@@ -43,9 +43,9 @@ def count_anchored(cells: DataFrame, slots: Sequence[Slot], selections: DataFram
         value = F.when(swept.in_shape(), F.col(swept.cell)).otherwise(value)
         ranges = F.flatten(swept.wants)
         low, high = F.array_max(ranges["low"]), F.array_min(ranges["high"])
-    per_value = matching.groupBy("base", value.alias("value")).agg(F.sum("count").alias("row_count"))
+    totals = matching.groupBy("base", value.alias("value")).agg(F.sum("count").alias("row_count"))
     ends = plans.select("selection", "base", *named(low=low, high=high))
-    return count_in_ranges(per_value, ends, ["base"]).select("selection", "row_count")
+    return count_in_ranges(totals, ends, ["base"]).select("selection", "row_count")
 
 
 def _split_off_anchors(selections: DataFrame, slots: Sequence[Slot]) -> DataFrame:
@@ -78,7 +78,7 @@ class _Searches:
     def __init__(self, cells: DataFrame, slots: Sequence[Slot], plans: DataFrame):
         self._cells, self._slots, self._plans = cells, slots, plans
         in_use = plans.groupBy("anchor").agg(F.collect_set("shape"))
-        self._shapes: Mapping[int, list[int]] = dict(collect_metadata(in_use, "the list of anchors"))
+        self._shapes = dict(collect_metadata(in_use, "the list of anchors"))
 
     def hits(self) -> DataFrame:
         """The ``count`` of each search's rows per distinct cells, those outside its shape null."""
@@ -90,17 +90,14 @@ class _Searches:
         ways = [partial(self._by_place, slot) for slot in located]
         if len(self._shapes) > len(located):
             ways.append(self._by_text)
-        pairs = union_all(run_concurrently(self._cells.sparkSession, *ways))
-        pairs = union_all([pairs, self._cells.limit(0)])
-        counts = pairs.groupBy("search", *_masked(self._slots)).agg(F.sum("count").alias("count"))
-        return materialize(counts)
+        # The empty frame supplies the cells that no search has needed.
+        found = [*run_concurrently(self._cells.sparkSession, *ways), self._cells.limit(0)]
+        groups = union_all(found).groupBy("search", *masked_cells(self._slots))
+        return materialize(groups.agg(F.sum("count").alias("count")))
 
     def _needed(self, anchor: int) -> list[Slot]:
         return [s for s in self._slots if any(shape & s.bit for shape in self._shapes[anchor])]
 
-    def _cell_names(self, anchor: int) -> list[str]:
-        return [s.cell for s in self._slots if s.position == anchor or s in self._needed(anchor)]
-
     def _terms(self, name: str) -> DataFrame:
         """One row per search and ``term`` of its list ``name``, with the ``earlier`` terms."""
         searches = self._plans.select("search", "anchor", "shape", name).dropna().distinct()
@@ -116,7 +113,8 @@ class _Searches:
         """All anchors with text terms in one join, each over the rows rolled up for it."""
         keyed, credited = [], []
         for anchor in self._shapes:
-            rolled = self._cells.groupBy(self._cell_names(anchor)).count()
+            seen = [s for s in self._slots if s.position == anchor or s in self._needed(anchor)]
+            rolled = self._cells.groupBy([slot.cell for slot in seen]).count()
             if anchor == _ALL_ROWS:
                 rolled = rolled.withColumn("term", F.lit(""))
             elif isinstance((slot := self._slots[anchor]).filter, TextFilter):
@@ -128,46 +126,8 @@ class _Searches:
                 continue
             keyed.append(rolled.withColumn("anchor", F.lit(anchor)))
         pairs = skew_join(union_all(keyed), self._terms("texts"), ["anchor", "term"])
-        return pairs.where(~any_of(credited).eqNullSafe(True)).drop("term", "earlier")
+        return pairs.where(~any_of(credited)).drop("term", "earlier")
 
     def _by_place(self, slot: Slot) -> DataFrame:
-        """One anchor with location terms. Only outside crowded regions are its rows fetched."""
-        cell, term = F.col(slot.cell), F.col("term")
-        rows = self._cells.select(
-            *self._cell_names(slot.position), f"{slot.cell}.*", F.lit(1).alias("count")
-        )
-        terms = (
-            self._terms("places")
-            .where(F.col("anchor") == slot.position)
-            .withColumn("earlier", F.filter("earlier", lambda t: t["region"] == term["region"]))
-            .withColumns({"region": term["region"], "first": term["start"], "last": term["end"]})
-        )
-        parts = []
-        if crowded := hot_values(rows, F.col("region")):
-            is_crowded = F.array_contains(literal_list(crowded, "string"), F.col("region"))
-            summable = is_crowded & (F.size("earlier") == 0) & ~slot.in_shape()
-            parts.append(self._summed(slot, rows.where(is_crowded), terms.where(summable)))
-            terms = terms.where(~summable)
-        fetched = overlap_join(rows, Span(), terms, Span("first", "last")).where(
-            slot.filter.matches(cell, term) & ~slot.any_matches(F.col("earlier")).eqNullSafe(True)
-        )
-        parts.append(fetched.select("search", "shape", *self._cell_names(slot.position), "count"))
-        return union_all(parts)
-
-    def _summed(self, slot: Slot, rows: DataFrame, terms: DataFrame) -> DataFrame:
-        """Counts instead of rows: those of a region that agree in a shape's cells form a track,
-        and each term takes its total on every track of its region and shape."""
-        shapes = [shape for shape in self._shapes[slot.position] if not shape & slot.bit]
-        track = F.struct("region", "shape", *_masked(self._needed(slot.position)))
-        features = rows.withColumn("shape", F.explode(literal_list(shapes, "bigint")))
-        features = features.withColumn("region", track)
-        tracks = materialize(features.select(F.col("region").alias("track")).distinct())
-        windows = skew_join(
-            tracks.select("track", "track.region", "track.shape"), terms, ["region", "shape"]
-        ).select("search", F.col("track").alias("region"), "term.start", "term.end", "term.strand")
-        totals = count_overlaps(features, materialize(windows), ["count"])
-        return totals.where(F.col("count") > 0).select("search", "region.*", "count").drop("region")
-
-
-def _masked(slots: Sequence[Slot]) -> list[Column]:
-    return [F.when(slot.in_shape(), F.col(slot.cell)).alias(slot.cell) for slot in slots]
+        terms = self._terms("places").where(F.col("anchor") == slot.position)
+        return search_places(self._cells, slot, self._needed(slot.position), terms)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from facetry.browse.batch.slots import Slot, wanted_shape
 from facetry.frames import collect_metadata, literal_list
 from facetry.operators.skew import MAX_BROADCAST_ROWS, lookup_join
+from facetry.sources.scratch import materialize
 
 
 def _allowed(slot: Slot) -> Column:
@@ -44,9 +45,9 @@ def count_choices(cells: DataFrame, picks: Sequence[Slot], selections: DataFrame
         # Skips the totals that nobody asked for, at the price of one probe with a bigint.
         hashes = wanted.select(key_hash.alias("wanted_hash"))
         rolled = rolled.join(F.broadcast(hashes), key_hash == F.col("wanted_hash"), "left_semi")
-    totals = rolled.groupBy(key.alias("key")).agg(F.sum("count").alias("count"))
+    totals = materialize(rolled.groupBy(key.alias("key")).agg(F.sum("count").alias("count")))
     return (
-        lookup_join(wanted.select("selection", key.alias("key")), totals.hint("merge"), ["key"])
+        lookup_join(wanted.select("selection", key.alias("key")), totals, ["key"])
         .groupBy("selection")
         .agg(F.sum("count").alias("row_count"))
     )

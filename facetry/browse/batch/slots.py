@@ -54,7 +54,8 @@ class Slot:
 
     def any_matches(self, terms: Column) -> Column:
         """Whether the cell matches one of the terms."""
-        return F.exists(terms, lambda term: self.filter.matches(F.col(self.cell), term))
+        found = F.exists(terms, lambda term: self.filter.matches(F.col(self.cell), term))
+        return found.eqNullSafe(True)
 
 
 def assign_slots(filters: Sequence[Filter]) -> list[Slot]:
@@ -68,6 +69,11 @@ def assign_slots(filters: Sequence[Filter]) -> list[Slot]:
     return [Slot(found, n) for n, found in enumerate(sorted(filters, key=selectivity))]
 
 
+def masked_cells(slots: Sequence[Slot]) -> list[Column]:
+    """The cells of these filters, null for those that the column ``shape`` does not hold."""
+    return [F.when(slot.in_shape(), F.col(slot.cell)).alias(slot.cell) for slot in slots]
+
+
 def wanted_shape(slots: Sequence[Slot]) -> Column:
     """The shape of the filters on which the selection has a condition."""
     bits = (F.when(slot.is_wanted(), slot.bit).otherwise(0) for slot in slots)

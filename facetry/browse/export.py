@@ -10,6 +10,7 @@ from facetry.browse.filters import Condition
 from facetry.browse.view import SortKey, View
 from facetry.frames import named
 from facetry.functions.text import column, null_if_empty
+from facetry.operators.ordering import sort_evenly
 from facetry.sources.tables import CSV_DIALECT
 
 MAX_RECORDS_PER_FILE = 1_000_000
@@ -50,19 +51,11 @@ def export_csv(
 ) -> None:
     """Write the visible columns of the matching rows below ``path``, sorted by all of them.
 
-    The order holds within each file and from one file to the next. Identical rows may be spread
-    over neighbouring files, so that they cannot swamp one task.
+    The order holds within each file and from one file to the next.
     """
     order = [SortKey(name).order() for name in view.visible]
-    (
-        _as_fields(view.query(conditions))
-        .withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order, "_origin")
-        .drop("_origin")
-        .toDF(*_headers(view))
-        .write.options(**_EXPORT_DIALECT, maxRecordsPerFile=records_per_file)
-        .csv(path)
-    )
+    records = sort_evenly(_as_fields(view.query(conditions)), order).toDF(*_headers(view))
+    records.write.options(**_EXPORT_DIALECT, maxRecordsPerFile=records_per_file).csv(path)
 
 
 def read_export(view: View, path: str) -> DataFrame:

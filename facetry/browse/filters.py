@@ -67,7 +67,7 @@ class TextFilter(Filter):
 
     @abstractmethod
     def with_terms(self, rows: DataFrame, cell: str, terms: DataFrame) -> DataFrame:
-        """One row per ``term`` that the column ``cell`` matches, at least for those in ``terms``."""
+        """One row per ``term`` that the column ``cell`` matches, at least among ``terms``."""
 
 
 class Equals(TextFilter):
@@ -117,7 +117,10 @@ class Contains(TextFilter):
 
 
 class Location(Filter):
-    """The cell is an interval that overlaps the term's, on its strand if both have one."""
+    """The cell is an interval that overlaps the term's, on the term's strand if there is one.
+
+    A filter without a strand column ignores the strands of its terms.
+    """
 
     TERM_TYPE = "struct<region string, start bigint, end bigint, strand string>"
 
@@ -134,14 +137,12 @@ class Location(Filter):
         )
 
     def matches(self, cell: Column, term: Column) -> Column:
-        overlaps = (
+        return (
             (cell["region"] == term["region"])
             & (cell["start"] <= term["end"])
             & (cell["end"] >= term["start"])
+            & (term["strand"].isNull() | (cell["strand"] == term["strand"]))
         )
-        if "strand" not in self.definition.query_columns:
-            return overlaps
-        return overlaps & (term["strand"].isNull() | (cell["strand"] == term["strand"]))
 
     def logged_terms(self) -> Column:
         return _tidy(F.transform("terms", self._parse))
@@ -160,7 +161,10 @@ class Location(Filter):
         )
 
     def _parse(self, text: Column) -> Column:
-        return parse_location(text, self.definition.regex)
+        place = parse_location(text, self.definition.regex)
+        if "strand" in self.definition.query_columns:
+            return place
+        return place.withField("strand", F.lit(None).cast("string"))
 
     def _parse_all(self, condition: Condition) -> list[Column]:
         return [self._parse(F.lit(term)) for term in condition.terms]

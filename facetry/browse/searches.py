@@ -17,6 +17,7 @@ from facetry.operators.facets import text_of
 from facetry.operators.intervals import Span, count_overlaps, overlap_join
 from facetry.operators.ordering import top_per_group
 from facetry.operators.ranges import count_in_ranges, open_end
+from facetry.operators.sizing import prefilter
 from facetry.operators.skew import skew_join
 from facetry.sources.scratch import materialize
 
@@ -58,11 +59,12 @@ def _count_per_term(rows: DataFrame, terms: DataFrame, counts: Mapping[str, Colu
 
 def _completions(rows: DataFrame, name: str, terms: DataFrame) -> DataFrame:
     values = rows.groupBy(text_of(rows, name).alias("value")).agg(F.count("*").alias("row_count"))
-    return with_prefixes(values, "value", terms)
+    return prefilter(with_prefixes(values, "value", terms), terms, ["term"])
 
 
 def count_prefixed(rows: DataFrame, name: str, terms: DataFrame) -> DataFrame:
     """Add ``row_count``, ``value_count`` and ``first_value`` of what starts with each term."""
+    terms = materialize(terms)
     counted = (
         _completions(rows, name, terms)
         .groupBy("term")
@@ -76,7 +78,7 @@ def suggest(
     rows: DataFrame, name: str, terms: DataFrame, count: int = SUGGESTION_COUNT
 ) -> DataFrame:
     """``(term, suggestion_rank, value, row_count)``: each prefix's most frequent completions."""
-    order = [F.desc("row_count"), "value"]
+    terms, order = materialize(terms), [F.desc("row_count"), "value"]
     best = top_per_group(_completions(rows, name, terms), ["term"], order, count, "suggestion_rank")
     return best.join(terms, "term", "left_semi").select(
         "term", "suggestion_rank", "value", "row_count"

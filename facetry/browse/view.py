@@ -12,7 +12,7 @@ from facetry.browse.batch.counts import count_requests
 from facetry.browse.filters import Condition, Filter, Location, bind
 from facetry.config.model import Configuration, FilterDef
 from facetry.errors import RequestError
-from facetry.frames import all_of, collect_metadata, record
+from facetry.frames import all_of, collect_metadata
 from facetry.functions.links import array_links, fill_url, labelled_link
 from facetry.functions.text import column
 from facetry.operators.facets import text_of
@@ -61,7 +61,7 @@ class View:
             raise RequestError(f"there is no view {view_id!r}")
         source = config.views[view_id].source
         datasets = open_datasets(config, [source])
-        offered = {found.id: found for view, found in config.offered_filters() if view.id == view_id}
+        offered = {f.id: f for view, f in config.offered_filters() if view.id == view_id}
         columns = view_columns(config.view_rows.where(F.col("id") == view_id), datasets)
         return cls(view_id, datasets[source], offered, _by_name(columns))
 
@@ -147,23 +147,26 @@ class View:
         )
 
     def with_links(self, rows: DataFrame) -> DataFrame:
-        """A result of ``query`` or ``page`` with each link column's cells turned into links."""
-        links = {}
-        for name in self.columns.keys() & set(rows.columns):
+        """A result of ``query`` or ``page`` with ``<name>_href`` added for each link column.
+
+        That is one address, or for a list of links one per non-empty piece of the cell.
+        """
+        addresses = {}
+        for name in (name for name in rows.columns if name in self.columns):
             settings, cell = self.columns[name], text_of(rows, name)
             match settings.type:
                 case "link":
-                    link = record(link_text=cell, href=fill_url(F.lit(settings.url), cell))
-                    links[name] = F.when(cell.isNotNull(), link)
+                    addresses[name] = fill_url(F.lit(settings.url), cell)
                 case "array-link":
-                    links[name] = array_links(F.lit(settings.url), cell, F.lit(settings.delimiter))
+                    links = array_links(F.lit(settings.url), cell, F.lit(settings.delimiter))
+                    addresses[name] = links["href"]
                 case "labelled-link":
-                    links[name] = labelled_link(cell)
-        return rows.withColumns(links)
+                    addresses[name] = labelled_link(cell)["href"]
+        return rows.select("*", *[href.alias(f"{name}_href") for name, href in addresses.items()])
 
     def count_requests(self, conditions: DataFrame) -> DataFrame:
         """``(request_id, filter_count, row_count)`` for a table of logged conditions."""
-        return count_requests(self.rows, [self.filter(name) for name in self.definitions], conditions)
+        return count_requests(self.rows, list(map(self.filter, self.definitions)), conditions)
 
     def _shown(self, name: str) -> Row:
         if name not in self.columns:

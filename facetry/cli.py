@@ -5,14 +5,17 @@ import inspect
 import logging
 import sys
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from facetry.browse.export import export_csv
 from facetry.browse.filters import Condition, Range
 from facetry.browse.view import PAGE_SIZE, SortKey, View
+from facetry.config.dialect import from_duckdb
 from facetry.config.loading import load_configuration
+from facetry.config.model import Configuration
 from facetry.errors import FacetryError, RequestError
 from facetry.plans import all_jobs
 from facetry.release.build import plan_datasets, publish_release, summarize
@@ -22,16 +25,21 @@ from facetry.sources.scratch import temporary_scratch
 from facetry.sources.tables import table_path, write_dataset
 
 
+def _configuration(spark: SparkSession, args: argparse.Namespace) -> Configuration:
+    rewrite_sql = from_duckdb if args.dialect == "duckdb" else None
+    return load_configuration(spark, args.config, args.data, args.base_dir, rewrite_sql)
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build a release and publish it."""
-    config = load_configuration(spark, args.config, args.data, args.base_dir)
+    config = _configuration(spark, args)
     release = publish_release(ReleaseStore(spark, args.root), args.release, config, args.force)
     summarize(release).show(len(release.tables), truncate=False)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a configuration against its sources, without writing a release."""
-    plan_datasets(load_configuration(spark, args.config, args.data, args.base_dir))
+    plan_datasets(_configuration(spark, args))
     print("The configuration is valid.")
 
 
@@ -39,8 +47,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print one page of a published view as JSON lines, with its links filled in."""
     view = _published_view(spark, args)
     sort = [SortKey(key.removesuffix(":desc"), key.endswith(":desc")) for key in args.sort]
+    as_json = F.to_json(F.struct("*"))
     page = view.page(_conditions(view, args.where), sort, args.page, args.page_size)
-    for line in view.with_links(page).toJSON().collect():
+    for (line,) in view.with_links(page).orderBy("position").select(as_json).collect():
         print(line)
 
 
@@ -81,13 +90,19 @@ def _conditions(view: View, given: Sequence[Sequence[str]]) -> list[Condition]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, release, documents, request = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common = argparse.ArgumentParser(add_help=False)
     common.add_argument("-v", "--verbose", action="store_true", help="log each stage")
+    release = argparse.ArgumentParser(add_help=False)
     release.add_argument("-r", "--release", required=True, help="name of the release")
     release.add_argument("--root", default=".", help="folder of all releases (default: here)")
+    documents = argparse.ArgumentParser(add_help=False)
     documents.add_argument("-c", "--config", required=True, help="document of filters and views")
     documents.add_argument("-d", "--data", required=True, help="document of datasets")
     documents.add_argument("--base-dir", default="", help="where relative source paths start")
+    documents.add_argument(
+        "--dialect", choices=["spark", "duckdb"], default="spark", help="SQL of labels and commands"
+    )
+    request = argparse.ArgumentParser(add_help=False)
     request.add_argument("--view", required=True, help="id of the view")
     request.add_argument(
         "--where",
@@ -101,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="facetry", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = action.__name__.removeprefix("_")
         added = commands.add_parser(name, help=action.__doc__, parents=[common, *parents])
         added.set_defaults(action=action)

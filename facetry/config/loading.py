@@ -6,7 +6,7 @@ import logging
 import posixpath
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,9 +79,16 @@ def _as_draft(spark: SparkSession, config: Any, datasets: Any) -> DataFrame:
 
 
 def load_configuration(
-    spark: SparkSession, config_path: str, data_path: str, base_dir: str = ""
+    spark: SparkSession,
+    config_path: str,
+    data_path: str,
+    base_dir: str = "",
+    rewrite_sql: Callable[[str], str] | None = None,
 ) -> Configuration:
-    """Read the configuration document and the dataset document, and check their shapes."""
+    """Read the configuration document and the dataset document, and check their shapes.
+
+    ``rewrite_sql`` is applied to every label and command, if those are not in Spark SQL.
+    """
     config, datasets = read_document(spark, config_path), read_document(spark, data_path)
     checked = check_shapes(_as_draft(spark, config, datasets))
     paths = F.when(F.col("document") == "config_text", config_path).otherwise(data_path)
@@ -90,6 +97,15 @@ def load_configuration(
         raise ConfigError(f"the documents have the wrong shape:{report}")
     for view_id in config.get("columns", {}).keys() - {view["id"] for view in config["views"]}:
         log.warning("the overrides for the unknown view %r are ignored", view_id)
+    if rewrite_sql:
+        for definition in config["filters"]:
+            if "filter_labels" in definition:
+                definition["filter_labels"] = rewrite_sql(definition["filter_labels"])
+        for dataset in datasets:
+            dataset["create_columns"] = [
+                new | {"command": rewrite_sql(new["command"])}
+                for new in dataset.get("create_columns", [])
+            ]
     return Configuration.from_documents(spark, config, datasets, base_dir)
 
 

@@ -140,7 +140,7 @@ class Configuration:
         for position, view in enumerate(config["views"]):
             overrides = config.get("columns", {}).get(view["id"], {})
             listed = [{"name": name, **override} for name, override in overrides.items()]
-            views.append(_renamed(view, _COLUMN_NAMES) | {"list_pos": position, "overrides": listed})
+            views.append(dict(_renamed(view, _COLUMN_NAMES), list_pos=position, overrides=listed))
         filters = [_renamed(definition, _COLUMN_NAMES) for definition in config["filters"]]
         return cls(
             literal_frame(spark, datasets, DATASET_SCHEMA),
@@ -205,16 +205,21 @@ class Configuration:
             )
         return definitions
 
+    def check_filter_ids(self) -> None:
+        """Raise a ``ConfigError`` if a view names a filter that is not defined."""
+        for view in self.views.values():
+            if unknown := sorted(set(view.filter_ids) - self.filters.keys()):
+                raise ConfigError(f"view {view.id!r} names unknown filters: {unknown}")
+
     def offered_filters(self, filter_type: str | None = None) -> list[tuple[ViewDef, FilterDef]]:
         """Each view with each of its filters, or with those of one type."""
-        offered = []
-        for view in self.views.values():
-            for filter_id in view.filter_ids:
-                if filter_id not in self.filters:
-                    raise ConfigError(f"view {view.id!r} names the unknown filter {filter_id!r}")
-                if filter_type in (None, self.filters[filter_id].filter_type):
-                    offered.append((view, self.filters[filter_id]))
-        return offered
+        self.check_filter_ids()
+        return [
+            (view, self.filters[filter_id])
+            for view in self.views.values()
+            for filter_id in view.filter_ids
+            if filter_type in (None, self.filters[filter_id].filter_type)
+        ]
 
     @cached_property
     def _dataset_records(self) -> list[dict]:

@@ -16,7 +16,9 @@ _RULE_TYPE = """struct<
 
 
 def _object(
-    required: Mapping[str, str], optional: Mapping[str, str] | None = None, others: str | None = None
+    required: Mapping[str, str],
+    optional: Mapping[str, str] | None = None,
+    others: str | None = None,
 ) -> dict:
     """An object, given the shapes of its attributes and, if any are allowed, of all others."""
     members = {**(optional or {}), **required}
@@ -138,9 +140,14 @@ def check_shapes(drafts: DataFrame) -> DataFrame:
             problem=F.lit(None).cast("string"),
         ),
     )
-    descend = _Descent()
+    opened = {
+        "members": F.col("value").try_cast("map<string, variant>"),
+        "elements": F.col("value").try_cast("array<variant>"),
+    }
+    rule, problem, next_level = _rule(), _own_problem(), F.inline(_next_level())
     for _ in range(max(map(_levels, DOCUMENTS))):
-        values = descend(values)
+        judged = values.withColumns(opened).withColumn("rule", rule).withColumn("problem", problem)
+        values = judged.select("draft_id", "document", next_level)
     found = values.groupBy("draft_id", "document").agg(
         F.sort_array(F.collect_list(F.concat_ws(": ", "path", "problem"))).alias("problems")
     )
@@ -152,83 +159,66 @@ def check_shapes(drafts: DataFrame) -> DataFrame:
     )
 
 
-class _Descent:
-    """Replaces each value by its problems and its parts. Problems found earlier are passed on."""
-
-    def __init__(self) -> None:
-        path, shape, value, rule = map(F.col, ("path", "shape", "value", "rule"))
-        members, elements = F.col("members"), F.col("elements")
-        self._opened = {
-            "members": value.try_cast("map<string, variant>"),
-            "elements": value.try_cast("array<variant>"),
-        }
-
-        rules = literal_lookup(SHAPES, _RULE_TYPE)
-        is_group = F.arrays_overlap(F.map_keys(members), F.lit(SHAPES["entry:group"]["required"]))
-        subtype = F.when(shape == "entry", F.when(is_group, "group")).otherwise(
-            members["type"].try_cast("string")
-        )
-        self._rule = F.coalesce(rules[F.concat(shape, F.lit(":"), subtype)], rules[shape])
-
-        nothing = F.lit(None)
-
-        def part(place: Column, kind: Column, content: Column) -> Column:
-            problem = F.when(kind.isNull(), "not allowed")
-            return record(path=place, shape=kind, value=content, problem=problem)
-
-        def finding(place: Column, problem: Column) -> Column:
-            return record(path=place, shape=nothing, value=nothing, problem=problem)
-
-        scalar_type = F.schema_of_variant(value)
-        json_type = (
-            F.when(members.isNotNull(), "object")
-            .when(elements.isNotNull(), "list")
-            .when(scalar_type == "STRING", "text")
-            .when(scalar_type == "BOOLEAN", "flag")
-            .when(scalar_type == "VOID", "null")
-            .otherwise("number")
-        )
-        self._problem = (
-            F.when(F.col("problem").isNotNull(), F.col("problem"))
-            .when(value.isNull(), "not well-formed JSON, or an attribute is given twice")
-            .when(json_type != rule["json_type"], F.concat(F.lit("expected "), rule["json_type"]))
-            .when(F.array_size(elements) < rule["min_size"], "must not be empty")
-            .when(
-                ~F.array_contains(rule["choices"], value.try_cast("string")),
-                F.concat(F.lit("expected one of "), F.array_join(rule["choices"], ", ")),
-            )
-        )
-        attributes = F.transform(
-            F.map_entries(members),
-            lambda entry: part(
-                F.concat_ws(".", path, entry["key"]),
-                F.coalesce(rule["members"][entry["key"]], rule["others"]),
-                entry["value"],
-            ),
-        )
-        lacking = F.transform(
-            missing_from(rule["required"], F.map_keys(members)),
-            lambda name: finding(F.concat_ws(".", path, name), F.lit("missing")),
-        )
-        items = F.transform(
-            elements,
-            lambda item, index: part(
-                F.concat(path, F.lit("["), index, F.lit("]")), rule["others"], item
-            ),
-        )
-        self._outcome = (
-            F.when(F.col("problem").isNotNull(), F.array(finding(path, F.col("problem"))))
-            .when(rule["json_type"] == "object", F.concat(attributes, lacking))
-            .when(rule["json_type"] == "list", items)
-        )
-
-    def __call__(self, values: DataFrame) -> DataFrame:
-        return (
-            values.withColumns(self._opened)
-            .withColumn("rule", self._rule)
-            .withColumn("problem", self._problem)
-            .select("draft_id", "document", F.inline(self._outcome))
-        )
+def _rule() -> Column:
+    """The entry of ``SHAPES`` that applies to a value."""
+    rules, shape, members = literal_lookup(SHAPES, _RULE_TYPE), F.col("shape"), F.col("members")
+    is_group = F.arrays_overlap(F.map_keys(members), F.lit(SHAPES["entry:group"]["required"]))
+    subtype = F.when(shape == "entry", F.when(is_group, "group")).otherwise(
+        members["type"].try_cast("string")
+    )
+    return F.coalesce(rules[F.concat(shape, F.lit(":"), subtype)], rules[shape])
+
+
+def _own_problem() -> Column:
+    """What is wrong with a value itself, leaving its parts aside. An earlier problem stays."""
+    value, rule, elements = F.col("value"), F.col("rule"), F.col("elements")
+    scalar_type = F.schema_of_variant(value)
+    json_type = (
+        F.when(F.col("members").isNotNull(), "object")
+        .when(elements.isNotNull(), "list")
+        .when(scalar_type == "STRING", "text")
+        .when(scalar_type == "BOOLEAN", "flag")
+        .when(scalar_type == "VOID", "null")
+        .otherwise("number")
+    )
+    is_choice = F.array_contains(rule["choices"], value.try_cast("string"))
+    return (
+        F.when(F.col("problem").isNotNull(), F.col("problem"))
+        .when(value.isNull(), "not well-formed JSON, or an attribute is given twice")
+        .when(json_type != rule["json_type"], F.concat(F.lit("expected "), rule["json_type"]))
+        .when(F.array_size(elements) < rule["min_size"], "must not be empty")
+        .when(~is_choice, F.concat(F.lit("expected one of "), F.array_join(rule["choices"], ", ")))
+    )
+
+
+def _next_level() -> Column:
+    """The rows that replace a value: its problem, else its parts and the attributes it lacks."""
+    path, rule, members = F.col("path"), F.col("rule"), F.col("members")
+
+    def part(place: Column, shape: Column, value: Column) -> Column:
+        problem = F.when(shape.isNull(), "not allowed")
+        return record(path=place, shape=shape, value=value, problem=problem)
+
+    def finding(place: Column, problem: Column) -> Column:
+        return record(path=place, shape=F.lit(None), value=F.lit(None), problem=problem)
+
+    def attribute(entry: Column) -> Column:
+        shape = F.coalesce(rule["members"][entry["key"]], rule["others"])
+        return part(F.concat_ws(".", path, entry["key"]), shape, entry["value"])
+
+    def element(value: Column, index: Column) -> Column:
+        return part(F.concat(path, F.lit("["), index, F.lit("]")), rule["others"], value)
+
+    attributes = F.transform(F.map_entries(members), attribute)
+    lacking = F.transform(
+        missing_from(rule["required"], F.map_keys(members)),
+        lambda name: finding(F.concat_ws(".", path, name), F.lit("missing")),
+    )
+    return (
+        F.when(F.col("problem").isNotNull(), F.array(finding(path, F.col("problem"))))
+        .when(rule["json_type"] == "object", F.concat(attributes, lacking))
+        .when(rule["json_type"] == "list", F.transform("elements", element))
+    )
 
 
 def filter_shape_problems(drafts: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetry.frames import named, union_all
+from facetry.frames import collect_metadata, literal_list, named, union_all
 from facetry.functions.text import column
 from facetry.operators.ordering import Ordered
-from facetry.operators.ranges import sweep_totals
+from facetry.operators.ranges import sweep_readings
 from facetry.operators.sizing import prefilter
 from facetry.operators.skew import skew_join
 from facetry.session import run_concurrently
@@ -117,14 +117,9 @@ def count_overlaps(features: DataFrame, windows: DataFrame, weights: Sequence[st
         .groupBy("region", "start", "end", "strand")
         .agg(*[F.sum(name).alias(name) for name in weights])
     )
-    # A feature counts for windows on its strand, and for those that name none.
-    by_strand = nearby.withColumn(
-        "strand", F.explode(F.array_distinct(F.array("strand", F.lit(None))))
-    )
-    forward = windows.where(Span().is_forward())
     parts = run_concurrently(
         features.sparkSession,
-        lambda: sweep_totals(by_strand, forward, ["region", "strand"], weights),
+        lambda: _swept_by_strand(nearby, windows.where(Span().is_forward()), weights),
         lambda: _missed_by_sweep(nearby, windows, weights),
     )
     return (
@@ -134,6 +129,23 @@ def count_overlaps(features: DataFrame, windows: DataFrame, weights: Sequence[st
     )
 
 
+def _swept_by_strand(features: DataFrame, windows: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """One sweep per strand that a window names, and one, under null, for all other features.
+
+    A window that names no strand gets readings from each of them.
+    """
+    strand = F.col("strand")
+    asked = collect_metadata(windows.select(strand).dropna().distinct(), "the list of strands")
+    sides = literal_list([*(name for (name,) in asked), None], "string")
+    sides_read = F.when(strand.isNull(), sides).otherwise(F.array(strand))
+    return sweep_readings(
+        features.withColumn("_side", F.when(F.array_contains(sides, strand), strand)),
+        windows.withColumn("_side", F.explode(sides_read)),
+        ["region", "_side"],
+        weights,
+    )
+
+
 def _missed_by_sweep(features: DataFrame, windows: DataFrame, weights: Sequence[str]) -> DataFrame:
     """One row per window and feature whose weight the sweep over forward windows is short of.
 
@@ -150,9 +162,8 @@ def _missed_by_sweep(features: DataFrame, windows: DataFrame, weights: Sequence[
     )
     points = windows.withColumn("_covers", ~span.is_forward())
     keys = ["region", "_covers"]
-    pairs = overlap_join(
-        prefilter(stretches, points, keys), Span("_low", "_high"), points, Span("start", "start"), keys
-    )
+    stretches = prefilter(stretches, points, keys)
+    pairs = overlap_join(stretches, Span("_low", "_high"), points, Span("start", "start"), keys)
     covers = F.col("_start") <= F.col("end")
     encloses = (F.col("_end") < F.col("start")) & (F.col("end") < F.col("_start"))
     on_strand = F.col("strand").isNull() | (F.col("strand") == F.col("_strand"))

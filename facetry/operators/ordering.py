@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from facetry.sources.scratch import materialize
@@ -47,22 +47,29 @@ class Ordered:
 
     def running_sum(self, **values: Column) -> Self:
         """Add, under each name, the sum of the value up to and including the row."""
-        return self._scan(values, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), 0)
+        frame = self._own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._scan(values, frame, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
     def running_max(self, **values: Column) -> Self:
-        """Add, under each name, the largest value up to and including the row."""
-        return self._scan(values, F.max, F.greatest, 0)
+        """Add, under each name, the largest value up to the row and its slice's ties with it."""
+        frame = self._own_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._scan(values, frame, F.max, F.greatest)
 
     def previous_max(self, **values: Column) -> Self:
         """Add, under each name, the largest value before the row; null in a group's first row."""
-        return self._scan(values, F.max, F.greatest, -1)
+        frame = self._own_slice.rowsBetween(Window.unboundedPreceding, -1)
+        return self._scan(values, frame, F.max, F.greatest)
+
+    @property
+    def _own_slice(self) -> WindowSpec:
+        return Window.partitionBy(_SLICE, *self.group).orderBy(*self.order)
 
     def _scan(
         self,
         values: Mapping[str, Column],
+        frame: WindowSpec,
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
-        last_row: int,
     ) -> Self:
         place = F.struct(_SLICE, *self.group).alias("_place")
         carried = {name: f"_carried_{name}" for name in values}
@@ -83,12 +90,7 @@ class Ordered:
             .dropna("all", subset=list(carried.values()))
         )
 
-        own_slice = (
-            Window.partitionBy(_SLICE, *self.group)
-            .orderBy(*self.order)
-            .rowsBetween(Window.unboundedPreceding, last_row)
-        )
-        local = [aggregate(value).over(own_slice).alias(name) for name, value in values.items()]
+        local = [aggregate(value).over(frame).alias(name) for name, value in values.items()]
         scanned = (
             self.sliced.select("*", *local)
             .select("*", place)
@@ -109,6 +111,12 @@ def number_rows(
     return Ordered.by(rows, order, group).running_sum(**{name: F.lit(1)}).rows
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``rows.orderBy(order)``, except that a flood of ties is spread over neighbouring tasks."""
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.orderBy(*order, "_origin").drop("_origin")
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, name: str
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from facetry.errors import ConstraintError
-from facetry.frames import fan_out, literal_frame, named, record, union_all
+from facetry.frames import fan_out, literal_frame, named, union_all
 from facetry.functions.text import column, digest
 from facetry.operators.facets import pick_list_status
 from facetry.operators.sizing import prefilter

@@ -34,7 +34,7 @@ def number_bounds(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def measure_values(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """One row of ``(measure, value)`` per non-null value of the integer measures."""
     cells = fan_out(
-        [{"measure": F.lit(name), "value": value.cast("bigint")} for name, value in measures.items()]
+        [{"measure": F.lit(name), "value": measures[name].cast("bigint")} for name in measures]
     )
     return rows.select(cells).where(F.col("value").isNotNull())
 
@@ -72,15 +72,17 @@ def open_end(bound: Column) -> Column:
     return F.when(~F.isnan(bound), bound)
 
 
-def sweep_totals(
+def sweep_readings(
     items: DataFrame, windows: DataFrame, group: Sequence[str], weights: Sequence[str]
 ) -> DataFrame:
-    """Per window, the weight of its group's items that start by its end, less those that end
-    before its start. Where nothing is reversed, that is the weight of the items it overlaps.
+    """Two rows per window, whose weights add up to those of the items it overlaps.
 
-    Both inputs have the ``group`` columns and non-null ``start`` and ``end``; the windows are
-    distinct, and come back with one total per weight. All ends are sorted once and the windows
-    read running sums, so no pair is formed and a wide window costs no more than a narrow one.
+    One has the weight of the group's items that start by the window's end, the other, negated,
+    that of the items that end before its start. Reversed intervals are the caller's concern.
+
+    Both inputs have the ``group`` columns and non-null ``start`` and ``end``. All ends are sorted
+    once and the windows read running sums, so no pair is formed and a wide window costs no more
+    than a narrow one.
     """
     opens, reads, closes = F.lit(0), F.lit(1), F.lit(2)
     start, end, step = F.col("start"), F.col("end"), F.col("step")
@@ -106,12 +108,7 @@ def sweep_totals(
         name: F.when(F.col("at_end"), F.col(f"opened_{name}")).otherwise(-F.col(f"closed_{name}"))
         for name in weights
     }
-    return (
-        sums.rows.where(step == reads)
-        .groupBy("window")
-        .agg(*[F.sum(reading).alias(name) for name, reading in readings.items()])
-        .select("window.*", *weights)
-    )
+    return sums.rows.where(step == reads).select("window.*", *named(**readings))
 
 
 def count_in_ranges(counts: DataFrame, ranges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -128,6 +125,8 @@ def count_in_ranges(counts: DataFrame, ranges: DataFrame, group: Sequence[str] =
             "end": F.coalesce("high", F.lit(float("inf"))),
         }
     )
-    return sweep_totals(points, windows, group, ["row_count"]).select(
-        *ranges.columns, F.greatest("row_count", F.lit(0)).alias("row_count")
+    return (
+        sweep_readings(points, windows, group, ["row_count"])
+        .groupBy(ranges.columns)
+        .agg(F.greatest(F.sum("row_count"), F.lit(0)).alias("row_count"))
     )

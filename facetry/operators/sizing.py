@@ -18,10 +18,10 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the estimated size of ``frame`` is within the session's broadcast threshold."""
+def fits_broadcast(frame: DataFrame, times: int = 1) -> bool:
+    """Whether the estimated size of ``frame`` fits so often into the broadcast threshold."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    return times * estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,8 @@ input, not by the pairs it produces.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ MAX_HOT_KEYS = 10_000
 # this is not broadcast, whatever the estimate says.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# If both sides fit this often into a broadcast, dealing one out evenly is cheaper than counting.
+_TINY = 4
+
 
 def rows_per_key(spark: SparkSession) -> int:
     """The session's value of ``ROWS_PER_KEY_SETTING``."""
@@ -68,20 +72,31 @@ def skew_join(
     if how not in ("inner", "left"):
         raise ValueError(f"skew_join does not support {how!r} joins")
     join = _Join(left, right, list(keys))
+    if fits_broadcast(left, times=_TINY) and fits_broadcast(right, times=_TINY):
+        return _Join(left.repartition(join.tasks), F.broadcast(right), join.keys).plain(how)
     census = join.census(count_right=True)
-    if how == "inner" or not census.hot_keys:
+    if how == "left" and not census.hot_keys:
         return join.split(how, census)
+    pairs = join.thinned(census).split("inner", census)
+    if how == "inner":
+        return pairs
     # An outer join would report a copied row as unmatched in every piece that stayed empty.
     present = right.select(*map(column, keys)).distinct()
-    return union_all([join.split("inner", census), lookup_join(left, present, keys, "left_anti")])
+    return union_all([pairs, lookup_join(left, present, keys, "left_anti")])
 
 
 @dataclass(frozen=True)
 class _Census:
-    """Per hot key its hash, its number of pieces and whether the left side is the one to cut."""
+    """What counting the keys found.
+
+    ``hot_keys`` has for each its hash, its number of pieces and whether to cut the left side.
+    ``lonely`` counts the rows of both sides whose key the other side lacks.
+    """
 
     hot_keys: list[tuple[int, int, bool]]
-    rows_of_smaller_side: int
+    left: int
+    right: int
+    lonely: int
 
 
 @dataclass(frozen=True)
@@ -91,7 +106,8 @@ class _Join:
     keys: list[str]
 
     @property
-    def _tasks(self) -> int:
+    def tasks(self) -> int:
+        """The number of tasks after a shuffle."""
         return int(self.left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     @property
@@ -108,23 +124,39 @@ class _Join:
             sides = sides.union(self.right.select(self._key_hash, F.lit(False)))
         left, right = F.col("left"), F.col("right")
         work = F.greatest(left.cast("double") * right, left + right)
+        lonely = F.when(F.least(left, right) == 0, left + right).otherwise(0)
+        sums = {"work": work, "left": left, "right": right, "lonely": lonely}
         # All light keys are summed up under a null hash, which is kept in front.
         weights = (
             sides.groupBy("key_hash")
             .agg(*named(left=F.count_if("is_left"), right=F.count_if(~F.col("is_left"))))
             .groupBy(F.when(work > least_work, F.col("key_hash")).alias("key_hash"))
-            .agg(*named(work=F.sum(work), left=F.sum(left), right=F.sum(right)))
+            .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
             .orderBy(F.isnotnull("key_hash"), F.desc("work"))
             .limit(MAX_HOT_KEYS + 1)
             .collect()
         )
-        piece = max(least_work, sum(key.work for key in weights) / (2 * self._tasks))
+        totals = {name: sum(key[name] for key in weights) for name in sums}
+        piece = max(least_work, totals.pop("work") / (2 * self.tasks))
         hot_keys = [
             (key.key_hash, math.ceil(4 * key.work / piece), key.left >= key.right)
             for key in weights
             if key.key_hash is not None and key.work > piece
         ]
-        return _Census(hot_keys, min(sum(k.left for k in weights), sum(k.right for k in weights)))
+        return _Census(hot_keys, **totals)
+
+    def thinned(self, census: _Census) -> Self:
+        """An inner join whose larger side sheds its rows without a partner before the shuffle.
+
+        That is done if they are the most of many rows, and the other side's hashes are few.
+        """
+        small, large = sorted(("left", "right"), key=lambda side: getattr(census, side))
+        is_worth_it = census.lonely > max(MAX_BROADCAST_ROWS, (census.left + census.right) / 2)
+        if not is_worth_it or getattr(census, small) > MAX_BROADCAST_ROWS:
+            return self
+        hashes = F.broadcast(getattr(self, small).select(self._key_hash.alias("_partner")))
+        kept = getattr(self, large).join(hashes, self._key_hash == F.col("_partner"), "left_semi")
+        return replace(self, **{large: kept})
 
     def plain(self, how: str) -> DataFrame:
         """The join as Spark would plan it. The left columns keep their order."""
@@ -142,10 +174,10 @@ class _Join:
             keys = [*keys, "_salt"]
             # A fixed number of tasks keeps small pieces with a large output from being merged.
             left, right = (
-                self._salted(side, hot_keys, is_left).repartition(self._tasks, *map(column, keys))
+                self._salted(side, hot_keys, is_left).repartition(self.tasks, *map(column, keys))
                 for side, is_left in ((left, True), (right, False))
             )
-        if census.rows_of_smaller_side > MAX_BROADCAST_ROWS:
+        if min(census.left, census.right) > MAX_BROADCAST_ROWS:
             right = right.hint("merge")
         return _Join(left, right, keys).plain(how).drop("_salt")
 

@@ -67,8 +67,8 @@ def repair_location_bins(
     correct = feature_bin(F.col("region_start"), F.col("region_end"))
     path = table_path(portal.output_folder(spark, out_dir), "genes")
     write_dataset(genes.withColumn("_bin", correct), path)
-    compared = genes.select("id", *_COORDINATES, *named(stored_bin=F.col("_bin"), correct_bin=correct))
-    return compared.where(~F.col("stored_bin").eqNullSafe(F.col("correct_bin")))
+    wrong = genes.where(~F.col("_bin").eqNullSafe(correct))
+    return wrong.select("id", *_COORDINATES, *named(stored_bin=F.col("_bin"), correct_bin=correct))
 
 
 def element_gene_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

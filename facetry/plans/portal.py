@@ -1,5 +1,7 @@
 """What the jobs know about the portal's tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,7 +85,7 @@ def release_name(release: str | None) -> str:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """The named tables, by default the three sources."""
-    return map_concurrently(spark, lambda name: read_table(spark, data_dir, name), names or SOURCE_KEYS)
+    return map_concurrently(spark, partial(read_table, spark, data_dir), names or SOURCE_KEYS)
 
 
 def changeable_tests(spark: SparkSession, data_dir: str) -> DataFrame:

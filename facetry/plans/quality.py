@@ -32,7 +32,8 @@ def audit_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
         "taxon_parent": (taxa.select("parent_id"), taxa.select("taxon_id")),
         "deleted_test": (changes.where("is_delete").select("test_id"), tests.select("test_id")),
     }
-    return union_named({name: quality.orphans(*ends) for name, ends in checks.items()}, "check_name")
+    found = {name: quality.orphans(*ends) for name, ends in checks.items()}
+    return union_named(found, "check_name")
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_genotype_release(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, release: str | None = None
 ) -> DataFrame:
-    """Publish the elements that keep all rules, and list the quarantined ones with their reasons."""
+    """Publish the elements that keep all rules, and list the others with their reasons."""
     elements, taxa = portal.read_tables(spark, data_dir, "genotypes", "taxa").values()
     annotated = quality.mark_listed(elements, "taxon_id", taxa.select("taxon_id"), "_known_taxon")
     annotated = quality.mark_listed(

@@ -14,7 +14,7 @@ from facetry.resistance import outcomes
 from facetry.resistance.model import ResistanceModel, cases_with_evidence
 from facetry.resistance.outcomes import CASE_KEY, DRUG, SAMPLE
 from facetry.sources.scratch import materialize
-from facetry.sources.tables import read_table
+from facetry.sources.tables import read_table, table_path, write_dataset
 
 log = logging.getLogger(__name__)
 
@@ -87,12 +87,14 @@ def genotype_phenotype_concordance(spark: SparkSession, data_dir: str) -> DataFr
     return outcomes.concordance(outcomes.find_cases(*_tests_and_elements(spark, data_dir)))
 
 
-def predict_resistance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict resistance for the held-out samples, and log the error beside a baseline's."""
+def predict_resistance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict resistance for the held-out samples, and store the error beside a baseline's."""
     cases = materialize(cases_with_evidence(*_tests_and_elements(spark, data_dir)))
     is_held_out = F.right(SAMPLE, F.lit(1)).isin(*HELD_OUT_ENDINGS)
     model, held_out = ResistanceModel(cases.where(~is_held_out)), cases.where(is_held_out)
-    log.info("%d held-out cases: mean squared error %s, baseline %s", *model.errors(held_out))
+    report = table_path(portal.output_folder(spark, out_dir), "held_out_errors")
+    errors = write_dataset(model.errors(held_out), report).first()
+    log.info("%d held-out cases: mean squared error %s, baseline %s", *errors)
     return model.predict(held_out).select(*CASE_KEY, "resistant", "probability")
 
 

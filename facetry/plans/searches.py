@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from facetry.browse import request_log, searches
 from facetry.browse.batch.counts import count_requests
 from facetry.browse.filters import bind
+from facetry.browse.view import View
 from facetry.config.model import Configuration, FilterDef
 from facetry.plans import portal
 from facetry.release.datasets import open_datasets
@@ -107,6 +108,13 @@ def phenotype_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnRenamed("filter_count", "facet_count")
 
 
+def element_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the elements for each logged request, with the filters that their view offers now."""
+    view = View.from_config(Configuration.from_tables(spark, data_dir), "genotypes")
+    conditions = portal.conditions_on(read_table(spark, data_dir, "filter_requests"), view.id)
+    return view.count_requests(conditions).drop("filter_count")
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find logged requests that the configured views could not answer as asked."""
     log = read_table(spark, data_dir, "filter_requests")

@@ -1,5 +1,7 @@
 """Jobs that serve a view: filtered rows, pages, downloads and links."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from facetry.browse.links import link_cells
 from facetry.browse.view import SortKey, View
 from facetry.config.model import Configuration, FilterDef
 from facetry.functions.links import array_links, fill_url, labelled_link
+from facetry.functions.locations import feature_bin
+from facetry.functions.text import column
+from facetry.operators.ordering import sort_evenly
 from facetry.plans import portal
 from facetry.sources import files
-from facetry.sources.tables import read_table
+from facetry.sources.tables import read_table, table_path, write_dataset
 
 # A request that uses every kind of gene filter but the list of ids.
 EXAMPLE_GENE_REQUEST = (
@@ -35,6 +40,33 @@ def gene_view_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return _view(spark, data_dir, "genes").query(EXAMPLE_GENE_REQUEST)
 
 
+def binned_location_query(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    location: str = "chr1:400000000-700000000",
+) -> DataFrame:
+    """Store the genes in order of their recomputed bins, and search a location through those.
+
+    The bins reach the Parquet reader, which skips all files and row groups that cannot match.
+    """
+    view = _view(spark, data_dir, "genes")
+    roles = view.definitions["location"].query_columns
+    region, start, end = (column(roles[role]) for role in ("region", "start", "end"))
+    binned = view.rows.withColumn(roles["bin"], feature_bin(start, end))
+    stored = write_dataset(
+        sort_evenly(binned, [region, column(roles["bin"]), start]),
+        table_path(portal.output_folder(spark, out_dir), "gene"),
+    )
+    return replace(view, rows=stored, trust_bins=True).query([Condition("location", [location])])
+
+
+def render_view_rows(spark: SparkSession, data_dir: str, view_id: str = "genes") -> DataFrame:
+    """Give all rows of a view as a browser shows them, with the address of every link."""
+    view = _view(spark, data_dir, view_id)
+    return view.with_links(view.query())
+
+
 def text_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tests that measured from 0.5 to 16, though measurements are stored as text."""
     tests = read_table(spark, data_dir, "phenotypes")

@@ -57,6 +57,7 @@ def plan_datasets(config: Configuration) -> dict[str, DataFrame]:
     check_dataset_names(config.datasets)
     planned = open_datasets(config)
     validate(config, planned)
+    # Planning the pick lists resolves their label expressions.
     pick_list_values(config, planned)
     return planned
 

@@ -163,7 +163,7 @@ class Catalog:
     @cached_property
     def filters(self) -> DataFrame:
         """The filters of all groups, each with its definition, which must exist."""
-        self.config.offered_filters()
+        self.config.check_filter_ids()
         members = self.groups.select(
             "view_filter_group_id",
             "view",
@@ -205,6 +205,13 @@ class Catalog:
             "view_filter_id", "value", "label", F.col("value_rank").alias("rank")
         )
 
+    @property
+    def stamp(self) -> DataFrame:
+        """One row with the current month and the version of the catalog's layout."""
+        version = literal_frame(self.config.spark, [[SCHEMA_VERSION]], "schema_version string")
+        month = F.date_format(F.current_date(), RELEASE_LABEL_FORMAT)
+        return version.select(month.alias("release_label"), "schema_version")
+
     def table(self, name: str) -> DataFrame:
         """One of the ``CATALOG_TABLES``."""
         match name:
@@ -219,9 +226,7 @@ class Catalog:
             case "view_column":
                 return self.columns
             case "release":
-                version = literal_frame(self.config.spark, [[SCHEMA_VERSION]], "schema_version string")
-                month = F.date_format(F.current_date(), RELEASE_LABEL_FORMAT)
-                return version.select(month.alias("release_label"), "schema_version")
+                return self.stamp
         raise KeyError(f"the catalog has no table {name!r}")
 
     def write(

@@ -64,16 +64,19 @@ def list_misses(rows: DataFrame, filter_column: str, lines: DataFrame) -> DataFr
 
 
 def open_dataset(spark: SparkSession, definition: DatasetDef) -> DataFrame:
-    """The plan for a dataset. Paths, formats and commands are checked, but no row is read."""
+    """The plan for a dataset. Its paths, format and commands are checked on the way."""
     rows = read_source(spark, definition.path, definition.multiline)
     if (definition.filter is None) != (definition.filter_column is None):
         raise ConfigError(f"dataset {definition.name!r} needs both filter and filter_column")
     if definition.filter is not None:
-        rows = keep_listed(rows, definition.filter_column, read_value_list(spark, definition.filter))
+        lines = read_value_list(spark, definition.filter)
+        rows = keep_listed(rows, definition.filter_column, lines)
     return add_columns(rows, definition.create_columns)
 
 
-def open_datasets(config: Configuration, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+def open_datasets(
+    config: Configuration, names: Sequence[str] | None = None
+) -> dict[str, DataFrame]:
     """The plans for the named datasets of a configuration, by default for all."""
     definitions = config.datasets
     if unknown := set(names or ()) - definitions.keys():

@@ -67,7 +67,8 @@ def pick_list_values(config: Configuration, datasets: Mapping[str, DataFrame]) -
             values = facet_values(datasets[source], facets)
         except AnalysisException as error:
             raise ConfigError(f"a label over dataset {source!r} is invalid: {error}") from error
-        lists.append(values.withColumnRenamed("facet", "filter_id").withColumn("source", F.lit(source)))
+        values = values.withColumnRenamed("facet", "filter_id")
+        lists.append(values.withColumn("source", F.lit(source)))
     return union_all(lists)
 
 

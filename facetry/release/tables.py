@@ -49,7 +49,7 @@ def find_datasets(spark: SparkSession, folder: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Database:
-    """The database ``name`` of the session's catalog, which belongs to the release in ``folder``."""
+    """The database ``name`` of the session's catalog, for the release in ``folder``."""
 
     spark: SparkSession
     name: str

@@ -7,7 +7,7 @@ for the drug itself, and one for its class. It is learnt from counts, in a singl
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetry.frames import named
@@ -60,12 +60,13 @@ class ResistanceModel:
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add ``probability``. The cases' own outcomes are not looked at."""
-        joined = self._with_counts(self._with_counts(cases, EVIDENCE, "all"), [DRUG, *EVIDENCE], "own")
+        joined = self._with_counts(cases, EVIDENCE, "all")
+        joined = self._with_counts(joined, [DRUG, *EVIDENCE], "own")
         prior = F.coalesce(F.col("all.resistant") / F.col("all.cases"), F.lit(EVEN_ODDS))
         shrunk = (F.col("own.resistant") + PRIOR_CASES * prior) / (F.col("own.cases") + PRIOR_CASES)
         return joined.select(*cases.columns, F.coalesce(shrunk, prior).alias("probability"))
 
-    def errors(self, cases: DataFrame) -> Row:
+    def errors(self, cases: DataFrame) -> DataFrame:
         """The number of ``cases``, and the mean squared errors of the ``model`` and a ``baseline``.
 
         The baseline knows only the drug and whether an element for that very drug was detected.
@@ -77,4 +78,4 @@ class ResistanceModel:
             F.count("*").alias("cases"),
             F.avg((F.col("probability") - truth) ** 2).alias("model"),
             F.avg((baseline - truth) ** 2).alias("baseline"),
-        ).first()
+        )

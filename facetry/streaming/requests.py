@@ -77,9 +77,9 @@ class FilterUsage:
         hour_start = F.timestamp_micros(requested - F.pmod(requested, F.lit(_MICROS_PER_HOUR)))
 
         keys = ["hour_start", "view_id", "filter_id"]
-        in_time = conditions.where(~is_late).withColumn("hour_start", hour_start).dropna(subset=keys)
+        in_time = conditions.where(~is_late).withColumn("hour_start", hour_start)
         counts = (
-            runner.first_deliveries(in_time, [*keys, "request_id"], horizon)
+            runner.first_deliveries(in_time.dropna(subset=keys), [*keys, "request_id"], horizon)
             .groupBy(keys)
             .agg(F.count("*").alias("request_count"))
         )

@@ -15,7 +15,7 @@ KEPT_SNAPSHOTS = 10
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere below ``inbox``, as a stream with a declared schema."""
+    """The Parquet files that arrive below ``inbox``, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -13,10 +13,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TEXTS = ["", " ", "a", "A", " a ", "a\t", "É", "é", "ｚ", "😀", "a|b|", "|", "$1\\{}", "None", "10", "9"]
+TEXTS = ["", " ", "a", "A", " a ", "a\t", "É", "é", "ｚ", "😀"]
+TEXTS += ["a|b|", "|", "$1\\{}", "None", "10", "9"]
 BREAKING = ['say "hi", twice', "two\r\nlines", "cr\ronly", "lf\nonly", "#x", '"', "ends in \\"]
 LISTS = ["P1", "P1;P2", " P1 ;;P1; ", ";", "", "p1;\tP2"]
-MEASUREMENTS = ["1", " 16 ", ".5", "5.", "+08", "1e1", "-2", "1e999", "NaN", "8/4", "4\n", "2d", "٣", ""]
+MEASUREMENTS = ["1", " 16 ", ".5", "5.", "+08", "1e1", "-2"]
+MEASUREMENTS += ["1e999", "NaN", "8/4", "4\n", "2d", "٣", ""]
 SAMPLES = [f"S{number}" for number in range(40)] + ["s1", " S1", ""]
 GENE_IDS = [f"G{number}" for number in range(60)] + ["g1", ""]
 ACCESSIONS = ["GNM_00001", "GNM_00002", "GNM_0", "GNMx0000", "GN%", "😀1", ""]
@@ -48,8 +50,10 @@ POOLS = {
     "amr_element_symbol": [f"sym{number}" for number in range(90)],
 }
 
+LINKS = ("assembly_id", "sra_accession")
 START = datetime(2024, 12, 31, 22, tzinfo=UTC)
 HEADER = "id,class,start,stop,measurement,unit,note"
+HEADERS = [HEADER, HEADER, '"id"' + HEADER[2:], HEADER.upper(), HEADER + ",", ""]
 
 
 class _Maker:
@@ -78,11 +82,11 @@ class _Maker:
         names = pq.read_schema(self.like / f"{table}.parquet").names
         for _ in range(self.size):
             row = {name: self.pick(POOLS.get(name, TEXTS)) for name in names}
-            start, end = (self.pick([end - self.random.choice([0, 0, 3])]) for end in self.interval())
+            start, end = (self.pick([at - self.random.choice([0, 0, 3])]) for at in self.interval())
             row |= {"region_start": start, "region_end": end, key: self.pick(keys, nulls=0)}
             row |= {"taxonomy_ancestor": self.some(CLADES)}
             if table == "phenotypes":
-                row |= {link: self.pick(POOLS[link], 0.9) for link in ("assembly_id", "sra_accession")}
+                row |= {link: self.pick(POOLS[link], nulls=0.9) for link in LINKS}
             rows += [row] * self.random.choice([1, 1, 1, 3])
         return rows
 
@@ -168,15 +172,16 @@ class _Maker:
                 return '"' + text.replace('"', '""') + '"'
             return text
 
-        header = self.pick([HEADER, HEADER, '"id"' + HEADER[2:], HEADER.upper(), HEADER + ",", ""], 0)
-        widths = [self.random.choice([7, 7, 7, 7, 0, 1, 6, 8]) for _ in range(self.random.randint(0, 8))]
+        header, count = self.pick(HEADERS, 0), self.random.randint(0, 8)
+        widths = [self.random.choice([7, 7, 7, 7, 0, 1, 6, 8]) for _ in range(count)]
         lines = [""] * self.random.randint(0, 1) + [header]
         lines += [",".join(field() for _ in range(width)) for width in widths]
         text = "".join(line + self.random.choice(["\n", "\r\n"]) for line in lines)
         return text.rstrip("\r\n") if self.random.random() < 0.3 else text
 
     def csv_files(self):
-        contents = [self.csv_content() for _ in range(50)] + ["", f'{HEADER}\n,,,,,,"{"a," * 50_000}"']
+        contents = [self.csv_content() for _ in range(50)]
+        contents += ["", f'{HEADER}\n,,,,,,"{"a," * 50_000}"']
         return [
             {"file_id": number - 2, "file_name": "same.csv", "content": self.pick(contents, 0)}
             for number in range(self.size // 2)
@@ -204,7 +209,7 @@ class _Maker:
             return self.random.choice(wrong) if self.random.random() < 0.1 else f"\n{damaged} "
 
         return [
-            {"draft_id": number, **{name: text(draft[name]) for name in ("config_text", "data_text")}}
+            {"draft_id": number, **{key: text(draft[key]) for key in ("config_text", "data_text")}}
             for number, draft in enumerate(self.random.choices(drafts, k=self.size // 2))
         ]
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetry.browse import view as view_module
-from facetry.browse.batch import choices, counts
+from facetry.browse.batch import choices, counts, places
 from facetry.browse.export import export_csv, read_export
 from facetry.browse.filters import Condition, bind
 from facetry.browse.view import SortKey, View
@@ -86,8 +86,8 @@ def test_a_request_reaches_the_files(spark, typical_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = physical_plan(views.gene_view_query(spark, typical_dir))
     pushed = plan.partition("PushedFilters")[2]
-    for test in ("EqualTo(species", "StringStartsWith(", "In(biotype", "LessThanOrEqual(region_start"):
-        assert test in pushed
+    assert "EqualTo(species" in pushed and "StringStartsWith(genome_accession" in pushed
+    assert "In(biotype" in pushed and "LessThanOrEqual(region_start" in pushed
     assert "GreaterThanOrEqual(transcript_count" in pushed and "Exchange" not in plan
 
 
@@ -123,8 +123,9 @@ def test_counts_over_two_ranges_and_text_numbers(spark, as_if_large):
     rows = [(rng.choice("ab"), rng.choice([1, 2, 3, None]), rng.choice("129x")) for _ in range(200)]
     dataset = frame(spark, "kind string, size int, dose string", rows)
     kinds = {"kind": "select_list", "size": "range", "dose": "range"}
+    ends = [None, 1.0, 2.0]
     log = [
-        (rng.randrange(40), rng.choice(list(kinds)), [rng.choice("abc")], *rng.choices([None, 1.0, 2.0], k=2))
+        (rng.randrange(40), rng.choice(list(kinds)), [rng.choice("abc")], *rng.choices(ends, k=2))
         for _ in range(90)
     ]
 
@@ -135,7 +136,7 @@ def test_counts_over_two_ranges_and_text_numbers(spark, as_if_large):
         return cell not in (None, "x") and (low or 0) <= float(cell) <= (high or 99)
 
     asked = {number: [c[1:] for c in log if c[0] == number] for number, *_ in log}
-    expected = [(n, sum(all(holds(row, *c) for c in cs) for row in rows)) for n, cs in asked.items()]
+    expected = [(n, sum(all(holds(r, *c) for c in cs) for r in rows)) for n, cs in asked.items()]
     filters = [bind(FilterDef(name, kind), dataset.schema) for name, kind in kinds.items()]
     found = counts.count_requests(dataset, filters, frame(spark, LOG, log))
     assert bag(found.drop("filter_count")) == bag(expected)
@@ -146,3 +147,9 @@ def test_counts_stay_exact_beyond_the_limits_of_the_quick_ways(spark, awkward_di
     monkeypatch.setattr(choices, "MAX_BROADCAST_ROWS", 0)
     found = searches.phenotype_request_counts(spark, awkward_dir)
     assert_matches_sql(found, plain_sql("phenotype_request_counts"), awkward_dir)
+
+
+def test_counts_stay_exact_when_locations_are_summed(spark, as_if_large, awkward_dir, monkeypatch):
+    monkeypatch.setattr(places, "MAX_FETCHES_PER_ROW", 0)
+    found = searches.gene_request_counts(spark, awkward_dir)
+    assert_matches_sql(found, plain_sql("gene_request_counts"), awkward_dir)

@@ -3,15 +3,17 @@ import json
 import shutil
 from pathlib import Path
 
+import duckdb
 import pytest
 import yaml
 
+from facetry.config.dialect import from_duckdb
 from facetry.config.loading import load_configuration, read_document
 from facetry.config.shapes import check_shapes
 from facetry.errors import ConfigError
 from facetry.plans import drafts
 from facetry.release.build import plan_datasets
-from tests.support import frame
+from tests.support import bag, frame
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 CONFIG = yaml.safe_load((EXAMPLES / "config.yaml").read_text())
@@ -58,6 +60,21 @@ def test_unreadable_files_are_refused(spark, tmp_path, name):
         read_document(spark, str(tmp_path / name))
 
 
+@pytest.mark.parametrize(
+    "expression",
+    [
+        "TRIM(CONCAT(code, ' ', NULL, \"two words\"))",
+        "IF(STARTS_WITH(code, 'AB'), concat_ws('/', CODE[0:3], code[4:6]), code[5:7])",
+        "concat (code[:2], code[3:], code[4:2], 7)",
+        r"'concat(a[1:2]) \n it''s' || code",
+    ],
+)
+def test_duckdb_expressions_keep_their_meaning(spark, expression):
+    rows = "(VALUES ('ABCDEFGHI', 'x'), ('ab_de', NULL), ('', ' '), (NULL, NULL))"
+    statement = f'SELECT code, {expression} FROM {rows} AS codes(code, "two words")'
+    assert bag(spark.sql(from_duckdb(statement))) == bag(duckdb.connect().sql(statement).fetchall())
+
+
 WRONG_SHAPES = [
     ("config/views", ABSENT, "$.views: missing"),
     ("config/filters", [], "$.filters: must not be empty"),
@@ -81,7 +98,11 @@ WRONG_SHAPES = [
         "$.views[0].filters[2].filters[1].filter_id: expected text",
     ),
     ("config/columns/harvests/plot/url", ABSENT, "$.columns.harvests.plot.url: missing"),
-    ("config/columns/harvests/plot/type", "array-link", "$.columns.harvests.plot.delimiter: missing"),
+    (
+        "config/columns/harvests/plot/type",
+        "array-link",
+        "$.columns.harvests.plot.delimiter: missing",
+    ),
     ("data/0/path", ABSENT, "$[0].path: missing"),
     ("data/0/create_columns/0/command", {}, "$[0].create_columns[0].command: expected text"),
     ("data", [], "$: must not be empty"),
@@ -130,7 +151,7 @@ def plan(spark, folder, config, data):
     [
         ("config/filters/1/type", "slider", r"config.json \$.filters\[1\].type: expected one of"),
         ("config/filters/+", CONFIG["filters"][0], "duplicate_filter plot"),
-        ("config/views/0/filters/0/filter_id", "plop", "(?s)unknown_filter plop.*unused_filter plot"),
+        ("config/views/0/filters/0/filter_id", "x", "(?s)unknown_filter x.*unused_filter plot"),
         ("config/views/0/filters/2/group_id", "crop", "duplicate_group_id crop"),
         ("config/views/+", CONFIG["views"][0] | {"id": "other"}, "duplicate_url_name harvest"),
         ("config/views/0/source", "nowhere", "unknown_source nowhere"),

@@ -37,14 +37,16 @@ def test_samples_per_value_are_within_five_percent(spark, data_dir):
         GROUP BY facet, value, ROLLUP (origin)"""
     )
     samples = {row[:4]: row[4] for row in exact.fetchall()}
-    found = {row[:4]: row[4] for row in facets.approx_facet_sample_counts(spark, data_dir).collect()}
+    estimates = facets.approx_facet_sample_counts(spark, data_dir)
+    found = {row[:4]: row[4] for row in estimates.collect()}
     assert found.keys() == samples.keys()
     assert all(abs(found[key] - n) <= max(2, 0.05 * n) for key, n in samples.items())
 
 
 def test_dominant_values_are_all_found(spark, data_dir):
+    counts = plain_sql("_long_facet_counts")
     exact = duck(data_dir).sql(
-        f"SELECT *, sum(row_count) OVER (PARTITION BY facet) FROM ({plain_sql('_long_facet_counts')})"
+        f"SELECT *, sum(row_count) OVER (PARTITION BY facet) FROM ({counts})"
     )
     found = {row[:2]: row for row in facets.approx_frequent_values(spark, data_dir).collect()}
     for facet, value, count, total in exact.fetchall():

@@ -46,7 +46,8 @@ def test_only_finite_ascii_decimals_are_numbers(spark, apply):
 
 
 def test_digests_tell_null_from_empty(apply):
-    digests = apply(text.digest, [None, [], [None], [""], ["a", None], [None, "a"]], "array<string>")
+    lists = [None, [], [None], [""], ["a", None], [None, "a"]]
+    digests = apply(text.digest, lists, "array<string>")
     assert len(set(map(bytes, digests))) == 6
 
 
@@ -107,8 +108,9 @@ def test_a_delimiter_is_no_pattern(apply, delimiter):
 
 
 def test_a_labelled_link_splits_at_its_first_bar(apply):
-    found = apply(links.labelled_link, ["a|b|c", "a", "|b", "", None])
-    assert found == [("a", "b|c", True), ("a", None, False), ("", "b", False), ("", None, False), None]
+    *found, no_cell = apply(links.labelled_link, ["a|b|c", "a", "|b", "", None])
+    assert found == [("a", "b|c", True), ("a", None, False), ("", "b", False), ("", None, False)]
+    assert no_cell is None
 
 
 def test_repeats_are_the_surplus_occurrences(apply):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetry.errors import ConstraintError
-from facetry.operators import facets, quality, ranges
+from facetry.operators import facets, quality, ranges, skew
 from facetry.operators.components import component_roots
 from facetry.operators.hierarchy import lineages
 from facetry.operators.intervals import Span, count_overlaps, overlap_join
@@ -44,6 +44,16 @@ def test_a_skewed_join_gives_the_rows_of_a_plain_join(spark, how):
     assert bag(skew_join(left, right, ["key"], how)) == bag(left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("large_first", [True, False])
+def test_rows_without_a_partner_are_shed_before_the_shuffle(spark, monkeypatch, large_first):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 50)
+    sides = [keyed(spark, "a", [1] * 40 + list(range(300))), keyed(spark, "b", [1, 1, 7, None])]
+    left, right = sides if large_first else reversed(sides)
+    joined = skew_join(left, right, ["key"])
+    assert "LeftSemi" in physical_plan(joined)
+    assert bag(joined) == bag(left.join(right, "key"))
+
+
 def test_a_hot_key_is_spread_over_tasks(spark):
     rows, table = keyed(spark, "a", [1] * 2000), keyed(spark, "b", [1])
     assert largest_task_share(rows.join(table, "key")) == 1
@@ -53,19 +63,22 @@ def test_a_hot_key_is_spread_over_tasks(spark):
 
 def test_running_values_cross_slices(spark):
     rng = random.Random(1)
-    groups = {group: [rng.randint(-9, 9) for _ in range(n)] for group, n in {"a": 300, None: 40}.items()}
+    sizes = {"a": 300, None: 40}
+    groups = {group: [rng.randint(-9, 9) for _ in range(size)] for group, size in sizes.items()}
     rows = [(group, at, x) for group, xs in groups.items() for at, x in enumerate(xs)]
     ordered = Ordered.by(frame(spark, "g string, at int, x int", rows[::-1]), ["at"], ["g"])
     found = ordered.running_sum(total=F.col("x")).previous_max(peak=F.col("total")).rows
     expected = []
     for group, xs in groups.items():
         totals = list(accumulate(xs))
-        expected += [(group, n, x, totals[n], max(totals[:n], default=None)) for n, x in enumerate(xs)]
+        for at, x in enumerate(xs):
+            expected.append((group, at, x, totals[at], max(totals[:at], default=None)))
     assert bag(found) == bag(expected)
 
 
 def test_identical_rows_are_numbered_in_several_tasks(spark):
-    numbered = number_rows(spark.range(4000, numPartitions=8).select(F.lit(1).alias("x")), ["x"], "n")
+    identical = spark.range(4000, numPartitions=8).select(F.lit(1).alias("x"))
+    numbered = number_rows(identical, ["x"], "n")
     assert sorted(row.n for row in numbered.collect()) == list(range(1, 4001))
     assert largest_task_share(numbered) <= 0.5
 
@@ -87,7 +100,8 @@ def random_intervals(seed, count):
     rows = []
     for _ in range(count):
         start = position()
-        end = position() if rng.random() < 0.4 else max(-(2**63), min(start + rng.randint(-6, 9), 2**63 - 1))
+        end = position() if rng.random() < 0.4 else start + rng.randint(-6, 9)
+        end = max(-(2**63), min(end, 2**63 - 1))
         rows.append((rng.choice("aab"), start, end, rng.choice(["+", "-", None])))
     return rows
 
@@ -97,7 +111,8 @@ def overlap(a, b):
 
 
 INTERVALS = "region string, start bigint, end bigint, strand string"
-FEATURES = random_intervals(1, 200) + [("a", 0, 5, "+")] * 30 + [(None, 0, 5, "+"), ("a", None, 5, "+")]
+FEATURES = random_intervals(1, 200) + [("a", 0, 5, "+")] * 30
+FEATURES += [(None, 0, 5, "+"), ("a", None, 5, "+")]
 
 
 def test_the_overlap_join_finds_each_pair_once(spark):

@@ -44,7 +44,8 @@ def name(tmp_path):
 
 def build_arguments(root):
     documents = ["-c", f"{EXAMPLES}/config.yaml", "-d", f"{EXAMPLES}/data.yaml"]
-    return ["build", "-r", "trial-1.0", "--root", str(root), "--base-dir", str(EXAMPLES), *documents]
+    documents += ["--base-dir", str(EXAMPLES)]
+    return ["build", "-r", "trial-1.0", "--root", str(root), *documents]
 
 
 @pytest.fixture(scope="module")
@@ -69,14 +70,18 @@ def test_the_example_release_has_exactly_these_tables(spark, example_root):
     assert bag(rows("view_filter_group")) == bag(
         [(1, 1, "plot", "Plot", 1), (2, 1, "crop", "Crop", 2), (3, 1, "more", "More filters", 3)]
     )
-    assert bag(rows("view_filter").drop("max", "regex")) == bag(
+    assert bag(rows("view_filter").drop("query_columns")) == bag(
         [
-            (1, 1, "harvests_plot", "Plot", "select_list", None, 1, None, '{"column":"plot"}'),
-            (2, 2, "harvests_crop", "Crop", "select_list", None, 1, None, '{"column":"crop"}'),
-            (3, 3, "harvests_variety", "Variety", "select", "exact", 1, None, '{"column":"variety"}'),
-            (4, 3, "harvests_sown", "Sown on day", "range", None, 2, 0.0, '{"column":"sown"}'),
+            (1, 1, "harvests_plot", "Plot", "select_list", None, 1, None, None, None),
+            (2, 2, "harvests_crop", "Crop", "select_list", None, 1, None, None, None),
+            (3, 3, "harvests_variety", "Variety", "select", "exact", 1, None, None, None),
+            (4, 3, "harvests_sown", "Sown on day", "range", None, 2, 0.0, None, None),
         ]
     )
+    targets = enumerate(["plot", "crop", "variety", "sown"], start=1)
+    assert bag(rows("view_filter").select("view_filter_id", "query_columns")) == bag(
+        (number, f'{{"column":"{target}"}}') for number, target in targets
+    )
     assert rows("view_filter_value").collect() == [
         (1, "North1", "north1", 1),
         (1, "north2", "north2", 2),
@@ -84,7 +89,8 @@ def test_the_example_release_has_exactly_these_tables(spark, example_root):
         (2, "oats", "oats", 1),
         (2, "rye", "rye", 2),
     ]
-    assert bag(rows("view_column").select("rank", "name", "label", "type", "sortable", "hidden")) == bag(
+    columns = rows("view_column").select("rank", "name", "label", "type", "sortable", "hidden")
+    assert bag(columns) == bag(
         [
             (1, "plot", "Plot", "link", False, False),
             (2, "crop", "Crop", "string", True, False),
@@ -126,7 +132,7 @@ def test_the_command_line_queries_and_exports(example_root, tmp_path, capsys):
     request += ["--where", "crop", "rye", "--where", "crop", "oats", "--where", "sown", "90:"]
     assert main(["query", *request, "--sort", "crop:desc", "--page-size", "1"]) == 0
     row = json.loads(capsys.readouterr().out)
-    assert (row["plot"]["href"], row["total_rows"]) == ("https://trials.example.org/plot/North1", 2)
+    assert (row["plot_href"], row["total_rows"]) == ("https://trials.example.org/plot/North1", 2)
     assert main(["export", *request, "--to", str(tmp_path / "out")]) == 0
     (part,) = (tmp_path / "out").glob("*.csv")
     assert part.read_text().splitlines()[0] == '"Plot","Crop","Yield","Sown","Cut","Field note"'
@@ -240,8 +246,8 @@ def test_view_documents_hold_the_whole_catalog_in_order(spark, as_if_large, awkw
     tables = duck(awkward_dir)
 
     def listed(part, item, order, view_id):
-        query = f"SELECT {item} FROM ({plain_sql(part)}) WHERE view_id = '{view_id}' ORDER BY {order}"
-        return [found for (found,) in tables.sql(query).fetchall()]
+        query = f"SELECT {item} FROM ({plain_sql(part)}) WHERE view_id = '{view_id}'"
+        return [found for (found,) in tables.sql(f"{query} ORDER BY {order}").fetchall()]
 
     written = catalog_jobs.write_view_documents(spark, awkward_dir).collect()
     assert len(written) == 7
@@ -260,7 +266,7 @@ def test_view_documents_hold_the_whole_catalog_in_order(spark, as_if_large, awkw
         assert row.value_count == len(values)
 
 
-def test_the_gate_publishes_exactly_the_rows_it_does_not_quarantine(spark, awkward_dir, tmp_path, name):
+def test_the_gate_publishes_all_that_it_does_not_quarantine(spark, awkward_dir, tmp_path, name):
     quality.gate_genotype_release(spark, awkward_dir, str(tmp_path), name)
     quarantined = spark.read.parquet(f"{tmp_path}/genotype/gate_verdict=quarantined")
     accepted = bag(spark.table(f"{name}.genotype"))
@@ -285,7 +291,8 @@ def test_repaired_and_enriched_tables_are_stored_whole(spark, awkward_dir, tmp_p
 
 def test_a_table_remembers_changes_across_snapshots_and_failures(spark, tmp_path):
     table = ChangingTable(spark, str(tmp_path), ChangeFeed("key", order=("at",)))
-    table.create(frame(spark, "key int, text string", [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (3, "d")]))
+    stored = [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (3, "d")]
+    table.create(frame(spark, "key int, text string", stored))
     schema = "key int, text string, at int, is_delete boolean"
     table.record(frame(spark, schema, [(1, "new", 5, False), (2, None, 5, True)]))
     table.compact()

@@ -9,8 +9,8 @@ from facetry.errors import ConfigError
 from facetry.plans import assays
 from facetry.release.datasets import open_dataset
 from facetry.session import run_concurrently
-from facetry.sources.scratch import materialize, scratch_path, shared_folder, temporary_scratch
 from facetry.sources.files import exists
+from facetry.sources.scratch import materialize, scratch_path, shared_folder, temporary_scratch
 from facetry.sources.tables import read_source, write_dataset
 from facetry.sources.versions import Versions
 from tests.support import bag
@@ -54,7 +54,8 @@ def delivery(tmp_path):
     # Made up for the test: two usable files, one with a short record, and one with another header.
     folder = tmp_path / "delivery"
     (folder / "lab").mkdir(parents=True)
-    (folder / "a.csv").write_bytes(f'{HEADER}\r\nb2,x,,,007,,"l1\r\nl2"\r\n\r\nshort,1\r\n'.encode())
+    with_short_record = f'{HEADER}\r\nb2,x,,,007,,"l1\r\nl2"\r\n\r\nshort,1\r\n'
+    (folder / "a.csv").write_bytes(with_short_record.encode())
     (folder / "lab/b.csv.gz").write_bytes(gzip.compress(f'{HEADER}\nB10,"",1,2,3,g,NULL'.encode()))
     (folder / "c.csv").write_text("id,class\n1,2\n")
     return str(folder)
@@ -69,7 +70,8 @@ def test_delivered_files_are_loaded_and_their_rejects_kept(spark, delivery, tmp_
         ]
     )
     rejects = spark.read.parquet(str(tmp_path / "out/rejected/assay.parquet"))
-    assert bag(rejects.drop("file")) == bag([("field_count", "short,1"), ("header", "id,class\n1,2\n")])
+    expected = [("field_count", "short,1"), ("header", "id,class\n1,2\n")]
+    assert bag(rejects.drop("file")) == bag(expected)
 
 
 def test_delivered_files_become_a_release(spark, delivery):

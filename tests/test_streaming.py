@@ -39,14 +39,16 @@ def deliver(spark, tmp_path):
 
 def test_rows_are_appended_exactly_once(spark, deliver, folder):
     dataset = GrowingDataset(spark, folder)
-    deliver("n int", [[(1,), (1,)], [(1,), (None,)]], lambda rows: dataset.start(rows, [("m", "-n")]))
+    deliveries = [[(1,), (1,)], [(1,), (None,)]]
+    deliver("n int", deliveries, lambda rows: dataset.start(rows, [("m", "-n")]))
     assert bag(dataset.read()) == bag([(1, -1)] * 3 + [(None, None)])
 
 
 def test_facet_counts_follow_the_rows(spark, deliver, folder):
     wanted = [Facet("name", "lower(name)"), Facet("n")]
     deliveries = [[("A", n) for n in range(60)], [("A", 60), ("", 0), (None, None)]]
-    deliver("name string, n int", deliveries, lambda rows: LiveFacets(spark, folder).start(rows, wanted))
+    schema = "name string, n int"
+    deliver(schema, deliveries, lambda rows: LiveFacets(spark, folder).start(rows, wanted))
     expected = [("name", "A", "a", 61, False), ("name", "", "", 1, False)]
     expected += [("n", str(n), str(n), 1 + (n == 0), True) for n in range(61)]
     assert bag(LiveFacets(spark, folder).read()) == bag(expected)
