@@ -1,22 +1,23 @@
 """Selections of any kind, answered from their most selective condition, the *anchor*.
 
 An equi-join finds the anchor's rows. These are aggregated down to the cells that the other
-conditions look at, and only then meet those conditions. A range comes last, through running sums.
+conditions look at, and only then meet those conditions.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetry.browse.batch.places import search_places
 from facetry.browse.batch.slots import Slot, masked_cells, wanted_shape
-from facetry.browse.filters import Location, Range, TextFilter
+from facetry.browse.filters import Filter, Location, Range, TextFilter
 from facetry.frames import all_of, any_of, collect_metadata, named, union_all
 from facetry.functions.text import digest
 from facetry.operators.ranges import count_in_ranges
-from facetry.operators.skew import skew_join
+from facetry.operators.sizing import prefilter
+from facetry.operators.skew import join_if_cheap, skew_join
 from facetry.session import run_concurrently
 from facetry.sources.scratch import materialize
 
@@ -26,24 +27,36 @@ _ALL_ROWS = -1
 
 def count_anchored(cells: DataFrame, slots: Sequence[Slot], selections: DataFrame) -> DataFrame:
     """``(selection, row_count)`` for the distinct selections, of which there must be some."""
+    plans = materialize(_split_off_anchors(selections, slots))
+    hits = _Searches(cells, slots, plans).hits()
+    pairs = join_if_cheap(hits, plans, ["search"])
+    if pairs is None:
+        return _count_with_running_sums(hits, slots, plans)
+    return pairs.where(_all_hold(slots)).groupBy("selection").agg(F.sum("count").alias("row_count"))
+
+
+def _all_hold(slots: Sequence[Slot]) -> Column:
+    return all_of(F.forall(slot.wants, slot.any_matches) for slot in slots)
+
+
+def _count_with_running_sums(hits: DataFrame, slots: Sequence[Slot], plans: DataFrame) -> DataFrame:
+    """Selections that differ only in one range share a ``base``, which meets the hits once."""
     swept = next((slot for slot in slots if isinstance(slot.filter, Range)), None)
     checked = [slot for slot in slots if slot is not swept]
-    # Selections share a base if they differ only in the range that is swept.
     base = ["search", "shape", *[slot.wants for slot in checked]]
-    plans = materialize(
-        _split_off_anchors(selections, slots).withColumn("base", digest(*map(F.col, base)))
-    )
+    plans = plans.withColumn("base", digest(*map(F.col, base)))
+    pairs = skew_join(hits, plans.select("base", *base).distinct(), ["search"])
 
-    hits = _Searches(cells, slots, plans).hits()
-    matching = skew_join(hits, plans.select("base", *base).distinct(), ["search"]).where(
-        all_of(F.forall(slot.wants, slot.any_matches) for slot in checked)
-    )
     value = low = high = F.lit(0.0)
     if swept:
         value = F.when(swept.in_shape(), F.col(swept.cell)).otherwise(value)
         ranges = F.flatten(swept.wants)
         low, high = F.array_max(ranges["low"]), F.array_min(ranges["high"])
-    totals = matching.groupBy("base", value.alias("value")).agg(F.sum("count").alias("row_count"))
+    totals = (
+        pairs.where(_all_hold(checked))
+        .groupBy("base", value.alias("value"))
+        .agg(F.sum("count").alias("row_count"))
+    )
     ends = plans.select("selection", "base", *named(low=low, high=high))
     return count_in_ranges(totals, ends, ["base"]).select("selection", "row_count")
 
@@ -82,11 +95,7 @@ class _Searches:
 
     def hits(self) -> DataFrame:
         """The ``count`` of each search's rows per distinct cells, those outside its shape null."""
-        located = [
-            slot
-            for slot in self._slots
-            if isinstance(slot.filter, Location) and slot.position in self._shapes
-        ]
+        located = self._anchors(Location)
         ways = [partial(self._by_place, slot) for slot in located]
         if len(self._shapes) > len(located):
             ways.append(self._by_text)
@@ -95,6 +104,9 @@ class _Searches:
         groups = union_all(found).groupBy("search", *masked_cells(self._slots))
         return materialize(groups.agg(F.sum("count").alias("count")))
 
+    def _anchors(self, kind: type[Filter]) -> list[Slot]:
+        return [s for s in self._slots if isinstance(s.filter, kind) and s.position in self._shapes]
+
     def _needed(self, anchor: int) -> list[Slot]:
         return [s for s in self._slots if any(shape & s.bit for shape in self._shapes[anchor])]
 
@@ -110,24 +122,30 @@ class _Searches:
         )
 
     def _by_text(self) -> DataFrame:
-        """All anchors with text terms in one join, each over the rows rolled up for it."""
-        keyed, credited = [], []
-        for anchor in self._shapes:
-            seen = [s for s in self._slots if s.position == anchor or s in self._needed(anchor)]
-            rolled = self._cells.groupBy([slot.cell for slot in seen]).count()
-            if anchor == _ALL_ROWS:
-                rolled = rolled.withColumn("term", F.lit(""))
-            elif isinstance((slot := self._slots[anchor]).filter, TextFilter):
-                is_own = F.col("anchor") == anchor
-                own_terms = self._plans.where(is_own).select(F.explode("texts").alias("term"))
-                rolled = slot.filter.with_terms(rolled, slot.cell, own_terms)
-                credited.append(is_own & slot.any_matches(F.col("earlier")))
-            else:
-                continue
-            keyed.append(rolled.withColumn("anchor", F.lit(anchor)))
-        pairs = skew_join(union_all(keyed), self._terms("texts"), ["anchor", "term"])
+        """All anchors with text terms, in one join with the rows rolled up per term."""
+        rolled, credited = [], []
+        if _ALL_ROWS in self._shapes:
+            rolled.append(self._rolled_up(_ALL_ROWS, self._cells.withColumn("term", F.lit(""))))
+        for slot in self._anchors(TextFilter):
+            is_own = F.col("anchor") == slot.position
+            terms = self._plans.where(is_own).select(F.explode("texts").alias("term"))
+            rows = prefilter(slot.filter.with_terms(self._cells, slot.cell, terms), terms, ["term"])
+            rolled.append(self._rolled_up(slot.position, rows))
+            credited.append(is_own & slot.any_matches(F.col("earlier")))
+        rows = materialize(union_all([*rolled, self._cells.limit(0)]))
+        pairs = skew_join(rows, self._terms("texts"), ["anchor", "term"])
         return pairs.where(~any_of(credited)).drop("term", "earlier")
 
+    def _rolled_up(self, anchor: int, rows: DataFrame) -> DataFrame:
+        """The anchor's own cell is kept only if a row could match two terms of one search."""
+        needed = self._needed(anchor)
+        kept = [
+            slot.cell
+            for slot in self._slots
+            if slot in needed or (slot.position == anchor and slot.filter.terms_overlap)
+        ]
+        return rows.groupBy("term", *kept).count().withColumn("anchor", F.lit(anchor))
+
     def _by_place(self, slot: Slot) -> DataFrame:
         terms = self._terms("places").where(F.col("anchor") == slot.position)
         return search_places(self._cells, slot, self._needed(slot.position), terms)

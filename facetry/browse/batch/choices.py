@@ -5,65 +5,79 @@ per restricted filter. The rows are rolled up to each shape that some selection
 combination looks up its total by equality.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetry.browse.batch.slots import Slot, wanted_shape
-from facetry.frames import collect_metadata, literal_list
+from facetry.frames import collect_metadata, literal_list, record
 from facetry.operators.skew import MAX_BROADCAST_ROWS, lookup_join
 from facetry.sources.scratch import materialize
 
 
-def _allowed(slot: Slot) -> Column:
-    """The values that all conditions on a pick list allow. No condition gives one stand-in."""
-    first = F.coalesce(F.get(slot.wants, 0), F.array(F.lit(""))).cast("array<string>")
-    return F.aggregate(slot.wants, first, lambda allowed, terms: F.array_intersect(allowed, terms))
+def _part(slot: Slot, value: Column) -> Column:
+    """A value's part in a combination's key. With filter and length spelt out, keys never clash."""
+    return F.concat_ws(":", F.lit(f";{slot.position}"), F.length(value), value)
+
+
+def _allowed_parts(picks: Sequence[Slot]) -> Column:
+    """Per restricted pick list, the parts of the values that all conditions on it allow."""
+
+    def allowed(slot: Slot) -> Column:
+        first = F.get(slot.wants, 0).cast("array<string>")
+        values = F.aggregate(slot.wants, first, lambda kept, terms: F.array_intersect(kept, terms))
+        return F.transform(values, lambda value: _part(slot, value))
+
+    return F.array_compact(F.array(*map(allowed, picks)).cast("array<array<string>>"))
 
 
 def combination_count(picks: Sequence[Slot]) -> Column:
     """How many combinations a selection's conditions on these pick lists make."""
-    return reduce(operator.mul, (F.size(_allowed(slot)) for slot in picks), F.lit(1.0))
+    return F.aggregate(_allowed_parts(picks), F.lit(1.0), lambda n, parts: n * F.size(parts))
+
+
+def _combinations(picks: Sequence[Slot]) -> Column:
+    """A selection's combinations as ``key``, its parts in a row, and ``hash``, theirs combined."""
+
+    def extend(combinations: Column, parts: Column) -> Column:
+        def longer(so_far: Column, part: Column) -> Column:
+            key_hash = so_far["hash"].bitwiseXOR(F.xxhash64(part))
+            return record(key=F.concat(so_far["key"], part), hash=key_hash)
+
+        return F.flatten(
+            F.transform(combinations, lambda c: F.transform(parts, lambda part: longer(c, part)))
+        )
+
+    return F.aggregate(
+        _allowed_parts(picks),
+        literal_list([{"key": "", "hash": 0}], "struct<key string, hash bigint>"),
+        extend,
+    )
 
 
 def count_choices(cells: DataFrame, picks: Sequence[Slot], selections: DataFrame) -> DataFrame:
     """``(selection, row_count)`` for those of the distinct selections that match a row."""
-    wanted = selections.withColumn("shape", wanted_shape(picks))
-    per_shape = wanted.groupBy("shape").agg(F.sum("combinations"))
-    combinations = dict(collect_metadata(per_shape, "the list of selection shapes"))
+    shape = wanted_shape(picks).alias("shape")
+    wanted = materialize(selections.select("selection", shape, F.inline(_combinations(picks))))
+    per_shape = dict(collect_metadata(wanted.groupBy("shape").count(), "the list of shapes"))
+
+    parts, key_hash = {}, F.lit(0).cast("bigint")
     for slot in picks:
-        wanted = wanted.withColumn(slot.cell, F.explode(_allowed(slot)))
-    parts, key, key_hash = _combination_keys(picks)
-    wanted = wanted.withColumns(parts)
+        part, hash_name = _part(slot, F.col(slot.cell)), f"{slot.cell}_hash"
+        parts |= {slot.cell: part, hash_name: F.xxhash64(part)}
+        key_hash = key_hash.bitwiseXOR(F.when(slot.in_shape(), F.col(hash_name)).otherwise(0))
+    key = F.concat_ws("", *[F.when(slot.in_shape(), F.col(slot.cell)) for slot in picks])
 
     profiles = cells.groupBy([slot.cell for slot in picks]).count().withColumns(parts)
-    rolled = profiles.withColumn("shape", F.explode(literal_list(combinations, "bigint")))
-    if sum(combinations.values()) <= MAX_BROADCAST_ROWS:
+    rolled = profiles.withColumn("shape", F.explode(literal_list(per_shape, "bigint")))
+    if sum(per_shape.values()) <= MAX_BROADCAST_ROWS:
         # Skips the totals that nobody asked for, at the price of one probe with a bigint.
-        hashes = wanted.select(key_hash.alias("wanted_hash"))
-        rolled = rolled.join(F.broadcast(hashes), key_hash == F.col("wanted_hash"), "left_semi")
+        hashes = F.broadcast(wanted.select("hash"))
+        rolled = rolled.join(hashes, key_hash == F.col("hash"), "left_semi")
     totals = materialize(rolled.groupBy(key.alias("key")).agg(F.sum("count").alias("count")))
     return (
-        lookup_join(wanted.select("selection", key.alias("key")), totals, ["key"])
+        lookup_join(wanted.select("selection", "key"), totals, ["key"])
         .groupBy("selection")
         .agg(F.sum("count").alias("row_count"))
     )
-
-
-def _combination_keys(picks: Sequence[Slot]) -> tuple[dict[str, Column], Column, Column]:
-    """Two parts per cell, and the exact key and the hash that ``shape`` picks from them.
-
-    A part spells out the filter and the value's length, so different combinations never get the
-    same key.
-    """
-    parts, texts, key_hash = {}, [], F.lit(0).cast("bigint")
-    for slot in picks:
-        text = F.concat_ws(":", F.lit(f";{slot.position}"), F.length(slot.cell), slot.cell)
-        text_name, hash_name = f"{slot.cell}_text", f"{slot.cell}_hash"
-        parts |= {text_name: text, hash_name: F.xxhash64(text)}
-        texts.append(F.when(slot.in_shape(), F.col(text_name)))
-        key_hash = key_hash.bitwiseXOR(F.when(slot.in_shape(), F.col(hash_name)).otherwise(0))
-    return parts, F.concat_ws("", *texts), key_hash

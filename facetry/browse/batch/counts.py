@@ -11,6 +11,7 @@ from facetry.browse.batch.slots import Slot, assign_slots, wanted_shape
 from facetry.browse.filters import Filter
 from facetry.frames import all_of, union_all
 from facetry.functions.text import digest
+from facetry.operators.sizing import spread
 from facetry.operators.skew import lookup_join
 from facetry.session import run_concurrently
 from facetry.sources.scratch import materialize
@@ -30,7 +31,7 @@ def count_requests(rows: DataFrame, filters: Sequence[Filter], conditions: DataF
     picks = [slot for slot in slots if slot.filter_type == "select_list"]
     cells = rows.select([slot.filter.cell().alias(slot.cell) for slot in slots])
     requests = materialize(
-        _gather(conditions, slots).withColumn("combinations", combination_count(picks))
+        _gather(spread(conditions), slots).withColumn("combinations", combination_count(picks))
     )
 
     selections = requests.drop("request_id").distinct()

@@ -34,7 +34,7 @@ class Condition:
 class Filter(ABC):
     """A filter definition applied to a dataset's schema. A target that is absent is all null."""
 
-    # Whether one cell can match several distinct terms.
+    # Whether one cell can match several of a condition's ``logged_terms``.
     terms_overlap = True
 
     def __init__(self, definition: FilterDef, schema: T.StructType):
@@ -93,6 +93,17 @@ class Equals(TextFilter):
 class Prefix(TextFilter):
     """The cell starts with the term, in which no character is a wildcard."""
 
+    terms_overlap = False
+
+    def logged_terms(self) -> Column:
+        """A term that extends another one adds nothing, and is left out."""
+
+        def is_shortest(term: Column) -> Column:
+            extended = F.filter("terms", lambda other: term.startswith(other) & (term != other))
+            return F.size(extended) == 0
+
+        return F.filter(super().logged_terms(), is_shortest)
+
     def matches(self, cell: Column, term: Column) -> Column:
         return cell.startswith(term)
 

@@ -15,7 +15,7 @@ from facetry.functions.text import column
 from facetry.operators.ordering import Ordered
 from facetry.operators.ranges import sweep_readings
 from facetry.operators.sizing import prefilter
-from facetry.operators.skew import skew_join
+from facetry.operators.skew import join_if_cheap, skew_join
 from facetry.session import run_concurrently
 from facetry.sources.scratch import materialize
 
@@ -44,6 +44,11 @@ class Span(NamedTuple):
         return column(self.start) <= column(self.end)
 
 
+# What a feature's columns are called while it is paired with a window.
+_FEATURE_NAMES = {"start": "_start", "end": "_end", "strand": "_strand"}
+_FEATURE_SPAN = Span("_start", "_end")
+
+
 def overlap_join(
     left: DataFrame,
     left_span: Span,
@@ -58,15 +63,27 @@ def overlap_join(
     an equi-join whose work follows the number of overlaps, for any mix of lengths, and spreads
     a crowded region over its cells. Stored bin columns are not relied on.
     """
+    *sides, cell_keys = _grid_sides(left, left_span, right, right_span, keys)
+    return _true_overlaps(skew_join(*sides, cell_keys), left_span, right_span)
+
+
+def _grid_sides(
+    left: DataFrame, left_span: Span, right: DataFrame, right_span: Span, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides laid on the grids, and the columns to join them on."""
     left = _with_own_level(left, left_span, keys, tie_break=1)
     right = _with_own_level(right, right_span, keys, tie_break=0)
     own_levels = left.select("_own_level").union(right.select("_own_level"))
     in_use = own_levels.agg(F.collect_set("_own_level")).first()[0]
-    pairs = skew_join(
+    return (
         _on_grids(left, left_span, [level for level in in_use if level % 2 == 0]),
         _on_grids(right, right_span, [level for level in in_use if level % 2 == 1]),
         [*keys, "_level", "_cell"],
     )
+
+
+def _true_overlaps(pairs: DataFrame, left_span: Span, right_span: Span) -> DataFrame:
+    """Of the pairs that share a cell, those whose overlap begins in it."""
     return pairs.where(
         (column(left_span.start) <= column(right_span.end))
         & (column(left_span.end) >= column(right_span.start))
@@ -108,20 +125,28 @@ def count_overlaps(features: DataFrame, windows: DataFrame, weights: Sequence[st
     """Add to each of the distinct ``windows`` the total weights of the features it overlaps.
 
     Both inputs have ``region``, ``start``, ``end`` and ``strand``; a window's strand may be null
-    for any strand. The totals come from running sums, so a whole chromosome costs as much as
-    one position. Only where one of two intervals is reversed and lies inside the other, or
-    around it, do pairs have to be looked at. The windows are read several times.
+    for any strand. The windows are read several times. If there are few overlaps, they are joined
+    and added up. Otherwise the totals come from running sums, so that a whole chromosome costs as
+    much as one position.
     """
-    nearby = materialize(
-        prefilter(features.dropna(subset=["region", "start", "end"]), windows, ["region"])
-        .groupBy("region", "start", "end", "strand")
-        .agg(*[F.sum(name).alias(name) for name in weights])
-    )
-    parts = run_concurrently(
-        features.sparkSession,
-        lambda: _swept_by_strand(nearby, windows.where(Span().is_forward()), weights),
-        lambda: _missed_by_sweep(nearby, windows, weights),
+    placed = features.select("region", "start", "end", "strand", *weights).dropna(
+        subset=["region", "start", "end"]
     )
+    apart = placed.withColumnsRenamed(_FEATURE_NAMES)
+    pairs = join_if_cheap(*_grid_sides(apart, _FEATURE_SPAN, windows, Span(), ["region"]))
+    if pairs is not None:
+        parts = [_true_overlaps(pairs, _FEATURE_SPAN, Span()).where(_strand_fits())]
+    else:
+        nearby = materialize(
+            prefilter(placed, windows, ["region"])
+            .groupBy("region", "start", "end", "strand")
+            .agg(*[F.sum(name).alias(name) for name in weights])
+        )
+        parts = run_concurrently(
+            features.sparkSession,
+            lambda: _swept_by_strand(nearby, windows.where(Span().is_forward()), weights),
+            lambda: _missed_by_sweep(nearby.withColumnsRenamed(_FEATURE_NAMES), windows),
+        )
     return (
         union_all([windows, *parts])
         .groupBy(*windows.columns)
@@ -129,6 +154,10 @@ def count_overlaps(features: DataFrame, windows: DataFrame, weights: Sequence[st
     )
 
 
+def _strand_fits() -> Column:
+    return F.col("strand").isNull() | (F.col("strand") == F.col("_strand"))
+
+
 def _swept_by_strand(features: DataFrame, windows: DataFrame, weights: Sequence[str]) -> DataFrame:
     """One sweep per strand that a window names, and one, under null, for all other features.
 
@@ -146,29 +175,24 @@ def _swept_by_strand(features: DataFrame, windows: DataFrame, weights: Sequence[
     )
 
 
-def _missed_by_sweep(features: DataFrame, windows: DataFrame, weights: Sequence[str]) -> DataFrame:
+def _missed_by_sweep(features: DataFrame, windows: DataFrame) -> DataFrame:
     """One row per window and feature whose weight the sweep over forward windows is short of.
 
     A reversed window matches the features that cover it. A reversed feature that encloses a
     forward window was subtracted without having been added. In both cases the window's start
     lies within the feature, so it is enough to look that one position up.
     """
-    span = Span()
-    stretches = features.select(
-        "region",
-        *weights,
-        *named(_start=F.col("start"), _end=F.col("end"), _strand=F.col("strand")),
-        *named(_low=span.low(), _high=span.high(), _covers=span.is_forward()),
+    span = _FEATURE_SPAN
+    stretches = features.withColumns(
+        {"_low": span.low(), "_high": span.high(), "_covers": span.is_forward()}
     )
-    points = windows.withColumn("_covers", ~span.is_forward())
+    points = windows.withColumn("_covers", ~Span().is_forward())
     keys = ["region", "_covers"]
     stretches = prefilter(stretches, points, keys)
     pairs = overlap_join(stretches, Span("_low", "_high"), points, Span("start", "start"), keys)
     covers = F.col("_start") <= F.col("end")
     encloses = (F.col("_end") < F.col("start")) & (F.col("end") < F.col("_start"))
-    on_strand = F.col("strand").isNull() | (F.col("strand") == F.col("_strand"))
-    missed = pairs.where(F.when(F.col("_covers"), covers).otherwise(encloses) & on_strand)
-    return missed.select(*windows.columns, *weights)
+    return pairs.where(F.when(F.col("_covers"), covers).otherwise(encloses) & _strand_fits())
 
 
 def merge_overlaps(

@@ -32,7 +32,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     wanted = wanted.select(*map(column, keys))
     if not fits_broadcast(wanted):
         return rows
-    return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    kept = rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    return kept.select(*map(column, rows.columns))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from facetry.frames import literal_frame, named, union_all
 from facetry.functions.text import column
-from facetry.operators.sizing import fits_broadcast
+from facetry.operators.sizing import fits_broadcast, prefilter
 
 # Session setting: a key that makes a task read or produce no more rows than this is never split.
 ROWS_PER_KEY_SETTING = "spark.facetry.rowsPerKey"
 DEFAULT_ROWS_PER_KEY = 50_000
 
+# Session setting: up to so many pairs per input row, pairs are formed just to be counted.
+PAIRS_PER_ROW_SETTING = "spark.facetry.pairsPerRow"
+DEFAULT_PAIRS_PER_ROW = 20
+
 # Bounds the list of hot keys, which is collected and broadcast. A key that misses the list is
 # joined unsplit, and holds less than one part in this many of the work.
 MAX_HOT_KEYS = 10_000
@@ -73,7 +77,8 @@ def skew_join(
         raise ValueError(f"skew_join does not support {how!r} joins")
     join = _Join(left, right, list(keys))
     if fits_broadcast(left, times=_TINY) and fits_broadcast(right, times=_TINY):
-        return _Join(left.repartition(join.tasks), F.broadcast(right), join.keys).plain(how)
+        dealt = (prefilter(left, right, keys) if how == "inner" else left).repartition(join.tasks)
+        return _Join(dealt, F.broadcast(right), join.keys).plain(how)
     census = join.census(count_right=True)
     if how == "left" and not census.hot_keys:
         return join.split(how, census)
@@ -85,18 +90,33 @@ def skew_join(
     return union_all([pairs, lookup_join(left, present, keys, "left_anti")])
 
 
+def join_if_cheap(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The inner ``skew_join``, or None if it would form too many pairs for the rows it reads.
+
+    This is for callers that only count the pairs, and have a costlier way that forms none.
+    """
+    join = _Join(left, right, list(keys))
+    census = join.census(count_right=True)
+    limit = int(left.sparkSession.conf.get(PAIRS_PER_ROW_SETTING, str(DEFAULT_PAIRS_PER_ROW)))
+    if census.work > limit * (census.left + census.right):
+        return None
+    return join.thinned(census).split("inner", census)
+
+
 @dataclass(frozen=True)
 class _Census:
     """What counting the keys found.
 
     ``hot_keys`` has for each its hash, its number of pieces and whether to cut the left side.
-    ``lonely`` counts the rows of both sides whose key the other side lacks.
+    ``lonely`` counts the rows of both sides whose key the other side lacks. A key's ``work`` is
+    the number of its pairs or of its rows, whichever is larger.
     """
 
     hot_keys: list[tuple[int, int, bool]]
     left: int
     right: int
     lonely: int
+    work: float
 
 
 @dataclass(frozen=True)
@@ -137,7 +157,7 @@ class _Join:
             .collect()
         )
         totals = {name: sum(key[name] for key in weights) for name in sums}
-        piece = max(least_work, totals.pop("work") / (2 * self.tasks))
+        piece = max(least_work, totals["work"] / (2 * self.tasks))
         hot_keys = [
             (key.key_hash, math.ceil(4 * key.work / piece), key.left >= key.right)
             for key in weights
@@ -148,10 +168,11 @@ class _Join:
     def thinned(self, census: _Census) -> Self:
         """An inner join whose larger side sheds its rows without a partner before the shuffle.
 
-        That is done if they are the most of many rows, and the other side's hashes are few.
+        That is done if they are most of the rows, and the other side's hashes are few.
         """
         small, large = sorted(("left", "right"), key=lambda side: getattr(census, side))
-        is_worth_it = census.lonely > max(MAX_BROADCAST_ROWS, (census.left + census.right) / 2)
+        is_shuffled = census.hot_keys or not fits_broadcast(getattr(self, small))
+        is_worth_it = is_shuffled and census.lonely > (census.left + census.right) / 2
         if not is_worth_it or getattr(census, small) > MAX_BROADCAST_ROWS:
             return self
         hashes = F.broadcast(getattr(self, small).select(self._key_hash.alias("_partner")))

@@ -8,13 +8,15 @@ from pathlib import Path
 import duckdb
 
 from facetry.frames import literal_frame
-from facetry.operators.skew import ROWS_PER_KEY_SETTING
+from facetry.operators.skew import PAIRS_PER_ROW_SETTING, ROWS_PER_KEY_SETTING
 
-# Nothing is broadcast or merged into one partition, and a handful of rows make a key hot.
+# Nothing is broadcast or merged into one partition, a handful of rows make a key hot, and no
+# pairs are formed just to be counted.
 LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     ROWS_PER_KEY_SETTING: "10",
+    PAIRS_PER_ROW_SETTING: "0",
 }
 
 

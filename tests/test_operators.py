@@ -16,7 +16,7 @@ from facetry.operators.hierarchy import lineages
 from facetry.operators.intervals import Span, count_overlaps, overlap_join
 from facetry.operators.ordering import Ordered, number_rows, top_per_group
 from facetry.operators.skew import lookup_join, skew_join
-from tests.support import bag, frame, physical_plan
+from tests.support import bag, frame, physical_plan, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -122,10 +122,13 @@ def test_the_overlap_join_finds_each_pair_once(spark):
     assert bag(found) == bag(a + b[1:] for a in FEATURES for b in others if overlap(a, b))
 
 
-def test_overlaps_are_counted_for_reversed_intervals_too(spark):
+@pytest.mark.parametrize("pairs_per_row", ["0", "1000"])
+def test_overlaps_are_counted_for_reversed_intervals_too(spark, pairs_per_row):
     windows = sorted(set(random_intervals(3, 200)), key=repr) + [("c", 1, 2, None)]
     features = frame(spark, INTERVALS, FEATURES).withColumn("n", F.lit(2))
-    found = count_overlaps(features, frame(spark, INTERVALS, windows), ["n"])
+    with settings(spark, {skew.PAIRS_PER_ROW_SETTING: pairs_per_row}):
+        found = count_overlaps(features, frame(spark, INTERVALS, windows), ["n"])
+    assert ("Window" in physical_plan(found)) == (pairs_per_row == "0")
     assert bag(found) == bag(
         (*w, sum(2 for f in FEATURES if overlap(f, w) and w[3] in (None, f[3]))) for w in windows
     )
