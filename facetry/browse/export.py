@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from facetry.browse.filters import Condition
 from facetry.browse.view import SortKey, View
-from facetry.frames import named
+from facetry.frames import free_name, named
 from facetry.functions.text import column, null_if_empty
 from facetry.operators.ordering import sort_evenly
 from facetry.sources.tables import CSV_DIALECT
@@ -79,8 +79,6 @@ def read_export(view: View, path: str) -> DataFrame:
         .select("_file", F.zeroifnull(F.sum("count").over(files_before)).alias("_offset"))
     )
     in_file = F.row_number().over(Window.partitionBy("_file").orderBy("_line"))
-    return (
-        records.withColumn("_place", in_file)
-        .join(offsets, "_file")
-        .select((F.col("_offset") + F.col("_place")).alias("position"), *map(column, schema.names))
-    )
+    position = (F.col("_offset") + F.col("_place")).alias(free_name("position", schema.names))
+    placed = records.withColumn("_place", in_file).join(offsets, "_file")
+    return placed.select(position, *map(column, schema.names))

@@ -12,7 +12,7 @@ from facetry.browse.batch.counts import count_requests
 from facetry.browse.filters import Condition, Filter, Location, bind
 from facetry.config.model import Configuration, FilterDef
 from facetry.errors import RequestError
-from facetry.frames import all_of, collect_metadata
+from facetry.frames import all_of, collect_metadata, free_name
 from facetry.functions.links import array_links, fill_url, labelled_link
 from facetry.functions.text import column
 from facetry.operators.facets import text_of
@@ -134,17 +134,15 @@ class View:
         order = [key.order() for key in keys]
         matches = self.query(conditions, list(dict.fromkeys(key.name for key in keys)))
 
-        last = number * size
+        position, last = free_name("position", matches.columns), number * size
         if last <= MAX_TOP_K_POSITION:
-            position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-            numbered = matches.orderBy(*order).limit(last).withColumn("_position", position)
+            place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+            numbered = matches.orderBy(*order).limit(last).withColumn(position, place)
         else:
-            numbered = number_rows(matches, order, "_position")
-        return numbered.where(F.col("_position").between(last - size + 1, last)).select(
-            F.col("_position").alias("position"),
-            *map(column, shown),
-            matches.agg(F.count("*")).scalar().alias("total_rows"),
-        )
+            numbered = number_rows(matches, order, position)
+        total = matches.agg(F.count("*")).scalar().alias(free_name("total_rows", shown))
+        on_page = numbered.where(F.col(position).between(last - size + 1, last))
+        return on_page.select(position, *map(column, shown), total).orderBy(position)
 
     def with_links(self, rows: DataFrame) -> DataFrame:
         """A result of ``query`` or ``page`` with ``<name>_href`` added for each link column.

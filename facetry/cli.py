@@ -49,7 +49,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     sort = [SortKey(key.removesuffix(":desc"), key.endswith(":desc")) for key in args.sort]
     as_json = F.to_json(F.struct("*"))
     page = view.page(_conditions(view, args.where), sort, args.page, args.page_size)
-    for (line,) in view.with_links(page).orderBy("position").select(as_json).collect():
+    for (line,) in view.with_links(page).select(as_json).collect():
         print(line)
 
 

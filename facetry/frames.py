@@ -54,6 +54,14 @@ def find_field(schema: StructType, name: str) -> StructField | None:
     return next((field for field in schema if field.name.lower() == name.lower()), None)
 
 
+def free_name(wanted: str, taken: Iterable[str]) -> str:
+    """``wanted``, with as many leading underscores as it takes to differ from the taken names."""
+    folded = {name.lower() for name in taken}
+    while wanted.lower() in folded:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -1,4 +1,4 @@
-"""Ready-made jobs for a resistance data portal.
+"""Ready-made jobs for a portal on susceptibility tests, resistance elements and genes.
 
 Each job takes a session and the folder of the portal's tables and returns a DataFrame. One that
 stores something also takes ``out_dir``, which defaults to a new folder in the scratch space.

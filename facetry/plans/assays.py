@@ -11,7 +11,6 @@ from facetry.release.datasets import add_columns
 from facetry.release.store import ReleaseStore
 from facetry.sources import files
 from facetry.sources.deliveries import audit_contents, read_delivery
-from facetry.sources.scratch import scratch_path
 from facetry.sources.tables import read_table, table_path, write_dataset
 
 HEADER = ("id", "class", "start", "stop", "measurement", "unit", "note")
@@ -60,14 +59,11 @@ def release_assays(
 ) -> DataFrame:
     """Publish a folder's usable records as a release with one view, and give its pick lists."""
     root, name = portal.output_folder(spark, out_dir), portal.release_name(release)
-    records = _usable_records(spark, csv_dir, root, name)
-    source = table_path(scratch_path(spark, "source"), "assay")
-    write_dataset(records.drop("file"), source)
-
+    sources = {"assay": _usable_records(spark, csv_dir, root, name).drop("file")}
     commands = [{"name": column, "command": command} for column, command in COMMANDS]
-    datasets = [{"name": "assay", "path": source, "create_columns": commands}]
+    datasets = [{"name": "assay", "path": csv_dir, "create_columns": commands}]
     config = Configuration.from_documents(spark, VIEW_CONFIG, datasets)
-    database = publish_release(ReleaseStore(spark, root), name, config).database
+    database = publish_release(ReleaseStore(spark, root), name, config, sources=sources).database
     filter_ids = database.table("view_filter").select(
         "view_filter_id", F.substr("id", F.lit(len(VIEW_ID) + 2)).alias("filter_id")
     )

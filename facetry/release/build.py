@@ -24,14 +24,19 @@ log = logging.getLogger(__name__)
 
 
 def publish_release(
-    store: ReleaseStore, name: str, config: Configuration, force: bool = False
+    store: ReleaseStore,
+    name: str,
+    config: Configuration,
+    force: bool = False,
+    sources: Mapping[str, DataFrame] | None = None,
 ) -> Release:
     """Validate ``config``, write its datasets, catalog and documents, and publish them together.
 
     Nothing is written for an invalid configuration. A run that stops can be started again under
     the same name, and keeps the datasets that were finished if their inputs are unchanged.
+    ``sources`` has, by dataset, the rows of any source that the caller has read itself.
     """
-    planned = plan_datasets(config)
+    planned = plan_datasets(config, sources)
     build = store.begin(name, force)
     log.info("writing %d datasets to %s", len(planned), build.folder)
     datasets = write_datasets(build, config, planned)
@@ -52,10 +57,12 @@ def publish_release(
     return release
 
 
-def plan_datasets(config: Configuration) -> dict[str, DataFrame]:
+def plan_datasets(
+    config: Configuration, sources: Mapping[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
     """The plans for all datasets, after every check that can be made without reading rows."""
     check_dataset_names(config.datasets)
-    planned = open_datasets(config)
+    planned = open_datasets(config, sources=sources)
     validate(config, planned)
     # Planning the pick lists resolves their label expressions.
     pick_list_values(config, planned)

@@ -38,6 +38,8 @@ class ChangingTable:
         """Write a snapshot with all recorded changes. If that fails, the table is as before."""
         if pending := self.pending():
             self._snapshots.commit(self._merged(pending), pending[-1] + 1)
+            # Readers may still be on the snapshot before, and on the batches just folded in.
+            self._log.retire(below=pending[0])
 
     def read(self) -> DataFrame:
         """The current rows. Those that come from a change have its order columns filled."""

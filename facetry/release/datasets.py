@@ -63,9 +63,15 @@ def list_misses(rows: DataFrame, filter_column: str, lines: DataFrame) -> DataFr
     return misses.select("entry", "line_count", "case_match")
 
 
-def open_dataset(spark: SparkSession, definition: DatasetDef) -> DataFrame:
-    """The plan for a dataset. Its paths, format and commands are checked on the way."""
-    rows = read_source(spark, definition.path, definition.multiline)
+def open_dataset(
+    spark: SparkSession, definition: DatasetDef, rows: DataFrame | None = None
+) -> DataFrame:
+    """The plan for a dataset. Its paths, format and commands are checked on the way.
+
+    ``rows`` is the content of the source, if the caller has read that in a way of its own.
+    """
+    if rows is None:
+        rows = read_source(spark, definition.path, definition.multiline)
     if (definition.filter is None) != (definition.filter_column is None):
         raise ConfigError(f"dataset {definition.name!r} needs both filter and filter_column")
     if definition.filter is not None:
@@ -75,7 +81,9 @@ def open_dataset(spark: SparkSession, definition: DatasetDef) -> DataFrame:
 
 
 def open_datasets(
-    config: Configuration, names: Sequence[str] | None = None
+    config: Configuration,
+    names: Sequence[str] | None = None,
+    sources: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """The plans for the named datasets of a configuration, by default for all."""
     definitions = config.datasets
@@ -83,7 +91,7 @@ def open_datasets(
         raise ConfigError(f"no dataset is named {', '.join(sorted(unknown))}")
     return map_concurrently(
         config.spark,
-        lambda name: open_dataset(config.spark, definitions[name]),
+        lambda name: open_dataset(config.spark, definitions[name], (sources or {}).get(name)),
         definitions if names is None else dict.fromkeys(names),
     )
 

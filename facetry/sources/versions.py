@@ -1,6 +1,5 @@
 """Numbered Parquet outputs in one folder, each of them written completely or not at all."""
 
-from collections import deque
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ class Versions:
         self._spark = spark
         self._folder = folder
         self._keep = keep
-        self._written: deque[files.OwnFolder] = deque()
+        self._written: dict[int, files.OwnFolder] = {}
         self._seen_committed: set[str] = set()
 
     def _committed(self) -> dict[int, str]:
@@ -58,12 +57,16 @@ class Versions:
         attempt = files.OwnFolder(self._spark, self._folder, f"v-{number:010d}")
         write_dataset(rows, files.join(attempt.path, _ROWS))
         files.write_text(self._spark, files.join(attempt.path, _MARKER), "")
+        self._written[number] = attempt
         if self._keep is not None:
-            self._written.append(attempt)
-            if len(self._written) > self._keep:
-                self._written.popleft().remove()
+            self.retire(below=sorted(self._written)[-self._keep :][0])
         return number
 
+    def retire(self, below: int) -> None:
+        """Delete the versions with smaller numbers that were written through this object."""
+        for number in [number for number in self._written if number < below]:
+            self._written.pop(number).remove()
+
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given versions together, by default of all."""
         committed = self._committed()

@@ -140,6 +140,7 @@ class _Maker:
                 "collection_year": ["2020", "2010", "02020", "-1"],
                 **{name: POOLS[name] for name in ("species", "genus", "country", "biotype")},
             },
+            "genotypes": {"antibiotic_name": TEXTS, "species": SPECIES, "element": TEXTS},
             "element_map": {"span": ["chr1:1-2", "chr1"], "element": TEXTS},
             "nowhere": {"id": TEXTS},
         }

@@ -13,7 +13,7 @@ from facetry.errors import ConstraintError
 from facetry.operators import facets, quality, ranges, skew
 from facetry.operators.components import component_roots
 from facetry.operators.hierarchy import lineages
-from facetry.operators.intervals import Span, count_overlaps, overlap_join
+from facetry.operators.intervals import Span, count_overlaps, merge_overlaps, overlap_join
 from facetry.operators.ordering import Ordered, number_rows, top_per_group
 from facetry.operators.skew import lookup_join, skew_join
 from tests.support import bag, frame, physical_plan, settings
@@ -134,6 +134,20 @@ def test_overlaps_are_counted_for_reversed_intervals_too(spark, pairs_per_row):
     )
 
 
+def test_loci_are_merged_across_slices(spark):
+    rng = random.Random(1)
+    starts = [rng.randrange(3000) for _ in range(400)] + [1500] * 200
+    spans = [(start, start + rng.choice([0, 1, 5, 9])) for start in starts] + [(100, 900)]
+    loci = []
+    for start, end in sorted(spans):
+        if loci and start <= loci[-1][2]:
+            loci[-1] = ("a", loci[-1][1], max(end, loci[-1][2]), loci[-1][3] + 1)
+        else:
+            loci.append(("a", start, end, 1))
+    rows = frame(spark, INTERVALS, [("a", *span, None) for span in spans]).repartition(8)
+    assert bag(merge_overlaps(rows, Span(), {"n": F.count("*")})) == bag(loci)
+
+
 def test_long_chains_and_hubs_become_components(spark):
     shuffled = random.Random(1).sample(range(1000, 1300), 300)
     components = [list(range(200)), shuffled]

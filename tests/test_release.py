@@ -8,6 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from facetry.browse.export import export_csv, read_export
+from facetry.browse.filters import Condition
+from facetry.browse.view import View
 from facetry.cli import main
 from facetry.config.model import Configuration
 from facetry.errors import ConfigError, ConstraintError, ReleaseExistsError
@@ -143,6 +146,26 @@ def test_the_command_line_runs_a_job(spark, typical_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "catalog_views.parquet")).count() == 7
 
 
+def test_any_column_name_can_be_released_and_served(spark, store, name, tmp_path):
+    names = ["a.b", "two words", "back`tick", "position", "value", "label", "facet", "count"]
+    (tmp_path / "odd.csv").write_text("\n".join(",".join(row) for row in (names, "y" * 8, "x" * 8)))
+    view = {"id": "v", "url_name": "v", "name": "V", "source": "odd", "columns": []}
+    view |= {"include_remaining_columns": True, "filters": [{"filter_id": n} for n in names]}
+    config = Configuration.from_documents(
+        spark,
+        {"filters": [{"id": n, "label": n, "type": "select_list"} for n in names], "views": [view]},
+        [{"name": "odd", "path": str(tmp_path / "odd.csv")}],
+    )
+    release = publish_release(store, name, config)
+    assert release.database.table("view_filter_value").count() == 16
+    served = View.from_release(release, "v")
+    page = served.page([Condition(column, ["y"]) for column in names])
+    assert page.columns == ["_position", *names, "total_rows"]
+    assert page.collect() == [(1, *"y" * 8, 1)]
+    export_csv(served, [], str(tmp_path / "export"))
+    assert bag(read_export(served, str(tmp_path / "export"))) == bag([(1, *"x" * 8), (2, *"y" * 8)])
+
+
 def publish(store, name, tables, force=False):
     build = store.begin(name, force)
     for table, size in tables.items():
@@ -304,3 +327,5 @@ def test_a_table_remembers_changes_across_snapshots_and_failures(spark, tmp_path
     assert bag(table.read()) == expected
     table.compact()
     assert not table.pending() and bag(table.read()) == expected
+    table.record(late)
+    assert bag(table.read()) == expected
