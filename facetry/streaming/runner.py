@@ -11,15 +11,19 @@ from facetry.sources import files
 # How many snapshots of a small result table a job retains, for readers that are still on one.
 KEPT_SNAPSHOTS = 10
 
+# A backlog is worked off in batches of this many files, each of which saves its progress.
+FILES_PER_BATCH = 1_000
+
 
 def read_arrivals(
-    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType | str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files that arrive below ``inbox``, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(schema).parquet(inbox)
 
 
 def first_deliveries(conditions: DataFrame, keys: Sequence[str], horizon: str | None) -> DataFrame:
