@@ -27,7 +27,7 @@ _ALL_ROWS = -1
 
 def count_anchored(cells: DataFrame, slots: Sequence[Slot], selections: DataFrame) -> DataFrame:
     """``(selection, row_count)`` for the distinct selections, of which there must be some."""
-    plans = materialize(_split_off_anchors(selections, slots))
+    plans = materialize(_split_off_anchors(selections, slots, wanted_shape(slots)))
     hits = _Searches(cells, slots, plans).hits()
     pairs = join_if_cheap(hits, plans, ["search"])
     if pairs is None:
@@ -35,6 +35,14 @@ def count_anchored(cells: DataFrame, slots: Sequence[Slot], selections: DataFram
     return pairs.where(_all_hold(slots)).groupBy("selection").agg(F.sum("count").alias("row_count"))
 
 
+def matching_cells(cells: DataFrame, slots: Sequence[Slot], selections: DataFrame) -> DataFrame:
+    """Each selection with the distinct rows of ``cells`` that match it, and their ``count``."""
+    every_filter = F.lit(sum(slot.bit for slot in slots)).cast("bigint")
+    plans = materialize(_split_off_anchors(selections, slots, every_filter))
+    pairs = skew_join(_Searches(cells, slots, plans).hits(), plans, ["search"])
+    return pairs.where(_all_hold(slots))
+
+
 def _all_hold(slots: Sequence[Slot]) -> Column:
     return all_of(F.forall(slot.wants, slot.any_matches) for slot in slots)
 
@@ -61,11 +69,11 @@ def _count_with_running_sums(hits: DataFrame, slots: Sequence[Slot], plans: Data
     return count_in_ranges(totals, ends, ["base"]).select("selection", "row_count")
 
 
-def _split_off_anchors(selections: DataFrame, slots: Sequence[Slot]) -> DataFrame:
+def _split_off_anchors(selections: DataFrame, slots: Sequence[Slot], shape: Column) -> DataFrame:
     """Take each selection's anchor out of its conditions, as ``texts`` or as ``places``.
 
-    ``anchor`` is the position of its filter, and ``shape`` holds the filters that are still
-    wanted then. Selections that agree in all of these share a ``search``.
+    ``anchor`` is the position of its filter, and ``shape``, evaluated after that, says whose
+    cells to keep. Selections that agree in all of these share a ``search``.
     """
     positions, rest = [], {}
     texts = [F.when(F.col("anchor") == _ALL_ROWS, F.array(F.lit("")))]
@@ -80,7 +88,7 @@ def _split_off_anchors(selections: DataFrame, slots: Sequence[Slot]) -> DataFram
     return (
         selections.withColumn("anchor", F.coalesce(*positions, F.lit(_ALL_ROWS)))
         .withColumns({"texts": F.coalesce(*texts), "places": F.coalesce(*places), **rest})
-        .withColumn("shape", wanted_shape(slots))
+        .withColumn("shape", shape)
         .withColumn("search", digest(*map(F.col, ["anchor", "shape", "texts", "places"])))
     )
 

@@ -13,11 +13,11 @@ from facetry.browse.batch.slots import Slot, masked_cells
 from facetry.frames import collect_metadata, literal_frame, union_all
 from facetry.functions.text import digest
 from facetry.operators.intervals import Span, count_overlaps, overlap_join
-from facetry.operators.skew import hot_values, skew_join
+from facetry.operators.skew import MAX_HOT_KEYS, pairs_per_row, rows_per_key, skew_join
 from facetry.sources.scratch import materialize
 
-# Running sums are the cheaper way once a typical row lies in more locations of one shape than this.
-MAX_FETCHES_PER_ROW = 50
+# A region is crowded from this share of the rows that would make it a hot key all by itself.
+_CROWDED = 0.05
 
 # The typical rows of a region are those at these quantiles of its start positions.
 _TYPICAL_RANKS = [step / 20 for step in range(1, 20)]
@@ -56,12 +56,14 @@ def search_places(
 
 
 def _busy_tracks(rows: DataFrame, terms: DataFrame) -> list:
-    """The pairs of a crowded region and a shape for which fetching would be too much work."""
-    crowded = hot_values(rows, F.col("region"))
+    """The pairs of a crowded region and a shape in whose terms a typical row lies too often."""
+    spark = rows.sparkSession
+    large = rows.groupBy("region").count().where(F.col("count") > _CROWDED * rows_per_key(spark))
+    crowded = large.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("region").collect()
     if not crowded:
         return []
     typical = (
-        rows.where(F.col("region").isin(crowded))
+        rows.join(F.broadcast(literal_frame(spark, crowded, "region string")), "region")
         .groupBy("region")
         .agg(F.percentile_approx("start", _TYPICAL_RANKS, 100).alias("starts"))
     )
@@ -70,7 +72,7 @@ def _busy_tracks(rows: DataFrame, terms: DataFrame) -> list:
         terms.join(F.broadcast(typical), "region")
         .groupBy("region", "shape")
         .agg((F.sum(covered) / len(_TYPICAL_RANKS)).alias("fetches"))
-        .where(F.col("fetches") > MAX_FETCHES_PER_ROW)
+        .where(F.col("fetches") > pairs_per_row(spark))
     )
     return collect_metadata(busy.drop("fetches"), "the list of crowded regions")
 

@@ -4,7 +4,7 @@ Two intervals overlap if each starts at or before the other's end. The test is a
 written to reversed intervals too, and an interval with a null part overlaps nothing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -58,52 +58,56 @@ def overlap_join(
 ) -> DataFrame:
     """Every pair of overlapping rows with equal ``keys``, once. Other column names must differ.
 
-    An interval belongs to the finest grid on which it covers at most ``MAX_CELLS`` cells. A pair
-    meets on the grid of its longer member, in the cell where the overlap begins. That makes it
-    an equi-join whose work follows the number of overlaps, for any mix of lengths, and spreads
-    a crowded region over its cells. Stored bin columns are not relied on.
+    If all groups of equal keys are small, their rows are simply compared. Otherwise each interval
+    belongs to the finest grid on which it covers at most ``MAX_CELLS`` cells, and a pair meets on
+    the grid of its longer member, in the cell where the overlap begins. That makes an equi-join
+    whose work follows the number of overlaps, for any mix of lengths, and spreads a crowded region
+    over its cells. Stored bin columns are not relied on.
     """
-    *sides, cell_keys = _grid_sides(left, left_span, right, right_span, keys)
-    return _true_overlaps(skew_join(*sides, cell_keys), left_span, right_span)
+    return _overlapping(left, left_span, right, right_span, keys, skew_join)
 
 
-def _grid_sides(
-    left: DataFrame, left_span: Span, right: DataFrame, right_span: Span, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides laid on the grids, and the columns to join them on."""
-    left = _with_own_level(left, left_span, keys, tie_break=1)
-    right = _with_own_level(right, right_span, keys, tie_break=0)
+def _overlapping(
+    left: DataFrame,
+    left_span: Span,
+    right: DataFrame,
+    right_span: Span,
+    keys: Sequence[str],
+    join_cells: Callable[[DataFrame, DataFrame, list[str]], DataFrame | None],
+) -> DataFrame | None:
+    """The overlapping pairs, or None if ``join_cells`` declines to form them."""
+    left, right = left.dropna(subset=[*keys, *left_span]), right.dropna(subset=[*keys, *right_span])
+    starts_in_time = column(left_span.start) <= column(right_span.end)
+    overlap = starts_in_time & (column(left_span.end) >= column(right_span.start))
+    if (pairs := join_if_cheap(left, right, keys)) is not None:
+        return pairs.where(overlap)
+
+    left = left.withColumn("_own_level", _own_level(left_span, side=1))
+    right = right.withColumn("_own_level", _own_level(right_span, side=0))
     own_levels = left.select("_own_level").union(right.select("_own_level"))
     in_use = own_levels.agg(F.collect_set("_own_level")).first()[0]
-    return (
+    pairs = join_cells(
         _on_grids(left, left_span, [level for level in in_use if level % 2 == 0]),
         _on_grids(right, right_span, [level for level in in_use if level % 2 == 1]),
         [*keys, "_level", "_cell"],
     )
+    if pairs is None:
+        return None
+    begins_here = F.col("_cell") == _cell_of(F.greatest(left_span.low(), right_span.low()))
+    return pairs.where(overlap & begins_here).drop("_level", "_cell")
 
 
-def _true_overlaps(pairs: DataFrame, left_span: Span, right_span: Span) -> DataFrame:
-    """Of the pairs that share a cell, those whose overlap begins in it."""
-    return pairs.where(
-        (column(left_span.start) <= column(right_span.end))
-        & (column(left_span.end) >= column(right_span.start))
-        & (F.col("_cell") == _cell_of(F.greatest(left_span.low(), right_span.low())))
-    ).drop("_level", "_cell")
-
-
-def _with_own_level(rows: DataFrame, span: Span, keys: Sequence[str], tie_break: int) -> DataFrame:
-    """Add ``_own_level``: twice the shift of the row's grid, plus a bit that tells the sides apart.
+def _own_level(span: Span, side: int) -> Column:
+    """Twice the shift of an interval's grid, plus a bit that tells the sides of the join apart.
 
     With that bit, the rows that visit a coarse grid meet only its residents and not each other.
     """
     low, high = span.low(), span.high()
     levels = [
-        F.when(
-            F.shiftright(high, shift) - F.shiftright(low, shift) < MAX_CELLS, 2 * shift + tie_break
-        )
+        F.when(F.shiftright(high, shift) - F.shiftright(low, shift) < MAX_CELLS, 2 * shift + side)
         for shift in GRID_SHIFTS
     ]
-    return rows.dropna(subset=[*keys, *span]).withColumn("_own_level", F.coalesce(*levels))
+    return F.coalesce(*levels)
 
 
 def _cell_of(position: Column) -> Column:
@@ -133,9 +137,9 @@ def count_overlaps(features: DataFrame, windows: DataFrame, weights: Sequence[st
         subset=["region", "start", "end"]
     )
     apart = placed.withColumnsRenamed(_FEATURE_NAMES)
-    pairs = join_if_cheap(*_grid_sides(apart, _FEATURE_SPAN, windows, Span(), ["region"]))
+    pairs = _overlapping(apart, _FEATURE_SPAN, windows, Span(), ["region"], join_if_cheap)
     if pairs is not None:
-        parts = [_true_overlaps(pairs, _FEATURE_SPAN, Span()).where(_strand_fits())]
+        parts = [pairs.where(_strand_fits())]
     else:
         nearby = materialize(
             prefilter(placed, windows, ["region"])

@@ -20,11 +20,11 @@ from facetry.operators.sizing import fits_broadcast, prefilter
 
 # Session setting: a key that makes a task read or produce no more rows than this is never split.
 ROWS_PER_KEY_SETTING = "spark.facetry.rowsPerKey"
-DEFAULT_ROWS_PER_KEY = 50_000
+DEFAULT_ROWS_PER_KEY = 200_000
 
-# Session setting: up to so many pairs per input row, pairs are formed just to be counted.
+# Session setting: up to so many pairs per input row are formed just to be tested or counted.
 PAIRS_PER_ROW_SETTING = "spark.facetry.pairsPerRow"
-DEFAULT_PAIRS_PER_ROW = 20
+DEFAULT_PAIRS_PER_ROW = 50
 
 # Bounds the list of hot keys, which is collected and broadcast. A key that misses the list is
 # joined unsplit, and holds less than one part in this many of the work.
@@ -43,11 +43,9 @@ def rows_per_key(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
 
 
-def hot_values(rows: DataFrame, value: Column) -> list:
-    """The most frequent non-null values among those with more than ``rows_per_key`` rows."""
-    counts = rows.where(value.isNotNull()).groupBy(value).count()
-    hot = counts.where(F.col("count") > rows_per_key(rows.sparkSession))
-    return [found for found, _ in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+def pairs_per_row(spark: SparkSession) -> int:
+    """The session's value of ``PAIRS_PER_ROW_SETTING``."""
+    return int(spark.conf.get(PAIRS_PER_ROW_SETTING, str(DEFAULT_PAIRS_PER_ROW)))
 
 
 def lookup_join(
@@ -93,12 +91,11 @@ def skew_join(
 def join_if_cheap(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The inner ``skew_join``, or None if it would form too many pairs for the rows it reads.
 
-    This is for callers that only count the pairs, and have a costlier way that forms none.
+    This is for callers that do not need all pairs, and have a more elaborate way to avoid them.
     """
     join = _Join(left, right, list(keys))
     census = join.census(count_right=True)
-    limit = int(left.sparkSession.conf.get(PAIRS_PER_ROW_SETTING, str(DEFAULT_PAIRS_PER_ROW)))
-    if census.work > limit * (census.left + census.right):
+    if census.work > pairs_per_row(left.sparkSession) * (census.left + census.right):
         return None
     return join.thinned(census).split("inner", census)
 
@@ -170,14 +167,15 @@ class _Join:
 
         That is done if they are most of the rows, and the other side's hashes are few.
         """
-        small, large = sorted(("left", "right"), key=lambda side: getattr(census, side))
-        is_shuffled = census.hot_keys or not fits_broadcast(getattr(self, small))
+        left_is_larger = census.left > census.right
+        large, small = (self.left, self.right) if left_is_larger else (self.right, self.left)
+        is_shuffled = census.hot_keys or not fits_broadcast(small)
         is_worth_it = is_shuffled and census.lonely > (census.left + census.right) / 2
-        if not is_worth_it or getattr(census, small) > MAX_BROADCAST_ROWS:
+        if not is_worth_it or min(census.left, census.right) > MAX_BROADCAST_ROWS:
             return self
-        hashes = F.broadcast(getattr(self, small).select(self._key_hash.alias("_partner")))
-        kept = getattr(self, large).join(hashes, self._key_hash == F.col("_partner"), "left_semi")
-        return replace(self, **{large: kept})
+        hashes = F.broadcast(small.select(self._key_hash.alias("_partner")))
+        kept = large.join(hashes, self._key_hash == F.col("_partner"), "left_semi")
+        return replace(self, left=kept) if left_is_larger else replace(self, right=kept)
 
     def plain(self, how: str) -> DataFrame:
         """The join as Spark would plan it. The left columns keep their order."""

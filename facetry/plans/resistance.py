@@ -66,8 +66,10 @@ def build_combined_dataset(
 
 def combined_view_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the combined dataset's rows and tests per facet value, without building it."""
+    tests, elements = _tests_and_elements(spark, data_dir)
+    tests = tests.select("test_id", *CASE_KEY, *portal.TEST_FACET_COLUMNS)
     values = facet_values(
-        outcomes.count_partners(*_tests_and_elements(spark, data_dir)),
+        outcomes.count_partners(tests, elements),
         portal.TEST_FACETS,
         keep=["test_id", "partners"],
         row_count=F.sum("partners"),

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetry.browse import view as view_module
-from facetry.browse.batch import choices, counts, places
+from facetry.browse.batch import choices, counts
 from facetry.browse.export import export_csv, read_export
 from facetry.browse.filters import Condition, bind
 from facetry.browse.view import SortKey, View
 from facetry.config.model import Configuration, FilterDef
 from facetry.errors import RequestError
 from facetry.functions.locations import feature_bin
+from facetry.operators.skew import PAIRS_PER_ROW_SETTING, ROWS_PER_KEY_SETTING
 from facetry.plans import searches, views
 from facetry.plans.sql import plain_sql
 from tests.support import assert_matches_sql, bag, frame, physical_plan, settings
@@ -149,7 +150,20 @@ def test_counts_stay_exact_beyond_the_limits_of_the_quick_ways(spark, awkward_di
     assert_matches_sql(found, plain_sql("phenotype_request_counts"), awkward_dir)
 
 
-def test_counts_stay_exact_when_locations_are_summed(spark, as_if_large, awkward_dir, monkeypatch):
-    monkeypatch.setattr(places, "MAX_FETCHES_PER_ROW", 0)
-    found = searches.gene_request_counts(spark, awkward_dir)
+@pytest.mark.parametrize("pairs_per_row", ["1", "1000"])
+def test_counts_stay_exact_whether_rows_are_summed_or_fetched(spark, awkward_dir, pairs_per_row):
+    with settings(spark, {ROWS_PER_KEY_SETTING: "10", PAIRS_PER_ROW_SETTING: pairs_per_row}):
+        found = searches.gene_request_counts(spark, awkward_dir)
     assert_matches_sql(found, plain_sql("gene_request_counts"), awkward_dir)
+
+
+@pytest.mark.parametrize("job", [searches.gene_request_counts, searches.phenotype_request_counts])
+def test_long_requests_are_counted_in_parts(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(counts, "MAX_CONDITIONS", 1)
+    assert_matches_sql(job(spark, awkward_dir), plain_sql(job.__name__), awkward_dir)
+
+
+def test_a_view_without_filters_matches_everything(spark, view):
+    plain = view("all_genes")
+    counted = plain.count_requests(frame(spark, LOG, [(1, "id", ["G1"], None, None)]))
+    assert counted.collect() == [(1, 0, plain.rows.count())]

@@ -115,10 +115,14 @@ FEATURES = random_intervals(1, 200) + [("a", 0, 5, "+")] * 30
 FEATURES += [(None, 0, 5, "+"), ("a", None, 5, "+")]
 
 
-def test_the_overlap_join_finds_each_pair_once(spark):
+@pytest.mark.parametrize("pairs_per_row", ["0", "1000"])
+def test_the_overlap_join_finds_each_pair_once(spark, pairs_per_row):
     others = random_intervals(2, 150)
     right = frame(spark, INTERVALS, others).toDF("region", "first", "last", "side")
-    found = overlap_join(frame(spark, INTERVALS, FEATURES), Span(), right, Span("first", "last"))
+    left = frame(spark, INTERVALS, FEATURES)
+    with settings(spark, {skew.PAIRS_PER_ROW_SETTING: pairs_per_row}):
+        found = overlap_join(left, Span(), right, Span("first", "last"))
+    assert ("_cell" in physical_plan(found)) == (pairs_per_row == "0")
     assert bag(found) == bag(a + b[1:] for a in FEATURES for b in others if overlap(a, b))
 
 
@@ -134,6 +138,15 @@ def test_overlaps_are_counted_for_reversed_intervals_too(spark, pairs_per_row):
     )
 
 
+def test_few_overlaps_in_a_crowded_region_are_counted_on_the_grid(spark):
+    spans = [("a", n * 100_000, n * 100_000 + 9, None) for n in range(300)]
+    intervals = frame(spark, INTERVALS, spans)
+    with settings(spark, {skew.PAIRS_PER_ROW_SETTING: "5"}):
+        found = count_overlaps(intervals.withColumn("n", F.lit(1)), intervals, ["n"])
+    assert "_cell" in physical_plan(found) and "Window" not in physical_plan(found)
+    assert bag(found) == bag((*span, 1) for span in spans)
+
+
 def test_loci_are_merged_across_slices(spark):
     rng = random.Random(1)
     starts = [rng.randrange(3000) for _ in range(400)] + [1500] * 200
