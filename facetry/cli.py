@@ -16,7 +16,7 @@ from facetry.browse.view import PAGE_SIZE, SortKey, View
 from facetry.config.dialect import from_duckdb
 from facetry.config.loading import load_configuration
 from facetry.config.model import Configuration
-from facetry.errors import FacetryError, RequestError
+from facetry.errors import ConfigError, FacetryError, RequestError
 from facetry.plans import all_jobs
 from facetry.release.build import plan_datasets, publish_release, summarize
 from facetry.release.store import ReleaseStore
@@ -62,8 +62,14 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job and store its result."""
     job = all_jobs()[args.job]
-    stores_more = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, args.input, **({"out_dir": args.output} if stores_more else {}))
+    given = {"out_dir": args.output, "inbox": args.inbox, "list_path": args.list_path}
+    options = {name: given[name] for name in inspect.signature(job).parameters if name in given}
+    if lacking := [name for name, value in options.items() if value is None]:
+        raise ConfigError(f"{args.job} needs --{lacking[0].replace('_', '-')}")
+    result = job(spark, args.input, **options)
+    if "inbox" in options:
+        print(f"the table in {args.output} now has {result.count()} rows")
+        return
     path = table_path(args.output, args.job)
     print(f"{write_dataset(result, path).count()} rows written to {path}")
 
@@ -134,6 +140,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="one of %(choices)s")
     run.add_argument("input", help="folder of the job's input")
     run.add_argument("output", help="folder for the result, and for all else that the job stores")
+    run.add_argument("--inbox", help="folder of arriving files, for a job that follows one")
+    run.add_argument("--list-path", help="text file of values, for a job that filters by one")
     return parser
 
 

@@ -13,15 +13,12 @@ from pyspark.sql import DataFrame
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs by name: the public functions here that need only a session and an input folder."""
+    """The jobs by name: the public functions of this package's modules."""
     jobs = {}
     for found in pkgutil.iter_modules(__path__):
-        if found.name in ("portal", "sql"):
-            continue
-        module = importlib.import_module(f"{__name__}.{found.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            parameters = inspect.signature(function).parameters.values()
-            needed = [p for p in parameters if p.default is inspect.Parameter.empty]
-            if function.__module__ == module.__name__ and name[0] != "_" and len(needed) == 2:
-                jobs[name] = function
+        if found.name not in ("portal", "sql"):
+            module = importlib.import_module(f"{__name__}.{found.name}")
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == module.__name__ and not name.startswith("_"):
+                    jobs[name] = function
     return jobs

@@ -92,6 +92,12 @@ def test_a_request_reaches_the_files(spark, typical_dir):
     assert "GreaterThanOrEqual(transcript_count" in pushed and "Exchange" not in plan
 
 
+def test_trusted_bins_reach_the_files(spark, typical_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = physical_plan(views.binned_location_query(spark, typical_dir))
+    assert "LessThanOrEqual(_bin" in plan.partition("PushedFilters")[2]
+
+
 @pytest.mark.parametrize("deep", [False, True])
 def test_pages_add_up_to_the_whole_result(view, as_if_large, monkeypatch, deep):
     if deep:

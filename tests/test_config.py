@@ -1,11 +1,8 @@
-import copy
 import json
 import shutil
-from pathlib import Path
 
 import duckdb
 import pytest
-import yaml
 
 from facetry.config.dialect import from_duckdb
 from facetry.config.loading import load_configuration, read_document
@@ -13,30 +10,9 @@ from facetry.config.shapes import check_shapes
 from facetry.errors import ConfigError
 from facetry.plans import drafts
 from facetry.release.build import plan_datasets
+from tests.example import ABSENT, CONFIG, DATA, EXAMPLES, edited
 from tests.support import bag, frame
 
-EXAMPLES = Path(__file__).parents[1] / "examples"
-CONFIG = yaml.safe_load((EXAMPLES / "config.yaml").read_text())
-DATA = yaml.safe_load((EXAMPLES / "data.yaml").read_text())
-
-ABSENT = object()
-
-
-def edited(path, value):
-    """The example documents with the value at a path such as ``config/views/0/id`` changed."""
-    documents = copy.deepcopy({"config": CONFIG, "data": DATA})
-    *parents, last = [int(step) if step.isdigit() else step for step in path.split("/")]
-    holder = documents
-    for step in parents:
-        holder = holder[step]
-    if value is ABSENT:
-        del holder[last]
-    elif last == "+":
-        holder.append(value)
-    else:
-        holder[last] = value
-    return documents["config"], documents["data"]
-
 
 def test_the_three_formats_say_the_same(spark, tmp_path):
     texts = {

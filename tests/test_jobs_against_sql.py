@@ -1,27 +1,39 @@
 """Every job with a fixed result, compared with plain SQL on three kinds of input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from facetry.plans import all_jobs
 from facetry.plans.sql import plain_sql, stated_jobs
-from tests.support import assert_matches_sql, physical_plan
+from facetry.sources.scratch import temporary_scratch
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, physical_plan, settings
 
 JOBS = all_jobs()
 
-pytestmark = pytest.mark.parametrize("name", stated_jobs())
-
-
-def test_typical_tables(spark, typical_dir, name):
-    assert_matches_sql(JOBS[name](spark, typical_dir), plain_sql(name), typical_dir)
+# The fixtures that give the tables, each with the settings to run under.
+INPUTS = {"typical_dir": {}, "awkward_dir": LARGE_DATA_SETTINGS, "empty_dir": {}}
 
 
-def test_awkward_tables_as_if_large(spark, as_if_large, awkward_dir, name):
-    result = JOBS[name](spark, awkward_dir)
-    assert_matches_sql(result, plain_sql(name), awkward_dir)
+def compare(spark, name, data_dir):
+    with temporary_scratch(spark):
+        result = JOBS[name](spark, data_dir)
+        assert_matches_sql(result, plain_sql(name), data_dir)
     plan = physical_plan(result)
     for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert costly not in plan
 
 
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), plain_sql(name), empty_dir)
+@pytest.fixture(scope="module", params=INPUTS)
+def comparisons(request, session):
+    """The selected comparisons on one input. Jobs this small leave cores idle, so several run."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with settings(session, INPUTS[request.param]), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, session, name, data_dir) for name in names}
+
+
+@pytest.mark.parametrize("name", stated_jobs())
+def test_a_job_returns_what_its_statement_says(comparisons, name):
+    comparisons[name].result()

@@ -26,8 +26,8 @@ from facetry.release.documents import view_documents, write_documents
 from facetry.release.gate import run_gate
 from facetry.release.store import ReleaseStore
 from facetry.release.tables import find_datasets
+from tests.example import CONFIG, DATA, EXAMPLES, edited
 from tests.support import bag, duck, frame
-from tests.test_config import CONFIG, DATA, EXAMPLES, edited
 
 
 def local(uri):

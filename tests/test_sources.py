@@ -26,6 +26,13 @@ def test_csv_sources_are_read_as_text(spark, tmp_path):
     assert bag(rows) == bag([("007", 'say "x",\nthen go'), (None, None), (" 1 ", "back\\")])
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_spreadsheets_byte_order_mark_and_line_ends_are_no_data(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_bytes("a,b\r\n#1,x\r\n\r\n2,y\r\n".encode("utf-8-sig"))
+    rows = read_source(spark, str(tmp_path / "a.csv"), multiline)
+    assert rows.columns == ["a", "b"] and bag(rows) == bag([("#1", "x"), ("2", "y")])
+
+
 def test_a_ragged_csv_source_fails_instead_of_losing_fields(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b\n1,2,3\n")
     with pytest.raises(Py4JJavaError):

@@ -1,9 +1,11 @@
 """Each job gets two deliveries. In between it loses the record of having finished its batch."""
 
+import shutil
 from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from facetry.cli import main
 from facetry.operators.changes import ChangeFeed
 from facetry.operators.facets import Facet
 from facetry.release.changing_table import ChangingTable
@@ -105,3 +107,14 @@ def test_usage_counts_requests_per_utc_hour(spark, deliver, folder, horizon):
         )
     assert bag(usage.read()) == bag([(NOON, "v", "f", 2), (NOON + timedelta(hours=1), "v", "f", 1)])
     assert [row.request_id for row in usage.too_late.read().collect()] == [3]
+
+
+def test_the_command_line_follows_an_inbox(spark, typical_dir, tmp_path, folder, capsys):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    arguments = ["run", "append_elements", typical_dir, folder]
+    assert main(arguments) == 1 and "needs --inbox" in capsys.readouterr().err
+    for name in ("monday", "tuesday"):
+        shutil.copyfile(f"{typical_dir}/genotypes.parquet", inbox / f"{name}.parquet")
+        assert main([*arguments, "--inbox", str(inbox)]) == 0
+    assert f"has {spark.read.parquet(str(inbox)).count()} rows" in capsys.readouterr().out
