@@ -88,5 +88,6 @@ def _gather(conditions: DataFrame, slots: Sequence[Slot], *keys: str) -> DataFra
     for slot in slots:
         terms = F.when(F.col("filter_id") == slot.filter.definition.id, slot.filter.logged_terms())
         lists.append(F.sort_array(F.collect_set(terms)).alias(slot.wants))
+    # The placeholder makes this a valid aggregation even for a view without filters.
     gathered = conditions.groupBy(*keys).agg(F.lit(None).alias("selection"), *lists)
     return gathered.withColumn("selection", digest(*[F.col(slot.wants) for slot in slots]))

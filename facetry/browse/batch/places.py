@@ -31,7 +31,8 @@ def search_places(
     ``terms`` has one row per ``search`` and ``term``, with its ``shape`` and ``earlier`` terms.
     """
     term, names = F.col("term"), [other.cell for other in kept]
-    rows = cells.select("*", f"{slot.cell}.*", F.lit(1).alias("count"))
+    used = dict.fromkeys([slot.cell, *names])
+    rows = cells.select(*used, f"{slot.cell}.*", F.lit(1).alias("count"))
     terms = terms.withColumns(
         {
             "region": term["region"],
@@ -56,7 +57,7 @@ def search_places(
 
 
 def _busy_tracks(rows: DataFrame, terms: DataFrame) -> list:
-    """The pairs of a crowded region and a shape in whose terms a typical row lies too often."""
+    """Each crowded region and shape, a *track*, where a typical row lies in too many terms."""
     spark = rows.sparkSession
     large = rows.groupBy("region").count().where(F.col("count") > _CROWDED * rows_per_key(spark))
     crowded = large.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("region").collect()

@@ -8,18 +8,29 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from facetry.config.model import FilterDef
 from facetry.errors import ConfigError
-from facetry.frames import all_of, any_of, collect_metadata, find_field, literal_list, record
+from facetry.frames import (
+    all_of,
+    any_of,
+    collect_metadata,
+    find_field,
+    literal_frame,
+    literal_list,
+    record,
+)
 from facetry.functions.arrays import or_empty
 from facetry.functions.locations import in_candidate_bins, parse_location
 from facetry.functions.text import as_number, as_text, column
 from facetry.operators.ranges import open_end
 
+# A longer list of exact terms is joined as a table instead of being spelt out in the plan.
+MAX_LITERAL_TERMS = 1_000
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -79,6 +90,9 @@ class Equals(TextFilter):
         return cell == term
 
     def predicate(self, condition: Condition) -> Column:
+        if len(condition.terms) > MAX_LITERAL_TERMS:
+            listed = [[term] for term in condition.terms]
+            return self.cell().isin(literal_frame(SparkSession.active(), listed, "_term string"))
         value, data_type = self._source(self.definition.target)
         tests = [self.cell().isin(list(condition.terms))]
         if isinstance(data_type, T.IntegralType):
@@ -136,14 +150,14 @@ class Location(Filter):
     TERM_TYPE = "struct<region string, start bigint, end bigint, strand string>"
 
     def cell(self) -> Column:
-        region, start, end, strand = (
+        region, (start, _), (end, _), strand = (
             self._source(self.definition.query_columns.get(role))
             for role in ("region", "start", "end", "strand")
         )
         return record(
             region=as_text(*region),
-            start=start[0].try_cast("bigint"),
-            end=end[0].try_cast("bigint"),
+            start=start.try_cast("bigint"),
+            end=end.try_cast("bigint"),
             strand=as_text(*strand),
         )
 

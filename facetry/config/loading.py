@@ -114,15 +114,16 @@ def validate(config: Configuration, datasets: Mapping[str, DataFrame]) -> None:
 
     ``datasets`` holds all its datasets, of which only the column names are used.
     """
-    documents = config.to_documents()
-    names = Counter(dataset["name"].lower() for dataset in documents[1])
+    config_document, data_document = config.to_documents()
+    names = Counter(dataset["name"].lower() for dataset in data_document)
     report = "".join(f"\n  duplicate_dataset {name}" for name in names if names[name] > 1)
 
-    draft = _as_draft(config.spark, *documents)
+    draft = _as_draft(config.spark, config_document, data_document)
     sources = {}
-    for dataset in documents[1]:
+    for dataset in data_document:
+        created = {new["name"] for new in dataset.get("create_columns", [])}
         columns = datasets[dataset["name"]].columns
-        sources[dataset["path"]] = columns[: len(columns) - len(dataset.get("create_columns", []))]
+        sources[dataset["path"]] = [name for name in columns if name not in created]
     checks = [
         lambda: audits.broken_references(draft, sources),
         lambda: audits.column_problems(draft, sources).select("rule", "view_id", "column_name"),

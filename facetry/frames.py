@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -76,12 +76,20 @@ def union_named(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _combined(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of the conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _combined(operator.or_, list(conditions) or [F.lit(False)])
+
+
+def _combined(combine: Callable[[Column, Column], Column], parts: Sequence[Column]) -> Column:
+    """As a balanced tree, since a long chain would overflow the planner's stack."""
+    if len(parts) == 1:
+        return parts[0]
+    half = len(parts) // 2
+    return combine(_combined(combine, parts[:half]), _combined(combine, parts[half:]))
 
 
 def named(**values: Column) -> list[Column]:

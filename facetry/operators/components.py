@@ -55,7 +55,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         *named(node=F.greatest(first, second), parent=F.least(first, second))
     )
     while True:
-        edges = materialize(_contract_partitions(edges))
+        edges = materialize(_solve_partitions(edges))
         if _is_settled(edges):
             return edges
         grandparents = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
@@ -78,13 +78,13 @@ def _is_settled(edges: DataFrame) -> bool:
     return roles.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def _contract_partitions(edges: DataFrame) -> DataFrame:
+def _solve_partitions(edges: DataFrame) -> DataFrame:
     """Within each partition, point every node at the smallest node it is connected to.
 
     Rebalancing brings a node's edges together, but cuts any partition that grows too large.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
@@ -93,6 +93,7 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
         ends = np.stack([pc.index_in(side, ids).to_numpy() for side in table.columns])
         own = np.arange(len(ids))
         roots = own.copy()
+        # Hook the larger root of every edge under the smaller, then flatten the trees.
         while (roots[ends[0]] != roots[ends[1]]).any():
             joined = roots[ends]
             np.minimum.at(roots, joined.max(axis=0), joined.min(axis=0))
@@ -102,4 +103,4 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
         stars = pa.table({"node": ids.take(own[moved]), "parent": ids.take(roots[moved])})
         yield from stars.to_batches()
 
-    return edges.hint("rebalance", "node").mapInArrow(contract, edges.schema)
+    return edges.hint("rebalance", "node").mapInArrow(solve, edges.schema)

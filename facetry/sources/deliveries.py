@@ -69,7 +69,7 @@ def read_delivery(spark: SparkSession, path: str, header: Sequence[str]) -> Deli
 
 
 def audit_contents(contents: DataFrame, header: Sequence[str]) -> DataFrame:
-    """Judge files given as ``(file_id, content)`` before they are loaded.
+    """Check files given as ``(file_id, content)`` before they are loaded.
 
     Gives ``(file_id, header_ok, good_records, bad_records, copy_of)``. Records are counted only
     below a right header, and ``copy_of`` is the first file with the same content. Contents are

@@ -49,6 +49,7 @@ def test_single_requests_and_batches_agree(spark, view):
         [],
         [Condition("id", ["G0", "G5", "nope"])],
         [Condition("id")],
+        [Condition("id", [f"G{number}" for number in range(30, 3000)])],
         [Condition("accession_search", ["GN%", "GNM_0", "GNM_00"])],
         [Condition("taxonomy_ancestor", ["Faunalia", ""]), Condition("transcript_count", low=1.5)],
         [Condition("location", ["chr1:3-1", "chr2:1-999999999:-", "nonsense"])],
