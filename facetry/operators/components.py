@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from facetry.frames import fan_out, named
 from facetry.functions.text import column
 from facetry.operators.facets import facet_cells
+from facetry.operators.sizing import rebalance
 from facetry.operators.skew import lookup_join
 from facetry.sources.scratch import materialize
 
+# Far more than any graph should need. Reaching it fails the job instead of letting it run on.
+MAX_PASSES = 200
+
 
 def linked_groups(rows: DataFrame, member: str, links: Sequence[str]) -> DataFrame:
     """Group the members that share a non-empty value in one of the ``links`` columns.
@@ -47,21 +51,38 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns. The method alternates the two steps of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (SoCC 2014), which never add edges and need a number of
-    passes that grows only with the logarithm of a chain's length. Their small-star step is
-    replaced by solving each partition as a whole, which does at least as much.
+    passes that is polylogarithmic in the number of nodes. Between passes each partition is solved
+    as a whole. That only saves passes; the result does not depend on how the edges are divided.
     """
     first, second = edges.columns
     edges = edges.where(column(first) != column(second)).select(
         *named(node=F.greatest(first, second), parent=F.least(first, second))
     )
-    while True:
+    for _ in range(MAX_PASSES):
         edges = materialize(_solve_partitions(edges))
         if _is_settled(edges):
             return edges
-        grandparents = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        edges = lookup_join(edges, grandparents, ["parent"], "left").select(
-            "node", F.coalesce("grandparent", "parent").alias("parent")
-        )
+        edges = _small_star(materialize(_large_star(edges)))
+    raise RuntimeError(f"the components have not settled after {MAX_PASSES} passes")
+
+
+def _smallest_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("parent").alias("smallest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each edge at its parent's smallest parent, if there is one."""
+    upward = _smallest_parents(edges).withColumnRenamed("node", "parent")
+    return lookup_join(edges, upward, ["parent"], "left").select(
+        "node", F.coalesce("smallest", "parent").alias("parent")
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Point each node, and all its other parents, at its smallest parent."""
+    smallest = _smallest_parents(edges)
+    others = lookup_join(edges, smallest, ["node"]).where(F.col("parent") != F.col("smallest"))
+    return smallest.union(others.select("parent", "smallest")).toDF("node", "parent").distinct()
 
 
 def _is_settled(edges: DataFrame) -> bool:
@@ -103,4 +124,4 @@ def _solve_partitions(edges: DataFrame) -> DataFrame:
         stars = pa.table({"node": ids.take(own[moved]), "parent": ids.take(roots[moved])})
         yield from stars.to_batches()
 
-    return edges.hint("rebalance", "node").mapInArrow(solve, edges.schema)
+    return rebalance(edges, "node").mapInArrow(solve, edges.schema)

@@ -44,3 +44,14 @@ def spread(rows: DataFrame) -> DataFrame:
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * AMPLE_BYTES_PER_CORE else rows
+
+
+def rebalance(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys, or evenly without any, into partitions of a reasonable size.
+
+    Spark ignores its own hint for this unless adaptive execution is on.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", *keys)
+    return rows.repartition(int(settings.get("spark.sql.shuffle.partitions")), *keys)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from facetry.frames import named
 from facetry.functions.csv_text import csv_field_count, csv_fields, csv_records
+from facetry.operators.sizing import rebalance
 from facetry.operators.skew import lookup_join
 from facetry.sources.scratch import materialize
 
@@ -44,12 +45,12 @@ def read_delivery(spark: SparkSession, path: str, header: Sequence[str]) -> Deli
         F.col("_metadata.file_path").alias("file"), content, csv_records(content).alias("records")
     )
     texts = F.when(F.col("header_ok"), _after_header(records)).otherwise(F.array(content))
+    pieces = delivered.withColumn("header_ok", _has_header(records, header)).select(
+        "file", "header_ok", F.explode(texts).alias("text")
+    )
     # Rebalancing spreads the records of a huge file, and gathers those of tiny ones.
-    pieces = (
-        delivered.withColumn("header_ok", _has_header(records, header))
-        .select("file", "header_ok", F.explode(texts).alias("text"))
-        .hint("rebalance")
-        .withColumn("fields", F.when(F.col("header_ok"), csv_fields(F.col("text"))))
+    pieces = rebalance(pieces).withColumn(
+        "fields", F.when(F.col("header_ok"), csv_fields(F.col("text")))
     )
     problem = F.when(fields.isNull(), "header").when(F.size(fields) != len(header), "field_count")
     judged = materialize(

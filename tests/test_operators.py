@@ -161,13 +161,22 @@ def test_loci_are_merged_across_slices(spark):
     assert bag(merge_overlaps(rows, Span(), {"n": F.count("*")})) == bag(loci)
 
 
-def test_long_chains_and_hubs_become_components(spark):
+@pytest.mark.parametrize(
+    "partitioning",
+    [
+        {},
+        {"spark.sql.adaptive.enabled": "false"},
+        {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "500"},
+    ],
+)
+def test_long_chains_and_hubs_become_components(spark, partitioning):
     shuffled = random.Random(1).sample(range(1000, 1300), 300)
     components = [list(range(200)), shuffled]
     edges = [pair for chain in components for pair in zip(chain, chain[1:])]
     edges += [(2500, node) for node in range(2000, 2200)] + [(7, 7), (9000, 9000), (1, 0)]
     components.append([2500, *range(2000, 2200)])
-    found = component_roots(frame(spark, "a int, b int", edges))
+    with settings(spark, partitioning):
+        found = component_roots(frame(spark, "a int, b int", edges))
     assert bag(found) == bag((n, min(c)) for c in components for n in c if n != min(c))
 
 
