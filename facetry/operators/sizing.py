@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetry.functions.text import column
@@ -18,10 +18,14 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session lets a broadcast have; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame, times: int = 1) -> bool:
     """Whether the estimated size of ``frame`` fits so often into the broadcast threshold."""
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return times * estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    return times * estimated_bytes(frame) <= broadcast_threshold(frame.sparkSession)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
