@@ -1,3 +1,10 @@
 """Build, publish and query faceted table releases with Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the library code that they run, so it need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

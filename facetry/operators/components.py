@@ -99,6 +99,18 @@ def _is_settled(edges: DataFrame) -> bool:
     return roles.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
+def join_trees(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's smallest relative, after adding edges (two rows of nodes) to a flat forest."""
+    roots = roots.copy()
+    # Hook the larger root of every edge under the smaller, then flatten the trees.
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        joined = roots[ends]
+        np.minimum.at(roots, joined.max(axis=0), joined.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _solve_partitions(edges: DataFrame) -> DataFrame:
     """Within each partition, point every node at the smallest node it is connected to.
 
@@ -113,13 +125,7 @@ def _solve_partitions(edges: DataFrame) -> DataFrame:
         ids = pc.unique(pa.chunked_array(table["node"].chunks + table["parent"].chunks)).sort()
         ends = np.stack([pc.index_in(side, ids).to_numpy() for side in table.columns])
         own = np.arange(len(ids))
-        roots = own.copy()
-        # Hook the larger root of every edge under the smaller, then flatten the trees.
-        while (roots[ends[0]] != roots[ends[1]]).any():
-            joined = roots[ends]
-            np.minimum.at(roots, joined.max(axis=0), joined.min(axis=0))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
+        roots = join_trees(own, ends)
         moved = roots != own
         stars = pa.table({"node": ids.take(own[moved]), "parent": ids.take(roots[moved])})
         yield from stars.to_batches()
