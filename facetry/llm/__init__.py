@@ -3,10 +3,3 @@
 Nothing else in the library imports this package. An operator that annotates rows keeps their
 columns; a column that has the name of one it adds is replaced.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,7 +9,7 @@ and the others close the gap.
 import base64
 import heapq
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 from typing import Self
 
@@ -115,16 +115,21 @@ class Vocabulary:
         tokens = self._encode_pieces(as_binary(distinct.dictionary)).take(distinct.indices)
         return list_array(tokens.values, tokens.offsets.to_numpy()[text_bounds])
 
-    def decode(self, id_lists: pa.ListArray, extra_tokens: Sequence[bytes] = ()) -> pa.Array:
-        """The bytes of each list of ids, or null if it holds an unknown id.
+    def decoder(self, extra_tokens: Sequence[bytes] = ()) -> Callable[[pa.ListArray], pa.Array]:
+        """A function that gives the bytes of each list of ids, or null if an id is unknown.
 
         ``extra_tokens`` have the ids from ``size`` on.
         """
-        tokens = pa.concat_arrays([self._tokens, pa.array(extra_tokens, pa.large_binary())])
-        ids = id_lists.flatten().fill_null(-1).to_numpy()
-        known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
-        bounds = bounds_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-        return pc.binary_join(list_array(tokens.cast(pa.binary()).take(known), bounds), b"")
+        extra = pa.array(extra_tokens, pa.binary())
+        tokens = pa.concat_arrays([self._tokens.cast(pa.binary()), extra])
+
+        def decode(id_lists: pa.ListArray) -> pa.Array:
+            ids = id_lists.flatten().fill_null(-1).to_numpy()
+            known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
+            bounds = bounds_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
+            return pc.binary_join(list_array(tokens.take(known), bounds), b"")
+
+        return decode
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Each piece's tokens take the first of the places that its bytes had."""
@@ -213,6 +218,5 @@ def decode_tokens(
 
     A null list is empty. A list with a null or unknown id gives null.
     """
-    return annotate(
-        rows, column(ids_column), lambda ids: [vocabulary.decode(ids)], "decoded binary"
-    )
+    decode = vocabulary.decoder()
+    return annotate(rows, column(ids_column), lambda ids: [decode(ids)], "decoded binary")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from facetry.frames import free_name, record
 from facetry.functions.text import column
 
+_SUM_BLOCK = 128
+
 
 def text_or_empty(name: str) -> Column:
     """The column as a string, with the empty text for null."""
@@ -29,3 +31,32 @@ def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFr
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running_totals(numbers: Column) -> Column:
+    """For each element of a non-empty list of integers, the sum of those before it.
+
+    Appending copies a list, so the sums run over short blocks and then within each block.
+    """
+
+    def totals_from(start: Column, terms: Column) -> Column:
+        sums = F.aggregate(
+            terms,
+            F.array(start).cast("array<int>"),
+            lambda found, term: F.array_append(found, F.element_at(found, -1) + term),
+        )
+        return F.slice(sums, 1, F.size(terms))
+
+    def total(terms: Column) -> Column:
+        return F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
+
+    def in_blocks(numbers: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(numbers), F.lit(_SUM_BLOCK))
+        return F.transform(firsts, lambda first: F.slice(numbers, first, _SUM_BLOCK))
+
+    return let(
+        let(numbers, in_blocks),
+        lambda blocks: F.flatten(
+            F.zip_with(totals_from(F.lit(0), F.transform(blocks, total)), blocks, totals_from)
+        ),
+    )

@@ -1,19 +1,25 @@
 """Each corpus operator applied to a whole table, with its long outputs reduced to digests.
 
-The reports are small enough to keep, and two runs can be compared by them. Every function takes a
-session and the folder of the tables. Digests are SHA-256 in lower-case hex.
+The reports are small enough to keep, and two runs can be compared by them. ``data_dir`` is the
+folder of the tables. Digests are SHA-256 in lower-case hex.
 """
 
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetry.frames import named
 from facetry.llm.batches import annotate
 from facetry.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from facetry.llm.chat_trees import build_chat_trees, read_conversations
+from facetry.llm.decontamination import find_leaks
+from facetry.llm.embedding_dedup import embedding_groups
+from facetry.llm.language_id import fit_languages, identify_languages
 from facetry.llm.line_dedup import drop_common_lines
+from facetry.llm.pii import BASE_KINDS, find_pii, fit_pii_model
+from facetry.llm.simhash import simhash_groups
 from facetry.llm.substring_dedup import remove_repeated_words
 from facetry.llm.suffix_dedup import remove_repeated_bytes
 from facetry.sources.tables import read_table
@@ -62,3 +68,72 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_common_lines(_texts(spark, data_dir), min_documents=10).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its links at a cosine of 0.9 or more, its group, and whether it is kept."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the SimHash of its 3-word shingles, and its group within 3 bits."""
+    return simhash_groups(_texts(spark, data_dir), shingle_words=3, radius=3)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its language, by a model from which a fifth of the documents is held out."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold == 0)
+    model = fit_languages(docs.where(~F.col("held_out")))
+    identified = identify_languages(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def chat_round_trip(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per conversation: its turns and its text under the loss mask, read back from the trees."""
+    conversations = read_conversations(build_chat_trees(turns, vocabulary), vocabulary)
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return conversations.select(
+        "conv_id",
+        *named(
+            n_turns=F.size("turns").cast("long"),
+            turns_sha256=F.sha2(F.array_join(lines, ""), 256),
+            loss_chars=F.length("loss_text").cast("long"),
+            loss_sha256=F.sha2("loss_text", 256),
+            formatted_chars=F.length("formatted").cast("long"),
+        ),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the base spans, and all spans as ``kind:start:end``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii_spans", lambda span: span.kind.isin(*kinds))
+
+    def listing(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    docs = _texts(spark, data_dir)
+    return find_pii(docs, fit_pii_model(docs)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listing(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listing(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it leaks benchmark items, which, and how many with changed slots."""
+    flagged = find_leaks(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    changed = F.filter("leaks", lambda leak: leak.reparameterised)
+    return flagged.select(
+        "doc_id",
+        "contaminated",
+        *named(
+            n_items=F.size("leaks").cast("long"),
+            n_reparameterised=F.size(changed).cast("long"),
+            items=F.array_join(F.col("leaks.item_id").cast("array<string>"), ","),
+        ),
+    )

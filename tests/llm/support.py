@@ -3,12 +3,25 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string"
 
 ODD_TEXTS = [None, "", " ", "\n\n", "\t a \x0b b\x0c\r\n", "x", "naïve 漢字 🙂  end", "a\x00b"]
 
+# Names that the operators use for their results or on the way, and one that needs quoting.
+CLASHING_NAMES = """
+    id row node bucket target label vector start window score rejected token_ids kept_text n_removed
+    pii_spans leaks contaminated component_id _0 _chunk _fields _row _copy _leaks a.b
+""".split()
+
+
+def with_clashing_columns(rows):
+    extras = [F.create_map(F.lit("mine"), F.lit(name)).alias(name) for name in CLASHING_NAMES]
+    return rows.select(*extras, "*")
+
 
 def documents(spark, rows):
     return frame(spark, DOCUMENTS, rows).repartition(3)
