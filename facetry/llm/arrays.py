@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -61,6 +62,12 @@ def as_binary(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
     return texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
 
 
+def hash_pairs(texts: pa.Array) -> np.ndarray:
+    """Two rows of independent 64-bit hashes of byte strings."""
+    digests = b"".join(map(xxhash.xxh3_128_digest, texts.to_numpy(zero_copy_only=False)))
+    return np.frombuffer(digests, "<u8").reshape(-1, 2).T.copy()
+
+
 def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the bounds of each. A null text is empty."""
     texts = as_binary(texts)

@@ -13,11 +13,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetry.llm.arrays import as_binary, bounds_of, index_in, list_array, runs
+from facetry.llm.arrays import as_binary, bounds_of, hash_pairs, index_in, list_array, runs
 from facetry.llm.batches import annotate, in_portions
 from facetry.llm.chunks import (
     CHUNK_BYTES,
@@ -110,11 +109,10 @@ class _Lines:
     def __init__(self, texts: pa.Array | pa.ChunkedArray, shards: int):
         split = pc.split_pattern(as_binary(texts), b"\n")
         self._lines, self._bounds = split.values, split.offsets.to_numpy().astype(np.int64)
-        forms = [line.strip().lower() or None for line in self._lines.to_pylist()]
+        forms = [line.strip().lower() or None for line in np.asarray(self._lines)]
         distinct = pa.array(forms, pa.large_binary()).dictionary_encode()
         self._codes = distinct.indices.fill_null(-1).to_numpy()
-        digests = b"".join(map(xxhash.xxh3_128_digest, distinct.dictionary.to_pylist()))
-        self.keys, rest = np.frombuffer(digests, "<u8").reshape(-1, 2).T.copy()
+        self.keys, rest = hash_pairs(distinct.dictionary)
         self.shards, self.fingerprints = (rest >> 32) % shards, rest.astype(np.uint32)
 
     def document_counts(self) -> np.ndarray:
