@@ -1,4 +1,4 @@
-"""Choices that depend on how large an input is, made from Spark's own size estimates."""
+"""Choices that depend on how large an input is."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,10 @@ from facetry.functions.text import column
 MIN_BYTES_PER_TASK = 64 * 1024
 AMPLE_BYTES_PER_CORE = 16 * 1024 * 1024
 
+# Spark's size estimates overlook compression and exploded rows. A side that is counted to have
+# more rows than this is not broadcast, whatever the estimate says.
+MAX_BROADCAST_ROWS = 2_000_000
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's size estimate: file sizes for a scan, and mostly too high after that."""
@@ -23,18 +27,29 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(frame: DataFrame, times: int = 1) -> bool:
-    """Whether the estimated size of ``frame`` fits so often into the broadcast threshold."""
-    return times * estimated_bytes(frame) <= broadcast_threshold(frame.sparkSession)
+def looks_small(frame: DataFrame) -> bool:
+    """Whether Spark, going by its estimate, would broadcast ``frame``."""
+    return estimated_bytes(frame) <= broadcast_threshold(frame.sparkSession)
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether ``frame`` looks small and, when counted, has few enough rows to be broadcast."""
+    return looks_small(frame) and frame.count() <= MAX_BROADCAST_ROWS
+
+
+def is_underestimated(frame: DataFrame) -> bool:
+    """Whether ``frame`` looks small only because the estimate overlooks that it explodes lists."""
+    explodes = "Generate " in frame._jdf.queryExecution().optimizedPlan().toString()
+    return explodes and looks_small(frame) and not is_small(frame)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` without those whose keys ``wanted`` lacks, if that is small enough to broadcast.
+    """``rows`` without those whose keys ``wanted`` lacks, if that is counted to be small.
 
     Otherwise all rows stay. This spares a later shuffle the rows that cannot matter to it.
     """
     wanted = wanted.select(*map(column, keys))
-    if not fits_broadcast(wanted):
+    if not is_small(wanted):
         return rows
     kept = rows.join(F.broadcast(wanted), list(keys), "left_semi")
     return kept.select(*map(column, rows.columns))
@@ -43,11 +58,13 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a table that is small on disk but costly per row, such as one of documents.
 
-    Spark sizes tasks by bytes, and would leave most cores idle. A large table is not touched.
+    Spark sizes tasks by bytes, and would leave most cores idle. A table that is large, or has a
+    file for every task, is not touched.
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * AMPLE_BYTES_PER_CORE else rows
+    is_bunched = size < cores * AMPLE_BYTES_PER_CORE and tasks > max(1, len(rows.inputFiles()))
+    return rows.repartition(tasks) if is_bunched else rows
 
 
 def rebalance(rows: DataFrame, *keys: str) -> DataFrame:

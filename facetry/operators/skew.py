@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from facetry.frames import literal_frame, named, union_all
 from facetry.functions.text import column
-from facetry.operators.sizing import fits_broadcast, prefilter
+from facetry.operators.sizing import MAX_BROADCAST_ROWS, is_underestimated, looks_small
 
 # Session setting: a key that makes a task read or produce no more rows than this is never split.
 ROWS_PER_KEY_SETTING = "spark.facetry.rowsPerKey"
@@ -30,13 +30,6 @@ DEFAULT_PAIRS_PER_ROW = 50
 # joined unsplit, and holds less than one part in this many of the work.
 MAX_HOT_KEYS = 10_000
 
-# Spark's size estimates overlook exploded rows. A side that is counted to have more rows than
-# this is not broadcast, whatever the estimate says.
-MAX_BROADCAST_ROWS = 2_000_000
-
-# If both sides fit this often into a broadcast, dealing one out evenly is cheaper than counting.
-_TINY = 4
-
 
 def rows_per_key(spark: SparkSession) -> int:
     """The session's value of ``ROWS_PER_KEY_SETTING``."""
@@ -59,7 +52,10 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"lookup_join does not support {how!r} joins")
     join = _Join(rows, table, list(keys))
-    if fits_broadcast(rows) or fits_broadcast(table):
+    small = [side for side in (rows, table) if looks_small(side)]
+    if any(map(is_underestimated, small)):
+        join = replace(join, right=table.hint("merge"))
+    elif small:
         return join.plain(how)
     return join.split(how, join.census(count_right=False))
 
@@ -74,9 +70,6 @@ def skew_join(
     if how not in ("inner", "left"):
         raise ValueError(f"skew_join does not support {how!r} joins")
     join = _Join(left, right, list(keys))
-    if fits_broadcast(left, times=_TINY) and fits_broadcast(right, times=_TINY):
-        dealt = (prefilter(left, right, keys) if how == "inner" else left).repartition(join.tasks)
-        return _Join(dealt, F.broadcast(right), join.keys).plain(how)
     census = join.census(count_right=True)
     if how == "left" and not census.hot_keys:
         return join.split(how, census)
@@ -143,17 +136,18 @@ class _Join:
         work = F.greatest(left.cast("double") * right, left + right)
         lonely = F.when(F.least(left, right) == 0, left + right).otherwise(0)
         sums = {"work": work, "left": left, "right": right, "lonely": lonely}
-        # All light keys are summed up under a null hash, which is kept in front.
+        # All light keys are summed up under a null hash. The grand total is kept in front.
         weights = (
             sides.groupBy("key_hash")
             .agg(*named(left=F.count_if("is_left"), right=F.count_if(~F.col("is_left"))))
-            .groupBy(F.when(work > least_work, F.col("key_hash")).alias("key_hash"))
-            .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-            .orderBy(F.isnotnull("key_hash"), F.desc("work"))
-            .limit(MAX_HOT_KEYS + 1)
+            .withColumn("key_hash", F.when(work > least_work, F.col("key_hash")))
+            .rollup("key_hash")
+            .agg(*named(is_total=F.grouping_id(), **{n: F.sum(v) for n, v in sums.items()}))
+            .orderBy(F.desc("is_total"), F.desc("work"))
+            .limit(MAX_HOT_KEYS + 2)
             .collect()
         )
-        totals = {name: sum(key[name] for key in weights) for name in sums}
+        totals = {name: weights[0][name] if weights else 0 for name in sums}
         piece = max(least_work, totals["work"] / (2 * self.tasks))
         hot_keys = [
             (key.key_hash, math.ceil(4 * key.work / piece), key.left >= key.right)
@@ -169,7 +163,7 @@ class _Join:
         """
         left_is_larger = census.left > census.right
         large, small = (self.left, self.right) if left_is_larger else (self.right, self.left)
-        is_shuffled = census.hot_keys or not fits_broadcast(small)
+        is_shuffled = census.hot_keys or not looks_small(small)
         is_worth_it = is_shuffled and census.lonely > (census.left + census.right) / 2
         if not is_worth_it or min(census.left, census.right) > MAX_BROADCAST_ROWS:
             return self
@@ -193,30 +187,38 @@ class _Join:
             keys = [*keys, "_salt"]
             # A fixed number of tasks keeps small pieces with a large output from being merged.
             left, right = (
-                self._salted(side, hot_keys, is_left).repartition(self.tasks, *map(column, keys))
+                self._salted(side, hot_keys, is_left, multiplies=census.right > 0).repartition(
+                    self.tasks, *map(column, keys)
+                )
                 for side, is_left in ((left, True), (right, False))
             )
-        if min(census.left, census.right) > MAX_BROADCAST_ROWS:
+        counted = (self.left, census.left), (self.right, census.right)
+        if any(count > MAX_BROADCAST_ROWS and looks_small(side) for side, count in counted):
             right = right.hint("merge")
         return _Join(left, right, keys).plain(how).drop("_salt")
 
-    def _salted(self, side: DataFrame, hot_keys: DataFrame, is_left: bool) -> DataFrame:
+    def _salted(
+        self, side: DataFrame, hot_keys: DataFrame, is_left: bool, multiplies: bool
+    ) -> DataFrame:
         """Add ``_salt``: one piece per row where this side is cut, every piece where it is copied.
 
-        The piece depends on a row's content and on the partition it comes from. Identical rows
-        are spread too, and a task that is run again gives each row the same piece as before.
+        The piece depends on a row's content and on the partition it comes from. Where the join
+        ``multiplies`` rows, even identical ones of one partition must part: they are sorted by
+        content and dealt out in turn. Either way a task that is run again fills the same pieces.
         """
         content = [
-            column(name)
-            for name, data_type in side.dtypes
-            if "map<" not in data_type and "variant" not in data_type
+            column(name).cast("string") if "map<" in kind or "variant" in kind else column(name)
+            for name, kind in side.dtypes
         ]
-        tagged = side.withColumns({"_key_hash": self._key_hash, "_origin": F.spark_partition_id()})
+        tags = {"_key_hash": self._key_hash, "_turn": F.xxhash64(F.spark_partition_id(), *content)}
+        tagged = side.withColumns(tags)
+        if multiplies:
+            turn = F.xxhash64(F.monotonically_increasing_id())
+            tagged = tagged.sortWithinPartitions("_turn").withColumn("_turn", turn)
         pieces = F.col("_pieces")
-        own_piece = F.pmod(F.hash("_origin", *content), pieces)
         salts = (
             F.when(pieces.isNull(), F.array(F.lit(0)))
-            .when(F.col("_split_left") == is_left, F.array(own_piece))
+            .when(F.col("_split_left") == is_left, F.array(F.pmod("_turn", pieces).cast("int")))
             .otherwise(F.sequence(F.lit(0), pieces - 1))
         )
         return tagged.join(hot_keys, "_key_hash", "left").select(

@@ -15,6 +15,7 @@ from facetry.operators.components import component_roots
 from facetry.operators.hierarchy import lineages
 from facetry.operators.intervals import Span, count_overlaps, merge_overlaps, overlap_join
 from facetry.operators.ordering import Ordered, number_rows, top_per_group
+from facetry.operators.sizing import prefilter
 from facetry.operators.skew import lookup_join, skew_join
 from tests.support import bag, frame, physical_plan, settings
 
@@ -61,6 +62,27 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert largest_task_share(skew_join(table, rows, ["key"])) < 0.4
 
 
+def test_identical_rows_of_one_partition_are_spread_over_tasks(spark):
+    identical = spark.range(400, numPartitions=1).select(F.lit(1).alias("key"))
+    pairs = skew_join(identical, keyed(spark, "b", [1] * 200), ["key"])
+    assert pairs.count() == 80_000 and largest_task_share(pairs) < 0.4
+
+
+def test_totals_cover_the_heavy_keys_beyond_the_list_of_hot_ones(spark):
+    rows = spark.range(12_000 * 20).select((F.col("id") % 12_000).alias("key"))
+    census = skew._Join(rows, rows, ["key"]).census(count_right=True)
+    assert (census.left, census.right, census.work) == (240_000, 240_000, 12_000 * 400)
+
+
+def test_exploded_rows_are_counted_before_any_broadcast(spark):
+    terms = spark.range(50).select(F.explode(F.sequence("id", F.col("id") + 100_000)).alias("key"))
+    rows = spark.range(10**7).toDF("key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert prefilter(rows, terms, ["key"]) is rows
+        assert "Broadcast" not in physical_plan(lookup_join(rows, terms, ["key"]))
+        assert "Broadcast" in physical_plan(prefilter(rows, terms.limit(9), ["key"]))
+
+
 def test_running_values_cross_slices(spark):
     rng = random.Random(1)
     sizes = {"a": 300, None: 40}
