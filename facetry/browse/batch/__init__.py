@@ -1,6 +1,7 @@
-"""Counting the matching rows of every request in a log, whatever filters each one combines.
+"""Answering every request in a log, whatever filters each one combines.
 
-Requests that ask the same are one *selection*, answered once. A selection that only picks from
-lists is added up from rolled-up totals (``choices``). Any other starts from its most selective
-condition (``anchors``). Neither way compares all rows with all requests.
+Requests that ask the same are one *selection*, answered once (``selections``). A selection of
+picked values and ranges is put together from shared roll-ups (``choices``). Any other starts from
+its most selective condition (``anchors``). Neither way compares all rows with all requests. The
+answer is the number of matching rows (``counts``) or the first of them (``pages``).
 """

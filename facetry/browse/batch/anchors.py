@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from facetry.browse.batch.places import search_places
 from facetry.browse.batch.slots import Slot, masked_cells, wanted_shape
 from facetry.browse.filters import Filter, Location, Range, TextFilter
-from facetry.frames import all_of, any_of, collect_metadata, named, union_all
+from facetry.frames import all_of, literal_list, named, union_all
 from facetry.functions.text import digest
 from facetry.operators.ranges import count_in_ranges
 from facetry.operators.sizing import prefilter
@@ -26,9 +26,9 @@ _ALL_ROWS = -1
 
 
 def count_anchored(cells: DataFrame, slots: Sequence[Slot], selections: DataFrame) -> DataFrame:
-    """``(selection, row_count)`` for the distinct selections, of which there must be some."""
+    """``(selection, row_count)`` for the distinct selections."""
     plans = materialize(_split_off_anchors(selections, slots, wanted_shape(slots)))
-    hits = _Searches(cells, slots, plans).hits()
+    hits, plans = _Searches(cells, slots, plans).hits(), plans.drop("texts", "places")
     pairs = join_if_cheap(hits, plans, ["search"])
     if pairs is None:
         return _count_with_running_sums(hits, slots, plans)
@@ -36,11 +36,14 @@ def count_anchored(cells: DataFrame, slots: Sequence[Slot], selections: DataFram
 
 
 def matching_cells(cells: DataFrame, slots: Sequence[Slot], selections: DataFrame) -> DataFrame:
-    """Each selection with the distinct rows of ``cells`` that match it, and their ``count``."""
-    every_filter = F.lit(sum(slot.bit for slot in slots)).cast("bigint")
+    """Each selection with the distinct rows of ``cells`` that match it, and their ``count``.
+
+    Columns of ``cells`` that belong to no slot are carried along.
+    """
+    every_filter = literal_list([slot.position for slot in slots], "int")
     plans = materialize(_split_off_anchors(selections, slots, every_filter))
-    pairs = skew_join(_Searches(cells, slots, plans).hits(), plans, ["search"])
-    return pairs.where(_all_hold(slots))
+    hits = _Searches(cells, slots, plans).hits()
+    return skew_join(hits, plans.drop("texts", "places"), ["search"]).where(_all_hold(slots))
 
 
 def _all_hold(slots: Sequence[Slot]) -> Column:
@@ -58,8 +61,7 @@ def _count_with_running_sums(hits: DataFrame, slots: Sequence[Slot], plans: Data
     value = low = high = F.lit(0.0)
     if swept:
         value = F.when(swept.in_shape(), F.col(swept.cell)).otherwise(value)
-        ranges = F.flatten(swept.wants)
-        low, high = F.array_max(ranges["low"]), F.array_min(ranges["high"])
+        low, high = swept.common_range()
     totals = (
         pairs.where(_all_hold(checked))
         .groupBy("base", value.alias("value"))
@@ -70,21 +72,25 @@ def _count_with_running_sums(hits: DataFrame, slots: Sequence[Slot], plans: Data
 
 
 def _split_off_anchors(selections: DataFrame, slots: Sequence[Slot], shape: Column) -> DataFrame:
-    """Take each selection's anchor out of its conditions, as ``texts`` or as ``places``.
+    """Take out each selection's anchor: one condition's ``texts``, or all conditions' ``places``.
 
     ``anchor`` is the position of its filter, and ``shape``, evaluated after that, says whose
     cells to keep. Selections that agree in all of these share a ``search``.
     """
     positions, rest = [], {}
     texts = [F.when(F.col("anchor") == _ALL_ROWS, F.array(F.lit("")))]
-    places = [F.lit(None).cast(f"array<{Location.TERM_TYPE}>")]
+    places = [F.lit(None).cast(f"array<array<{Location.TERM_TYPE}>>")]
     for slot in slots:
         if not isinstance(slot.filter, Range):
             is_anchor, wants = F.col("anchor") == slot.position, F.col(slot.wants)
             positions.append(F.when(slot.is_wanted(), slot.position))
-            terms = places if isinstance(slot.filter, Location) else texts
-            terms.append(F.when(is_anchor, wants[0]))
-            rest[slot.wants] = F.when(is_anchor, F.slice(wants, 2, F.size(wants))).otherwise(wants)
+            if isinstance(slot.filter, Location):
+                places.append(F.when(is_anchor, wants))
+                left_over = F.slice(wants, 1, 0)
+            else:
+                texts.append(F.when(is_anchor, wants[0]))
+                left_over = F.slice(wants, 2, F.size(wants))
+            rest[slot.wants] = F.when(is_anchor, left_over).otherwise(wants)
     return (
         selections.withColumn("anchor", F.coalesce(*positions, F.lit(_ALL_ROWS)))
         .withColumns({"texts": F.coalesce(*texts), "places": F.coalesce(*places), **rest})
@@ -94,57 +100,58 @@ def _split_off_anchors(selections: DataFrame, slots: Sequence[Slot], shape: Colu
 
 
 class _Searches:
-    """Finds the rows of every search. A row counts for the first of the terms that it matches."""
+    """Finds the rows of every search. A row counts once, however many of the terms it matches."""
 
     def __init__(self, cells: DataFrame, slots: Sequence[Slot], plans: DataFrame):
         self._cells, self._slots, self._plans = cells, slots, plans
-        in_use = plans.groupBy("anchor").agg(F.collect_set("shape"))
-        self._shapes = dict(collect_metadata(in_use, "the list of anchors"))
+        self._carried = cells.drop(*[slot.cell for slot in slots]).columns
+        in_use = plans.select("anchor", F.explode_outer("shape").alias("position"))
+        self._looked_at = dict(in_use.groupBy("anchor").agg(F.collect_set("position")).collect())
 
     def hits(self) -> DataFrame:
         """The ``count`` of each search's rows per distinct cells, those outside its shape null."""
         located = self._anchors(Location)
         ways = [partial(self._by_place, slot) for slot in located]
-        if len(self._shapes) > len(located):
+        if len(self._looked_at) > len(located):
             ways.append(self._by_text)
-        # The empty frame supplies the cells that no search has needed.
-        found = [*run_concurrently(self._cells.sparkSession, *ways), self._cells.limit(0)]
-        groups = union_all(found).groupBy("search", *masked_cells(self._slots))
-        return materialize(groups.agg(F.sum("count").alias("count")))
+        # The empty frames supply the columns that no search has needed.
+        spare = self._plans.select("search", "shape", F.lit(0).alias("count")), self._cells
+        found = run_concurrently(self._cells.sparkSession, *ways) + [own.limit(0) for own in spare]
+        groups = union_all(found).groupBy("search", *masked_cells(self._slots), *self._carried)
+        return materialize(groups.agg(F.sum("count").alias("count")).where("count > 0"))
 
     def _anchors(self, kind: type[Filter]) -> list[Slot]:
-        return [s for s in self._slots if isinstance(s.filter, kind) and s.position in self._shapes]
+        slots = (slot for slot in self._slots if slot.position in self._looked_at)
+        return [slot for slot in slots if isinstance(slot.filter, kind)]
 
     def _needed(self, anchor: int) -> list[Slot]:
-        return [s for s in self._slots if any(shape & s.bit for shape in self._shapes[anchor])]
-
-    def _terms(self, name: str) -> DataFrame:
-        """One row per search and ``term`` of its list ``name``, with the ``earlier`` terms."""
-        searches = self._plans.select("search", "anchor", "shape", name).dropna().distinct()
-        exclusive = [slot.position for slot in self._slots if not slot.filter.terms_overlap]
-        before = F.when(F.col("anchor").isin(exclusive), 0).otherwise(F.col("index"))
-        return (
-            searches.select("*", F.posexplode(name).alias("index", "term"))
-            .withColumn("earlier", F.slice(name, 1, before))
-            .drop(name, "index")
-        )
+        return [slot for slot in self._slots if slot.position in self._looked_at[anchor]]
+
+    def _searches(self, terms: str) -> DataFrame:
+        return self._plans.select("search", "anchor", "shape", terms).dropna().distinct()
 
     def _by_text(self) -> DataFrame:
         """All anchors with text terms, in one join with the rows rolled up per term."""
-        rolled, credited = [], []
-        if _ALL_ROWS in self._shapes:
-            rolled.append(self._rolled_up(_ALL_ROWS, self._cells.withColumn("term", F.lit(""))))
-        for slot in self._anchors(TextFilter):
-            is_own = F.col("anchor") == slot.position
-            terms = self._plans.where(is_own).select(F.explode("texts").alias("term"))
-            rows = prefilter(slot.filter.with_terms(self._cells, slot.cell, terms), terms, ["term"])
-            rolled.append(self._rolled_up(slot.position, rows))
-            credited.append(is_own & slot.any_matches(F.col("earlier")))
-        rows = materialize(union_all([*rolled, self._cells.limit(0)]))
-        pairs = skew_join(rows, self._terms("texts"), ["anchor", "term"])
-        return pairs.where(~any_of(credited)).drop("term", "earlier")
-
-    def _rolled_up(self, anchor: int, rows: DataFrame) -> DataFrame:
+        rolled, slots = [], self._anchors(TextFilter)
+        terms = self._searches("texts").withColumn("term", F.explode("texts")).drop("texts")
+        terms = materialize(terms)
+        if _ALL_ROWS in self._looked_at:
+            rolled.append(self._cut_down(_ALL_ROWS, self._cells.withColumn("term", F.lit(""))))
+        for slot in slots:
+            own = terms.where(F.col("anchor") == slot.position)
+            rows = slot.filter.with_terms(self._cells, slot.cell, own)
+            rolled.append(self._cut_down(slot.position, rows))
+        rows = prefilter(union_all(rolled), terms, ["anchor", "term"])
+        rows = materialize(rows.groupBy(rows.columns).count())
+        pairs = skew_join(rows, terms, ["anchor", "term"])
+        overlapping = [slot.position for slot in slots if slot.filter.terms_overlap]
+        if not overlapping:
+            return pairs
+        # Without their term, the pairs of rows that match several terms of a search are repeats.
+        telling = F.when(~F.col("anchor").isin(overlapping), F.col("term"))
+        return pairs.withColumn("term", telling).distinct()
+
+    def _cut_down(self, anchor: int, rows: DataFrame) -> DataFrame:
         """The anchor's own cell is kept only if a row could match two terms of one search."""
         needed = self._needed(anchor)
         kept = [
@@ -152,8 +159,8 @@ class _Searches:
             for slot in self._slots
             if slot in needed or (slot.position == anchor and slot.filter.terms_overlap)
         ]
-        return rows.groupBy("term", *kept).count().withColumn("anchor", F.lit(anchor))
+        return rows.select(F.lit(anchor).alias("anchor"), "term", *kept, *self._carried)
 
     def _by_place(self, slot: Slot) -> DataFrame:
-        terms = self._terms("places").where(F.col("anchor") == slot.position)
-        return search_places(self._cells, slot, self._needed(slot.position), terms)
+        own = self._searches("places").where(F.col("anchor") == slot.position)
+        return search_places(self._cells, slot, self._needed(slot.position), self._carried, own)

@@ -1,83 +1,127 @@
-"""Selections that only pick from lists.
+"""Selections that only pick from lists and set ranges.
 
-"One of these drugs, in one of these countries" is a sum of *combinations*, each with one value
-per restricted filter. The rows are rolled up to each shape that some selection has, and every
-combination looks up its total by equality.
+"One of these drugs, in these years" falls into disjoint *combinations*, each with one *part* per
+restricted filter: a picked value, or one of the few aligned blocks that tile a range. A
+combination's key is its parts in a row.
+
+The rows are rolled up a filter or two at a time. In each step a row goes on once without that
+filter and once under each part that it lies in, but only where some wanted key begins that way.
+Rows that then agree are merged. So each step starts from the roll-up before it, and none multiplies
+the rows by the number of requests or of the sets of filters that they use.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetry.browse.batch.slots import Slot, wanted_shape
-from facetry.frames import collect_metadata, literal_list, record
-from facetry.operators.skew import MAX_BROADCAST_ROWS, lookup_join
+from facetry.browse.batch.range_blocks import RangeBlocks
+from facetry.browse.batch.slots import Slot
+from facetry.frames import fan_out
+from facetry.operators.sizing import looks_small
+from facetry.operators.skew import lookup_join
 from facetry.sources.scratch import materialize
 
+# For weighing a selection before the blocks are known: a range has about so many.
+_TYPICAL_BLOCKS = 8
+
+_PICK_LISTS_PER_STEP = 2
+
+
+def is_combinable(slot: Slot) -> bool:
+    """Whether conditions on the filter fall into disjoint parts."""
+    return slot.filter_type in ("select_list", "range")
+
+
+def combination_count(slots: Sequence[Slot]) -> Column:
+    """About how many combinations a selection's picks and ranges make."""
+    sizes = [
+        F.when(slot.is_wanted(), _TYPICAL_BLOCKS if _is_range(slot) else F.size(_picked(slot)))
+        for slot in filter(is_combinable, slots)
+    ]
+    sizes = F.array_compact(F.array(*sizes).cast("array<int>"))
+    return F.aggregate(sizes, F.lit(1.0), lambda so_far, size: so_far * F.greatest(size, F.lit(1)))
+
+
+def look_up_combinations(
+    cells: DataFrame,
+    slots: Sequence[Slot],
+    selections: DataFrame,
+    merge: Callable[[DataFrame, list[str]], DataFrame],
+) -> DataFrame:
+    """Each ``selection`` with the merged rows of each of its combinations.
+
+    Both inputs have a ``key`` to start from. The other columns of ``cells`` that belong to no slot
+    are the measures: ``merge(rows, group)`` reduces them to few rows per group, and must give the
+    same when applied to its own results.
+    """
+    steps = _steps([slot for slot in slots if is_combinable(slot)], selections)
+    ahead = [slot for step in steps for slot in step]
+    rows = cells.drop(*[slot.cell for slot in slots if slot not in ahead])
+    rows = merge(rows, ["key", *[slot.cell for slot in ahead]])
+    parts = {slot.position: (F.array(slot.cell), _picked(slot)) for slot in ahead}
+    if ranges := [slot for slot in ahead if _is_range(slot)]:
+        rows = materialize(rows)
+        blocks = RangeBlocks(rows, ranges, selections)
+        rows, selections = blocks.with_places(rows), blocks.with_stretches(selections)
+        parts |= {slot.position: (blocks.holding(slot), blocks.tiling(slot)) for slot in ranges}
+
+    wanted = _combinations(selections, steps, {place: own[1] for place, own in parts.items()})
+    beginnings = [{"step": F.lit(n), "key": F.col(f"key_{n}")} for n in range(len(steps) + 1)]
+    beginnings = materialize(wanted.select(fan_out(beginnings)).distinct())
+    for number, step in enumerate(steps, start=1):
+        # A join that is not a broadcast reads its rows twice, to find the hot keys.
+        rows = rows if looks_small(beginnings) else materialize(rows)
+        for slot in step:
+            ways = F.array_append(_spelt(slot, F.array_compact(parts[slot.position][0])), "")
+            rows = _extended(rows, ways).drop(slot.cell)
+            ahead.remove(slot)
+        allowed = beginnings.where(F.col("step") == number).select("key")
+        rows = lookup_join(rows, allowed, ["key"], "left_semi")
+        rows = merge(rows, ["key", *[slot.cell for slot in ahead]])
+    return lookup_join(wanted.select("selection", "key"), materialize(rows), ["key"]).drop("key")
+
+
+def _is_range(slot: Slot) -> bool:
+    return slot.filter_type == "range"
+
+
+def _steps(slots: Sequence[Slot], selections: DataFrame) -> list[tuple[Slot, ...]]:
+    """The filters in use. The most varied pick lists thin the rows out most, and come first."""
+    variety = [F.approx_count_distinct(F.when(s.is_wanted(), F.hash(s.wants))) for s in slots]
+    counts = selections.agg(F.array(*variety)).first()[0]
+    used = [slot for count, slot in sorted(zip(counts, slots), key=lambda pair: -pair[0]) if count]
+    picks = [slot for slot in used if not _is_range(slot)]
+    return [*batched(picks, _PICK_LISTS_PER_STEP), *batched(filter(_is_range, used), 1)]
+
+
+def _picked(slot: Slot) -> Column:
+    """The values that all of a selection's conditions on a pick list allow."""
+    first = F.get(slot.wants, 0).cast("array<string>")
+    return F.aggregate(slot.wants, first, lambda kept, terms: F.array_intersect(kept, terms))
+
+
+def _spelt(slot: Slot, parts: Column) -> Column:
+    """Parts as they stand in a key. With filter and length spelt out, keys never clash."""
+    return F.transform(
+        parts, lambda part: F.concat_ws(":", F.lit(f";{slot.position}"), F.length(part), part)
+    )
 
-def _part(slot: Slot, value: Column) -> Column:
-    """A value's part in a combination's key. With filter and length spelt out, keys never clash."""
-    return F.concat_ws(":", F.lit(f";{slot.position}"), F.length(value), value)
-
-
-def _allowed_parts(picks: Sequence[Slot]) -> Column:
-    """Per restricted pick list, the parts of the values that all conditions on it allow."""
-
-    def allowed(slot: Slot) -> Column:
-        first = F.get(slot.wants, 0).cast("array<string>")
-        values = F.aggregate(slot.wants, first, lambda kept, terms: F.array_intersect(kept, terms))
-        return F.transform(values, lambda value: _part(slot, value))
-
-    return F.array_compact(F.array(*map(allowed, picks)).cast("array<array<string>>"))
-
-
-def combination_count(picks: Sequence[Slot]) -> Column:
-    """How many combinations a selection's conditions on these pick lists make."""
-    return F.aggregate(_allowed_parts(picks), F.lit(1.0), lambda n, parts: n * F.size(parts))
-
-
-def _combinations(picks: Sequence[Slot]) -> Column:
-    """A selection's combinations as ``key``, its parts in a row, and ``hash``, theirs combined."""
-
-    def extend(combinations: Column, parts: Column) -> Column:
-        def longer(so_far: Column, part: Column) -> Column:
-            key_hash = so_far["hash"].bitwiseXOR(F.xxhash64(part))
-            return record(key=F.concat(so_far["key"], part), hash=key_hash)
-
-        return F.flatten(
-            F.transform(combinations, lambda c: F.transform(parts, lambda part: longer(c, part)))
-        )
 
-    return F.aggregate(
-        _allowed_parts(picks),
-        literal_list([{"key": "", "hash": 0}], "struct<key string, hash bigint>"),
-        extend,
-    )
+def _extended(rows: DataFrame, ways: Column) -> DataFrame:
+    forked = rows.withColumn("_way", F.explode(ways))
+    return forked.withColumn("key", F.concat("key", "_way")).drop("_way")
 
 
-def count_choices(cells: DataFrame, picks: Sequence[Slot], selections: DataFrame) -> DataFrame:
-    """``(selection, row_count)`` for those of the distinct selections that match a row."""
-    shape = wanted_shape(picks).alias("shape")
-    wanted = materialize(selections.select("selection", shape, F.inline(_combinations(picks))))
-    per_shape = dict(collect_metadata(wanted.groupBy("shape").count(), "the list of shapes"))
-
-    parts, key_hash = {}, F.lit(0).cast("bigint")
-    for slot in picks:
-        part, hash_name = _part(slot, F.col(slot.cell)), f"{slot.cell}_hash"
-        parts |= {slot.cell: part, hash_name: F.xxhash64(part)}
-        key_hash = key_hash.bitwiseXOR(F.when(slot.in_shape(), F.col(hash_name)).otherwise(0))
-    key = F.concat_ws("", *[F.when(slot.in_shape(), F.col(slot.cell)) for slot in picks])
-
-    profiles = cells.groupBy([slot.cell for slot in picks]).count().withColumns(parts)
-    rolled = profiles.withColumn("shape", F.explode(literal_list(per_shape, "bigint")))
-    if sum(per_shape.values()) <= MAX_BROADCAST_ROWS:
-        # Skips the totals that nobody asked for, at the price of one probe with a bigint.
-        hashes = F.broadcast(wanted.select("hash"))
-        rolled = rolled.join(hashes, key_hash == F.col("hash"), "left_semi")
-    totals = materialize(rolled.groupBy(key.alias("key")).agg(F.sum("count").alias("count")))
-    return (
-        lookup_join(wanted.select("selection", "key"), totals, ["key"])
-        .groupBy("selection")
-        .agg(F.sum("count").alias("row_count"))
-    )
+def _combinations(
+    selections: DataFrame, steps: Sequence[Sequence[Slot]], parts: dict[int, Column]
+) -> DataFrame:
+    """A row per ``selection`` and ``key``, with ``key_<n>`` as that stands after n steps."""
+    wanted = selections.withColumn("key_0", F.col("key"))
+    for number, step in enumerate(steps, start=1):
+        for slot in step:
+            ways = F.when(slot.is_wanted(), _spelt(slot, parts[slot.position]))
+            wanted = _extended(wanted, ways.otherwise(F.array(F.lit(""))))
+        wanted = wanted.withColumn(f"key_{number}", F.col("key"))
+    return materialize(wanted.select("selection", "key", wanted.colRegex(r"`key_\d+`")))

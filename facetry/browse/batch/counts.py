@@ -1,26 +1,18 @@
-"""The entry point: from logged conditions to one count per request."""
+"""The number of matching rows for every request of a log."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetry.browse.batch.anchors import count_anchored, matching_cells
-from facetry.browse.batch.choices import combination_count, count_choices
-from facetry.browse.batch.slots import Slot, assign_slots, wanted_shape
+from facetry.browse.batch.anchors import count_anchored
+from facetry.browse.batch.choices import look_up_combinations
+from facetry.browse.batch.selections import Requests
+from facetry.browse.batch.slots import wanted_shape
 from facetry.browse.filters import Filter
-from facetry.frames import all_of, named, union_all
-from facetry.functions.text import digest
-from facetry.operators.sizing import spread
+from facetry.frames import union_all
 from facetry.operators.skew import lookup_join
 from facetry.session import run_concurrently
-from facetry.sources.scratch import materialize
-
-# A selection with more combinations of picked values than this is answered from an anchor.
-MAX_COMBINATIONS = 1_000
-
-# About this many conditions at most are gathered into one row. A longer request is cut into parts.
-MAX_CONDITIONS = 500
 
 
 def count_requests(rows: DataFrame, filters: Sequence[Filter], conditions: DataFrame) -> DataFrame:
@@ -30,64 +22,33 @@ def count_requests(rows: DataFrame, filters: Sequence[Filter], conditions: DataF
     other filters than the given ones restrict nothing. ``filter_count`` is the number of filters
     that the request restricts.
     """
-    slots = assign_slots(filters)
-    cells = rows.select([slot.filter.cell().alias(slot.cell) for slot in slots])
-    long = conditions.groupBy("request_id").count().where(F.col("count") > MAX_CONDITIONS)
-    if long.isEmpty():
-        return _count_whole(cells, slots, conditions)
-    lengths = materialize(long.toDF("request_id", "_length"))
-    marked = lookup_join(conditions, lengths, ["request_id"], "left")
-    return _count_whole(cells, slots, marked.where(F.isnull("_length"))).union(
-        _count_in_parts(cells, slots, marked.where(F.isnotnull("_length")))
-    )
+    return count_gathered(rows, Requests.gather(filters, conditions))
 
 
-def _count_whole(cells: DataFrame, slots: Sequence[Slot], conditions: DataFrame) -> DataFrame:
-    picks = [slot for slot in slots if slot.filter_type == "select_list"]
-    gathered = _gather(spread(conditions), slots, "request_id")
-    requests = materialize(gathered.withColumn("combinations", combination_count(picks)))
-
-    selections = requests.drop("request_id").distinct()
-    only_picks = all_of(~slot.is_wanted() for slot in slots if slot not in picks)
-    is_choice = only_picks & (F.col("combinations") <= MAX_COMBINATIONS)
-    ways = [lambda: count_choices(cells, picks, selections.where(is_choice))]
-    if not requests.where(~is_choice).isEmpty():
-        ways.append(lambda: count_anchored(cells, slots, selections.where(~is_choice)))
+def count_gathered(rows: DataFrame, requests: Requests) -> DataFrame:
+    """``count_requests`` for requests that have been gathered already."""
+    cells, slots = requests.cells(rows), requests.slots
+    ways = [lambda: _count_choices(cells, requests)]
+    if not requests.whole.where("NOT is_choice").isEmpty():
+        ways.append(lambda: count_anchored(cells, slots, requests.selections(is_choice=False)))
     counts = union_all(run_concurrently(cells.sparkSession, *ways))
 
-    filter_count = F.bit_count(wanted_shape(slots)).alias("filter_count")
-    asked = requests.select("request_id", "selection", filter_count)
-    return lookup_join(asked, counts, ["selection"], "left").select(
-        "request_id", "filter_count", F.zeroifnull("row_count").alias("row_count")
+    filter_count = F.size(wanted_shape(slots)).alias("filter_count")
+    asked = requests.whole.select("request_id", "selection", filter_count)
+    counted = lookup_join(asked, counts, ["selection"], "left").drop("selection")
+    if requests.parts is not None:
+        restricted = F.array_distinct(F.flatten(F.collect_set(wanted_shape(slots))))
+        long = requests.parts.groupBy("request_id").agg(F.size(restricted))
+        totals = requests.matches_of_parts(cells).groupBy("request_id").sum("count")
+        counted = counted.union(long.join(totals, "request_id", "left"))
+    return counted.fillna(0, "row_count")
+
+
+def _count_choices(cells: DataFrame, requests: Requests) -> DataFrame:
+    totals = look_up_combinations(
+        cells.withColumns({"key": F.lit(""), "count": F.lit(1)}),
+        requests.slots,
+        requests.selections(is_choice=True).withColumn("key", F.lit("")),
+        lambda rows, group: rows.groupBy(group).agg(F.sum("count").alias("count")),
     )
-
-
-def _count_in_parts(cells: DataFrame, slots: Sequence[Slot], conditions: DataFrame) -> DataFrame:
-    """Each part of a request is answered alone, and the rows that all parts agree on count."""
-    content = F.xxhash64("filter_id", "terms", "low", "high")
-    part = F.pmod(content, F.ceil(F.col("_length") / MAX_CONDITIONS))
-    parts = materialize(_gather(conditions.withColumn("part", part), slots, "request_id", "part"))
-    totals = (
-        matching_cells(cells, slots, parts)
-        .groupBy("request_id", *cells.columns, "count")
-        .agg(F.count("*").alias("parts"))
-        .groupBy("request_id", "parts")
-        .agg(F.sum("count").alias("row_count"))
-    )
-    requests = parts.groupBy("request_id").agg(
-        *named(parts=F.count("*"), filter_count=F.bit_count(F.bit_or(wanted_shape(slots))))
-    )
-    return requests.join(totals, ["request_id", "parts"], "left").select(
-        "request_id", "filter_count", F.zeroifnull("row_count").alias("row_count")
-    )
-
-
-def _gather(conditions: DataFrame, slots: Sequence[Slot], *keys: str) -> DataFrame:
-    """One row per key with its distinct conditions, and their digest as ``selection``."""
-    lists = []
-    for slot in slots:
-        terms = F.when(F.col("filter_id") == slot.filter.definition.id, slot.filter.logged_terms())
-        lists.append(F.sort_array(F.collect_set(terms)).alias(slot.wants))
-    # The placeholder makes this a valid aggregation even for a view without filters.
-    gathered = conditions.groupBy(*keys).agg(F.lit(None).alias("selection"), *lists)
-    return gathered.withColumn("selection", digest(*[F.col(slot.wants) for slot in slots]))
+    return totals.groupBy("selection").agg(F.sum("count").alias("row_count"))

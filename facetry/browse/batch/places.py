@@ -1,93 +1,150 @@
-"""Searches whose anchor is a list of locations.
+"""Searches whose anchor is a location filter, with any number of conditions and locations.
 
-As a rule the overlapping rows are fetched. Where many wide locations cover the same crowded
-region, that would form every pair of the two, so there the rows are counted by running sums.
+A row overlaps a location if it starts by the location's end and ends at or after its start. Any
+"one of these, and one of those" therefore comes down to a staircase: the later a row starts, the
+later it has to end. Each step is one window minus another, so a search becomes *signed windows*,
+a few per location, whose counts simply add up. No location is compared with another.
+
+As a rule the windows' rows are fetched. Where that would form too many pairs, they are counted by
+running sums instead.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetry.browse.batch.slots import Slot, masked_cells
-from facetry.frames import collect_metadata, literal_frame, union_all
+from facetry.frames import fan_out, named, record
 from facetry.functions.text import digest
-from facetry.operators.intervals import Span, count_overlaps, overlap_join
-from facetry.operators.skew import MAX_HOT_KEYS, pairs_per_row, rows_per_key, skew_join
+from facetry.operators.intervals import Span, count_overlaps, overlap_join, overlap_join_if_cheap
+from facetry.operators.skew import lookup_join, skew_join
 from facetry.sources.scratch import materialize
 
-# A region is crowded from this share of the rows that would make it a hot key all by itself.
-_CROWDED = 0.05
-
-# The typical rows of a region are those at these quantiles of its start positions.
-_TYPICAL_RANKS = [step / 20 for step in range(1, 20)]
+_WINDOW = Span("first", "last")
 
 
 def search_places(
-    cells: DataFrame, slot: Slot, kept: Sequence[Slot], terms: DataFrame
+    cells: DataFrame, slot: Slot, kept: Sequence[Slot], carried: Sequence[str], searches: DataFrame
 ) -> DataFrame:
-    """``search``, ``shape``, the kept cells and a ``count``, over all rows that each search finds.
+    """``search``, ``shape``, the kept cells, the ``carried`` columns and a signed ``count``.
 
-    ``terms`` has one row per ``search`` and ``term``, with its ``shape`` and ``earlier`` terms.
+    ``searches`` has a row per ``search``, with its ``shape`` and its conditions as ``places``.
+    Carried columns tell all rows apart, so with any of those the rows are always fetched.
     """
-    term, names = F.col("term"), [other.cell for other in kept]
-    used = dict.fromkeys([slot.cell, *names])
-    rows = cells.select(*used, f"{slot.cell}.*", F.lit(1).alias("count"))
-    terms = terms.withColumns(
-        {
-            "region": term["region"],
-            "first": term["start"],
-            "last": term["end"],
-            "earlier": F.filter("earlier", lambda other: other["region"] == term["region"]),
-        }
+    names = [*[other.cell for other in kept], *carried]
+    rows = cells.select(*names, f"{slot.cell}.*").dropna(subset=["region", "start", "end"])
+    windows = materialize(signed_windows(searches))
+
+    def credited(pairs: DataFrame) -> DataFrame:
+        on_side = F.isnull("side") | (F.col("side") == F.col("strand"))
+        return pairs.where(on_side).select("search", "shape", *names, F.col("sign").alias("count"))
+
+    join = overlap_join if carried else overlap_join_if_cheap
+    if (pairs := join(rows, Span(), windows, _WINDOW)) is not None:
+        return credited(pairs)
+    summed, narrow = _sum_wide_windows(rows, kept, windows)
+    return summed.union(credited(overlap_join(rows, Span(), narrow, _WINDOW)))
+
+
+def signed_windows(searches: DataFrame) -> DataFrame:
+    """``search``, ``shape``, ``region``, ``first``, ``last``, ``side`` (a strand) and ``sign``.
+
+    The signs of the windows that a row overlaps add up to 1 if it meets all conditions, else to 0.
+    """
+    track = ["search", "shape", "region", "conditions"]
+    terms = searches.select(
+        "search",
+        "shape",
+        F.size("places").alias("conditions"),
+        F.posexplode("places").alias("condition", "terms"),
+    ).select("search", "shape", "conditions", "condition", F.inline("terms"))
+    # One shuffle serves all steps below. A group is no larger than the row it came from.
+    terms = terms.repartition("search", "region")
+
+    # The terms without a strand count on all strands. On a named strand they are taken back, and
+    # count again together with that strand's own terms.
+    strands = F.collect_set("strand").over(Window.partitionBy(*track))
+    layers = F.concat(
+        F.array(record(side=F.lit(None).cast("string"), sign=F.lit(1))),
+        F.transform("strands", lambda strand: record(side=strand, sign=F.lit(-1))),
+        F.transform("strands", lambda strand: record(side=strand, sign=F.lit(1))),
     )
-    # Sums cannot tell whether a row also matches another term, or another location condition.
-    summable = (F.size("earlier") == 0) & ~slot.in_shape()
-
-    parts = []
-    if busy := _busy_tracks(rows, terms.where(summable)):
-        tracks = F.broadcast(literal_frame(cells.sparkSession, busy, "region string, shape bigint"))
-        marked = terms.join(tracks.withColumn("busy", F.lit(True)), ["region", "shape"], "left")
-        is_summed = summable & F.col("busy").isNotNull()
-        parts.append(_sum_up(rows.join(tracks, "region"), kept, marked.where(is_summed)))
-        terms = marked.where(~is_summed)
-    is_credited = slot.filter.matches(F.col(slot.cell), term) & ~slot.any_matches(F.col("earlier"))
-    fetched = overlap_join(rows, Span(), terms, Span("first", "last")).where(is_credited)
-    return union_all(part.select("search", "shape", *names, "count") for part in [*parts, fetched])
-
-
-def _busy_tracks(rows: DataFrame, terms: DataFrame) -> list:
-    """Each crowded region and shape, a *track*, where a typical row lies in too many terms."""
-    spark = rows.sparkSession
-    large = rows.groupBy("region").count().where(F.col("count") > _CROWDED * rows_per_key(spark))
-    crowded = large.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("region").collect()
-    if not crowded:
-        return []
-    typical = (
-        rows.join(F.broadcast(literal_frame(spark, crowded, "region string")), "region")
-        .groupBy("region")
-        .agg(F.percentile_approx("start", _TYPICAL_RANKS, 100).alias("starts"))
+    layered = (
+        terms.withColumn("strands", strands)
+        .select("*", F.inline(layers))
+        .where("strand IS NULL OR (strand = side AND sign = 1)")
     )
-    covered = F.size(F.filter("starts", lambda start: start.between(F.col("first"), F.col("last"))))
-    busy = (
-        terms.join(F.broadcast(typical), "region")
-        .groupBy("region", "shape")
-        .agg((F.sum(covered) / len(_TYPICAL_RANKS)).alias("fetches"))
-        .where(F.col("fetches") > pairs_per_row(spark))
+    steps = _staircases(layered, [*track, "side", "sign"])
+    sign = F.col("sign")
+    bounds = [{"last": F.col("until"), "signed": sign}, {"last": F.col("after"), "signed": -sign}]
+    return (
+        steps.select(*track, "side", "first", fan_out(bounds))
+        .groupBy("search", "shape", "region", "first", "last", "side")
+        .agg(F.sum("signed").alias("sign"))
+        .where("last IS NOT NULL AND sign != 0")
     )
-    return collect_metadata(busy.drop("fetches"), "the list of crowded regions")
-
-
-def _sum_up(rows: DataFrame, kept: Sequence[Slot], terms: DataFrame) -> DataFrame:
-    """Rows of a region that agree in a shape's cells form a lane; a term gets each lane's total."""
-    names = [slot.cell for slot in kept]
-    features = rows.select(
-        "region", "shape", *masked_cells(kept), "start", "end", "strand", "count"
-    ).withColumn("lane", digest(*map(F.col, ["region", "shape", *names])))
-    lanes = materialize(features.select("region", "shape", *names, "lane").distinct())
-    as_region = F.col("lane").alias("region")
-    windows = skew_join(lanes, terms, ["region", "shape"]).select(
-        "search", "shape", *names, as_region, "term.start", "term.end", "term.strand"
+
+
+def _staircases(terms: DataFrame, layer: Sequence[str]) -> DataFrame:
+    """Steps: a row that starts beyond ``after`` and by ``until`` must end at ``first`` or later."""
+    own = Window.partitionBy(*layer, "condition").orderBy(F.desc("end"))
+    ends = (
+        terms.groupBy(*layer, "condition", "end")
+        .agg(F.min("start").alias("start"))
+        .withColumns({"least": F.min("start").over(own), "before": F.lead("end").over(own)})
+        .withColumn("final", F.when(F.row_number().over(own) == 1, F.col("end")))
+    )
+    # A condition raises its demand beyond each of its ends. Beyond the last, nothing can meet it.
+    demands = [
+        {"after": F.col("before"), "demand": F.col("least")},
+        {"after": F.col("final"), "demand": F.lit(None).cast("bigint")},
+    ]
+    changes = (
+        ends.select(*layer, fan_out(demands))
+        .dropna("all", subset=["after", "demand"])
+        .groupBy(*layer, "after")
+        .agg(*named(demand=F.max("demand"), demanding=F.count("demand"), changing=F.count("*")))
     )
-    on_lanes = features.select(as_region, "start", "end", "strand", "count")
-    return count_overlaps(on_lanes, materialize(windows), ["count"]).where(F.col("count") > 0)
+    expected = F.when(F.isnull("after"), F.col("conditions")).otherwise(F.col("changing"))
+    so_far = Window.partitionBy(*layer).orderBy("after")
+    return changes.select(
+        *layer,
+        "after",
+        *named(
+            until=F.lead("after").over(so_far),
+            first=F.max("demand").over(so_far),
+            is_open=F.bool_and(F.col("demanding") == expected).over(so_far),
+        ),
+    ).where("is_open")
+
+
+def _sum_wide_windows(
+    rows: DataFrame, kept: Sequence[Slot], windows: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The counts of the windows that hold more rows than their region has lanes, and the others.
+
+    Rows of a region that agree in a shape's cells form a *lane*, and a wide window gets each lane's
+    total. A window thus costs the number of its rows or of its lanes, whichever is smaller.
+    """
+    names, track = [slot.cell for slot in kept], ["region", "shape"]
+    rows = rows.withColumn("count", F.lit(1))
+    as_interval = {"first": "start", "last": "end", "side": "strand"}
+    sized = count_overlaps(rows, windows.withColumnsRenamed(as_interval), ["count"])
+    features = (
+        lookup_join(rows, windows.select(*track).distinct(), ["region"])
+        .select(*track, *masked_cells(kept), "start", "end", "strand", "count")
+        .withColumn("lane", digest(*map(F.col, [*track, *names])))
+    )
+    lanes = materialize(features.select(*track, *names, "lane").distinct())
+    lane_counts = lanes.groupBy(track).agg(F.count("*").alias("lanes"))
+    sized = lookup_join(materialize(sized.where("count > 0")), lane_counts, track)
+
+    on_lane = {"region": F.col("lane")}
+    wide = skew_join(lanes, sized.where("count > lanes").drop("count", "lanes"), track)
+    wide = materialize(wide.withColumns(on_lane).drop("lane"))
+    totals = count_overlaps(features.withColumns(on_lane), wide, ["count"])
+    signed = (F.col("count") * F.col("sign")).alias("count")
+    as_window = {new: old for old, new in as_interval.items()}
+    narrow = sized.where("count <= lanes").withColumnsRenamed(as_window)
+    return totals.select("search", "shape", *names, signed), narrow.select(windows.columns)

@@ -1,18 +1,12 @@
-"""Gives each filter of a batch its columns, and its bit in a *shape*, which is a set of filters."""
+"""Gives each filter of a batch its columns. A *shape* is a set of filters, as their positions."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from facetry.browse.filters import Filter, Prefix
-from facetry.errors import RequestError
-
-# A shape is kept as the bits of a bigint.
-MAX_FILTERS = 62
 
 _MOST_SELECTIVE_FIRST = ("select_in", "location", "select", "list_contains", "select_list", "range")
 
@@ -39,18 +33,18 @@ class Slot:
         """The column with a selection's conditions on the filter, each a list of terms."""
         return f"wants_{self.position}"
 
-    @property
-    def bit(self) -> int:
-        """The shape that holds only this filter."""
-        return 1 << self.position
-
     def is_wanted(self) -> Column:
         """Whether the selection has a condition on the filter."""
         return F.size(self.wants) > 0
 
     def in_shape(self) -> Column:
         """Whether the column ``shape`` holds the filter."""
-        return F.col("shape").bitwiseAND(self.bit) != 0
+        return F.array_contains("shape", self.position)
+
+    def common_range(self) -> tuple[Column, Column]:
+        """The ends of what all conditions on a range filter allow; null where they are open."""
+        ranges = F.flatten(self.wants)
+        return F.array_max(ranges["low"]), F.array_min(ranges["high"])
 
     def any_matches(self, terms: Column) -> Column:
         """Whether the cell matches one of the terms."""
@@ -60,8 +54,6 @@ class Slot:
 
 def assign_slots(filters: Sequence[Filter]) -> list[Slot]:
     """The filters, from those that tend to leave the fewest rows to those that leave the most."""
-    if len(filters) > MAX_FILTERS:
-        raise RequestError(f"requests can be counted over at most {MAX_FILTERS} filters at once")
 
     def selectivity(found: Filter) -> tuple[int, bool]:
         return _MOST_SELECTIVE_FIRST.index(found.definition.filter_type), type(found) is not Prefix
@@ -76,5 +68,5 @@ def masked_cells(slots: Sequence[Slot]) -> list[Column]:
 
 def wanted_shape(slots: Sequence[Slot]) -> Column:
     """The shape of the filters on which the selection has a condition."""
-    bits = (F.when(slot.is_wanted(), slot.bit).otherwise(0) for slot in slots)
-    return reduce(operator.add, bits, F.lit(0).cast("bigint"))
+    positions = F.array(*[F.when(slot.is_wanted(), slot.position) for slot in slots])
+    return F.array_compact(positions.cast("array<int>"))

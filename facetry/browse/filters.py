@@ -4,9 +4,12 @@ A filter looks at a *cell* of each row and compares it with *terms*. A condition
 its terms matches, so it fails without terms; a null cell matches nothing.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +17,7 @@ from pyspark.sql import types as T
 
 from facetry.config.model import FilterDef
 from facetry.errors import ConfigError
-from facetry.frames import (
-    all_of,
-    any_of,
-    collect_metadata,
-    find_field,
-    literal_frame,
-    literal_list,
-    record,
-)
+from facetry.frames import all_of, any_of, find_field, literal_frame, record
 from facetry.functions.arrays import or_empty
 from facetry.functions.locations import in_candidate_bins, parse_location
 from facetry.functions.text import as_number, as_text, column
@@ -31,6 +26,9 @@ from facetry.operators.ranges import open_end
 # A longer list of exact terms is joined as a table instead of being spelt out in the plan.
 MAX_LITERAL_TERMS = 1_000
 
+# The types whose values come back unchanged from their text.
+_ROUND_TRIP_TYPES = T.IntegralType | T.DecimalType | T.BooleanType | T.DateType | T.TimestampNTZType
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -66,7 +64,7 @@ class Filter(ABC):
 
     def logged_terms(self) -> Column:
         """The distinct, sorted terms of a logged condition with ``terms``, ``low`` and ``high``."""
-        return _tidy(F.col("terms"))
+        return F.sort_array(F.array_distinct(F.array_compact(or_empty(F.col("terms")))))
 
     def predicate(self, condition: Condition) -> Column:
         """The condition as a predicate over literals, which Spark can push down to the files."""
@@ -95,7 +93,7 @@ class Equals(TextFilter):
             return self.cell().isin(literal_frame(SparkSession.active(), listed, "_term string"))
         value, data_type = self._source(self.definition.target)
         tests = [self.cell().isin(list(condition.terms))]
-        if isinstance(data_type, T.IntegralType):
+        if isinstance(data_type, _ROUND_TRIP_TYPES):
             # Says nothing more, but unlike the test on the text it can skip files.
             tests.append(value.isin([F.lit(term).try_cast(data_type) for term in condition.terms]))
         return all_of(tests)
@@ -110,13 +108,13 @@ class Prefix(TextFilter):
     terms_overlap = False
 
     def logged_terms(self) -> Column:
-        """A term that extends another one adds nothing, and is left out."""
-
-        def is_shortest(term: Column) -> Column:
-            extended = F.filter("terms", lambda other: term.startswith(other) & (term != other))
-            return F.size(extended) == 0
+        """A term that extends another one adds nothing, and is left out.
 
-        return F.filter(super().logged_terms(), is_shortest)
+        In sorted order a term is followed by its extensions, so one pass over a listing skips them.
+        """
+        codes = F.transform(super().logged_terms(), lambda term: F.concat(F.lit(","), F.hex(term)))
+        shortest = F.regexp_extract_all(F.array_join(codes, ""), F.lit(r",(\w*+)(?:,\1\w*+)*+"), 1)
+        return F.transform(shortest, lambda code: F.unhex(code).cast("string"))
 
     def matches(self, cell: Column, term: Column) -> Column:
         return cell.startswith(term)
@@ -170,7 +168,8 @@ class Location(Filter):
         )
 
     def logged_terms(self) -> Column:
-        return _tidy(F.transform("terms", self._parse))
+        """Only repeated texts are left out, since Spark compares structs for that pair by pair."""
+        return F.sort_array(F.array_compact(F.transform(super().logged_terms(), self._parse)))
 
     def predicate(self, condition: Condition) -> Column:
         return any_of(self.matches(self.cell(), term) for term in self._parse_all(condition))
@@ -209,7 +208,14 @@ class Range(Filter):
         return F.array(self._term(F.col("low"), F.col("high")))
 
     def predicate(self, condition: Condition) -> Column:
-        return self.matches(self.cell(), self._term(F.lit(condition.low), F.lit(condition.high)))
+        tests = [self.matches(self.cell(), self._term(F.lit(condition.low), F.lit(condition.high)))]
+        # These say nothing more, but unlike the test on doubles they can skip files.
+        value, data_type = self._source(self.definition.target)
+        if (low := _outer_bound(condition.low, -math.inf, data_type)) is not None:
+            tests.append(value >= low)
+        if (high := _outer_bound(condition.high, math.inf, data_type)) is not None:
+            tests.append(value <= high)
+        return all_of(tests)
 
     @staticmethod
     def _term(low: Column, high: Column) -> Column:
@@ -237,15 +243,25 @@ def bind(definition: FilterDef, schema: T.StructType) -> Filter:
 
 def with_prefixes(rows: DataFrame, name: str, terms: DataFrame) -> DataFrame:
     """One row per prefix of the column ``name``, as ``term``, at the lengths that ``terms`` has."""
-    asked = collect_metadata(terms.select(F.length("term")).distinct(), "the list of term lengths")
-    lengths = literal_list(sorted(length for (length,) in asked), "int")
+    asked = terms.agg(F.collect_set(F.length("term"))).scalar()
     return (
-        rows.withColumn("_length", F.explode(lengths))
+        rows.withColumn("_lengths", asked)
+        .withColumn("_length", F.explode("_lengths"))
         .where(F.col("_length") <= F.length(column(name)))
         .withColumn("term", F.left(column(name), "_length"))
-        .drop("_length")
+        .drop("_length", "_lengths")
     )
 
 
-def _tidy(terms: Column) -> Column:
-    return F.sort_array(F.array_distinct(F.array_compact(or_empty(terms))))
+def _outer_bound(bound: float | None, outward: float, data_type: T.DataType) -> Column | None:
+    """A literal of a numeric type that no value passes whose double is within ``bound``."""
+    if bound is None or not abs(bound) < 1e38 or not isinstance(data_type, T.NumericType):
+        return None
+    if isinstance(data_type, T.FloatType | T.DoubleType):
+        return F.lit(bound).cast(data_type)
+    if isinstance(data_type, T.DecimalType):
+        scale, limit = data_type.scale, 10**data_type.precision
+    else:
+        scale, limit, data_type = 0, 2**63, T.LongType()
+    units = int(Fraction(math.nextafter(bound, outward)) * 10**scale)
+    return F.lit(Decimal(f"{units}e-{scale}")).cast(data_type) if abs(units) < limit else None

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from facetry.browse.batch.counts import count_requests
+from facetry.browse.batch.pages import first_pages
 from facetry.browse.filters import Condition, Filter, Location, bind
 from facetry.config.model import Configuration, FilterDef
 from facetry.errors import RequestError
@@ -166,6 +167,17 @@ class View:
         """``(request_id, filter_count, row_count)`` for a table of logged conditions."""
         return count_requests(self.rows, list(map(self.filter, self.definitions)), conditions)
 
+    def first_pages(
+        self, conditions: DataFrame, id_column: str, size: int = PAGE_SIZE
+    ) -> DataFrame:
+        """``(request_id, position, id, total_rows)`` for the first page of each logged request.
+
+        A request's ``sort_column`` is ignored unless the view lets users sort by it.
+        """
+        sortable = [own.name for own in self.columns.values() if own.sortable and not own.hidden]
+        filters = list(map(self.filter, self.definitions))
+        return first_pages(self.rows, filters, conditions, sortable, id_column, size)
+
     def _shown(self, name: str) -> Row:
         if name not in self.columns:
             raise RequestError(f"view {self.id!r} has no column {name!r}")

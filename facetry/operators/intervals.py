@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetry.frames import collect_metadata, literal_list, named, union_all
+from facetry.frames import named, union_all
 from facetry.functions.text import column
 from facetry.operators.ordering import Ordered
 from facetry.operators.ranges import sweep_readings
@@ -67,6 +67,13 @@ def overlap_join(
     return _overlapping(left, left_span, right, right_span, keys, skew_join)
 
 
+def overlap_join_if_cheap(
+    left: DataFrame, left_span: Span, right: DataFrame, right_span: Span
+) -> DataFrame | None:
+    """The ``overlap_join`` by region, or None if it would form too many pairs for its input."""
+    return _overlapping(left, left_span, right, right_span, ["region"], join_if_cheap)
+
+
 def _overlapping(
     left: DataFrame,
     left_span: Span,
@@ -137,7 +144,7 @@ def count_overlaps(features: DataFrame, windows: DataFrame, weights: Sequence[st
         subset=["region", "start", "end"]
     )
     apart = placed.withColumnsRenamed(_FEATURE_NAMES)
-    pairs = _overlapping(apart, _FEATURE_SPAN, windows, Span(), ["region"], join_if_cheap)
+    pairs = overlap_join_if_cheap(apart, _FEATURE_SPAN, windows, Span())
     if pairs is not None:
         parts = [pairs.where(_strand_fits())]
     else:
@@ -163,17 +170,11 @@ def _strand_fits() -> Column:
 
 
 def _swept_by_strand(features: DataFrame, windows: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """One sweep per strand that a window names, and one, under null, for all other features.
-
-    A window that names no strand gets readings from each of them.
-    """
-    strand = F.col("strand")
-    asked = collect_metadata(windows.select(strand).dropna().distinct(), "the list of strands")
-    sides = literal_list([*(name for (name,) in asked), None], "string")
-    sides_read = F.when(strand.isNull(), sides).otherwise(F.array(strand))
+    """One sweep per strand, and one under null over all features for the windows that name none."""
+    sides = F.array_distinct(F.array("strand", F.lit(None)))
     return sweep_readings(
-        features.withColumn("_side", F.when(F.array_contains(sides, strand), strand)),
-        windows.withColumn("_side", F.explode(sides_read)),
+        features.withColumn("_side", F.explode(sides)),
+        windows.withColumn("_side", F.col("strand")),
         ["region", "_side"],
         weights,
     )

@@ -8,8 +8,10 @@ from facetry.browse.batch.counts import count_requests
 from facetry.browse.filters import bind
 from facetry.browse.view import View
 from facetry.config.model import Configuration, FilterDef
+from facetry.frames import union_named
 from facetry.plans import portal
 from facetry.release.datasets import open_datasets
+from facetry.session import map_concurrently
 from facetry.sources.tables import read_table
 
 # The filters that logged requests were made with, whatever the configuration says by now.
@@ -37,6 +39,15 @@ GENE_FILTERS = (
     ),
 )
 TEST_FILTERS = tuple(FilterDef(name, "select_list") for name in portal.TEST_FACET_COLUMNS)
+SURVEILLANCE_FILTERS = (
+    FilterDef("country_code", "select_list", query_columns={"column": "iso_country_code"}),
+    FilterDef("geographical_subregion", "select_list"),
+    FilterDef("antibiotic_name", "select_list"),
+    FilterDef("years", "range", query_columns={"column": "collection_year"}),
+    FilterDef("measurement", "range"),
+)
+
+PAGED_VIEWS = ("element_map", "gene_review")
 
 
 def _genes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +126,26 @@ def element_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.count_requests(conditions).drop("filter_count")
 
 
+def surveillance_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the tests for each logged mix of picked values, years and measurements."""
+    tests, log = portal.read_tables(spark, data_dir, "phenotypes", "view_requests").values()
+    filters = [bind(definition, tests.schema) for definition in SURVEILLANCE_FILTERS]
+    counts = count_requests(tests, filters, portal.conditions_on(log, "surveillance"))
+    return counts.drop("filter_count")
+
+
+def serve_request_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each logged request to the element map and the gene review its first page of ids."""
+    config = Configuration.from_tables(spark, data_dir)
+    log = read_table(spark, data_dir, "view_requests")
+
+    def serve(view_id: str) -> DataFrame:
+        view = View.from_config(config, view_id)
+        return view.first_pages(portal.conditions_on(log, view_id), "id")
+
+    return union_named(map_concurrently(spark, serve, PAGED_VIEWS), "view_id")
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find logged requests that the configured views could not answer as asked."""
     log = read_table(spark, data_dir, "filter_requests")

@@ -34,7 +34,8 @@ POOLS = {
     "sra_accession": [*(f"RUN{n}" for n in range(3000)), "ASM_123456789.1", ""],
     "species": SPECIES,
     "genus": ["Velmobacter", "Tessuvococcus", "velmobacter", ""],
-    "country": TEXTS + BREAKING,
+    # Countries label the country codes, where the text None would collide with a missing label.
+    "country": [text.replace("None", "none") for text in TEXTS] + BREAKING,
     "collection_year": [2020, 2010, 2018, 2024, 2025, 999, -1, 2**31 - 1],
     "resistance_phenotype": ["resistant", "susceptible", "Resistant", "intermediate", ""],
     "antibiotic_ontology": ["D1", "D2", "D3", "d1", ""],
@@ -144,12 +145,34 @@ class _Maker:
             "element_map": {"span": ["chr1:1-2", "chr1"], "element": TEXTS},
             "nowhere": {"id": TEXTS},
         }
+        return self.requests(pools, ["id", "species", "_bin", "Species", "host"])
+
+    def view_requests(self):
+        picks = ("country_code", "geographical_subregion", "antibiotic_name", "country")
+        pools = {
+            "surveillance": dict.fromkeys(["measurement", "years", *picks], TEXTS),
+            "element_map": {
+                "span": [self.location() for _ in range(self.size)],
+                "element": POOLS["amr_element_symbol"],
+                **dict.fromkeys(["element_type", "symbol_search", "length"], TEXTS),
+            },
+            "gene_review": {
+                "length": TEXTS,
+                "size_class": ["short", "medium", "long", "Long"],
+                "transcripts": ["1", "01", "10", "-5", "2"],
+                "gen_review_flag": ["negative start"],
+            },
+        }
+        sorts = "strand gen_length id region_start evidence Region gen_size_class".split()
+        return self.requests(pools, sorts)
+
+    def requests(self, pools, sort_columns):
         rows = []
         for request_id in range(2 * self.size):
             view = self.pick(list(pools), 0.02)
             asked = START + timedelta(minutes=self.random.choice([0, 59, 60, 600]))
             for _ in range(self.random.choice([1, 1, 2, 2, 3, 5])):
-                filters = pools.get(view, pools["genes"])
+                filters = pools.get(view, next(iter(pools.values())))
                 filter_id = self.pick(list(filters), 0.03)
                 delay = timedelta(hours=6, microseconds=self.random.choice([-9, 0, 0, 1]))
                 row = {
@@ -161,7 +184,7 @@ class _Maker:
                     "terms": self.some(filters.get(filter_id, TEXTS)),
                     "low": self.pick(NUMBERS, 0.3),
                     "high": self.pick(NUMBERS[::-1][1:], 0.3),
-                    "sort_column": self.pick(["id", "species", "_bin", "Species", "host"]),
+                    "sort_column": self.pick(sort_columns),
                 }
                 rows += [row] * self.random.choice([1, 1, 2])
         return rows
@@ -234,6 +257,7 @@ MADE_UP = (
     "csv_files",
     "config_drafts",
     "taxa",
+    "view_requests",
 )
 
 

@@ -1,12 +1,13 @@
 import csv
 import random
 from dataclasses import replace
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from facetry.browse import view as view_module
-from facetry.browse.batch import choices, counts
+from facetry.browse.batch import choices, counts, places, selections
 from facetry.browse.export import export_csv, read_export
 from facetry.browse.filters import Condition, bind
 from facetry.browse.view import SortKey, View
@@ -16,6 +17,7 @@ from facetry.functions.locations import feature_bin
 from facetry.operators.skew import PAIRS_PER_ROW_SETTING, ROWS_PER_KEY_SETTING
 from facetry.plans import searches, views
 from facetry.plans.sql import plain_sql
+from facetry.sources.tables import write_dataset
 from tests.support import assert_matches_sql, bag, frame, physical_plan, settings
 
 LOG = "request_id int, filter_id string, terms array<string>, low double, high double"
@@ -151,10 +153,10 @@ def test_counts_over_two_ranges_and_text_numbers(spark, as_if_large):
 
 
 def test_counts_stay_exact_beyond_the_limits_of_the_quick_ways(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(counts, "MAX_COMBINATIONS", 2)
-    monkeypatch.setattr(choices, "MAX_BROADCAST_ROWS", 0)
-    found = searches.phenotype_request_counts(spark, awkward_dir)
-    assert_matches_sql(found, plain_sql("phenotype_request_counts"), awkward_dir)
+    monkeypatch.setattr(selections, "MAX_COMBINATIONS", 2)
+    with settings(spark, {PAIRS_PER_ROW_SETTING: "0"}):
+        for job in (searches.phenotype_request_counts, searches.surveillance_request_counts):
+            assert_matches_sql(job(spark, awkward_dir), plain_sql(job.__name__), awkward_dir)
 
 
 @pytest.mark.parametrize("pairs_per_row", ["1", "1000"])
@@ -164,9 +166,12 @@ def test_counts_stay_exact_whether_rows_are_summed_or_fetched(spark, awkward_dir
     assert_matches_sql(found, plain_sql("gene_request_counts"), awkward_dir)
 
 
-@pytest.mark.parametrize("job", [searches.gene_request_counts, searches.phenotype_request_counts])
-def test_long_requests_are_counted_in_parts(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr(counts, "MAX_CONDITIONS", 1)
+@pytest.mark.parametrize(
+    "job",
+    [searches.gene_request_counts, searches.phenotype_request_counts, searches.serve_request_pages],
+)
+def test_long_requests_are_answered_in_parts(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(selections, "MAX_CONDITIONS", 1)
     assert_matches_sql(job(spark, awkward_dir), plain_sql(job.__name__), awkward_dir)
 
 
@@ -174,3 +179,87 @@ def test_a_view_without_filters_matches_everything(spark, view):
     plain = view("all_genes")
     counted = plain.count_requests(frame(spark, LOG, [(1, "id", ["G1"], None, None)]))
     assert counted.collect() == [(1, 0, plain.rows.count())]
+
+
+def counted(rows, definitions, log):
+    filters = [bind(definition, rows.schema) for definition in definitions]
+    found = counts.count_requests(rows, filters, frame(rows.sparkSession, LOG, log))
+    return dict(found.select("request_id", "row_count").collect())
+
+
+def genes_in_a_row(spark, count):
+    return spark.range(count).selectExpr(
+        "'chr1' AS region",
+        "10 * id AS region_start",
+        "10 * id + 14 AS region_end",
+        "'+' AS strand",
+        "format_string('%06d', id) AS genome_accession",
+    )
+
+
+def test_wide_requests_with_several_locations_fetch_few_pairs(spark, monkeypatch):
+    fetched = []
+    for name in ("overlap_join", "overlap_join_if_cheap"):
+
+        def counting(*arguments, join=getattr(places, name)):
+            pairs = join(*arguments)
+            fetched.append(0 if pairs is None else pairs.count())
+            return pairs
+
+        monkeypatch.setattr(places, name, counting)
+    log = [(n, "location", [f"chr1:{n + 20}-29000", "chr1:1-2"], None, None) for n in range(1000)]
+    log += [(n, "location", [f"chr1:0-{28000 + n}:+"], None, None) for n in range(0, 1000, 2)]
+    last = {n: 2900 if n % 2 else (28000 + n) // 10 for n in range(1000)}
+    expected = {n: 1 + last[n] - (n + 5) // 10 for n in range(1000)}
+    assert counted(genes_in_a_row(spark, 3000), searches.GENE_FILTERS, log) == expected
+    assert sum(fetched) <= 2 * len(log)
+
+
+def test_very_many_locations_or_prefixes_in_one_request(spark):
+    """Comparing each term with the others would take hours at this size."""
+    spots = [f"chr1:{20 * n + 6}-{20 * n + 7}" for n in range(100_000)]
+    prefixes = [f"{2 * n:06d}" for n in range(200_000)] + ["0000"]
+    log = [(1, "location", spots, None, None), (2, "accession_search", prefixes, None, None)]
+    assert counted(genes_in_a_row(spark, 3000), searches.GENE_FILTERS, log) == {1: 1500, 2: 1550}
+
+
+def test_roll_ups_do_not_multiply_the_rows_by_the_sets_of_filters(spark, monkeypatch):
+    names, looked_up = list("abcdefgh"), []
+    rows = spark.range(3000).select([F.pmod(F.hash("id", F.lit(n)), 9).alias(n) for n in names])
+    shapes = [shape for size in (1, 2, 3, 4) for shape in combinations(names, size)]
+
+    def counting(rows, *arguments, join=choices.lookup_join):
+        looked_up.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(choices, "lookup_join", counting)
+    log = [(n, name, ["1"], None, None) for n, shape in enumerate(shapes) for name in shape]
+    found, table = counted(rows, [FilterDef(n, "select_list") for n in names], log), rows.toPandas()
+    assert found == {n: (table[list(own)] == 1).all(axis=1).sum() for n, own in enumerate(shapes)}
+    assert len(shapes) > 160 and max(looked_up) < 7 * len(table)
+
+
+def test_a_view_may_have_any_number_of_filters(spark):
+    rows = spark.range(6).select([(F.col("id") % (n + 1)).alias(f"c{n}") for n in range(70)])
+    log = [(1, "c69", ["4", "5"], None, None), (1, "c1", ["0"], None, None)]
+    assert counted(rows, [FilterDef(name, "select_list") for name in rows.columns], log) == {1: 1}
+
+
+@pytest.mark.parametrize("kind", ["tinyint", "bigint", "float", "double", "decimal(9,2)"])
+def test_range_bounds_reach_the_files_in_the_columns_type(spark, tmp_path, kind):
+    rows = write_dataset(spark.range(-9, 9).select(F.col("id").cast(kind)), str(tmp_path / "n"))
+    ranged = bind(FilterDef("id", "range"), rows.schema)
+    within = rows.where(ranged.predicate(Condition("id", low=-2.0, high=3.5)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        pushed = physical_plan(within).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(id,-2" in pushed and "LessThanOrEqual(id,3" in pushed
+    assert within.count() == 6
+    assert rows.where(ranged.predicate(Condition("id", low=-1e30, high=1e300))).count() == 18
+
+
+def test_a_picked_date_reaches_the_files(spark, tmp_path):
+    days = spark.range(3).selectExpr("date_add(DATE '2024-02-28', int(id)) AS day")
+    rows = write_dataset(days, str(tmp_path / "days"))
+    picked = bind(FilterDef("day", "select_list"), rows.schema)
+    found = rows.where(picked.predicate(Condition("day", ["2024-02-29"])))
+    assert "EqualTo(day,2024-02-29)" in physical_plan(found) and found.count() == 1
