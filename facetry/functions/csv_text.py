@@ -12,7 +12,7 @@ from facetry.functions.text import null_if_empty
 # RFC 4180, with LF or CRLF line ends. The quantifiers are possessive, so matching takes linear
 # time and no stack, however long a field is.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
-_FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+"|")*+),'
+_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
 
 
 def csv_records(content: Column) -> Column:

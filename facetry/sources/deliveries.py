@@ -1,8 +1,4 @@
-"""CSV files delivered by others: judging them, and loading the usable records as text.
-
-Each file is taken apart where it is read, so a file must fit in a task's memory. Large trusted
-files are better served by ``tables.read_csv``.
-"""
+"""CSV files delivered by others: judging them, and loading the usable records as text."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +10,7 @@ from facetry.frames import named
 from facetry.functions.csv_text import csv_field_count, csv_fields, csv_records
 from facetry.operators.sizing import rebalance
 from facetry.operators.skew import lookup_join
+from facetry.sources.csv_records import read_records
 from facetry.sources.scratch import materialize
 
 
@@ -22,16 +19,16 @@ class Delivery:
     """What a folder of CSV files holds.
 
     ``records`` has the ``file`` and one text column per header field. ``rejects`` has ``file``,
-    ``problem`` and ``text``: a whole file with the wrong ``header``, or a record with the wrong
-    ``field_count``.
+    ``problem`` and ``text``: each record of a file with the wrong ``header``, that header included,
+    and each record with the wrong ``field_count``.
     """
 
     records: DataFrame
     rejects: DataFrame
 
 
-def _has_header(records: Column, header: Sequence[str]) -> Column:
-    return csv_fields(F.get(records, 0)).eqNullSafe(F.lit(list(header)))
+def _is_header(text: Column, header: Sequence[str]) -> Column:
+    return csv_fields(text).eqNullSafe(F.lit(list(header)))
 
 
 def _after_header(records: Column) -> Column:
@@ -40,17 +37,13 @@ def _after_header(records: Column) -> Column:
 
 def read_delivery(spark: SparkSession, path: str, header: Sequence[str]) -> Delivery:
     """Read the files at ``path`` once, compressed or not, and sort out what cannot be loaded."""
-    content, records, fields = F.col("value"), F.col("records"), F.col("fields")
-    delivered = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"), content, csv_records(content).alias("records")
-    )
-    texts = F.when(F.col("header_ok"), _after_header(records)).otherwise(F.array(content))
-    pieces = delivered.withColumn("header_ok", _has_header(records, header)).select(
-        "file", "header_ok", F.explode(texts).alias("text")
-    )
-    # Rebalancing spreads the records of a huge file, and gathers those of tiny ones.
-    pieces = rebalance(pieces).withColumn(
-        "fields", F.when(F.col("header_ok"), csv_fields(F.col("text")))
+    records, fields = read_records(spark, path), F.col("fields")
+    is_right = _is_header(F.col("text"), header)
+    refused = materialize(records.where(F.col("is_header") & ~is_right).select("file"))
+    marked = lookup_join(records, refused.withColumn("refused", F.lit(True)), ["file"], "left")
+    # Rebalancing spreads the records of a huge compressed file, and gathers those of tiny ones.
+    pieces = rebalance(marked.where("refused OR NOT is_header")).withColumn(
+        "fields", F.when(F.isnull("refused"), csv_fields(F.col("text")))
     )
     problem = F.when(fields.isNull(), "header").when(F.size(fields) != len(header), "field_count")
     judged = materialize(
@@ -81,7 +74,7 @@ def audit_contents(contents: DataFrame, header: Sequence[str]) -> DataFrame:
         "file_id",
         F.unhex(F.sha2("content", 256)).alias("digest"),
         csv_records(F.col("content")).alias("records"),
-    ).withColumn("header_ok", _has_header(records, header))
+    ).withColumn("header_ok", _is_header(F.get(records, 0), header))
     good = F.filter(_after_header(records), lambda text: csv_field_count(text) == len(header))
     judged = materialize(
         split.withColumn("good_records", F.when(header_ok, F.size(good).cast("bigint")))

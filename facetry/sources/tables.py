@@ -1,15 +1,19 @@
 """Readers and writers for Parquet, CSV and value lists. No writer replaces existing output."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from facetry.errors import ConfigError
+from facetry.functions.csv_text import csv_fields
 from facetry.sources import files
+from facetry.sources.csv_records import read_records
 
 DATASET_CODEC = "zstd"
 
@@ -21,6 +25,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_MAX_HEADER_LINES = 100
 _FORMAT_SUFFIX = re.compile(r"\.(?:(parquet)|(csv)(?:\.(?:gz|bz2|zst|deflate|lz4|snappy))?)/*$")
 
 
@@ -60,13 +65,59 @@ def read_source(spark: SparkSession, path: str, multiline: bool = True) -> DataF
 def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """CSV files that share a header, with every column as text and empty fields as null.
 
-    A file with another header or a record with the wrong number of fields fails the job.
-    Allowing line breaks inside quotes makes a file unsplittable, so turn ``multiline`` off for
-    very large files that have none.
+    Quoted line ends stay as they are. The columns get the ``distinct_names`` of the header. A file
+    with another header or a record with the wrong number of fields fails the job.
+
+    Where fields may hold line breaks, Spark's own reader neither splits a file nor keeps them if
+    the files end their lines differently. So all but a single small file go through
+    ``read_records``, as does a header with repeats. That takes an extra pass, which turning
+    ``multiline`` off spares.
     """
-    return spark.read.options(**CSV_DIALECT).csv(
-        path, header=True, multiLine=multiline, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.options(**CSV_DIALECT, multiLine=multiline)
+    header = reader.csv(path).first()
+    if header is None:
+        raise ConfigError(f"{path} has no header")
+    names = distinct_names(header)
+    if names == list(header) and (not multiline or _is_one_small_file(spark, path)):
+        reader = reader.schema(StructType([StructField(name, StringType()) for name in names]))
+        line_end = _line_end(spark, path) if multiline else None
+        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST", lineSep=line_end)
+
+    fields, is_header = F.col("fields"), F.col("is_header")
+    fits = F.when(is_header, fields == F.lit(list(header))).otherwise(F.size(fields) == len(names))
+    complaint = F.format_string("in %s, a record does not suit the header: %s", "file", "text")
+    records = read_records(spark, path).withColumn("fields", csv_fields(F.col("text")))
+    checked = F.when(~fits, F.raise_error(complaint)).when(~is_header, F.array(fields))
+    rows = records.select(F.explode(checked).alias("fields"))
+    return rows.select([fields[position].alias(name) for position, name in enumerate(names)])
+
+
+def distinct_names(header: Sequence[str | None]) -> list[str]:
+    """Blank names become ``column<position>``, and repeats, in any case, get ``_1``, ``_2``, ..."""
+    names: dict[str, str] = {}
+    for position, given in enumerate(header):
+        base = given if given and given.strip() else f"column{position}"
+        candidates = (f"{base}_{repeat}" if repeat else base for repeat in count())
+        name = next(name for name in candidates if name.lower() not in names)
+        names[name.lower()] = name
+    return list(names.values())
+
+
+def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+
+
+def _is_one_small_file(spark: SparkSession, path: str) -> bool:
+    one_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    sizes = _listing(spark, [path]).select("length").take(2)
+    return len(sizes) == 1 and sizes[0].length <= one_task
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """The first line end outside quotes in a small file."""
+    lines = spark.read.text(path, lineSep="\n").take(_MAX_HEADER_LINES)
+    unquoted = re.sub(r'"[^"]*"', "", "".join(f"{line}\n" for (line,) in lines))
+    return re.search(r"\r\n?|\n", unquoted)[0]
 
 
 def read_value_list(spark: SparkSession, path: str) -> DataFrame:
@@ -86,5 +137,5 @@ def listing_digest(spark: SparkSession, paths: list[str]) -> int | None:
 
     Only names, sizes and times are looked at; no content is read.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    listing = _listing(spark, paths)
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

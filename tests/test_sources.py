@@ -1,19 +1,22 @@
+import csv
 import gzip
+import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from facetry.config.model import DatasetDef
 from facetry.errors import ConfigError
 from facetry.plans import assays
 from facetry.release.datasets import open_dataset
 from facetry.session import run_concurrently
+from facetry.sources.deliveries import read_delivery
 from facetry.sources.files import exists
 from facetry.sources.scratch import materialize, scratch_path, shared_folder, temporary_scratch
 from facetry.sources.tables import read_source, write_dataset
 from facetry.sources.versions import Versions
-from tests.support import bag
+from tests.support import bag, settings
 
 HEADER = ",".join(assays.HEADER)
 
@@ -33,6 +36,37 @@ def test_a_spreadsheets_byte_order_mark_and_line_ends_are_no_data(spark, tmp_pat
     assert rows.columns == ["a", "b"] and bag(rows) == bag([("#1", "x"), ("2", "y")])
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_quoted_line_ends_stay_as_they_are(spark, tmp_path, line_end):
+    (tmp_path / "a.csv").write_bytes(line_end.join(["a,b", '"x\r\ny",1', '2,"\n\r"', ""]).encode())
+    assert bag(read_source(spark, str(tmp_path / "a.csv"))) == bag([("x\r\ny", "1"), ("2", "\n\r")])
+
+
+def test_repeated_and_blank_header_names_are_made_distinct(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,A,,a_1,a\n1,2,3,4,5\n")
+    rows = read_source(spark, str(tmp_path / "*.csv"))
+    assert rows.columns == ["a", "A_1", "column2", "a_1_1", "a_2"]
+    assert rows.collect() == [tuple("12345")]
+    (tmp_path / "b.csv").write_text("a,A,,a_1,b\n")
+    with pytest.raises(PySparkException, match="does not suit the header"):
+        read_source(spark, str(tmp_path / "*.csv")).collect()
+
+
+def test_a_large_file_is_split_even_inside_quoted_fields(spark, tmp_path):
+    chance, path = random.Random(7), tmp_path / "in" / "large.csv"
+    texts = ["x", "a,b", '"', "\r\n", '",\n,"', "\n\n", 'two\n""lines""', "long\r\n" * 200]
+    rows = [chance.choices(texts, [9] * 7 + [1], k=len(assays.HEADER)) for _ in range(150)]
+    path.parent.mkdir()
+    with open(path, "w", newline="") as file:
+        csv.writer(file).writerows([assays.HEADER, *rows])
+        file.write('5" pipe,b,c,d,e,f,g\n' * 3)
+    rows += [['5" pipe', *"bcdefg"]] * 3
+    small_blocks = {"maxPartitionBytes": "700", "openCostInBytes": "700", "maxPartitionNum": "6"}
+    with settings(spark, {f"spark.sql.files.{name}": size for name, size in small_blocks.items()}):
+        assert bag(read_source(spark, str(path))) == bag(rows)
+        assert bag(read_delivery(spark, str(path), assays.HEADER).records.drop("file")) == bag(rows)
+
+
 def test_a_ragged_csv_source_fails_instead_of_losing_fields(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b\n1,2,3\n")
     with pytest.raises(Py4JJavaError):
@@ -77,7 +111,7 @@ def test_delivered_files_are_loaded_and_their_rejects_kept(spark, delivery, tmp_
         ]
     )
     rejects = spark.read.parquet(str(tmp_path / "out/rejected/assay.parquet"))
-    expected = [("field_count", "short,1"), ("header", "id,class\n1,2\n")]
+    expected = [("field_count", "short,1"), ("header", "id,class"), ("header", "1,2")]
     assert bag(rejects.drop("file")) == bag(expected)
 
 
