@@ -17,6 +17,7 @@ from facetry.config.dialect import from_duckdb
 from facetry.config.loading import load_configuration
 from facetry.config.model import Configuration
 from facetry.errors import ConfigError, FacetryError, RequestError
+from facetry.operators.facets import MAX_PICK_LIST_VALUES
 from facetry.plans import all_jobs
 from facetry.release.build import plan_datasets, publish_release, summarize
 from facetry.release.store import ReleaseStore
@@ -32,9 +33,13 @@ def _configuration(spark: SparkSession, args: argparse.Namespace) -> Configurati
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build a release and publish it."""
-    config = _configuration(spark, args)
-    release = publish_release(ReleaseStore(spark, args.root), args.release, config, args.force)
+    store, config = ReleaseStore(spark, args.root), _configuration(spark, args)
+    release = publish_release(
+        store, args.release, config, args.force, warning_limit=args.warn_above
+    )
     summarize(release).show(len(release.tables), truncate=False)
+    for folder in store.unused_folders(args.release):
+        print(f"left by an earlier run, and safe to delete: {folder}")
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,6 +135,12 @@ def _parser() -> argparse.ArgumentParser:
 
     build = command(_build, release, documents)
     build.add_argument("-f", "--force", action="store_true", help="replace an existing release")
+    build.add_argument(
+        "--warn-above",
+        type=int,
+        default=MAX_PICK_LIST_VALUES,
+        help="warn about pick lists with more values than this (default: %(default)s)",
+    )
     command(_validate, documents)
     query = command(_query, release, request)
     query.add_argument("--sort", action="append", default=[], metavar="COLUMN[:desc]")

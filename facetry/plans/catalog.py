@@ -12,6 +12,7 @@ from facetry.release.datasets import open_datasets
 from facetry.release.documents import view_documents, write_documents
 from facetry.release.filter_values import pick_list_sizes, pick_list_values, slider_bounds
 from facetry.release.store import ReleaseStore
+from facetry.sources.tables import table_path, write_dataset
 
 _DOCUMENT_OUTLINE = """
     id string,
@@ -62,8 +63,9 @@ def precompute_filter_values(
     """Store the entries of every pick list, and show them by configured view and filter id."""
     catalog = _catalog(spark, data_dir, with_datasets=True)
     ids = catalog.filters.select("view_filter_id", F.col("view").alias("view_id"), "filter_id")
+    path = table_path(portal.output_folder(spark, out_dir), "view_filter_value")
     return (
-        _write_table(catalog, "view_filter_value", out_dir)
+        write_dataset(catalog.table("view_filter_value"), path)
         .join(F.broadcast(ids), "view_filter_id")
         .select("view_id", "filter_id", F.col("rank").alias("value_rank"), "value", "label")
     )

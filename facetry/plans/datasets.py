@@ -18,6 +18,10 @@ from facetry.sources.tables import table_path, write_dataset
 # Per value list, the table and the column that it filters.
 LIST_TARGETS = {"sample_panel": ("genotypes", "biosample_id"), "gene_watchlist": ("genes", "id")}
 
+# An export of the elements has two columns called symbol. There are hundreds of either kind.
+SYMBOL_COLUMNS = {"symbol": "Gene symbol", "symbol_1": "Element symbol"}
+SYMBOL_WARNING_LIMIT = 500
+
 
 def build_release(
     spark: SparkSession,
@@ -32,6 +36,28 @@ def build_release(
     return summarize(publish_release(store, portal.release_name(release), config, force))
 
 
+def release_element_export(
+    spark: SparkSession, csv_path: str, out_dir: str | None = None, release: str | None = None
+) -> DataFrame:
+    """Publish a CSV export of the elements with pick lists of their symbols, and read it back."""
+    view = {"id": "elements", "url_name": "elements", "name": "Elements", "source": "element"}
+    view |= {"filters": [{"filter_id": name} for name in SYMBOL_COLUMNS], "columns": []}
+    filters = [
+        {"id": name, "label": label, "type": "select_list"}
+        for name, label in SYMBOL_COLUMNS.items()
+    ]
+    joined = {"name": "gen_symbol", "command": f"concat_ws('|', {', '.join(SYMBOL_COLUMNS)})"}
+    config = Configuration.from_documents(
+        spark,
+        {"filters": filters, "views": [view | {"include_remaining_columns": True}]},
+        [{"name": "element", "path": csv_path, "create_columns": [joined]}],
+    )
+    store = ReleaseStore(spark, portal.output_folder(spark, out_dir))
+    name = portal.release_name(release)
+    published = publish_release(store, name, config, warning_limit=SYMBOL_WARNING_LIMIT)
+    return published.database.table("element")
+
+
 def _transform(spark: SparkSession, definition: DatasetDef, out_dir: str | None) -> DataFrame:
     path = table_path(portal.output_folder(spark, out_dir), definition.name)
     return write_dataset(open_dataset(spark, definition), path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from facetry.config.loading import validate
 from facetry.config.model import Configuration, DatasetDef
 from facetry.frames import named, union_all
+from facetry.operators.facets import MAX_PICK_LIST_VALUES
 from facetry.release.catalog import CATALOG_TABLES, Catalog
 from facetry.release.datasets import open_datasets
 from facetry.release.documents import dataset_documents, view_documents, write_documents
@@ -18,6 +19,7 @@ from facetry.release.store import Build, Release, ReleaseStore
 from facetry.release.tables import check_dataset_names
 from facetry.session import map_concurrently, run_concurrently
 from facetry.sources import files
+from facetry.sources.scratch import temporary_scratch
 from facetry.sources.tables import listing_digest
 
 log = logging.getLogger(__name__)
@@ -29,29 +31,32 @@ def publish_release(
     config: Configuration,
     force: bool = False,
     sources: Mapping[str, DataFrame] | None = None,
+    warning_limit: int = MAX_PICK_LIST_VALUES,
 ) -> Release:
     """Validate ``config``, write its datasets, catalog and documents, and publish them together.
 
     Nothing is written for an invalid configuration. A run that stops can be started again under
     the same name, and keeps the datasets that were finished if their inputs are unchanged.
-    ``sources`` has, by dataset, the rows of any source that the caller has read itself.
+    ``sources`` has, by dataset, the rows of any source that the caller has read itself. A pick
+    list that is empty or longer than ``warning_limit`` causes a warning, and is published whole.
     """
-    planned = plan_datasets(config, sources)
-    build = store.begin(name, force)
-    log.info("writing %d datasets to %s", len(planned), build.folder)
-    datasets = write_datasets(build, config, planned)
+    with temporary_scratch(config.spark):
+        planned = plan_datasets(config, sources)
+        build = store.begin(name, force)
+        log.info("writing %d datasets to %s", len(planned), build.folder)
+        datasets = write_datasets(build, config, planned)
 
-    log.info("writing the catalog and the documents")
-    catalog = Catalog(config, datasets)
+        log.info("writing the catalog and the documents")
+        catalog = Catalog(config, datasets, warning_limit)
 
-    def describe_views() -> None:
-        values = write_catalog(build, catalog)["view_filter_value"]
-        write_documents(view_documents(catalog, values), build.folder, "view")
+        def describe_views() -> None:
+            values = write_catalog(build, catalog)["view_filter_value"]
+            write_documents(view_documents(catalog, values), build.folder, "view")
 
-    def describe_datasets() -> None:
-        write_documents(dataset_documents(config, datasets), build.folder, "dataset")
+        def describe_datasets() -> None:
+            write_documents(dataset_documents(config, datasets), build.folder, "dataset")
 
-    run_concurrently(config.spark, describe_views, describe_datasets)
+        run_concurrently(config.spark, describe_views, describe_datasets)
     release = store.publish(build)
     log.info("published %d tables in the database %s", len(release.tables), release.database.name)
     return release

@@ -11,9 +11,10 @@ from facetry.config.model import Configuration, entry_filter_ids
 from facetry.frames import literal_frame, literal_lookup, named, record
 from facetry.functions.arrays import first_where
 from facetry.functions.text import default_label, null_if_empty
+from facetry.operators.facets import MAX_PICK_LIST_VALUES
 from facetry.operators.quality import Constraints, enforce
 from facetry.release.datasets import require_columns
-from facetry.release.filter_values import pick_list_sizes, ranked_pick_lists, warn_about_sizes
+from facetry.release.filter_values import ranked_pick_lists, warn_about_sizes
 from facetry.session import map_concurrently
 from facetry.sources.tables import table_path, write_dataset
 
@@ -32,7 +33,7 @@ CATALOG_TABLES = {
         optional=["match_type", "min", "max", "regex"],
     ),
     "view_filter_value": Constraints(
-        unique=[["view_filter_id", "rank"]], references={"view_filter_id": "view_filter"}
+        unique=[["view_filter_id", "value", "label"]], references={"view_filter_id": "view_filter"}
     ),
     "view_column": Constraints(
         unique=[["view_column_id"], ["view_id", "name"]],
@@ -116,11 +117,12 @@ class Catalog:
     """A configuration resolved against its datasets.
 
     Views, groups and filters need no dataset, columns need their schemas, and only the filter
-    values read rows.
+    values read rows. A pick list with more values than ``warning_limit`` is warned about.
     """
 
     config: Configuration
     datasets: Mapping[str, DataFrame] = field(default_factory=dict)
+    warning_limit: int = MAX_PICK_LIST_VALUES
 
     @cached_property
     def views(self) -> DataFrame:
@@ -199,7 +201,7 @@ class Catalog:
     def values(self) -> DataFrame:
         """The entries of all pick lists. Lists that are empty or too long are warned about."""
         lists = ranked_pick_lists(self.config, self.datasets)
-        warn_about_sizes(pick_list_sizes(self.config, lists))
+        warn_about_sizes(self.config, lists, self.warning_limit)
         users = self.filters.select("source", "filter_id", "view_filter_id")
         return lists.join(F.broadcast(users), ["source", "filter_id"]).select(
             "view_filter_id", "value", "label", F.col("value_rank").alias("rank")

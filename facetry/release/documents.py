@@ -1,4 +1,8 @@
-"""The JSON documents of a release: one per dataset and one per view, without null attributes."""
+"""The JSON documents of a release: one per dataset and one per view, without null attributes.
+
+A document is kept as *fragments*, rows of ``name``, ``place`` and ``text``, until they are streamed
+into its file in the order of their places. So no row ever holds a whole pick list.
+"""
 
 from collections.abc import Mapping
 from urllib.parse import quote
@@ -7,15 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetry.config.model import Configuration
-from facetry.frames import literal_frame, record
+from facetry.frames import literal_frame, named, record
 from facetry.functions.arrays import or_empty
 from facetry.release.catalog import Catalog
 from facetry.release.datasets import describe_columns
 from facetry.sources import files
 
-# A document is built in one task. A longer pick list is left to the table that holds it whole,
-# and the document names that table in ``filter_values_table``.
-MAX_INLINE_VALUES = 100_000
+# Where a pick list opens in a view's outline. Inside a JSON string its quotes would be escaped.
+_AFTER_LIST_OPENING = r'(?<=,"filter_values":\[)'
 
 
 def _in_rank_order(rank: str, item: Column) -> Column:
@@ -25,7 +28,7 @@ def _in_rank_order(rank: str, item: Column) -> Column:
 
 
 def dataset_documents(config: Configuration, datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """``(name, document)``: each dataset's definition, and its columns with default settings."""
+    """One fragment per dataset: its definition, and its columns with default settings."""
     column = record(
         name=F.col("column_name"),
         label=F.col("label"),
@@ -39,23 +42,31 @@ def dataset_documents(config: Configuration, datasets: Mapping[str, DataFrame])
         .agg(_in_rank_order("position", column).alias("columns"))
     )
     described = config.dataset_rows.join(columns, "name")
-    return described.select("name", F.to_json(F.struct("*")).alias("document"))
+    return described.select("name", *named(place=F.lit(0), text=F.to_json(F.struct("*"))))
 
 
-def view_documents(
-    catalog: Catalog, values: DataFrame, max_inline_values: int = MAX_INLINE_VALUES
-) -> DataFrame:
-    """``(name, document)``: each view with its groups, filters, values and columns in order.
+def view_documents(catalog: Catalog, values: DataFrame) -> DataFrame:
+    """The fragments of each view with its groups, filters, values and columns in order.
 
-    ``values`` is the table ``view_filter_value``.
+    ``values`` is the table ``view_filter_value``. Each of its rows is a fragment, and the view's
+    outline is cut open where they belong.
     """
-    entry = F.when(F.col("rank") <= max_inline_values, F.struct("rank", "value", "label"))
-    pick_lists = values.groupBy("view_filter_id").agg(
-        F.sort_array(F.collect_list(entry)).alias("entries"), F.count("*").alias("value_count")
+    cut_open = F.posexplode(F.split("outline", _AFTER_LIST_OPENING)).alias("index", "text")
+    pieces = _outlines(catalog, values).select("name", "lists", cut_open)
+    next_list = F.get("lists", F.col("index"))
+    before_list = record(is_last=F.isnull(next_list), filter=next_list, rank=F.lit(0))
+    in_list = record(is_last=F.lit(False), filter=F.col("view_filter_id"), rank=F.col("rank"))
+    entry = F.concat_ws("", F.when(F.col("rank") > 1, ","), F.to_json(F.struct("value", "label")))
+    owners = F.broadcast(catalog.filters.select("view_filter_id", "view"))
+    return pieces.select("name", before_list.alias("place"), "text").union(
+        values.join(owners, "view_filter_id").select("view", in_list, entry)
     )
-    entries = F.transform(or_empty(F.col("entries")), lambda ranked: ranked.dropFields("rank"))
-    value_count = F.when(F.col("filter_type") == "select_list", F.zeroifnull("value_count"))
-    fits = value_count <= max_inline_values
+
+
+def _outlines(catalog: Catalog, values: DataFrame) -> DataFrame:
+    """Each view's document with empty pick lists, and the numbers of those ``lists`` in order."""
+    pick_lists = values.groupBy("view_filter_id").agg(F.count("*").alias("value_count"))
+    is_list = F.col("filter_type") == "select_list"
     one_filter = F.struct(
         "filter_id",
         "rank",
@@ -66,14 +77,16 @@ def view_documents(
         "max",
         F.from_json("query_columns", "map<string, string>").alias("query_columns"),
         "regex",
-        value_count.alias("value_count"),
-        F.when(fits, entries).alias("filter_values"),
-        F.when(~fits, "view_filter_value").alias("filter_values_table"),
+        F.when(is_list, F.zeroifnull("value_count")).alias("value_count"),
+        F.when(is_list, F.array()).alias("filter_values"),
     )
     filters = (
         catalog.filters.join(pick_lists, "view_filter_id", "left")
         .groupBy("view_filter_group_id")
-        .agg(_in_rank_order("rank", one_filter).alias("members"))
+        .agg(
+            _in_rank_order("rank", one_filter).alias("members"),
+            F.collect_list(F.when(is_list, F.col("view_filter_id"))).alias("lists"),
+        )
     )
     one_group = record(
         group_id=F.col("id"),
@@ -84,7 +97,10 @@ def view_documents(
     groups = (
         catalog.groups.join(filters, "view_filter_group_id", "left")
         .groupBy("view_id")
-        .agg(_in_rank_order("rank", one_group).alias("groups"))
+        .agg(
+            _in_rank_order("rank", one_group).alias("groups"),
+            F.sort_array(F.flatten(F.collect_list("lists"))).alias("lists"),
+        )
     )
     settings = ["name", "rank", "label", "type", "sortable", "hidden", "url", "delimiter"]
     one_column = F.struct(*settings, F.col("enable_by_default").alias("enabled"))
@@ -101,20 +117,21 @@ def view_documents(
         or_empty(F.col("columns")).alias("columns"),
     )
     views = catalog.views.join(groups, "view_id", "left").join(columns, "view_id", "left")
-    return views.select(F.col("id").alias("name"), F.to_json(document).alias("document"))
+    return views.select(F.col("id").alias("name"), "lists", F.to_json(document).alias("outline"))
 
 
-def write_documents(documents: DataFrame, folder: str, kind: str) -> DataFrame:
-    """Write each ``(name, document)`` to ``<kind>-<name>.json``, and read the documents back.
+def write_documents(fragments: DataFrame, folder: str, kind: str) -> DataFrame:
+    """Write each document to ``<kind>-<name>.json``, and give a plan that reads them back.
 
-    The executors write the files, which are then only given their final names.
+    One task streams a document's fragments into its file, which is then only given its final name.
     """
-    spark = documents.sparkSession
+    spark = fragments.sparkSession
     staging = files.OwnFolder(spark, folder, "_staging")
     written = files.join(staging.path, kind)
     # Hexadecimal names need no escaping, and the letter keeps an empty one from becoming null.
-    keyed = documents.select(F.concat(F.lit("x"), F.hex("name")).alias("name"), "document")
-    keyed.write.partitionBy("name").text(written, compression="none")
+    keyed = fragments.withColumn("name", F.concat(F.lit("x"), F.hex("name")))
+    in_order = keyed.repartition("name").sortWithinPartitions("name", "place").drop("place")
+    in_order.write.partitionBy("name").option("maxRecordsPerFile", 0).text(written, "none")
 
     paths = []
     for partition in files.list_names(spark, written, prefix="name=x"):
@@ -125,4 +142,4 @@ def write_documents(documents: DataFrame, folder: str, kind: str) -> DataFrame:
     staging.remove()
     if not paths:
         return literal_frame(spark, [], "document string")
-    return spark.read.text(paths).toDF("document")
+    return spark.read.text(paths, wholetext=True).toDF("document")

@@ -78,7 +78,9 @@ def ranked_pick_lists(config: Configuration, datasets: Mapping[str, DataFrame])
     return ranked.fillna({"label": MISSING_LABEL})
 
 
-def pick_list_sizes(config: Configuration, values: DataFrame) -> DataFrame:
+def pick_list_sizes(
+    config: Configuration, values: DataFrame, limit: int = MAX_PICK_LIST_VALUES
+) -> DataFrame:
     """``(view_id, filter_id, source, value_count, status)`` for every view's pick lists.
 
     ``values`` has one row per ``source``, ``filter_id`` and entry. Empty lists keep their row.
@@ -90,13 +92,15 @@ def pick_list_sizes(config: Configuration, values: DataFrame) -> DataFrame:
     )
     sizes = values.groupBy("source", "filter_id").count()
     value_count = F.zeroifnull("count")
+    status = pick_list_status(value_count, limit)
     return offered.join(sizes, ["source", "filter_id"], "left").select(
-        *offered.columns, *named(value_count=value_count, status=pick_list_status(value_count))
+        *offered.columns, *named(value_count=value_count, status=status)
     )
 
 
-def warn_about_sizes(sizes: DataFrame) -> None:
-    """Log a warning for each pick list of ``pick_list_sizes`` that is empty or too long."""
+def warn_about_sizes(config: Configuration, values: DataFrame, limit: int) -> None:
+    """Log a warning for each pick list that is empty or has more than ``limit`` values."""
+    sizes = pick_list_sizes(config, values, limit)
     for row in collect_metadata(sizes.where(F.col("status") != "ok"), "the list of pick lists"):
         if row.status == "empty":
             log.warning("view %r: filter %r has no values", row.view_id, row.filter_id)
@@ -106,7 +110,7 @@ def warn_about_sizes(sizes: DataFrame) -> None:
                 row.view_id,
                 row.filter_id,
                 row.value_count,
-                MAX_PICK_LIST_VALUES,
+                limit,
             )
 
 

@@ -26,6 +26,9 @@ MANIFEST = "_RELEASE.json"
 
 _RELEASE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+# The build folders that this process has made, through whichever store. No others are deleted.
+_own_folders: dict[str, files.OwnFolder] = {}
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -115,7 +118,6 @@ class ReleaseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualify(spark, root)
-        self._own_folders: dict[str, files.OwnFolder] = {}
 
     def current(self, name: str) -> Release | None:
         """The finished release of this name, if there is one."""
@@ -138,7 +140,7 @@ class ReleaseStore:
         builds = self._builds(name)
         number = int(builds[-1].split("-")[1]) + 1 if builds else 1
         folder = files.OwnFolder(self.spark, database.folder, f"build-{number:06d}")
-        self._own_folders[folder.path] = folder
+        _own_folders[folder.path] = folder
         stopped = [build for build in builds if not current or build > current.build]
         return Build(
             self.spark, name, folder.path, [files.join(database.folder, b) for b in stopped]
@@ -147,14 +149,14 @@ class ReleaseStore:
     def publish(self, build: Build) -> Release:
         """Finish a run: make its output the release, and withdraw all of the release before.
 
-        Superseded folders are deleted if this store made them, and reported otherwise.
+        Superseded folders are deleted if this process made them, and reported otherwise.
         """
         listed = {name: vars(table) for name, table in sorted(build.tables.items())}
         files.write_text(self.spark, files.join(build.folder, MANIFEST), json.dumps(listed))
         release = self.current(build.release)
         release.register()
         for path in self.unused_folders(build.release):
-            if own_folder := self._own_folders.pop(path, None):
+            if own_folder := _own_folders.pop(path, None):
                 own_folder.remove()
             else:
                 log.warning("%s is no longer part of the release and can be deleted", path)

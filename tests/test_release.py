@@ -22,10 +22,12 @@ from facetry.release.build import publish_release
 from facetry.release.catalog import Catalog
 from facetry.release.changing_table import ChangingTable
 from facetry.release.datasets import open_datasets
-from facetry.release.documents import view_documents, write_documents
+from facetry.release.documents import write_documents
 from facetry.release.gate import run_gate
 from facetry.release.store import ReleaseStore
 from facetry.release.tables import find_datasets
+from facetry.sources.scratch import scratch_path
+from facetry.sources.tables import read_source
 from tests.example import CONFIG, DATA, EXAMPLES, edited
 from tests.support import bag, duck, frame
 
@@ -184,12 +186,15 @@ def test_a_forced_run_leaves_nothing_of_the_old_release(store, name):
     assert neighbour.database.table("a").count() == 7
 
 
-def test_files_of_another_run_are_reported_and_not_deleted(spark, store, name, caplog):
-    old = publish(store, name, {"a": 1})
-    later = ReleaseStore(spark, store.root)
-    assert publish(later, name, {"b": 1}, force=True).database.names() == ["b"]
-    assert later.unused_folders(name) == [old.folder] and local(old.folder).exists()
-    assert old.folder in caplog.text
+def test_a_forced_build_removes_its_own_old_files_and_reports_others(spark, tmp_path, capsys):
+    arguments = [*build_arguments(tmp_path), "-r", "again"]
+    foreign, neighbour = tmp_path / "again" / "build-000000-elsewhere", tmp_path / "again-2"
+    for folder in (foreign, neighbour):
+        folder.mkdir(parents=True)
+    assert main(arguments) == main([*arguments, "-f"]) == 0
+    current = local(ReleaseStore(spark, str(tmp_path)).current("again").folder)
+    assert set(foreign.parent.iterdir()) == {foreign, current} and neighbour.exists()
+    assert f"safe to delete: file:{foreign}" in capsys.readouterr().out
 
 
 def test_a_database_that_belongs_elsewhere_is_left_alone(spark, store, name, tmp_path):
@@ -244,23 +249,38 @@ def test_colliding_catalog_keys_stop_the_catalog(spark, tmp_path):
         catalog.write(str(tmp_path), ["view_filter"])
 
 
+def test_a_value_listed_twice_under_one_label_stops_the_catalog(spark, tmp_path):
+    label = "if(unit = 't', 'None', NULL)"
+    catalog = example_catalog(spark, *edited("config/filters/1/filter_labels", label))
+    with pytest.raises(ConstraintError, match='"value":"rye","label":"None"'):
+        catalog.write(str(tmp_path), ["view_filter_value"])
+
+
 def test_empty_and_overlong_pick_lists_are_warned_about(spark, typical_dir, caplog):
     catalog_jobs.precompute_filter_values(spark, typical_dir)
     assert "filter 'gen_review_flag' has no values" in caplog.text
     assert "filter 'element' has" in caplog.text and "'genus'" not in caplog.text
 
 
-def test_a_long_pick_list_is_left_to_its_table(spark):
-    catalog = example_catalog(spark)
-    document = json.loads(view_documents(catalog, catalog.values, 2).first().document)
-    plot, crop = (group["filters"][0] for group in document["filters"][:2])
-    assert (plot["value_count"], plot["filter_values_table"]) == (3, "view_filter_value")
-    assert "filter_values" not in plot and len(crop["filter_values"]) == 2
+def test_a_long_pick_list_is_published_whole_and_in_order(spark, store, name, caplog):
+    config = Configuration.from_documents(spark, CONFIG, DATA, str(EXAMPLES))
+    one_row = read_source(spark, str(EXAMPLES / "harvest.csv")).limit(1)
+    plots = F.explode(F.sequence(F.lit(150_000), F.lit(1)).cast("array<string>"))
+    scratch = local(scratch_path(spark, "any")).parent
+    sources = {"harvest": one_row.withColumn("plot", plots)}
+    release = publish_release(store, name, config, sources=sources, warning_limit=500)
+    document = json.loads((local(release.folder) / "view-harvests.json").read_text())
+    plot, crop = (group["filters"][0]["filter_values"] for group in document["filters"][:2])
+    assert [entry["value"] for entry in plot] == sorted(map(str, range(1, 150_001)))
+    assert crop == [{"value": "rye", "label": "rye"}]
+    assert "has 150000 values, more than the 500" in caplog.text
+    assert not list(scratch.iterdir())
 
 
 def test_any_id_makes_a_safe_file_name(spark, tmp_path):
-    documents = frame(spark, "name string, document string", [("../a é*", "{}"), ("", "[]")])
-    assert bag(write_documents(documents, str(tmp_path), "view")) == bag([("{}",), ("[]",)])
+    rows = [("../a é*", 0, "{}"), ("", 0, "[]")]
+    fragments = frame(spark, "name string, place int, text string", rows)
+    assert bag(write_documents(fragments, str(tmp_path), "view")) == bag([("{}\n",), ("[]\n",)])
     names = {path.name for path in tmp_path.glob("[!.]*")}
     assert names == {"view-..%2Fa%20%C3%A9%2A.json", "view-.json"}
 
