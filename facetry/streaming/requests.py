@@ -1,22 +1,54 @@
 """Following the request log, whose rows may be delivered late and more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from facetry.browse.searches import count_located, request_terms
+from facetry.browse.searches import request_terms, valid_locations
+from facetry.operators.intervals import count_overlaps
+from facetry.operators.sizing import rebalance
 from facetry.operators.skew import lookup_join
 from facetry.sources import files
-from facetry.sources.scratch import materialize, temporary_scratch
+from facetry.sources.scratch import materialize, scratch_path, temporary_scratch
 from facetry.sources.versions import Versions
 from facetry.streaming import runner
 from facetry.streaming.datasets import GrowingDataset
 
 MAX_DELAY_HOURS = 6
 
+# The features are stored in shelves of whole regions, with about so many rows on each.
+FEATURES_PER_SHELF = 1_000_000
+
 _MICROS_PER_HOUR = 3_600_000_000
 
 
+class _FeatureShelves:
+    """How many features have each distinct place, stored so that single regions can be read."""
+
+    def __init__(self, features: DataFrame):
+        spark, place = features.sparkSession, ["region", "start", "end", "strand"]
+        self._shelf_count = features.count() // FEATURES_PER_SHELF + 1
+        totals = (
+            features.dropna(subset=place[:3])
+            .groupBy(place)
+            .agg(F.count("*").alias("row_count"))
+            .withColumn("shelf", self._shelf())
+        )
+        path = scratch_path(spark, "features")
+        rebalance(totals, "shelf").write.partitionBy("shelf").parquet(path)
+        self._totals = spark.read.schema(totals.schema).parquet(path)
+
+    def _shelf(self) -> Column:
+        return F.pmod(F.hash("region"), F.lit(self._shelf_count))
+
+    def count(self, terms: DataFrame) -> DataFrame:
+        """``(term, row_count)`` for those of the distinct terms that are locations."""
+        windows = valid_locations(terms)
+        shelves = windows.agg(F.collect_set(self._shelf())).first()[0]
+        nearby = self._totals.where(F.col("shelf").isin(shelves))
+        return count_overlaps(nearby, windows, ["row_count"]).select("term", "row_count")
+
+
 class LocationAnswers:
     """A table in ``folder`` with the number of features at each location of each request."""
 
@@ -33,21 +65,21 @@ class LocationAnswers:
     ) -> StreamingQuery:
         """Answer a stream of location conditions, each request and location once.
 
-        ``features`` is static and has ``region``, ``start``, ``end`` and ``strand``. For
+        ``features`` is static and has ``region``, ``start``, ``end`` and ``strand``. It is read
+        once, here, into the scratch space; a batch reads only what lies near its own regions. For
         ``horizon`` see ``runner.first_deliveries``.
         """
+        shelves = _FeatureShelves(features)
 
         def answer(batch: DataFrame, number: int) -> None:
             with temporary_scratch(batch.sparkSession):
                 # The stream's own session has adaptive execution switched off.
                 asked = materialize(batch, features.sparkSession)
-                terms = asked.select("term").distinct()
-                counts = count_located(features, terms, row_count=F.lit(True))
+                counts = shelves.count(asked.select("term").distinct())
                 answers = lookup_join(asked, counts, ["term"], "left")
                 self._batches.commit(answers.withColumnRenamed("term", "location"), number)
 
-        terms = request_terms(conditions, "received_at")
-        fresh = runner.first_deliveries(terms, ["request_id", "term"], horizon)
+        fresh = runner.first_deliveries(request_terms(conditions), ["request_id", "term"], horizon)
         return runner.start(fresh.writeStream.foreachBatch(answer), self._folder, interval)
 
     def read(self) -> DataFrame:
@@ -60,11 +92,13 @@ class FilterUsage:
 
     A row that was received more than ``MAX_DELAY_HOURS`` after its request goes to a side table
     instead. That depends on the row alone, not on when the job gets to see it.
+
+    A batch writes only the counts that it changes. Counts never fall, so the largest is current.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._snapshots = Versions(spark, files.join(folder, "counts"), runner.KEPT_SNAPSHOTS)
+        self.updates = Versions(spark, files.join(folder, "counts"))
         self.too_late = GrowingDataset(spark, files.join(folder, "too_late"))
 
     def start(
@@ -83,7 +117,7 @@ class FilterUsage:
             .groupBy(keys)
             .agg(F.count("*").alias("request_count"))
         )
-        writer = counts.writeStream.outputMode("complete").foreachBatch(self._snapshots.commit)
+        writer = counts.writeStream.outputMode("update").foreachBatch(self.updates.commit)
         return [
             runner.start(writer, self._folder, interval),
             self.too_late.start(conditions.where(is_late), interval=interval),
@@ -91,4 +125,5 @@ class FilterUsage:
 
     def read(self) -> DataFrame:
         """``(hour_start, view_id, filter_id, request_count)`` as of the last finished batch."""
-        return self._snapshots.latest()
+        hours = self.updates.read().groupBy("hour_start", "view_id", "filter_id")
+        return hours.agg(F.max("request_count").alias("request_count"))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -30,12 +31,13 @@ def first_deliveries(conditions: DataFrame, keys: Sequence[str], horizon: str |
     """A stream of logged conditions without the repeats of ``keys``.
 
     Without a ``horizon`` this is exact for any order of arrival, and the state grows with the
-    distinct keys, spread evenly over the executors. With one, such as ``"2 days"``, keys are
-    forgotten and rows ignored once their ``received_at`` is that far behind the newest.
+    distinct keys, spread evenly over the executors. With one, such as ``"2 days"``, a key may be
+    forgotten that long after the job first saw it, and a still later repeat then counts again. The
+    job's own clock decides that, so no row is ever too old to be passed on.
     """
     if horizon is None:
         return conditions.select(*keys).dropDuplicates()
-    bounded = conditions.withWatermark("received_at", horizon)
+    bounded = conditions.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", horizon)
     return bounded.dropDuplicatesWithinWatermark(list(keys)).select(*keys)
 
 

@@ -25,10 +25,10 @@ def folder(tmp_path):
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    def run(schema, deliveries, start):
+    def run(schema, deliveries, start, crash=True):
         for number, rows in enumerate(deliveries):
             # As after a crash between writing a batch and saving progress, the batch runs again.
-            for commit in tmp_path.glob("job/**/progress/commits/*"):
+            for commit in tmp_path.glob("job/**/progress/commits/*") if crash else []:
                 commit.unlink()
             frame(spark, schema, rows).coalesce(1).write.parquet(f"{tmp_path}/inbox/{number}")
             started = start(read_arrivals(spark, f"{tmp_path}/inbox", schema))
@@ -72,10 +72,10 @@ def test_late_changes_undo_nothing(spark, deliver, folder, batches_per_snapshot)
 
 
 @pytest.mark.parametrize("horizon", [None, "1 day"])
-def test_each_location_is_answered_once(spark, deliver, folder, horizon):
-    features = frame(
-        spark, "region string, start bigint, end bigint, strand string", [("a", 1, 5, "+")] * 2
-    )
+def test_each_location_is_answered_once(spark, deliver, folder, horizon, monkeypatch):
+    monkeypatch.setattr("facetry.streaming.requests.FEATURES_PER_SHELF", 1)
+    places = [(region, 1, 5, "+") for region in "aabcd"]
+    features = frame(spark, "region string, start bigint, end bigint, strand string", places)
     deliver(
         "request_id int, received_at timestamp, terms array<string>",
         [
@@ -109,6 +109,21 @@ def test_usage_counts_requests_per_utc_hour(spark, deliver, folder, horizon):
     assert [row.request_id for row in usage.too_late.read().collect()] == [3]
 
 
+@pytest.mark.parametrize("horizon", [None, "1 day"])
+def test_a_batch_writes_only_the_hours_it_touches_however_old(spark, deliver, folder, horizon):
+    old = NOON - timedelta(days=30)
+    usage, times = FilterUsage(spark, folder), [NOON, NOON, old]
+    deliver(
+        "request_id int, requested_at timestamp, received_at timestamp,"
+        " view_id string, filter_id string",
+        [[(number, time, time, "v", "f")] for number, time in enumerate(times)],
+        lambda log: usage.start(log, horizon=horizon),
+        crash=False,
+    )
+    assert bag(usage.updates.latest()) == bag([(old, "v", "f", 1)])
+    assert bag(usage.read()) == bag([(NOON, "v", "f", 2), (old, "v", "f", 1)])
+
+
 def test_the_command_line_follows_an_inbox(spark, typical_dir, tmp_path, folder, capsys):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
