@@ -152,3 +152,15 @@ def test_a_faulty_configuration_is_refused(spark, tmp_path, path, value, message
 def test_overrides_for_an_unknown_view_only_cause_a_warning(spark, tmp_path, caplog):
     assert plan(spark, tmp_path, *edited("config/columns/retired", {"x": {}})).keys() == {"harvest"}
     assert "unknown view 'retired'" in caplog.text
+
+
+def test_unreadable_drafts_are_reported(spark, tmp_path, caplog):
+    # The second and third text are broken on purpose.
+    texts = [json.dumps(CONFIG), json.dumps(CONFIG)[:-9], "[]"]
+    rows = [(number, text, "[]") for number, text in enumerate(texts)]
+    saved = frame(spark, "draft_id bigint, config_text string, data_text string", rows)
+    saved.write.parquet(str(tmp_path / "config_drafts.parquet"))
+    flattened = drafts.flatten_config_drafts(spark, str(tmp_path), str(tmp_path))
+    assert {row.draft_id for row in flattened.collect()} == {0}
+    assert bag(spark.read.parquet(str(tmp_path / "unreadable_drafts.parquet"))) == bag([[1], [2]])
+    assert "2 drafts cannot be read" in caplog.text

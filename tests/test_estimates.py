@@ -1,9 +1,11 @@
 """The jobs whose results are estimates, against the exact figures."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from facetry.plans import facets, resistance
+from facetry.plans import facets, portal, resistance
 from facetry.plans.sql import plain_sql
+from facetry.resistance.model import ResistanceModel, cases_with_evidence
 from tests.support import bag, duck
 
 
@@ -102,3 +104,20 @@ def test_held_out_outcomes_do_not_reach_the_model(spark, typical_dir, tmp_path):
         for folder in (typical_dir, str(tmp_path))
     )
     assert given == flipped
+
+
+def test_the_error_report_agrees_with_the_predictions(spark, typical_dir, tmp_path):
+    found = resistance.predict_resistance(spark, typical_dir, str(tmp_path)).collect()
+    [report] = spark.read.parquet(str(tmp_path / "held_out_errors.parquet")).collect()
+    error = sum((row.probability - row.resistant) ** 2 for row in found) / len(found)
+    assert (report.cases, report.model) == (len(found), pytest.approx(error))
+    assert 0 < report.baseline < 1
+
+
+def test_the_evidence_also_helps_on_a_split_of_the_training_samples(spark, data_root):
+    tables = portal.read_tables(spark, str(data_root / "sf0.1"), "phenotypes", "genotypes")
+    is_training = ~F.right("biosample_id", F.lit(1)).isin(*resistance.HELD_OUT_ENDINGS)
+    training = cases_with_evidence(*tables.values()).where(is_training)
+    is_fitted = F.crc32("biosample_id") % 4 != 0
+    errors = ResistanceModel(training.where(is_fitted)).errors(training.where(~is_fitted)).first()
+    assert errors.model <= 0.85 * errors.baseline

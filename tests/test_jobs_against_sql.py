@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from facetry.plans import all_jobs
 from facetry.plans.sql import plain_sql, stated_jobs
@@ -15,17 +16,35 @@ JOBS = all_jobs()
 INPUTS = {"typical_dir": {}, "awkward_dir": LARGE_DATA_SETTINGS, "empty_dir": {}}
 
 
+def assert_scalable(rows):
+    plan = physical_plan(rows)
+    for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert costly not in plan
+
+
 def compare(spark, name, data_dir):
     with temporary_scratch(spark):
         result = JOBS[name](spark, data_dir)
         assert_matches_sql(result, plain_sql(name), data_dir)
-    plan = physical_plan(result)
-    for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert costly not in plan
+    assert_scalable(result)
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Extends ``assert_scalable`` to every table that a job stores on its way."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
 
 
 @pytest.fixture(scope="module", params=INPUTS)
-def comparisons(request, session):
+def comparisons(request, session, checked_writes):
     """The selected comparisons on one input. Jobs this small leave cores idle, so several run."""
     data_dir = request.getfixturevalue(request.param)
     cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
