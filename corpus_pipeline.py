@@ -14,6 +14,7 @@ from facetry.llm.decontamination import find_leaks
 from facetry.llm.language_id import fit_languages, identify_languages
 from facetry.llm.line_dedup import drop_common_lines
 from facetry.llm.simhash import keep_one_per_group
+from facetry.operators.sizing import spread
 from facetry.sources.scratch import materialize
 from facetry.sources.tables import read_table
 
@@ -84,5 +85,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, storing each one's result as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, spread(docs), sf_dir))
     return docs
