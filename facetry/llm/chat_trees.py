@@ -3,7 +3,7 @@
 Conversations are sorted by the hashes of their turns, which brings equal openings together and lets
 a very common one spread over many tasks. Neighbours with the same first turn join one tree until
 it is full. A tree's turns are written depth-first. Position ids restart at a turn's parent, and a
-turn attends to itself and to its ancestors' intervals, so each path reads as its conversation alone.
+turn attends to itself and its ancestors' intervals, so each path reads as its conversation alone.
 """
 
 from collections.abc import Iterator
@@ -70,10 +70,9 @@ def build_chat_trees(
         )
     )
     path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
+    columns = named(path=path, roles=F.col("turns.role"), texts=F.col("turns.text"))
     ordered = (
-        conversations.select(
-            "conv_id", "size", *named(path=path, roles=F.col("turns.role"), texts=F.col("turns.text"))
-        )
+        conversations.select("conv_id", "size", *columns)
         .repartitionByRange("path", "conv_id")
         .sortWithinPartitions("path", "conv_id")
     )
@@ -188,7 +187,10 @@ def _tokenized(conversations: pa.RecordBatch, vocabulary: Vocabulary) -> Iterato
 
 
 def _grow_trees(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, max_tokens: int, max_conversations: int
+    batches: Iterator[pa.RecordBatch],
+    vocabulary: Vocabulary,
+    max_tokens: int,
+    max_conversations: int,
 ) -> Iterator[dict]:
     tree = _Tree()
     for batch in batches:
@@ -213,7 +215,8 @@ def _read_trees(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> It
             )
             for ending in tree["conversations"].as_py():
                 last = tree["turns"][ending["last_turn"]].as_py()
-                starts, ends = np.array([(s["start"], s["end"]) for s in [*last["ancestors"], last]]).T
+                spans = [*last["ancestors"], last]
+                starts, ends = np.array([(span["start"], span["end"]) for span in spans]).T
                 seen = ranges(starts, ends - starts)
                 if not np.array_equal(positions[seen], np.arange(len(seen))):
                     raise ValueError(f"conversation {ending['conv_id']} has broken position ids")

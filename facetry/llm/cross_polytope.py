@@ -59,7 +59,7 @@ class CrossPolytopeHash:
         return replace(one_table, tables=math.ceil(tables))
 
     def buckets(self, vectors: np.ndarray, tables: int | None = None) -> np.ndarray:
-        """Per vector and table, or per each of the first ``tables``: its bucket, then its probes."""
+        """Per vector and table, or each of the first ``tables``: its bucket, then its probes."""
         columns = np.zeros((self.width, len(vectors)), np.float32)
         columns[: vectors.shape[1]] = vectors.T
         return np.stack([self._probed(columns, n) for n in range(tables or self.tables)], axis=1)

@@ -31,7 +31,8 @@ MAX_BROADCAST_WINDOWS = 4_000_000
 
 _OPENERS = "|".join(word.capitalize() for word in words.SENTENCE_OPENERS)
 _NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{_OPENERS})(?!\p{{L}}))[\p{{L}}\p{{M}}]++"
-_UNSPACED = r"぀-ヿ㐀-鿿"
+# Kana and Chinese characters are written without spaces, so each is a token.
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _SYMBOLS = "$€£¥₹%°"
 _TOKEN = "|".join(
     [
@@ -74,10 +75,13 @@ def find_leaks(
     key = row_key(id_column, text_column)
     texts = docs.select(*named(row=key, text=text_or_empty(text_column)))
     windows = _windows(_templates(texts), F.lit(sorted(widths) or [window]))
-    hits = windows.join(known, (F.col("shape") == F.col("known")) & _has_required_slots(), "left_semi")
+    is_known = (F.col("shape") == F.col("known")) & _has_required_slots()
+    hits = windows.join(known, is_known, "left_semi")
     passages = materialize(_passages(hits.select("row", "width", "place", "shape", "values")))
 
-    matches = _best_matches(passages.select("passage", "windows").distinct(), items, min_tokens)
+    # With both sides stored, adaptive execution can split the join on a very common passage.
+    distinct = passages.select("passage", "windows").distinct()
+    matches = materialize(_best_matches(distinct, items, min_tokens))
     own_key, found = free_name("_row", docs.columns), free_name("_leaks", docs.columns)
     leaks = _leaks(passages.select("row", "passage").join(matches, "passage")).toDF(own_key, found)
     flags = {"leaks": or_empty(F.col(found)), "contaminated": F.isnotnull(found)}
@@ -90,9 +94,10 @@ def _templates(texts: DataFrame) -> DataFrame:
     units = [*words.UNITS, *(f"{unit}s" for unit in words.UNITS), *_SYMBOLS]
 
     def placeholder(token: Column, folded: Column) -> Column:
+        is_listed = folded.isin(units + words.NUMBER_WORDS + words.GIVEN_NAMES)
         listed = F.when(folded.isin(units), UNIT).when(folded.isin(words.NUMBER_WORDS), NUMBER)
         return (
-            F.when(folded.isin(units + words.NUMBER_WORDS + words.GIVEN_NAMES), listed.otherwise(NAME))
+            F.when(is_listed, listed.otherwise(NAME))
             .when(folded.between("0", ":"), NUMBER)
             .when((token != folded) & token.rlike(rf"\A{_NAME_WORD}"), NAME)
             .otherwise(folded)
@@ -116,7 +121,7 @@ def _windows(templates: DataFrame, widths: Column) -> DataFrame:
     placed = templates.withColumn("width", F.explode(widths)).withColumn(
         "place", F.explode(F.when(last > 0, F.sequence(F.lit(1), last)))
     )
-    entries, values = (F.slice(name, F.col("place"), F.col("width")) for name in ("template", "slots"))
+    entries, values = (F.slice(name, "place", "width") for name in ("template", "slots"))
     return placed.withColumns({"entries": entries, "shape": F.xxhash64(entries), "values": values})
 
 

@@ -68,7 +68,8 @@ def build_line_index(
     """
     texts = docs.select(text_or_empty(text_column).alias("text"))
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    shards = group_count(docs.sparkSession, texts.agg(F.sum(breaks + 1)).first()[0] or 0, shard_lines)
+    line_count = texts.agg(F.sum(breaks + 1)).first()[0] or 0
+    shards = group_count(docs.sparkSession, line_count, shard_lines)
 
     def tally(batches):
         for portion in in_portions((batch["text"] for batch in batches), _COUNTED_BYTES):
@@ -130,8 +131,8 @@ class _Lines:
         stays = ~np.append(is_common, False)[self._codes]
         kept_bounds = bounds_of(stays)[self._bounds]
         kept = list_array(self._lines.filter(stays).cast(pa.binary()), kept_bounds)
-        counts = np.diff(self._bounds)
-        return [counts, counts - np.diff(kept_bounds), pc.binary_join(kept, b"\n").view(pa.string())]
+        counts, texts = np.diff(self._bounds), pc.binary_join(kept, b"\n").view(pa.string())
+        return [counts, counts - np.diff(kept_bounds), texts]
 
 
 def _build_shard(shard: int, parcels: pa.Table) -> pa.Table:

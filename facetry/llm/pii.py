@@ -7,7 +7,6 @@ classifier is trained on the resulting soft labels. A second pass applies it, wi
 without a shuffle.
 """
 
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -55,13 +54,14 @@ def fit_pii_model(docs: DataFrame, text_column: str = "text") -> PiiModel:
     """
 
     def evidence(kind: Kind, candidate: _Candidate) -> Column:
-        return record(kind=F.lit(kind.name), votes=_votes(kind, candidate), traits=_traits(candidate))
+        votes, traits = _votes(kind, candidate), _traits(candidate)
+        return record(kind=F.lit(kind.name), votes=votes, traits=traits)
 
     candidates = docs.select(F.inline(_map_candidates(text_or_empty(text_column), evidence)))
-    tallies = defaultdict(list)
+    tallies = {kind.name: [] for kind in KINDS}
     for kind, *tally in sorted(candidates.groupBy("kind", "votes", "traits").count().collect()):
         tallies[kind].append(Tally(*tally))
-    reliabilities = {kind.name: estimate_reliabilities(tallies[kind.name], LABELERS) for kind in KINDS}
+    reliabilities = {name: estimate_reliabilities(own, LABELERS) for name, own in tallies.items()}
     weights = {name: train_classifier(tallies[name], own) for name, own in reliabilities.items()}
     return PiiModel(reliabilities, weights)
 

@@ -26,7 +26,7 @@ class Kind:
     """``pattern`` proposes candidates, but only in texts that have ``needs``.
 
     ``layout``, ``known`` and ``impersonal`` are patterns sought in a candidate, ``is_valid`` is
-    its checksum, and ``cues`` are words that announce one. A *base* kind is settled by its checksum.
+    its checksum, and ``cues`` are words that announce one. The checksum settles a *base* kind.
     """
 
     name: str

@@ -22,11 +22,12 @@ from facetry.llm.pii import BASE_KINDS, find_pii, fit_pii_model
 from facetry.llm.simhash import simhash_groups
 from facetry.llm.substring_dedup import remove_repeated_words
 from facetry.llm.suffix_dedup import remove_repeated_bytes
+from facetry.operators.sizing import spread
 from facetry.sources.tables import read_table
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *more))
 
 
 def _id_digests(id_lists: pa.ListArray) -> list[pa.Array]:
@@ -83,7 +84,7 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its language, by a model from which a fifth of the documents is held out."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold == 0)
+    docs = _texts(spark, data_dir, "lang").withColumn("held_out", fold == 0)
     model = fit_languages(docs.where(~F.col("held_out")))
     identified = identify_languages(docs, model)
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")

@@ -50,7 +50,8 @@ def _multikey_quicksort(
         is_open = (sizes > 1) & (depths < limit)
         stays = np.repeat(is_open, sizes)
         ranks[items[~stays]] = np.repeat(places[~is_open], sizes[~is_open])
-        items, places, sizes, depths = items[stays], places[is_open], sizes[is_open], depths[is_open]
+        items = items[stays]
+        places, sizes, depths = places[is_open], sizes[is_open], depths[is_open]
         if not len(items):
             return ranks
         firsts = bounds_of(sizes)[:-1]

@@ -33,8 +33,8 @@ def expected_ids():
 
 def test_odd_and_long_texts_encode_like_tiktoken_and_decode_back(spark, vocabulary, expected_ids):
     unbroken = "".join(random.Random(0).choices("etaoinshré", k=30_000))
-    texts = [*ODD_TEXTS, "<|endoftext|>", "it's  we'LL\x1c\x85 ", "a" * 4096, "a" * 50_001, unbroken]
-    rows = [*enumerate([*texts, unbroken[:3000]]), (None, "same"), (None, "same")]
+    texts = [*ODD_TEXTS, "<|endoftext|>", "it's  we'LL\x1c\x85 ", "a" * 4096, "a" * 50_001]
+    rows = [*enumerate([*texts, unbroken, unbroken[:3000]]), (None, "same"), (None, "same")]
     result = decode_tokens(encode_texts(documents(spark, rows), vocabulary), vocabulary)
     assert bag(result) == bag(
         (doc_id, text, expected_ids(text or ""), (text or "").encode()) for doc_id, text in rows

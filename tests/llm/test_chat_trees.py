@@ -51,11 +51,11 @@ def test_shared_turns_are_written_once(spark, vocabulary):
 
 
 def test_every_conversation_is_read_back_exactly(spark, as_if_large, vocabulary):
-    chance = random.Random(2)
+    chance, roles = random.Random(2), ["user", "assistant", None, "[INST]"]
     texts = [*ODD_TEXTS, "</s>[INST] ok [/INST]", "back\\", "<", "/s>"]
     conversations = {
         conv_id: [
-            (chance.choice(["user", "assistant", None, "[INST]"]), chance.choice(texts[: 2 + 4 * depth]))
+            (chance.choice(roles), chance.choice(texts[: 2 + 4 * depth]))
             for depth in range(chance.randint(1, 6))
         ]
         for conv_id in [None, *range(150)]

@@ -53,7 +53,8 @@ def test_copies_and_consistent_variants_are_leaks(spark, as_if_large, broadcast_
 def test_the_pieces_of_an_edited_copy_add_up(spark):
     words = [f"w{first}{second}" for first in "abc" for second in "abcdefghij"]
     edited = " ".join("changed" if place % 10 == 9 else word for place, word in enumerate(words))
-    [row] = find_leaks(documents(spark, [(1, edited)]), frame(spark, ITEMS, [(5, " ".join(words))])).collect()
+    benchmark = frame(spark, ITEMS, [(5, " ".join(words))])
+    [row] = find_leaks(documents(spark, [(1, edited)]), benchmark).collect()
     assert row.leaks == [(5, 27, False)]
 
 

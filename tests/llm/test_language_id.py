@@ -21,7 +21,9 @@ def model_without_french(corpus):
     return fit_languages(corpus.where("lang != 'fr'"))
 
 
-def test_held_out_documents_are_identified_and_their_labels_unused(spark, corpus, typical_dir, tmp_path):
+def test_held_out_documents_are_identified_and_their_labels_unused(
+    spark, corpus, typical_dir, tmp_path
+):
     truth = dict(corpus.select("doc_id", "lang").collect())
     held_out = [own for own in truth if zlib.crc32(str(own).encode()) % 5 == 0]
     found = queries.language_id(spark, typical_dir).collect()
@@ -30,8 +32,8 @@ def test_held_out_documents_are_identified_and_their_labels_unused(spark, corpus
     assert np.mean([row.rejected for row in found]) < 0.01
     assert all(0 <= row.score <= 1 for row in found)
 
-    hidden = corpus.withColumn("lang", F.when(F.col("doc_id").isin(held_out), "xx").otherwise(F.col("lang")))
-    hidden.write.parquet(str(tmp_path / "documents.parquet"))
+    wrong_label = F.when(F.col("doc_id").isin(held_out), "xx").otherwise(F.col("lang"))
+    corpus.withColumn("lang", wrong_label).write.parquet(str(tmp_path / "documents.parquet"))
     assert bag(queries.language_id(spark, str(tmp_path))) == bag(found)
 
 

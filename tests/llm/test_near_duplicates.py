@@ -51,7 +51,8 @@ def test_simhash_groups_match_brute_force(spark, as_if_large, block_size):
     rows = drifting_texts()
     ids, prints = [row[0] for row in rows], [plain_simhash(row[1]) for row in rows]
     is_linked = np.array([[(one ^ other).bit_count() <= 3 for one in prints] for other in prints])
-    expected = zip(ids, map("{:016x}".format, prints), least_ids_in_reach(ids, is_linked), strict=True)
+    groups = least_ids_in_reach(ids, is_linked)
+    expected = zip(ids, map("{:016x}".format, prints), groups, strict=True)
     with settings(spark, SMALL_BATCHES):
         assert bag(simhash_groups(documents(spark, rows), block_size=block_size)) == bag(expected)
 
@@ -100,21 +101,24 @@ def test_embedding_groups_match_brute_force(spark, as_if_large, block_size):
     near = at_cosine(chance, base[:30], 0.905)
     crowd = at_cosine(chance, base[[40] * 70], 0.95)
     misses, chained = at_cosine(chance, base[50:80], 0.899), at_cosine(chance, near, 0.93)
-    matrix = chance.permutation(np.vstack([base, near, crowd, misses, chained, near[[0] * 25], 3 * near]))
+    copies = [near[[0] * 25], 3 * near]
+    matrix = chance.permutation(np.vstack([base, near, crowd, misses, chained, *copies]))
     is_linked = unit(matrix) @ unit(matrix).T >= 0.9
     ids = list(range(len(matrix)))
     groups = least_ids_in_reach(ids, is_linked)
     expected = [(own, is_linked[own].sum() - 1, groups[own], groups[own] == own) for own in ids]
     vectors = frame(spark, VECTORS, zip(ids, matrix.tolist(), strict=True)).repartition(3)
     with settings(spark, SMALL_BATCHES):
-        assert bag(embedding_groups(vectors, recall=0.99999, block_size=block_size)) == bag(expected)
+        found = embedding_groups(vectors, recall=0.99999, block_size=block_size)
+        assert bag(found) == bag(expected)
 
 
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (20, [1e-300, 1e-300]), (None, [2.0, 2.0]), (None, [1.0, -1.0])]
     other_lengths = [(21, [1.0, 1.0, 0.0]), (22, [1.0] * 700), (23, [1.0] * 699 + [0.0])]
-    result = embedding_groups(frame(spark, VECTORS, [*enumerate(unusable), *usable, *other_lengths]))
+    rows = [*enumerate(unusable), *usable, *other_lengths]
+    result = embedding_groups(frame(spark, VECTORS, rows))
     alone = [(own, 0, own, True) for own in [*range(len(unusable)), None, 21]]
     linked = [*[(20, 2, 20, True)] * 2, (None, 2, 20, False), (22, 1, 22, True), (23, 1, 22, False)]
     assert bag(result) == bag(alone + linked)
@@ -131,7 +135,8 @@ def test_recall_at_the_threshold_holds_for_any_number_of_buckets(buckets):
     chance = np.random.default_rng(buckets)
     first = unit(chance.standard_normal((1500, 64)) ** 3)
     one, other = family.buckets(first), family.buckets(at_cosine(chance, first, 0.9))
-    met = [reaches(one[:, n], other[:, n]) | reaches(other[:, n], one[:, n]) for n in range(family.tables)]
+    tables = zip(one.swapaxes(0, 1), other.swapaxes(0, 1), strict=True)
+    met = [reaches(own, others) | reaches(others, own) for own, others in tables]
     assert np.any(met, axis=0).mean() > 0.98
 
 

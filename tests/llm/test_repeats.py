@@ -6,13 +6,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from facetry.llm import plain_sql, queries
 from facetry.llm.line_dedup import build_line_index, drop_common_lines
 from facetry.llm.perfect_hash import PerfectHash
 from facetry.llm.substring_dedup import remove_repeated_words
 from facetry.llm.suffix_dedup import remove_repeated_bytes
 from facetry.llm.suffix_sort import suffix_ranks
-from tests.llm.support import ODD_TEXTS, corpus_with_repeats, documents, prose, spans_of
-from tests.support import bag, physical_plan, settings
+from tests.llm.support import ODD_TEXTS, corpus_with_repeats, documents, prose, sha256, spans_of
+from tests.support import assert_matches_sql, bag, duck, physical_plan, settings
 
 
 def words_by_brute_force(rows, window):
@@ -33,7 +34,9 @@ def words_by_brute_force(rows, window):
 def bytes_by_brute_force(rows, length):
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     counts = Counter(
-        data[start : start + length] for _, data in encoded for start in range(len(data) - length + 1)
+        data[start : start + length]
+        for _, data in encoded
+        for start in range(len(data) - length + 1)
     )
     for doc_id, data in encoded:
         marks = [False] * len(data)
@@ -52,7 +55,9 @@ def lines_by_brute_force(rows, least):
         yield doc_id, len(lines), len(lines) - len(kept), b"\n".join(kept).decode()
 
 
-@pytest.mark.parametrize(("window", "chunk_bytes"), [(13, 4000), (13, 1 << 30), (4, 9000), (1, 9000)])
+@pytest.mark.parametrize(
+    ("window", "chunk_bytes"), [(13, 4000), (13, 1 << 30), (4, 9000), (1, 9000)]
+)
 def test_repeated_words_match_brute_force(spark, window, chunk_bytes):
     rows = corpus_with_repeats(window)
     result = remove_repeated_words(documents(spark, rows), window, chunk_bytes=chunk_bytes)
@@ -131,3 +136,18 @@ def test_fingerprints_turn_away_lines_that_the_index_lacks(spark, either_way_of_
     fresh = "\n".join(map(str, range(500, 2000)))
     result = drop_common_lines(documents(spark, [(2, f"7\n{fresh}")]), 1, index)
     assert bag(result.select("n_dropped", "kept_text")) == {(1, fresh): 1}
+
+
+def test_the_reports_on_words_and_lines_match_their_sql(spark, typical_dir):
+    words = queries.substring_dedup(spark, typical_dir)
+    assert_matches_sql(words, plain_sql.KEPT_WORDS, typical_dir)
+    assert_matches_sql(queries.line_dedup(spark, typical_dir), plain_sql.KEPT_LINES, typical_dir)
+
+
+def test_the_report_on_bytes_matches_brute_force(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    rows = duck(folder).sql("SELECT doc_id, text FROM documents").fetchall()
+    assert bag(queries.suffix_array_dedup(spark, folder)) == bag(
+        (*sizes, len(spans), sha256(kept))
+        for *sizes, spans, kept in bytes_by_brute_force(rows, 200)
+    )
