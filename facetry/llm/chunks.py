@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from facetry.functions.text import column
@@ -115,13 +116,13 @@ class Chunks:
     ) -> DataFrame:
         """The documents with the columns ``fields``, which ``describe`` gives as arrays."""
         order, added = self._order, StructType.fromDDL(fields)
+        schema = StructType(self._rows.schema.toNullable().fields + added.fields)
+        arrow_schema = to_arrow_schema(schema)
 
         def extend(key, rows, received):
             chunk, rows = _arranged(key, rows, order)
-            arrays = [*rows.columns, *describe(chunk, received)]
-            return pa.table(arrays, names=rows.column_names + added.names)
+            return pa.table([*rows.columns, *describe(chunk, received)], schema=arrow_schema)
 
-        schema = StructType(self._rows.schema.toNullable().fields + added.fields)
         kept = [
             column(alias).alias(name)
             for name, alias in self._aliases.items()
