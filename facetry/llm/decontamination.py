@@ -181,7 +181,6 @@ def _best_matches(passages: DataFrame, items: DataFrame, min_tokens: int) -> Dat
                 swaps=_union(swaps),
                 aligned=_union(tokens),
                 verbatim=_union(F.when(is_verbatim, tokens)),
-                changed=F.bool_or(~is_verbatim),
             )
         )
         .withColumn("consistent", _is_consistent(F.col("swaps")))
@@ -190,7 +189,7 @@ def _best_matches(passages: DataFrame, items: DataFrame, min_tokens: int) -> Dat
     needed = F.least("length", F.lit(min_tokens))
     match = record(
         shortfall=needed - F.size(covered),
-        reparameterised=F.col("consistent") & F.col("changed"),
+        reparameterised=F.col("consistent") & F.exists("swaps", _is_change),
         item_id=F.col("item_id"),
         form=F.col("form"),
         needed=needed,
@@ -206,6 +205,12 @@ def _union(lists: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(lists)))
 
 
+def _is_change(swap: Column) -> Column:
+    """A name that only runs together with a capitalised word beside the copy is unchanged."""
+    new, old = (F.format_string(" %s ", swap[name]) for name in ("values", "item_values"))
+    return ~new.contains(old)
+
+
 def _is_consistent(swaps: Column) -> Column:
     originals = F.transform(swaps, lambda swap: F.struct(swap["entries"], swap["item_values"]))
     new_names = F.filter(swaps, lambda swap: swap["entries"] == NAME)["values"]

@@ -22,6 +22,7 @@ BENCHMARK = [
 ]
 EXPECTED = {
     f"Homework.\n{ORIGINAL} Good luck!": [(1, False)],
+    f"Homework {ORIGINAL}": [(1, False)],
     ORIGINAL.upper(): [(1, False)],
     ORIGINAL.lower().replace(" ", " ### "): [(1, False)],
     "filler " * 100_000 + ORIGINAL: [(1, False)],
