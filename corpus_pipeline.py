@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before kept, and the f
 All but the last return the columns that they were given. An empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from facetry.llm.language_id import fit_languages, identify_languages
 from facetry.llm.line_dedup import drop_common_lines
 from facetry.llm.simhash import keep_one_per_group
 from facetry.operators.sizing import spread
-from facetry.sources.scratch import materialize
-from facetry.sources.tables import read_table
+from facetry.session import build_session
+from facetry.sources.scratch import materialize, temporary_scratch
+from facetry.sources.tables import read_table, write_dataset
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
@@ -87,3 +90,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, spread(docs), sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new path for the table of token ids")
+    args, spark = parser.parse_args(), build_session("corpus-pipeline")
+    with temporary_scratch(spark):
+        write_dataset(run(spark, args.input), args.output)
+
+
+if __name__ == "__main__":
+    main()
