@@ -44,10 +44,15 @@ def publish_release(
         planned = plan_datasets(config, sources)
         build = store.begin(name, force)
         log.info("writing %d datasets to %s", len(planned), build.folder)
-        datasets = write_datasets(build, config, planned)
+        datasets, resolved = run_concurrently(
+            config.spark,
+            lambda: write_datasets(build, config, planned),
+            Catalog(config, planned).resolved,
+        )
 
         log.info("writing the catalog and the documents")
         catalog = Catalog(config, datasets, warning_limit)
+        catalog.take_over(resolved)
 
         def describe_views() -> None:
             values = write_catalog(build, catalog)["view_filter_value"]

@@ -124,6 +124,20 @@ class Catalog:
     datasets: Mapping[str, DataFrame] = field(default_factory=dict)
     warning_limit: int = MAX_PICK_LIST_VALUES
 
+    def resolved(self) -> dict[str, DataFrame]:
+        """The ``views``, ``groups``, ``filters`` and ``columns``, computed and held in memory."""
+        spark = self.config.spark
+
+        def compute(name: str) -> DataFrame:
+            rows = getattr(self, name)
+            return spark.createDataFrame(rows.toArrow(), rows.schema)
+
+        return map_concurrently(spark, compute, ["views", "groups", "filters", "columns"])
+
+    def take_over(self, resolved: Mapping[str, DataFrame]) -> None:
+        """Use what a catalog over datasets with the same columns has ``resolved``."""
+        vars(self).update(resolved)
+
     @cached_property
     def views(self) -> DataFrame:
         """The view definitions, numbered in ``view_id``."""
