@@ -14,14 +14,13 @@ suffixes mostly share theirs, so a *stretch* of suffixes travels as one piece of
 Hashes only decide where suffixes meet. Every repeat is established on the bytes themselves.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from facetry.llm.arrays import (
     as_binary,
@@ -29,6 +28,7 @@ from facetry.llm.arrays import (
     bounds_of,
     flat_bytes,
     index_in,
+    list_array,
     mix,
     portions,
     ranges,
@@ -42,13 +42,12 @@ from facetry.llm.suffix_sort import suffix_ranks
 _SCAN_SUFFIXES = 1 << 15
 # Periodic text has one seed throughout; its stretches end after about so many suffixes.
 _STRETCH_SUFFIXES = 512
-_DEAL_SUFFIXES = 1 << 16
 _SORT_SUFFIXES = 1 << 16
 
 _SIGHTING = np.dtype([("seed", "<u4"), ("variant", "<u2"), ("recurs", "?")])
 _VERDICT = np.dtype([("seed", "<u4"), ("crowded", "?")])
 _TIE = np.dtype([("start", "<i8"), ("suffixes", "<i4")])
-_STRETCH = "source int, start bigint, suffixes bigint, bucket bigint, text binary"
+_STRETCH = "source int, start long, suffixes long, bucket long, text binary, picks array<int>"
 
 
 def remove_repeated_bytes(
@@ -76,10 +75,8 @@ def remove_repeated_bytes(
     sizes = {"length": length, "shards": chunks.count}
     sightings = chunks.ask(partial(_report_seeds, **sizes))
     verdicts = per_shard(sightings, partial(_weigh_buckets, limit=bucket_stretches))
-    stretches = chunks.follow_up(
-        verdicts, partial(_shared_stretches, **sizes), f"{_STRETCH}, crowded boolean"
-    ).mapInArrow(partial(_deal, **sizes), f"{_STRETCH}, target int")
-    ties = per_shard(stretches, partial(_sort_shard, length=length))
+    stretches = chunks.follow_up(verdicts, partial(_shared_stretches, **sizes), _STRETCH)
+    ties = per_shard(_addressed(stretches, **sizes), partial(_sort_shard, length=length))
     fields = f"n_bytes bigint, n_removed bigint, removed_spans {SPAN_LIST}, kept_bytes binary"
     return chunks.annotate(ties, partial(_cut, length=length), fields)
 
@@ -166,78 +163,103 @@ def _weigh_buckets(shard: int, parcels: pa.Table, limit: int) -> pa.Table:
     return pack(shard, sources[shared], _VERDICT, seen["seed"][shared], crowded[shared])
 
 
-def _pieces(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> list[bytes]:
-    cuts = map(slice, starts.tolist(), (starts + sizes).tolist())
-    return list(map(data.tobytes().__getitem__, cuts))
+def _distinct(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """One row of each distinct text, and for every row whether another has its text."""
+    codes = as_binary(texts).dictionary_encode().indices.to_numpy()
+    _, firsts, counts = np.unique(codes, return_index=True, return_counts=True)
+    return firsts, counts[codes] > 1
+
+
+class _Sorted:
+    """The outcome of sorting the suffixes of some stretches, which come bucket by bucket."""
+
+    def __init__(
+        self,
+        data: np.ndarray,
+        starts: np.ndarray,
+        suffixes: np.ndarray,
+        buckets: np.ndarray,
+        length: int,
+    ):
+        self._bounds, bucket_bounds = bounds_of(suffixes), bounds_of(runs(buckets)[1])
+        bucket_sizes = np.diff(self._bounds[bucket_bounds])
+        self._is_tied, self._is_delegate = np.zeros((2, self._bounds[-1]), bool)
+        for portion in portions(bucket_sizes, _SORT_SUFFIXES):
+            first, stop = bucket_bounds[[portion.start, portion.stop]]
+            positions = ranges(starts[first:stop], suffixes[first:stop])
+            ranks = suffix_ranks(data, positions, bucket_sizes[portion], length)
+            suffix_array = np.empty_like(positions)
+            suffix_array[ranks] = positions
+            own = slice(self._bounds[first], self._bounds[stop])
+            self._is_tied[own] = np.bincount(ranks)[ranks] > 1
+            self._is_delegate[own] = suffix_array[ranks] == positions
+
+    def ties(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The runs of suffixes that tie with another: their stretch, offset in it, and size."""
+        owners = np.repeat(np.arange(len(self._bounds) - 1), np.diff(self._bounds))
+        firsts, sizes = runs(owners, self._is_tied)
+        firsts, sizes = firsts[self._is_tied[firsts]], sizes[self._is_tied[firsts]]
+        return owners[firsts], firsts - self._bounds[owners[firsts]], sizes
+
+    def delegates(self) -> pa.Array:
+        """For each stretch a list of offsets, which together name each distinct suffix once."""
+        chosen = np.flatnonzero(self._is_delegate)
+        bounds = np.searchsorted(chosen, self._bounds)
+        offsets = chosen - np.repeat(self._bounds[:-1], np.diff(bounds))
+        return list_array(offsets.astype(np.int32), bounds)
 
 
 def _shared_stretches(chunk: Chunk, parcels: pa.Table, length: int, shards: int) -> pa.Table:
-    """The chunk's stretches that have to be sorted, bucket by bucket, with their text."""
+    """The chunk's distinct stretches that have to be sorted; if crowded, only in their ``picks``.
+
+    What ties within the chunk follows without text, in a bucket of the shard that has the chunk's
+    own number. So a hot passage reaches its shard once per chunk, not once per document.
+    """
     data, bounds = flat_bytes(chunk.texts)
     found = _stretches(data, bounds, length, shards)
     verdicts, sources = unpack(parcels, _VERDICT)
     places = index_in(found.buckets, sources << 32 | verdicts["seed"])
     shared = np.flatnonzero(places >= 0)
     shared = shared[np.argsort(places[shared], kind="stable")]
-    starts, suffixes = found.starts[shared], found.suffixes[shared]
-    return pa.table(
-        {
-            "source": np.full(len(shared), chunk.number, np.int32),
-            "start": starts,
-            "suffixes": suffixes,
-            "bucket": found.buckets[shared].astype(np.int64),
-            "text": pa.array(_pieces(data, starts, suffixes + length - 1), pa.binary()),
-            "crowded": verdicts["crowded"][places[shared]],
-        }
+    starts, suffixes, buckets = found.starts[shared], found.suffixes[shared], found.buckets[shared]
+    cuts = map(slice, starts.tolist(), (starts + suffixes + length - 1).tolist())
+    texts = pa.array(list(map(data.tobytes().__getitem__, cuts)), pa.binary())
+
+    sent, has_twin = _distinct(texts)
+    is_crowded = verdicts["crowded"][places[shared[sent]]]
+    crowded = sent[is_crowded]
+    here = _Sorted(data, starts[crowded], suffixes[crowded], buckets[crowded], length)
+    rows, offsets, sizes = here.ties()
+    to_sort = {
+        "start": starts[sent],
+        "suffixes": suffixes[sent],
+        "bucket": buckets[sent].astype(np.int64),
+        "text": texts.take(sent),
+        "picks": here.delegates().take(pa.array(is_crowded.cumsum() - 1, mask=~is_crowded)),
+    }
+    settled = {
+        "start": np.concatenate([starts[has_twin], starts[crowded[rows]] + offsets]),
+        "suffixes": np.concatenate([suffixes[has_twin], sizes]),
+        "bucket": np.full(has_twin.sum() + len(rows), chunk.number << 32),
+    }
+    both = pa.concat_tables([pa.table(to_sort), pa.table(settled)], promote_options="default")
+    return both.append_column("source", pa.array(np.full(len(both), chunk.number, np.int32)))
+
+
+def _addressed(stretches: DataFrame, length: int, shards: int) -> DataFrame:
+    """Give each stretch its ``target``. A picked suffix becomes a stretch and bucket of its own."""
+    pick = F.col("pick")
+    text = F.substring("text", pick + 1, F.lit(length))
+    single = {
+        "start": F.col("start") + pick,
+        "suffixes": F.lit(1),
+        "bucket": F.pmod(F.xxhash64(text), F.lit(shards << 32)),
+        "text": text,
+    }
+    rows = stretches.withColumn("pick", F.explode_outer("picks")).withColumns(
+        {name: F.when(pick.isNull(), F.col(name)).otherwise(own) for name, own in single.items()}
     )
-
-
-def _deal(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Address the stretches to their shards, those of crowded buckets suffix by suffix."""
-    for batch in batches:
-        is_crowded = batch["crowded"].to_numpy(zero_copy_only=False)
-        batch = batch.drop_columns("crowded")
-        yield from _address(batch.filter(~is_crowded))
-        crowded = batch.filter(is_crowded)
-        for portion in portions(crowded["suffixes"].to_numpy(), _DEAL_SUFFIXES):
-            yield from _address(_single_suffixes(crowded[portion], length, shards))
-
-
-def _single_suffixes(stretches: pa.RecordBatch, length: int, shards: int) -> pa.RecordBatch:
-    data, bounds = flat_bytes(stretches["text"])
-    sizes = stretches["suffixes"].to_numpy()
-    texts = _pieces(data, ranges(bounds[:-1], sizes), length)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64)
-    return pa.record_batch(
-        {
-            "source": np.repeat(stretches["source"].to_numpy(), sizes),
-            "start": ranges(stretches["start"].to_numpy(), sizes),
-            "suffixes": np.ones(len(texts), np.int64),
-            "bucket": (hashes % np.uint64(shards << 32)).astype(np.int64),
-            "text": pa.array(texts, pa.binary()),
-        }
-    )
-
-
-def _distinct(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """One row of each distinct text, and for every row whether another has its text."""
-    codes = as_binary(texts).dictionary_encode().indices.to_numpy()
-    _, firsts, counts = np.unique(codes, return_index=True, return_counts=True)
-    return firsts, counts[codes] > 1
-
-
-def _address(stretches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Send each distinct text to its bucket's shard once.
-
-    Stretches with a twin here tie in all their suffixes. They go on without text, to the shard
-    that has their own chunk's number, so that a hot passage does not gather in one place.
-    """
-    firsts, has_twin = _distinct(stretches["text"])
-    sent = stretches.take(firsts)
-    yield sent.append_column("target", pa.array(sent["bucket"].to_numpy() >> 32, pa.int32()))
-    tied = stretches.drop_columns("text").filter(has_twin)
-    tied = tied.append_column("text", pa.nulls(len(tied), pa.binary()))
-    yield tied.append_column("target", tied["source"])
+    return rows.drop("pick", "picks").withColumn("target", F.shiftright("bucket", 32).cast("int"))
 
 
 def _sort_shard(shard: int, stretches: pa.Table, length: int) -> pa.Table:
@@ -248,24 +270,14 @@ def _sort_shard(shard: int, stretches: pa.Table, length: int) -> pa.Table:
     data, bounds = flat_bytes(stretches["text"])
     distinct, has_twin = _distinct(stretches["text"])
     has_text = np.diff(bounds) > 0
-    whole = np.flatnonzero(has_twin | ~has_text)
-    ties = [(sources[whole], origins[whole], suffixes[whole])]
-
     distinct = distinct[has_text[distinct]]
     distinct = distinct[np.argsort(buckets[distinct], kind="stable")]
-    bucket_bounds = bounds_of(runs(buckets[distinct])[1])
-    bucket_sizes = np.diff(bounds_of(suffixes[distinct])[bucket_bounds])
-    for portion in portions(bucket_sizes, _SORT_SUFFIXES):
-        rows = distinct[bucket_bounds[portion.start] : bucket_bounds[portion.stop]]
-        starts, owners = ranges(bounds[rows], suffixes[rows]), np.repeat(rows, suffixes[rows])
-        ranks = suffix_ranks(data, starts, bucket_sizes[portion], length)
-        is_tied = (np.bincount(ranks)[ranks] > 1) & ~has_twin[owners]
-        firsts, sizes = runs(owners, is_tied)
-        firsts, sizes = firsts[is_tied[firsts]], sizes[is_tied[firsts]]
-        rows = owners[firsts]
-        ties.append((sources[rows], origins[rows] + starts[firsts] - bounds[rows], sizes))
-    targets, starts, sizes = map(np.concatenate, zip(*ties, strict=True))
-    return pack(shard, targets, _TIE, starts, sizes)
+    outcome = _Sorted(data, bounds[distinct], suffixes[distinct], buckets[distinct], length)
+    rows, offsets, sizes = outcome.ties()
+    whole, partly = has_twin | ~has_text, distinct[rows]
+    targets = np.concatenate([sources[whole], sources[partly]])
+    starts = np.concatenate([origins[whole], origins[partly] + offsets])
+    return pack(shard, targets, _TIE, starts, np.concatenate([suffixes[whole], sizes]))
 
 
 def _cut(chunk: Chunk, parcels: pa.Table, length: int) -> list:
