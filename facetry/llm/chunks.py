@@ -24,17 +24,18 @@ from facetry.llm.columns import text_or_empty
 CHUNK_BYTES = 4 << 20
 PARCELS = "target int, source int, records binary"
 
-# Hashing groups to tasks only evens out with several groups per task. Small inputs get that many
-# by using groups down to this fraction of the usual size.
-_GROUPS_PER_TASK = 4
+# To keep all cores busy, a small input uses groups down to this fraction of the usual size.
 _SMALLEST_SHARE = 1 / 64
+_GROUPS_PER_CORE = 2
 
 
 def group_count(spark: SparkSession, total: int, size: int) -> int:
-    """Into how many groups to hash ``total`` units so that each holds about ``size`` or fewer."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for_balance = min(_GROUPS_PER_TASK * tasks, int(total / (size * _SMALLEST_SHARE)))
-    return max(1, math.ceil(total / size), for_balance)
+    """Into how many groups to hash ``total`` units so that each holds about ``size`` or fewer.
+
+    No more are made than that or the cores call for, as there can be a parcel per pair of groups.
+    """
+    for_cores = _GROUPS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(1, math.ceil(total / size), min(for_cores, int(total / (size * _SMALLEST_SHARE))))
 
 
 def pack(source: int, targets: np.ndarray, layout: np.dtype, *fields: np.ndarray) -> pa.Table:
