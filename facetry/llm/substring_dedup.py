@@ -17,10 +17,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 
-from facetry.llm.arrays import binary_array, bounds_of, flat_bytes, index_in, list_array, mix, runs
+from facetry.llm.arrays import (
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    hash_pairs,
+    index_in,
+    list_array,
+    mix,
+    runs,
+)
 from facetry.llm.chunks import CHUNK_BYTES, Chunk, Chunks, pack, per_shard, unpack
 from facetry.llm.spans import SPAN_LIST, Cuts
 
@@ -76,9 +84,7 @@ class _Words:
         self.bounds = np.searchsorted(starts, byte_bounds)
 
         encoded = self.words.dictionary_encode()
-        digests = b"".join(map(xxhash.xxh3_128_digest, encoded.dictionary.to_pylist()))
-        self._lanes = np.frombuffer(digests, "<u8").reshape(-1, 2).T
-        self._codes = encoded.indices.to_numpy()
+        self._lanes, self._codes = hash_pairs(encoded.dictionary), encoded.indices.to_numpy()
 
         counts = np.diff(self.bounds)
         has_id = chunk.ids.is_valid().to_numpy()
