@@ -28,7 +28,7 @@ from facetry.sources.scratch import materialize
 _VECTORS_PER_BUCKET = 32
 _COMPONENTS_AT_ONCE = 1 << 17
 
-type Hashes = dict[int, CrossPolytopeHash]
+Hashes = dict[int, CrossPolytopeHash]
 
 
 def embedding_groups(

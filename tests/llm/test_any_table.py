@@ -1,6 +1,10 @@
 """Every operator on an empty table, and on one with nulls, repeats and clashing column names."""
 
+import io
+import pickle
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from facetry.llm.bpe import Vocabulary, decode_tokens, encode_texts
@@ -19,6 +23,22 @@ SCHEMA = "doc_id bigint, text string, lang string, embedding array<float>"
 ROWS = [(None, None, None, None), *[(1, "one two three four " * 15, "en", [1.0, 2.0])] * 2]
 
 
+class WithoutLibrary(pickle.Unpickler):
+    def find_class(self, module, name):
+        assert not module.startswith("facetry"), f"tasks would have to import {module}.{name}"
+        return super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True)
+def tasks_must_carry_their_code(monkeypatch):
+    def dump_and_load(serializer, value, dump=CloudPickleSerializer.dumps):
+        pickled = dump(serializer, value)
+        WithoutLibrary(io.BytesIO(pickled)).load()
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", dump_and_load)
+
+
 def round_trip(docs):
     vocabulary = Vocabulary.load(docs.sparkSession)
     return decode_tokens(encode_texts(docs, vocabulary), vocabulary)
