@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from facetry.errors import ConfigError
 from facetry.functions.text import column
-from facetry.llm.arrays import as_binary, bounds_of, flat_bytes, list_array, mix, ranges
+from facetry.llm.arrays import (
+    as_binary,
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    list_array,
+    mix,
+    ranges,
+)
 from facetry.llm.batches import annotate
 from facetry.llm.columns import text_or_empty
 from facetry.sources import files
@@ -220,3 +228,21 @@ def decode_tokens(
     """
     decode = vocabulary.decoder()
     return annotate(rows, column(ids_column), lambda ids: [decode(ids)], "decoded binary")
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text"
+) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, with one Python worker per task instead of two.
+
+    Also adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers.
+    """
+    decode = vocabulary.decoder()
+
+    def describe(texts: pa.Array) -> list:
+        ids = vocabulary.encode(texts)
+        packed = ids.values.to_numpy().astype("<u4").view(np.uint8)
+        return [ids, binary_array(packed, 4 * ids.offsets.to_numpy()), decode(ids)]
+
+    fields = "token_ids array<int>, packed_ids binary, decoded binary"
+    return annotate(docs, text_or_empty(text_column), describe, fields)

@@ -4,15 +4,11 @@ The reports are small enough to keep, and two runs can be compared by them. ``da
 folder of the tables. Digests are SHA-256 in lower-case hex.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetry.frames import named
-from facetry.llm.batches import annotate
-from facetry.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from facetry.llm.bpe import Vocabulary, encode_and_decode
 from facetry.llm.chat_trees import build_chat_trees, read_conversations
 from facetry.llm.decontamination import find_leaks
 from facetry.llm.embedding_dedup import embedding_groups
@@ -30,19 +26,12 @@ def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *more))
 
 
-def _id_digests(id_lists: pa.ListArray) -> list[pa.Array]:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-    return [pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())]
-
-
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its token count, and digests of the 32-bit ids and of what they decode to."""
-    vocabulary = Vocabulary.load(spark)
-    decoded = decode_tokens(encode_texts(_texts(spark, data_dir), vocabulary), vocabulary)
-    return annotate(decoded, F.col("token_ids"), _id_digests, "ids_sha256 string").select(
+    return encode_and_decode(_texts(spark, data_dir), Vocabulary.load(spark)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
