@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetry.functions.text import column
-from facetry.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from facetry.llm.bpe import Vocabulary, encode_and_decode
 from facetry.llm.columns import text_or_empty
 from facetry.llm.decontamination import find_leaks
 from facetry.llm.language_id import fit_languages, identify_languages
@@ -65,8 +65,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens``, and whether the ids decode to the text again."""
-    vocabulary = Vocabulary.load(spark)
-    decoded = decode_tokens(encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = encode_and_decode(docs.select("doc_id", "text"), Vocabulary.load(spark))
     return decoded.select(
         "doc_id",
         "token_ids",
