@@ -11,6 +11,7 @@ the rows by the number of requests or of the sets of filters that they use.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from facetry.browse.batch.range_blocks import RangeBlocks
 from facetry.browse.batch.slots import Slot
 from facetry.frames import fan_out
-from facetry.operators.sizing import looks_small
+from facetry.operators.sizing import is_small
 from facetry.operators.skew import lookup_join
 from facetry.sources.scratch import materialize
 
@@ -60,7 +61,7 @@ def look_up_combinations(
     ahead = [slot for step in steps for slot in step]
     rows = cells.drop(*[slot.cell for slot in slots if slot not in ahead])
     rows = merge(rows, ["key", *[slot.cell for slot in ahead]])
-    parts = {slot.position: (F.array(slot.cell), _picked(slot)) for slot in ahead}
+    parts = {slot.position: ([F.col(slot.cell)], _picked(slot)) for slot in ahead}
     if ranges := [slot for slot in ahead if _is_range(slot)]:
         rows = materialize(rows)
         blocks = RangeBlocks(rows, ranges, selections)
@@ -70,15 +71,19 @@ def look_up_combinations(
     wanted = _combinations(selections, steps, {place: own[1] for place, own in parts.items()})
     beginnings = [{"step": F.lit(n), "key": F.col(f"key_{n}")} for n in range(len(steps) + 1)]
     beginnings = materialize(wanted.select(fan_out(beginnings)).distinct())
+    are_few = is_small(beginnings)
     for number, step in enumerate(steps, start=1):
         # A join that is not a broadcast reads its rows twice, to find the hot keys.
-        rows = rows if looks_small(beginnings) else materialize(rows)
+        rows = rows if are_few else materialize(rows)
         for slot in step:
-            ways = F.array_append(_spelt(slot, F.array_compact(parts[slot.position][0])), "")
-            rows = _extended(rows, ways).drop(slot.cell)
+            ways = [_spelt(slot, part) for part in parts[slot.position][0]]
+            rows = _extended(rows, F.array(F.lit(""), *ways)).drop(slot.cell)
             ahead.remove(slot)
         allowed = beginnings.where(F.col("step") == number).select("key")
-        rows = lookup_join(rows, allowed, ["key"], "left_semi")
+        if are_few:
+            rows = rows.join(F.broadcast(allowed), "key", "left_semi")
+        else:
+            rows = lookup_join(rows, allowed, ["key"], "left_semi")
         rows = merge(rows, ["key", *[slot.cell for slot in ahead]])
     return lookup_join(wanted.select("selection", "key"), materialize(rows), ["key"]).drop("key")
 
@@ -89,7 +94,7 @@ def _is_range(slot: Slot) -> bool:
 
 def _steps(slots: Sequence[Slot], selections: DataFrame) -> list[tuple[Slot, ...]]:
     """The filters in use. The most varied pick lists thin the rows out most, and come first."""
-    variety = [F.approx_count_distinct(F.when(s.is_wanted(), F.hash(s.wants))) for s in slots]
+    variety = [F.approx_count_distinct(F.when(s.is_wanted(), F.hash(s.wants)), 0.2) for s in slots]
     counts = selections.agg(F.array(*variety)).first()[0]
     used = [slot for count, slot in sorted(zip(counts, slots), key=lambda pair: -pair[0]) if count]
     picks = [slot for slot in used if not _is_range(slot)]
@@ -102,11 +107,9 @@ def _picked(slot: Slot) -> Column:
     return F.aggregate(slot.wants, first, lambda kept, terms: F.array_intersect(kept, terms))
 
 
-def _spelt(slot: Slot, parts: Column) -> Column:
-    """Parts as they stand in a key. With filter and length spelt out, keys never clash."""
-    return F.transform(
-        parts, lambda part: F.concat_ws(":", F.lit(f";{slot.position}"), F.length(part), part)
-    )
+def _spelt(slot: Slot, part: Column) -> Column:
+    """A part as it stands in a key, or null. With filter and length spelt out, keys never clash."""
+    return F.concat(F.lit(f";{slot.position}:"), F.length(part).cast("string"), F.lit(":"), part)
 
 
 def _extended(rows: DataFrame, ways: Column) -> DataFrame:
@@ -121,7 +124,8 @@ def _combinations(
     wanted = selections.withColumn("key_0", F.col("key"))
     for number, step in enumerate(steps, start=1):
         for slot in step:
-            ways = F.when(slot.is_wanted(), _spelt(slot, parts[slot.position]))
+            spelt = F.transform(parts[slot.position], partial(_spelt, slot))
+            ways = F.when(slot.is_wanted(), spelt)
             wanted = _extended(wanted, ways.otherwise(F.array(F.lit(""))))
         wanted = wanted.withColumn(f"key_{number}", F.col("key"))
     return materialize(wanted.select("selection", "key", wanted.colRegex(r"`key_\d+`")))

@@ -57,9 +57,9 @@ class RangeBlocks:
             selections = self._placed(selections, slot, high, "up_to", f"{slot.wants}_stop")
         return selections
 
-    def holding(self, slot: Slot) -> Column:
+    def holding(self, slot: Slot) -> list[Column]:
         """The names of the blocks that a row of ``with_places`` lies in."""
-        return F.array(*[_name(n, F.shiftright(slot.cell, n)) for n in self._shifts(slot)])
+        return [_name(shift, F.shiftright(slot.cell, shift)) for shift in self._shifts(slot)]
 
     def tiling(self, slot: Slot) -> Column:
         """The names of the largest blocks that make up a range of ``with_stretches``."""

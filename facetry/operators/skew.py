@@ -52,7 +52,10 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"lookup_join does not support {how!r} joins")
     join = _Join(rows, table, list(keys))
-    small = [side for side in (rows, table) if looks_small(side)]
+    small = [table] if looks_small(table) else []
+    # Spark would only ever broadcast the left side of an inner join.
+    if (how == "inner" or not small) and looks_small(rows):
+        small.append(rows)
     if any(map(is_underestimated, small)):
         join = replace(join, right=table.hint("merge"))
     elif small:

@@ -223,7 +223,7 @@ def test_very_many_locations_or_prefixes_in_one_request(spark):
     assert counted(genes_in_a_row(spark, 3000), searches.GENE_FILTERS, log) == {1: 1500, 2: 1550}
 
 
-def test_roll_ups_do_not_multiply_the_rows_by_the_sets_of_filters(spark, monkeypatch):
+def test_roll_ups_do_not_multiply_the_rows_by_the_sets_of_filters(spark, as_if_large, monkeypatch):
     names, looked_up = list("abcdefgh"), []
     rows = spark.range(3000).select([F.pmod(F.hash("id", F.lit(n)), 9).alias(n) for n in names])
     shapes = [shape for size in (1, 2, 3, 4) for shape in combinations(names, size)]
