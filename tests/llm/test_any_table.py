@@ -26,7 +26,8 @@ ROWS = [(None, None, None, None), *[(1, "one two three four " * 15, "en", [1.0,
 class WithoutLibrary(pickle.Unpickler):
     def find_class(self, module, name):
         assert not module.startswith("facetry"), f"tasks would have to import {module}.{name}"
-        return super().find_class(module, name)
+        # A broadcast can only be looked up in a task, so its number stands in for it.
+        return int if name == "_from_id" else super().find_class(module, name)
 
 
 @pytest.fixture(autouse=True)
