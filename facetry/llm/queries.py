@@ -19,6 +19,7 @@ from facetry.llm.simhash import simhash_groups
 from facetry.llm.substring_dedup import remove_repeated_words
 from facetry.llm.suffix_dedup import remove_repeated_bytes
 from facetry.operators.sizing import spread
+from facetry.sources.scratch import materialize
 from facetry.sources.tables import read_table
 
 
@@ -80,8 +81,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per conversation: its turns and its text under the loss mask, read back from the trees."""
-    conversations = read_conversations(build_chat_trees(turns, vocabulary), vocabulary)
+    """Per conversation: its turns and its text under the loss mask, read from the stored trees."""
+    conversations = read_conversations(materialize(build_chat_trees(turns, vocabulary)), vocabulary)
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return conversations.select(
         "conv_id",
