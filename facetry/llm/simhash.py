@@ -85,7 +85,9 @@ def keep_one_per_group(
     first = F.min(F.struct(F.isnull("id"), "id", "row"))["row"]
     key, copy = free_name("_row", docs.columns), free_name("_copy", docs.columns)
     winners = grouped.groupBy("root").agg(first.alias(key)).select(key)
-    kept = docs.withColumn(key, row_key(id_column, text_column)).join(winners, key, "left_semi")
+    # With the key in the very type of the join, the window below needs no shuffle of its own.
+    own_key = row_key(id_column, text_column).cast(winners.schema[key].dataType)
+    kept = docs.withColumn(key, own_key).join(winners, key)
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(copy) == 1).select(*map(column, docs.columns))
 
