@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ UNDETERMINED = "und"
 # Bounds the model that every task receives: a centroid takes a quarter of a megabyte.
 MAX_CENTROIDS = 1024
 
+_STEPS_PER_DOUBLING = 4
 _TEXTS_PER_CENTROID = 25
 _CLUSTERING_STEPS = 10
 _LENGTH_BANDS = 33
@@ -36,7 +38,7 @@ _LENGTH_BANDS = 33
 class LanguageModel:
     """``centroids`` has one unit column per cluster, and ``owners`` the number of its language.
 
-    ``typical`` is the mean cosine of each language's texts, by the bit length of their letter count.
+    ``typical`` is the mean cosine per language and length band, the bit length of a letter count.
     """
 
     languages: list[str]
@@ -83,7 +85,8 @@ def fit_languages(
         vectors.drop("text")
         .groupBy("label")
         .applyInArrow(
-            lambda rows: _cluster(rows, centroids_per_language), "label string, centroid binary"
+            lambda rows: _cluster(rows, sample_per_language, centroids_per_language),
+            "label string, centroid binary",
         )
         .collect()
     )
@@ -120,16 +123,22 @@ def identify_languages(
 
 
 def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """Each language's ``size`` distinct texts of least hash. Only hashes are ranked."""
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    least = drawn.select("label", "draw").distinct().withColumn("rank", rank)
-    limits = least.where(F.col("rank") <= size).groupBy("label").agg(F.max("draw"))
+    """Up to ``size`` of each language's distinct texts, those of least hash.
+
+    The hashes are counted on a logarithmic scale, and a language gets as many steps as fit. So no
+    task has to rank a whole language.
+    """
+    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    step = F.floor(_STEPS_PER_DOUBLING * F.log2(F.col("draw") + 1.0)).alias("step")
+    steps = drawn.select("label", "draw").distinct().groupBy("label", step).count()
+    so_far = F.sum("count").over(Window.partitionBy("label").orderBy("step"))
+    last_step = F.coalesce(F.max(F.when(F.col("so_far") <= size, F.col("step"))), F.min("step"))
+    limits = steps.withColumn("so_far", so_far).groupBy("label").agg(last_step)
     limits = limits.limit(max_languages + 1).collect()
     if len(limits) > max_languages:
         raise ConfigError(f"more than {max_languages} languages; use fewer centroids for each")
-    limits = literal_frame(labelled.sparkSession, limits, "label string, last_draw bigint")
-    chosen = drawn.join(F.broadcast(limits), "label").where("draw <= last_draw")
+    limits = literal_frame(labelled.sparkSession, limits, "label string, last_step bigint")
+    chosen = drawn.join(F.broadcast(limits), "label").where(step <= F.col("last_step"))
     return chosen.select("label", "draw", "text").distinct()
 
 
@@ -155,11 +164,11 @@ def _sparse_vectors(texts: pa.Array, idf: np.ndarray) -> list:
     return [pa.array(features, pa.list_(pa.int32())), pa.array(weights, pa.list_(pa.float32()))]
 
 
-def _cluster(rows: pa.Table, most: int) -> pa.Table:
+def _cluster(rows: pa.Table, sample_size: int, most: int) -> pa.Table:
     """Spherical k-means over one language's sample, seeded as in k-means++."""
-    rows = rows.sort_by("draw").combine_chunks()
-    features, weights = (rows[name].chunk(0).flatten().to_numpy() for name in rows.schema.names[-2:])
-    sizes = rows["features"].chunk(0).value_lengths().to_numpy()
+    rows = rows.sort_by("draw")[:sample_size]
+    features, weights = (pc.list_flatten(rows[name]).to_numpy() for name in ("features", "weights"))
+    sizes = pc.list_value_length(rows["features"]).to_numpy()
     numbers, starts = np.arange(len(sizes)), bounds_of(sizes)[:-1]
 
     def centre(is_member: np.ndarray) -> np.ndarray:
@@ -183,7 +192,7 @@ def _cluster(rows: pa.Table, most: int) -> pa.Table:
 
 
 def _typical_cosines(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
-    """The mean score of the rightly placed texts, interpolated for lengths that none of them has."""
+    """The mean score of the rightly placed texts, interpolated for lengths that none has."""
     fields = "nearest bigint, score double, band int"
     scored = annotate(labelled, F.col("text"), model.nearest, fields)
     is_right = F.get(F.lit(model.languages), F.col("nearest").cast("int")) == F.col("label")
