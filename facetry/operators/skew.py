@@ -126,7 +126,7 @@ class _Join:
     @property
     def _key_hash(self) -> Column:
         """Hashed in the left side's types, so that equal keys get equal hashes on both sides."""
-        types = self.left.schema
+        types = self.left.schema.toNullable()
         return F.xxhash64(*[column(key).try_cast(types[key].dataType) for key in self.keys])
 
     def census(self, count_right: bool) -> _Census:

@@ -280,3 +280,10 @@ def test_broken_constraints_are_all_named(spark):
     with pytest.raises(ConstraintError, match="orphan child"):
         quality.enforce(tables, rules)
     quality.enforce({"child": tables["child"]}, rules)
+
+
+def test_a_lookup_takes_struct_keys_whose_fields_cannot_be_null(spark, as_if_large):
+    rows = spark.range(600).select(F.struct(F.least("id", F.lit(2)).alias("part")).alias("key"))
+    table = spark.range(1, 3).select(F.struct(F.col("id").alias("part")).alias("key"), "id")
+    counts = lookup_join(rows, table, ["key"], "left").groupBy("id").count()
+    assert bag(counts) == bag([(None, 1), (1, 1), (2, 598)])
