@@ -3,6 +3,9 @@
 A vector is rotated, and hashed to the signed axis nearest to it. Three rounds of random signs and
 a fast Hadamard transform stand in for a random rotation. A bucket joins several such hashes, and a
 vector also probes the buckets that it missed most narrowly.
+
+A *sketch* is the signs of a vector's rotated components. Two sketches differ in a share of their
+bits that grows with the angle, so they tell most vectors apart that share a bucket by chance.
 """
 
 import math
@@ -11,6 +14,12 @@ from typing import Self
 
 import numpy as np
 
+SKETCH_BITS = 256
+
+# With fewer components the signs depend too much on each other for ``sketch_radius`` to hold.
+MIN_SKETCHED_LENGTH = 16
+
+_SKETCH_SEED = 1 << 32
 _ROUNDS = 3
 _MIN_WIDTH = 32
 _TRIAL_PAIRS = 4000
@@ -31,6 +40,41 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return columns.reshape(width, count) / math.sqrt(width)
 
 
+def _padded_columns(vectors: np.ndarray, width: int) -> np.ndarray:
+    columns = np.zeros((width, len(vectors)), np.float32)
+    columns[: vectors.shape[1]] = vectors.T
+    return columns
+
+
+def _rotated(columns: np.ndarray, signs: np.random.Generator) -> np.ndarray:
+    for _ in range(_ROUNDS):
+        columns = hadamard(columns * signs.choice(np.float32([-1, 1]), (len(columns), 1)))
+    return columns
+
+
+def sketches(vectors: np.ndarray) -> np.ndarray:
+    """A row of bytes per vector, from rotations that no hash table uses.
+
+    Short vectors all get the same blank sketch, which rules out no pair.
+    """
+    if vectors.shape[1] < MIN_SKETCHED_LENGTH:
+        return np.zeros((len(vectors), SKETCH_BITS // 8), np.uint8)
+    columns = _padded_columns(vectors, padded_width(vectors.shape[1]))
+    signs = np.random.default_rng(_SKETCH_SEED)
+    rotated = np.vstack([_rotated(columns, signs) for _ in range(0, SKETCH_BITS, len(columns))])
+    return np.ascontiguousarray(np.packbits(rotated[:SKETCH_BITS].T > 0, axis=1))
+
+
+def sketch_radius(cosine: float, miss_rate: float) -> int:
+    """The most bits in which sketches differ, for all but ``miss_rate`` of pairs at ``cosine``."""
+    flip, tail = math.acos(cosine) / math.pi, 0.0
+    for bits in range(SKETCH_BITS, 0, -1):
+        tail += math.comb(SKETCH_BITS, bits) * flip**bits * (1 - flip) ** (SKETCH_BITS - bits)
+        if tail > miss_rate:
+            return bits
+    return 0
+
+
 @dataclass(frozen=True)
 class CrossPolytopeHash:
     """Several tables of 2 ** ``bits`` buckets. The same vector gets the same buckets anywhere."""
@@ -60,8 +104,7 @@ class CrossPolytopeHash:
 
     def buckets(self, vectors: np.ndarray, tables: int | None = None) -> np.ndarray:
         """Per vector and table, or each of the first ``tables``: its bucket, then its probes."""
-        columns = np.zeros((self.width, len(vectors)), np.float32)
-        columns[: vectors.shape[1]] = vectors.T
+        columns = _padded_columns(vectors, self.width)
         return np.stack([self._probed(columns, n) for n in range(tables or self.tables)], axis=1)
 
     def _probed(self, columns: np.ndarray, table: int) -> np.ndarray:
@@ -70,9 +113,7 @@ class CrossPolytopeHash:
         signs = np.random.default_rng(table)
         codes, costs = np.zeros((count, 1), np.int64), np.zeros((count, 1), np.float32)
         for used_bits in range(0, self.bits, full_bits):
-            bits, rotated = min(full_bits, self.bits - used_bits), columns
-            for _ in range(_ROUNDS):
-                rotated = hadamard(rotated * signs.choice(np.float32([-1, 1]), (self.width, 1)))
+            bits, rotated = min(full_bits, self.bits - used_bits), _rotated(columns, signs)
             vertices, gaps = self._nearest_vertices(rotated[: 1 << (bits - 1)].T)
             codes = (codes[:, :, None] << bits | vertices[:, None]).reshape(count, -1)
             costs = (costs[:, :, None] + gaps[:, None] ** 2).reshape(count, -1)

@@ -1,24 +1,33 @@
 """Group embeddings that point nearly the same way, with candidates from cross-polytope hashing.
 
-Equal vectors are merged first and carry their number along. Each vector goes to the buckets that
-it probes, where it is compared with the vectors at home there by their exact cosine. A pair may
-meet in many tables, but counts only in the first, which either vector's hashes reveal. So a tile
-of a bucket can report link counts and a spanning forest, and no pair is ever written.
+Equal vectors are merged first and carry their number along. A short sketch of each vector visits
+the buckets that it probes. The vector itself follows only to those where the sketch met a similar
+one, and is compared with the vectors at home there by their exact cosine. A pair may meet in many
+tables, but counts only in the first, which either vector's hashes reveal. So a tile of a bucket
+can report link counts and a spanning forest, and no pair is ever written.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetry.frames import named
+from facetry.frames import named, record
 from facetry.functions.text import column
+from facetry.llm.arrays import flat_bytes
 from facetry.llm.batches import annotate
-from facetry.llm.cross_polytope import CrossPolytopeHash, padded_width, reaches
+from facetry.llm.cross_polytope import (
+    CrossPolytopeHash,
+    padded_width,
+    reaches,
+    sketch_radius,
+    sketches,
+)
 from facetry.llm.tiles import in_tiles, whole_tiles, with_component_ids
 from facetry.operators.components import join_trees
 from facetry.operators.skew import lookup_join
@@ -28,6 +37,12 @@ from facetry.sources.scratch import materialize
 _VECTORS_PER_BUCKET = 32
 _COMPONENTS_AT_ONCE = 1 << 17
 
+# Of the pairs that may be missed, the sketches may lose this share and the hash tables the rest.
+_SKETCH_SHARE = 0.1
+
+# A probe's number runs through all tables. The first probe of each table is the vector's home.
+_VISIT = "node bigint, bucket bigint, probe int"
+
 Hashes = dict[int, CrossPolytopeHash]
 
 
@@ -60,17 +75,28 @@ def embedding_groups(
         .where("copies > 0")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    hashes = _tuned_hashes(distinct, probes, min_cosine, recall)
+    sketch_misses = _SKETCH_SHARE * (1 - recall)
+    hashes = _tuned_hashes(distinct, probes, min_cosine, recall + sketch_misses)
+    screen = partial(_screen, probes=probes, radius=sketch_radius(min_cosine, sketch_misses))
+    promising = materialize(
+        in_tiles(_visits(distinct, hashes, probes), block_size)
+        .mapInArrow(screen, _VISIT)
+        .groupBy("node")
+        .agg(F.collect_set(F.struct("bucket", "probe")).alias("visits"))
+    )
+    candidates = materialize(distinct.join(promising, "node")).select(
+        "node", "copies", "vector", F.inline("visits")
+    )
     found = materialize(
-        in_tiles(_probes(distinct, hashes, probes), block_size).mapInArrow(
+        in_tiles(candidates, block_size).mapInArrow(
             partial(_verify, hashes=hashes, min_cosine=min_cosine),
             "node bigint, parent bigint, links bigint",
         )
     )
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = with_component_ids(distinct.join(links, "node", "left"), found.drop("links"))
+    nodes = with_component_ids(_digested(distinct).join(links, "node", "left"), found.drop("links"))
     component = F.coalesce("component_id", "id")
-    return lookup_join(rows, nodes, ["vector"], "left").select(
+    return lookup_join(_digested(rows), nodes, ["digest"], "left").select(
         F.col("id").alias(id_column),
         *named(
             n_links=F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1),
@@ -85,6 +111,12 @@ def _if_usable(vector: Column) -> Column:
     return F.when(is_finite & F.exists(vector, lambda part: part != 0), vector)
 
 
+def _digested(rows: DataFrame) -> DataFrame:
+    """Replace ``vector`` by a 128-bit ``digest``."""
+    digest = record(low=F.xxhash64("vector"), high=F.xxhash64(F.lit(1), "vector"))
+    return rows.withColumn("digest", digest).drop("vector")
+
+
 def _tuned_hashes(distinct: DataFrame, probes: int, min_cosine: float, recall: float) -> Hashes:
     """One family of hashes for each padded width that occurs."""
     counts = Counter()
@@ -101,30 +133,47 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _probes(distinct: DataFrame, hashes: Hashes, probes: int) -> DataFrame:
-    """A row for each vector and ``bucket`` that it probes, with ``table`` and ``is_home``."""
+def _visits(distinct: DataFrame, hashes: Hashes, probes: int) -> DataFrame:
+    """A ``_VISIT`` row for each vector and bucket that it probes, with the vector's ``sketch``."""
 
     def describe(vectors: pa.ListArray) -> list:
-        lengths, codes = vectors.value_lengths().to_numpy(), [None] * len(vectors)
+        lengths = vectors.value_lengths().to_numpy()
+        codes, signs = [None] * len(vectors), [None] * len(vectors)
         for length in np.unique(lengths).tolist():
             rows = np.flatnonzero(lengths == length)
-            buckets = hashes[padded_width(length)].buckets(_matrix(vectors.take(rows)))
-            for row, own in zip(rows, buckets, strict=True):
-                codes[row] = own.ravel()
-        return [pa.array(codes, pa.list_(pa.int64()))]
-
-    hashed = annotate(distinct, F.col("vector"), describe, "codes array<long>", _COMPONENTS_AT_ONCE)
-    carried = ["node", "copies", "vector"]
-    spread = materialize(hashed).select(*carried, F.posexplode("codes").alias("place", "code"))
-    table = F.floor(F.col("place") / probes)
-    return spread.select(
-        *carried,
-        *named(
-            table=table,
-            is_home=F.col("place") % probes == 0,
-            bucket=F.xxhash64(F.size("vector"), table, "code"),
-        ),
+            matrix = _matrix(vectors.take(rows))
+            buckets = hashes[padded_width(length)].buckets(matrix)
+            for row, own, sketch in zip(rows, buckets, sketches(matrix), strict=True):
+                codes[row], signs[row] = own.ravel(), sketch.tobytes()
+        return [lengths, pa.array(codes, pa.list_(pa.int64())), pa.array(signs, pa.binary())]
+
+    fields = "length int, codes array<long>, sketch binary"
+    hashed = annotate(distinct, F.col("vector"), describe, fields, _COMPONENTS_AT_ONCE)
+    spread = materialize(hashed.select("node", "length", "sketch", "codes")).select(
+        "node", "length", "sketch", F.posexplode("codes").alias("probe", "code")
     )
+    bucket = F.xxhash64("length", F.floor(F.col("probe") / probes), "code")
+    return spread.select("node", "sketch", "probe", bucket.alias("bucket"))
+
+
+def _screen(
+    batches: Iterator[pa.RecordBatch], probes: int, radius: int
+) -> Iterator[pa.RecordBatch]:
+    """The visits that, as visitor or as host, meet another sketch within ``radius`` bits."""
+    for batch, bounds in whole_tiles(batches):
+        words = flat_bytes(batch["sketch"])[0].view(np.uint64).reshape(len(batch), -1).T.copy()
+        is_home = batch["probe"].to_numpy() % probes == 0
+        has_partner = np.zeros(len(batch), bool)
+        for start, stop in pairwise(bounds.tolist()):
+            hosts = np.flatnonzero(is_home[start:stop])
+            distances = np.zeros((len(hosts), stop - start), np.uint16)
+            for word in words[:, start:stop]:
+                distances += np.bitwise_count(word[hosts, None] ^ word)
+            is_near = distances <= radius
+            is_near[np.arange(len(hosts)), hosts] = False
+            has_partner[start:stop] = is_near.any(axis=0)
+            has_partner[start + hosts] |= is_near.any(axis=1)
+        yield batch.select(["node", "bucket", "probe"]).filter(has_partner)
 
 
 def _verify(
@@ -134,7 +183,7 @@ def _verify(
     for batch, bounds in whole_tiles(batches):
         nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
         roots, links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-        for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
+        for start, stop in pairwise(bounds.tolist()):
             if stop - start > 1 and (pairs := _links(batch[start:stop], hashes, min_cosine)).size:
                 roots[start:stop] = start + join_trees(np.arange(stop - start), pairs)
                 np.add.at(links, start + pairs.ravel(), copies[start + pairs[::-1].ravel()])
@@ -149,15 +198,16 @@ def _links(tile: pa.RecordBatch, hashes: Hashes, min_cosine: float) -> np.ndarra
     nodes, blocks = tile["node"].to_numpy(), tile["block"].to_numpy()
     matrix = _matrix(tile["vector"])
     norms = np.linalg.norm(matrix, axis=1)
-    hosts = np.flatnonzero(tile["is_home"].to_numpy(zero_copy_only=False))
+    family = hashes[padded_width(matrix.shape[1])]
+    tables, ranks = np.divmod(tile["probe"].to_numpy(), family.probes)
+    hosts = np.flatnonzero(ranks == 0)
     # Within a block, pairs are left to the tile that holds that block alone.
     sides = nodes if tile["low_block"][0] == tile["high_block"][0] else blocks
     is_near = matrix @ matrix[hosts].T / np.outer(norms, norms[hosts]) >= min_cosine
     visitor, host = np.nonzero(is_near & (sides[:, None] != sides[hosts]))
     host = hosts[host]
     if len(host):
-        family = hashes[padded_width(matrix.shape[1])]
-        *earlier, own = family.buckets(matrix, tile["table"][0].as_py() + 1).swapaxes(0, 1)
+        *earlier, own = family.buckets(matrix, tables[0] + 1).swapaxes(0, 1)
         for table in earlier:
             met = reaches(table[visitor], table[host]) | reaches(table[host], table[visitor])
             visitor, host = visitor[~met], host[~met]

@@ -7,8 +7,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from facetry.llm import embedding_dedup
 from facetry.llm.bit_slices import near_pairs
-from facetry.llm.cross_polytope import CrossPolytopeHash, hadamard, reaches
+from facetry.llm.cross_polytope import CrossPolytopeHash, hadamard, reaches, sketch_radius, sketches
 from facetry.llm.embedding_dedup import embedding_groups
 from facetry.llm.simhash import bucket_masks, keep_one_per_group, simhash_groups
 from facetry.llm.tiles import in_tiles
@@ -140,6 +141,34 @@ def test_recall_at_the_threshold_holds_for_any_number_of_buckets(buckets):
     assert np.any(met, axis=0).mean() > 0.98
 
 
+@pytest.mark.parametrize(("dimension", "far_share"), [(3, 1), (16, 0), (64, 0), (700, 0)])
+def test_sketches_pass_near_pairs_and_stop_far_ones_unless_short(dimension, far_share):
+    chance = np.random.default_rng(dimension)
+    first = unit(chance.standard_normal((4000, dimension)) ** 3)
+
+    def passing(cosine):
+        differences = sketches(first) ^ sketches(at_cosine(chance, first, cosine))
+        return np.mean(np.bitwise_count(differences).sum(axis=1) <= sketch_radius(0.9, 0.01))
+
+    assert passing(0.9) >= 0.99
+    assert passing(0.5) == pytest.approx(far_share, abs=0.001)
+
+
+def test_only_vectors_with_a_likely_partner_travel_to_the_buckets(spark, monkeypatch):
+    chance, travellers = np.random.default_rng(5), []
+    base = unit(chance.standard_normal((2000, 64)))
+    matrix = np.vstack([base, at_cosine(chance, base[:10], 0.95)])
+
+    def watched(members, block_size):
+        if "vector" in members.columns:
+            travellers.append(members.select("node").distinct().count())
+        return in_tiles(members, block_size)
+
+    monkeypatch.setattr(embedding_dedup, "in_tiles", watched)
+    found = embedding_groups(frame(spark, VECTORS, enumerate(matrix.tolist())))
+    assert (found.where("n_links = 1").count(), travellers) == (20, [20])
+
+
 def test_no_tile_grows_with_its_bucket(spark):
     members = spark.range(3000).select(F.col("id").alias("node"), F.lit(7).alias("bucket"))
     sizes = in_tiles(members, 100).groupBy("low_block", "high_block").count()
