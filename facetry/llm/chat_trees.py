@@ -1,9 +1,11 @@
 """Pack conversations into prefix trees, so that a model reads shared opening turns only once.
 
-Conversations are sorted by the hashes of their turns, which brings equal openings together and lets
-a very common one spread over many tasks. Neighbours with the same first turn join one tree until
-it is full. A tree's turns are written depth-first. Position ids restart at a turn's parent, and a
-turn attends to itself and its ancestors' intervals, so each path reads as its conversation alone.
+Conversations that share their first turn are sorted by the hashes of their turns, which brings
+equal openings together and lets a very common one spread over many tasks. The others have nothing
+to merge with, and stay where they were put together. Neighbours with the same first turn join one
+tree until it is full. A tree's turns are written depth-first. Position ids restart at a turn's
+parent, and a turn attends to itself and its ancestors' intervals, so each path reads as its
+conversation alone.
 """
 
 from collections.abc import Iterator
@@ -24,6 +26,8 @@ from facetry.llm.batches import PORTION_BYTES
 from facetry.llm.bpe import Vocabulary
 from facetry.llm.chat_template import MARKERS, escape, read_turns, unescape
 from facetry.llm.columns import text_or_empty
+from facetry.operators.skew import lookup_join
+from facetry.sources.scratch import materialize
 
 LEARNED_ROLE = "assistant"
 
@@ -58,27 +62,45 @@ def build_chat_trees(
     """
     id_type = turns.select("conv_id").schema[0].dataType.simpleString()
     said = record(
-        is_unnumbered=F.isnull("turn"),
-        turn=F.col("turn"),
+        number=record(is_missing=F.isnull("turn"), turn=F.col("turn")),
         role=text_or_empty("role"),
         text=text_or_empty("text"),
     )
-    conversations = turns.groupBy("conv_id").agg(
-        *named(
-            turns=F.sort_array(F.collect_list(said)),
-            size=F.sum(F.octet_length(said["text"]) + F.octet_length(said["role"]) + 1),
-        )
+    # Unlike the id, its hash is never null, so the grouping and both joins share one shuffle.
+    keyed = turns.select("conv_id", *named(key=F.xxhash64("conv_id"), said=said))
+    size = F.sum(F.octet_length("said.text") + F.octet_length("said.role") + 1)
+    conversations = (
+        keyed.repartition("key")
+        .groupBy("key", "conv_id")
+        .agg(*named(turns=F.sort_array(F.collect_list("said")), size=size))
     )
+    sharing = materialize(_sharing_an_opening(keyed))
+    columns = ["conv_id", "size", *named(roles=F.col("turns.role"), texts=F.col("turns.text"))]
     path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    columns = named(path=path, roles=F.col("turns.role"), texts=F.col("turns.text"))
     ordered = (
-        conversations.select("conv_id", "size", *columns)
+        conversations.join(sharing, "key", "left_semi")
+        .select(*columns, path.alias("path"))
         .repartitionByRange("path", "conv_id")
         .sortWithinPartitions("path", "conv_id")
     )
+    alone = conversations.join(sharing, "key", "left_anti").select(*columns)
     limits = {"max_tokens": max_tokens, "max_conversations": max_conversations}
     grow = partial(_grow_trees, vocabulary=vocabulary, **limits)
-    return _map_to_rows(ordered.drop("path"), grow, _TREE.format(id_type=id_type))
+    trees = partial(_map_to_rows, make_rows=grow, fields=_TREE.format(id_type=id_type))
+    return trees(ordered.drop("path")).union(trees(alone))
+
+
+def _sharing_an_opening(keyed: DataFrame) -> DataFrame:
+    """The ``key`` of every conversation that may open like another. Only hashes are shuffled.
+
+    Where several turns have the least number, each is taken for a possible opening.
+    """
+    hashed = record(number=F.col("said.number"), opening=F.xxhash64("said.role", "said.text"))
+    in_order = keyed.groupBy("key", "conv_id").agg(F.sort_array(F.collect_set(hashed)).alias("all"))
+    firsts = F.filter("all", lambda turn: turn["number"] == F.col("all")[0]["number"])
+    openings = materialize(in_order.select("key", F.explode(firsts["opening"]).alias("opening")))
+    shared = openings.groupBy("opening").count().where("count > 1").select("opening")
+    return lookup_join(openings, materialize(shared), ["opening"], "left_semi").select("key")
 
 
 def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:

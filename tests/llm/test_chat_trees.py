@@ -89,5 +89,15 @@ def test_a_common_opening_is_split_over_bounded_trees_and_tasks(spark, as_if_lar
     assert (max(tokens) <= 100, max(members), sum(members), len(set(tasks))) == (True, 40, 600, 8)
 
 
+def test_openings_are_shared_whatever_their_numbers_and_ids(spark, vocabulary):
+    greeted = [(1, 0), (2, 7), (3, None), (None, 0), (4, 0)]
+    rows = [(conv_id, number, "system", "Hi") for conv_id, number in greeted]
+    rows += [(4, 0, "user", f"tie {n}") for n in range(9)]
+    rows += [(5, 0, "user", "Other"), (5, 1, "system", "Hi"), (6, 0, "user", "Hi")]
+    trees = build_chat_trees(frame(spark, TURNS, rows), vocabulary)
+    members = {frozenset(ids) for [ids] in trees.select("conversations.conv_id").collect()}
+    assert members == {frozenset({1, 2, 3, 4, None}), frozenset({5}), frozenset({6})}
+
+
 def test_no_turns_give_no_trees(spark, vocabulary):
     assert queries.chat_round_trip(frame(spark, TURNS, []), vocabulary).isEmpty()
