@@ -102,10 +102,10 @@ class CrossPolytopeHash:
         tables = math.log(1 - recall) / math.log((misses + 1) / (trials + 2))
         return replace(one_table, tables=math.ceil(tables))
 
-    def buckets(self, vectors: np.ndarray, tables: int | None = None) -> np.ndarray:
-        """Per vector and table, or each of the first ``tables``: its bucket, then its probes."""
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """Per vector and table: its bucket, then its probes."""
         columns = _padded_columns(vectors, self.width)
-        return np.stack([self._probed(columns, n) for n in range(tables or self.tables)], axis=1)
+        return np.stack([self._probed(columns, n) for n in range(self.tables)], axis=1)
 
     def _probed(self, columns: np.ndarray, table: int) -> np.ndarray:
         """Add one polytope after the other, keeping the cheapest combinations of vertices."""

@@ -77,19 +77,20 @@ def embedding_groups(
     )
     sketch_misses = _SKETCH_SHARE * (1 - recall)
     hashes = _tuned_hashes(distinct, probes, min_cosine, recall + sketch_misses)
+    hashed = materialize(_with_hashes(distinct.drop("smallest_id"), hashes))
     screen = partial(_screen, probes=probes, radius=sketch_radius(min_cosine, sketch_misses))
     promising = materialize(
-        in_tiles(_visits(distinct, hashes, probes), block_size)
+        in_tiles(_visits(hashed, probes), block_size)
         .mapInArrow(screen, _VISIT)
         .groupBy("node")
         .agg(F.collect_set(F.struct("bucket", "probe")).alias("visits"))
     )
-    candidates = materialize(distinct.join(promising, "node")).select(
-        "node", "copies", "vector", F.inline("visits")
+    candidates = materialize(hashed.join(promising, "node")).select(
+        "node", "copies", "vector", "codes", F.inline("visits")
     )
     found = materialize(
         in_tiles(candidates, block_size).mapInArrow(
-            partial(_verify, hashes=hashes, min_cosine=min_cosine),
+            partial(_verify, probes=probes, min_cosine=min_cosine),
             "node bigint, parent bigint, links bigint",
         )
     )
@@ -133,8 +134,8 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _visits(distinct: DataFrame, hashes: Hashes, probes: int) -> DataFrame:
-    """A ``_VISIT`` row for each vector and bucket that it probes, with the vector's ``sketch``."""
+def _with_hashes(distinct: DataFrame, hashes: Hashes) -> DataFrame:
+    """Add each vector's ``length``, the ``codes`` of all its probes, and its ``sketch``."""
 
     def describe(vectors: pa.ListArray) -> list:
         lengths = vectors.value_lengths().to_numpy()
@@ -148,10 +149,12 @@ def _visits(distinct: DataFrame, hashes: Hashes, probes: int) -> DataFrame:
         return [lengths, pa.array(codes, pa.list_(pa.int64())), pa.array(signs, pa.binary())]
 
     fields = "length int, codes array<long>, sketch binary"
-    hashed = annotate(distinct, F.col("vector"), describe, fields, _COMPONENTS_AT_ONCE)
-    spread = materialize(hashed.select("node", "length", "sketch", "codes")).select(
-        "node", "length", "sketch", F.posexplode("codes").alias("probe", "code")
-    )
+    return annotate(distinct, F.col("vector"), describe, fields, _COMPONENTS_AT_ONCE)
+
+
+def _visits(hashed: DataFrame, probes: int) -> DataFrame:
+    """A ``_VISIT`` row for each vector and bucket that it probes, with the vector's ``sketch``."""
+    spread = hashed.select("node", "length", "sketch", F.posexplode("codes").alias("probe", "code"))
     bucket = F.xxhash64("length", F.floor(F.col("probe") / probes), "code")
     return spread.select("node", "sketch", "probe", bucket.alias("bucket"))
 
@@ -177,14 +180,14 @@ def _screen(
 
 
 def _verify(
-    batches: Iterator[pa.RecordBatch], hashes: Hashes, min_cosine: float
+    batches: Iterator[pa.RecordBatch], probes: int, min_cosine: float
 ) -> Iterator[pa.RecordBatch]:
     """Per tile and linked vector: the rows it links with there, and its root in their forest."""
     for batch, bounds in whole_tiles(batches):
         nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
         roots, links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
         for start, stop in pairwise(bounds.tolist()):
-            if stop - start > 1 and (pairs := _links(batch[start:stop], hashes, min_cosine)).size:
+            if stop - start > 1 and (pairs := _links(batch[start:stop], probes, min_cosine)).size:
                 roots[start:stop] = start + join_trees(np.arange(stop - start), pairs)
                 np.add.at(links, start + pairs.ravel(), copies[start + pairs[::-1].ravel()])
         linked = links > 0
@@ -193,13 +196,12 @@ def _verify(
         )
 
 
-def _links(tile: pa.RecordBatch, hashes: Hashes, min_cosine: float) -> np.ndarray:
+def _links(tile: pa.RecordBatch, probes: int, min_cosine: float) -> np.ndarray:
     """The near pairs (visitor, host) that are this tile's to count, as two rows of positions."""
     nodes, blocks = tile["node"].to_numpy(), tile["block"].to_numpy()
     matrix = _matrix(tile["vector"])
     norms = np.linalg.norm(matrix, axis=1)
-    family = hashes[padded_width(matrix.shape[1])]
-    tables, ranks = np.divmod(tile["probe"].to_numpy(), family.probes)
+    tables, ranks = np.divmod(tile["probe"].to_numpy(), probes)
     hosts = np.flatnonzero(ranks == 0)
     # Within a block, pairs are left to the tile that holds that block alone.
     sides = nodes if tile["low_block"][0] == tile["high_block"][0] else blocks
@@ -207,7 +209,8 @@ def _links(tile: pa.RecordBatch, hashes: Hashes, min_cosine: float) -> np.ndarra
     visitor, host = np.nonzero(is_near & (sides[:, None] != sides[hosts]))
     host = hosts[host]
     if len(host):
-        *earlier, own = family.buckets(matrix, tables[0] + 1).swapaxes(0, 1)
+        codes = tile["codes"].flatten().to_numpy().reshape(len(tile), -1, probes)
+        *earlier, own = codes.swapaxes(0, 1)[: tables[0] + 1]
         for table in earlier:
             met = reaches(table[visitor], table[host]) | reaches(table[host], table[visitor])
             visitor, host = visitor[~met], host[~met]
