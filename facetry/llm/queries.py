@@ -106,8 +106,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(parts, ",")
 
-    docs = _texts(spark, data_dir)
-    return find_pii(docs, fit_pii_model(docs)).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_pii(docs, fit_pii_model(spread(docs))).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
         F.sha2(listing(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
