@@ -11,7 +11,6 @@ MARKERS = OPEN, SAY, CLOSE = "[INST]", "[/INST]", "</s>"
 
 _TO_ESCAPE = re.compile("|".join(map(re.escape, ["\\", *MARKERS])))
 _ESCAPE = re.compile(r"\\(.)", re.DOTALL)
-_TURN = re.compile("(.*?)".join(map(re.escape, MARKERS)), re.DOTALL)
 
 
 def escape(text: str) -> str:
@@ -26,4 +25,5 @@ def unescape(text: str) -> str:
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
     """The role and text of each turn of a written conversation."""
-    return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+    turns = (turn.removeprefix(OPEN).partition(SAY) for turn in formatted.split(CLOSE)[:-1])
+    return [(unescape(role), unescape(text)) for role, _, text in turns]

@@ -8,10 +8,10 @@ parent, and a turn attends to itself and its ancestors' intervals, so each path
 conversation alone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from facetry.frames import named, record
-from facetry.llm.arrays import list_array, portions, ranges
+from facetry.llm.arrays import bounds_of, list_array, portions, ranges
 from facetry.llm.batches import PORTION_BYTES
 from facetry.llm.bpe import Vocabulary
 from facetry.llm.chat_template import MARKERS, escape, read_turns, unescape
@@ -31,7 +31,9 @@ from facetry.sources.scratch import materialize
 
 LEARNED_ROLE = "assistant"
 
-_ROWS_PER_BATCH = 128
+_TREES_PER_BATCH = 128
+_TOKENS_READ_AT_ONCE = 1 << 18
+_PER_TOKEN = ("token_ids", "position_ids", "loss_mask")
 _TREE = """
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     turns array<struct<
@@ -85,8 +87,8 @@ def build_chat_trees(
     )
     alone = conversations.join(sharing, "key", "left_anti").select(*columns)
     limits = {"max_tokens": max_tokens, "max_conversations": max_conversations}
-    grow = partial(_grow_trees, vocabulary=vocabulary, **limits)
-    trees = partial(_map_to_rows, make_rows=grow, fields=_TREE.format(id_type=id_type))
+    grow = partial(_write_trees, vocabulary=vocabulary, **limits)
+    trees = partial(_map_batches, convert=grow, fields=_TREE.format(id_type=id_type))
     return trees(ordered.drop("path")).union(trees(alone))
 
 
@@ -111,18 +113,12 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     id_type = trees.schema["conversations"].dataType.elementType["conv_id"].dataType.simpleString()
     read = partial(_read_trees, vocabulary=vocabulary)
-    return _map_to_rows(trees, read, _CONVERSATION.format(id_type=id_type))
+    return _map_batches(trees, read, _CONVERSATION.format(id_type=id_type))
 
 
-def _map_to_rows(source: DataFrame, make_rows, fields: str) -> DataFrame:
+def _map_batches(source: DataFrame, convert: Callable, fields: str) -> DataFrame:
     schema = StructType.fromDDL(fields)
-    arrow_schema = to_arrow_schema(schema)
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(make_rows(batches), _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
-
-    return source.mapInArrow(convert, schema)
+    return source.mapInArrow(partial(convert, schema=to_arrow_schema(schema)), schema)
 
 
 @dataclass
@@ -188,24 +184,43 @@ class _Tree:
         }
 
 
+def _sizes(lists: pa.ListArray) -> np.ndarray:
+    return np.diff(lists.offsets.to_numpy())
+
+
 def _tokenized(conversations: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[tuple]:
-    """Each conversation's id and turns."""
+    """Each conversation's id and turns. The turns are views of one array for all of them."""
     roles, texts = (conversations[name].flatten().to_pylist() for name in ("roles", "texts"))
-    role_ids, text_ids = (
+    headers, bodies = (
         vocabulary.encode(pa.array(map(escape, strings), pa.large_string()))
         for strings in (roles, texts)
     )
-    opener, sayer, closer = vocabulary.size + np.arange(len(MARKERS), dtype=np.int32)[:, None]
-    turns = []
-    for role, header, body in zip(roles, role_ids, text_ids, strict=True):
-        tokens = np.concatenate([opener, header.values, sayer, body.values, closer])
-        is_learned = np.zeros(len(tokens), bool)
-        is_learned[len(header) + 2 : -1] = role == LEARNED_ROLE
-        turns.append(_Turn(tokens, is_learned))
-    start = 0
-    for conv_id, own in zip(conversations["conv_id"], conversations["roles"], strict=True):
-        yield conv_id.as_py(), turns[start : start + len(own)]
-        start += len(own)
+    header_sizes, body_sizes = _sizes(headers), _sizes(bodies)
+    bounds = bounds_of(header_sizes + body_sizes + len(MARKERS))
+    openers, sayers, closers = bounds[:-1], bounds[:-1] + 1 + header_sizes, bounds[1:] - 1
+    tokens, is_learned = np.empty(bounds[-1], np.int32), np.zeros(bounds[-1], bool)
+    for marker, places in enumerate((openers, sayers, closers), start=vocabulary.size):
+        tokens[places] = marker
+    said = ranges(sayers + 1, body_sizes)
+    tokens[ranges(openers + 1, header_sizes)], tokens[said] = headers.flatten(), bodies.flatten()
+    is_learned[said] = np.repeat([role == LEARNED_ROLE for role in roles], body_sizes)
+
+    turns = [_Turn(tokens[a:b], is_learned[a:b]) for a, b in pairwise(bounds.tolist())]
+    own = (turns[a:b] for a, b in pairwise(bounds_of(_sizes(conversations["roles"])).tolist()))
+    return zip(conversations["conv_id"].to_pylist(), own, strict=True)
+
+
+def _write_trees(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, **settings
+) -> Iterator[pa.RecordBatch]:
+    def as_column(values: Sequence, own: pa.Field) -> pa.Array:
+        if own.name in _PER_TOKEN:
+            return list_array(np.concatenate(values), bounds_of(list(map(len, values))))
+        return pa.array(values, own.type)
+
+    for trees in batched(_grow_trees(batches, **settings), _TREES_PER_BATCH):
+        columns = [as_column([tree[own.name] for tree in trees], own) for own in schema]
+        yield pa.record_batch(columns, schema=schema)
 
 
 def _grow_trees(
@@ -227,26 +242,43 @@ def _grow_trees(
         yield tree.flatten()
 
 
-def _read_trees(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[dict]:
+def _attended(trees: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For some conversations at a time: ids, the places of their tokens in the batch, bounds."""
+    endings = trees["conversations"].flatten()
+    owners = np.repeat(np.arange(len(trees)), _sizes(trees["conversations"]))
+    first_turns = bounds_of(_sizes(trees["turns"]))[owners]
+    origins = bounds_of(_sizes(trees["token_ids"]))[owners]
+    last = trees["turns"].flatten().take(first_turns + endings.field("last_turn").to_numpy())
+    ancestors, counts = last.field("ancestors").flatten(), _sizes(last.field("ancestors"))
+    starts, ends = (
+        np.insert(ancestors.field(side).to_numpy(), counts.cumsum(), last.field(side).to_numpy())
+        + np.repeat(origins, counts + 1)
+        for side in ("start", "end")
+    )
+    span_bounds = bounds_of(counts + 1)
+    sizes = np.diff(bounds_of(ends - starts)[span_bounds])
+    for portion in portions(sizes, _TOKENS_READ_AT_ONCE):
+        spans = slice(span_bounds[portion.start], span_bounds[portion.stop])
+        places = ranges(starts[spans], ends[spans] - starts[spans])
+        yield endings.field("conv_id")[portion], places, bounds_of(sizes[portion])
+
+
+def _read_trees(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, vocabulary: Vocabulary
+) -> Iterator[pa.RecordBatch]:
     decode = vocabulary.decoder([marker.encode() for marker in MARKERS])
-    for batch in batches:
-        for tree in batch.to_struct_array():
-            tokens, positions, is_learned = (
-                tree[name].values.to_numpy(zero_copy_only=False)
-                for name in ("token_ids", "position_ids", "loss_mask")
-            )
-            for ending in tree["conversations"].as_py():
-                last = tree["turns"][ending["last_turn"]].as_py()
-                spans = [*last["ancestors"], last]
-                starts, ends = np.array([(span["start"], span["end"]) for span in spans]).T
-                seen = ranges(starts, ends - starts)
-                if not np.array_equal(positions[seen], np.arange(len(seen))):
-                    raise ValueError(f"conversation {ending['conv_id']} has broken position ids")
-                ids = tokens[np.concatenate([seen, seen[is_learned[seen]]])]
-                formatted, learned = decode(list_array(ids, [0, len(seen), len(ids)])).to_pylist()
-                yield {
-                    "conv_id": ending["conv_id"],
-                    "formatted": formatted.decode(),
-                    "turns": read_turns(formatted.decode()),
-                    "loss_text": unescape(learned.decode()),
-                }
+
+    def texts(ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        return [text.decode() for text in decode(list_array(ids, bounds)).to_pylist()]
+
+    for trees in filter(len, batches):
+        tokens, positions, is_learned = (np.asarray(trees[name].flatten()) for name in _PER_TOKEN)
+        for conv_ids, seen, bounds in _attended(trees):
+            is_broken = positions[seen] != ranges(np.zeros(len(conv_ids), int), np.diff(bounds))
+            if is_broken.any():
+                culprit = conv_ids[np.searchsorted(bounds, is_broken.argmax(), "right") - 1]
+                raise ValueError(f"conversation {culprit} has broken position ids")
+            ids, mask = tokens[seen], is_learned[seen]
+            formatted, learned = texts(ids, bounds), texts(ids[mask], bounds_of(mask)[bounds])
+            turns, loss_texts = list(map(read_turns, formatted)), list(map(unescape, learned))
+            yield pa.record_batch([conv_ids, formatted, turns, loss_texts], schema=schema)

@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from facetry.llm import queries
@@ -99,5 +101,14 @@ def test_openings_are_shared_whatever_their_numbers_and_ids(spark, vocabulary):
     assert members == {frozenset({1, 2, 3, 4, None}), frozenset({5}), frozenset({6})}
 
 
+def test_broken_position_ids_name_their_conversation(spark, vocabulary):
+    turns = frame(spark, TURNS, as_rows({n: [("user", f"question {n}")] for n in range(5)}))
+    trees = build_chat_trees(turns, vocabulary).coalesce(1)
+    is_damaged = F.array_contains("conversations.conv_id", 3)
+    positions = F.when(is_damaged, F.reverse("position_ids")).otherwise(F.col("position_ids"))
+    with pytest.raises(PythonException, match="conversation 3 has broken position ids"):
+        read_conversations(trees.withColumn("position_ids", positions), vocabulary).collect()
+
+
 def test_no_turns_give_no_trees(spark, vocabulary):
     assert queries.chat_round_trip(frame(spark, TURNS, []), vocabulary).isEmpty()
