@@ -9,6 +9,9 @@ Only Spark's built-in functions are used.
    hold it: it is aligned with the items, and an alignment counts if its slots are *consistent*,
    that is, if each of the item's values is always replaced by the same one, and different names
    stay different. Of an inconsistent alignment only the verbatim windows count.
+
+Items that differ in nothing but their values form a *family*. A passage is aligned once with a
+family, however many items it has, and finds the item that it spells by looking up its values.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +32,9 @@ MIN_WORDS = 4
 # A benchmark with up to so many windows, at two hashes each, is broadcast.
 MAX_BROADCAST_WINDOWS = 4_000_000
 
+# What a window has in common over all items of its family.
+_SHARED = ["outline", "family", "length", "width", "item_place", "shape", "entries", "roles"]
+
 _OPENERS = "|".join(word.capitalize() for word in words.SENTENCE_OPENERS)
 _NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{_OPENERS})(?!\p{{L}}))[\p{{L}}\p{{M}}]++"
 # Kana and Chinese characters are written without spaces, so each is a token.
@@ -59,7 +65,8 @@ def find_leaks(
     A document leaks an item if its matching windows cover ``min_tokens`` of the item's tokens, or
     all of a shorter one. Punctuation and spacing play no part, and a copy in upper or lower case is
     found too. ``leaks`` lists ``item_id``, ``matched_tokens`` and whether the item was
-    ``reparameterised``. A passage counts for the item it fits best, on a tie for the least id.
+    ``reparameterised``. A passage counts for the family it fits best. There it counts for the item
+    of which it is a copy, else for the one that has its rarest window; on a tie for the least id.
 
     A null or empty text leaks nothing, and an empty benchmark leaves all documents clean. Each row
     is judged by its own text, whether ids are null or repeated on either side. An empty table gives
@@ -67,7 +74,8 @@ def find_leaks(
     """
     if window < MIN_WORDS:
         raise ValueError(f"a window has at least {MIN_WORDS} tokens")
-    items = materialize(_item_windows(benchmark, window))
+    forms = materialize(_forms(benchmark))
+    items = materialize(_item_windows(forms, window))
     count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
     known = items.select(*named(known=F.col("shape"), required=F.col("required"))).distinct()
     known = F.broadcast(known) if count <= broadcast_windows else known
@@ -81,7 +89,8 @@ def find_leaks(
 
     # With both sides stored, adaptive execution can split the join on a very common passage.
     distinct = passages.select("passage", "windows").distinct()
-    matches = materialize(_best_matches(distinct, items, min_tokens))
+    copies = _whole_copies(forms, window)
+    matches = materialize(_best_matches(_alignments(distinct, items), copies, min_tokens))
     own_key, found = free_name("_row", docs.columns), free_name("_leaks", docs.columns)
     leaks = _leaks(passages.select("row", "passage").join(matches, "passage")).toDF(own_key, found)
     flags = {"leaks": or_empty(F.col(found)), "contaminated": F.isnotnull(found)}
@@ -125,31 +134,60 @@ def _windows(templates: DataFrame, widths: Column) -> DataFrame:
     return placed.withColumns({"entries": entries, "shape": F.xxhash64(entries), "values": values})
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each distinct ``form`` of an item: as written, and without capitals to go by.
+def _forms(benchmark: DataFrame) -> DataFrame:
+    """The distinct spellings of the items: as written, and without capitals to go by.
 
-    ``required`` is the hash of the slots where a window must match verbatim.
+    ``outline`` is the hash of the template as written. ``roles`` gives the slots of one value the
+    same number, and plain words 0. The forms of a ``family`` agree in both.
     """
     text = text_or_empty("text")
-    spellings = F.explode(F.array(text, F.lower(text), F.upper(text))).alias("text")
-    forms = (
-        _templates(benchmark.select("item_id", spellings))
-        .groupBy("template", "slots")
+    written = _templates(benchmark.select("item_id", *named(text=text, given=text)))
+    spellings = F.explode(F.array("given", F.lower("given"), F.upper("given")))
+    roles = F.transform("slots", lambda slot: F.coalesce(F.array_position("slots", slot), F.lit(0)))
+    spelt = written.select("item_id", *named(outline=F.xxhash64("template"), text=spellings))
+    return (
+        _templates(spelt)
+        .groupBy("outline", "template", "slots")
         .agg(*named(item_id=F.min("item_id"), length=F.max(F.size("template"))))
         .where(F.col("length") >= MIN_WORDS)
-        .withColumn("form", F.xxhash64("template", "slots"))
+        .withColumn("roles", roles)
+        .withColumn("family", F.xxhash64("outline", "roles"))
     )
-    plain_words = F.col("width") - F.size(F.array_compact("values"))
-    return _windows(forms, F.array(F.least("length", F.lit(window)))).select(
-        *["item_id", "form", "length", "width", "shape", "entries"],
-        *named(
-            item_place=F.col("place"),
-            item_values=F.col("values"),
-            required=F.when(plain_words < MIN_WORDS, F.xxhash64("values")),
-        ),
+
+
+def _item_windows(forms: DataFrame, window: int) -> DataFrame:
+    """The distinct windows of each family, with the number of ``holders`` and their least id.
+
+    ``required`` is the hash of the slots where a window must match verbatim.
+    """
+    plain_words = F.col("width") - F.size(F.array_compact("item_values"))
+    return (
+        _windows(forms, F.array(F.least("length", F.lit(window))))
+        .withColumns({"item_place": F.col("place"), "roles": F.slice("roles", "place", "width")})
+        .groupBy(*_SHARED, F.col("values").alias("item_values"))
+        .agg(*named(holders=F.count("*"), item_id=F.min("item_id")))
+        .withColumn("required", F.when(plain_words < MIN_WORDS, F.xxhash64("item_values")))
     )
 
 
+def _whole_copies(forms: DataFrame, window: int) -> DataFrame:
+    """For each form, the ``passage`` that a copy of it makes, and the form as its ``original``."""
+    width = F.least("length", F.lit(window))
+
+    def hit(place: Column) -> Column:
+        entries, values = (F.slice(name, place, width) for name in ("template", "slots"))
+        return F.struct(F.xxhash64(entries), values)
+
+    hits = F.transform(F.sequence(F.lit(1), F.col("length") - width + 1), hit)
+    original = _source(F.lit(0), F.col("item_id"))
+    return forms.select("family", *named(passage=F.xxhash64(hits), original=original))
+
+
+def _source(rivals: Column, item_id: Column) -> Column:
+    """An item that a passage may come from. The least of several is the likeliest."""
+    return record(rivals=rivals.cast("bigint"), item_id=item_id)
+
+
 def _has_required_slots() -> Column:
     return F.isnull("required") | (F.col("required") == F.xxhash64("values"))
 
@@ -164,40 +202,67 @@ def _passages(hits: DataFrame) -> DataFrame:
     return runs.select("row", "windows", F.xxhash64("windows").alias("passage"))
 
 
-def _best_matches(passages: DataFrame, items: DataFrame, min_tokens: int) -> DataFrame:
-    """Of each item's longest alignment with a passage, the ``match`` that is nearest to a leak."""
-    windows = passages.select("passage", F.posexplode("windows").alias("place", "window"))
-    paired = windows.select("passage", "place", "window.*").join(items, "shape")
-    is_verbatim = F.col("values") == F.col("item_values")
-    swaps = F.filter(
-        F.arrays_zip("entries", "item_values", "values"), lambda swap: swap["values"].isNotNull()
+def _alignments(passages: DataFrame, items: DataFrame) -> DataFrame:
+    """Per passage, family and offset: the tokens that are ``aligned`` and those ``verbatim``."""
+    families = items.groupBy(*_SHARED).agg(
+        *named(
+            first=F.min(F.struct("item_id", "item_values")),
+            members=F.sum("holders"),
+            is_free=F.isnull(F.max("required")),
+        )
+    )
+    spelling = ["family", "item_place", "shape"]
+    spelt = items.select(
+        F.xxhash64(*spelling, "item_values").alias("spelling"),
+        _source(F.col("holders"), F.col("item_id")).alias("holder"),
+    )
+    paired = (
+        passages.select("passage", F.posexplode("windows").alias("place", "window"))
+        .select("passage", "place", "window.*")
+        .join(families, "shape")
+        .select("*", "first.*", F.xxhash64(*spelling, "values").alias("spelling"))
+        .join(spelt, "spelling", "left")
     )
+    is_verbatim = F.isnotnull("holder")
+    slots = F.arrays_zip("entries", "roles", "item_values", "values")
+    swaps = F.filter(slots, lambda swap: swap["values"].isNotNull())
     tokens = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
-    alignments = (
-        paired.where(_has_required_slots())
-        .groupBy("passage", "item_id", "form", "length", F.col("item_place") - F.col("place"))
+    return (
+        paired.where(F.col("is_free") | is_verbatim)
+        .groupBy("passage", "outline", "family", "length", F.col("item_place") - F.col("place"))
         .agg(
             *named(
-                swaps=_union(swaps),
+                swaps=_union(F.transform(swaps, lambda swap: swap.dropFields("item_values"))),
+                changed=F.bool_or(~is_verbatim & F.exists(swaps, _is_change)),
                 aligned=_union(tokens),
                 verbatim=_union(F.when(is_verbatim, tokens)),
+                source=F.min(F.coalesce("holder", _source(F.col("members"), F.col("item_id")))),
             )
         )
         .withColumn("consistent", _is_consistent(F.col("swaps")))
     )
+
+
+def _best_matches(alignments: DataFrame, copies: DataFrame, min_tokens: int) -> DataFrame:
+    """Of each outline's longest alignment with a passage, the ``match`` nearest to a leak."""
     covered = F.when(F.col("consistent"), F.col("aligned")).otherwise(F.col("verbatim"))
     needed = F.least("length", F.lit(min_tokens))
     match = record(
         shortfall=needed - F.size(covered),
-        reparameterised=F.col("consistent") & F.exists("swaps", _is_change),
-        item_id=F.col("item_id"),
-        form=F.col("form"),
+        reparameterised=F.col("consistent") & F.col("changed"),
+        source=F.coalesce("original", "source"),
+        family=F.col("family"),
         needed=needed,
         covered=covered,
     )
     longest = F.min(record(order=-F.size("aligned"), match=match))["match"]
-    per_item = alignments.groupBy("passage", "item_id").agg(longest.alias("match"))
-    return per_item.groupBy("passage").agg(F.min("match").alias("match"))
+    return (
+        alignments.join(copies, ["passage", "family"], "left")
+        .groupBy("passage", "outline")
+        .agg(longest.alias("match"))
+        .groupBy("passage")
+        .agg(F.min("match").alias("match"))
+    )
 
 
 def _union(lists: Column) -> Column:
@@ -212,17 +277,23 @@ def _is_change(swap: Column) -> Column:
 
 
 def _is_consistent(swaps: Column) -> Column:
-    originals = F.transform(swaps, lambda swap: F.struct(swap["entries"], swap["item_values"]))
+    originals = F.transform(swaps, lambda swap: F.struct(swap["entries"], swap["roles"]))
     new_names = F.filter(swaps, lambda swap: swap["entries"] == NAME)["values"]
     is_function = F.size(F.array_distinct(originals)) == F.size(swaps)
     return is_function & (F.size(F.array_distinct(new_names)) == F.size(new_names))
 
 
 def _leaks(matches: DataFrame) -> DataFrame:
-    """Per document with any: the items of which its passages together cover enough."""
+    """Per document with any: the items of which its passages together cover enough.
+
+    A passage that is too short by itself goes to the document's likeliest item of that family.
+    """
+    likeliest = F.min("source").over(Window.partitionBy("row", "family"))
+    source = F.when(F.col("shortfall") > 0, likeliest).otherwise(F.col("source"))
     per_form = (
         matches.select("row", "match.*")
-        .groupBy("row", "item_id", "form", "needed")
+        .withColumn("item_id", source["item_id"])
+        .groupBy("row", "item_id", "family", "needed")
         .agg(*named(tokens=F.size(_union(F.col("covered"))), changed=F.bool_or("reparameterised")))
     )
     per_item = (

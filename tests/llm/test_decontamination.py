@@ -2,7 +2,7 @@
 
 import pytest
 
-from facetry.llm import queries
+from facetry.llm import decontamination, queries
 from facetry.llm.decontamination import MAX_BROADCAST_WINDOWS, find_leaks
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import bag, duck, frame
@@ -59,6 +59,33 @@ def test_the_pieces_of_an_edited_copy_add_up(spark):
     assert row.leaks == [(5, 27, False)]
 
 
+def test_a_passage_meets_a_large_family_once_and_still_names_its_item(spark, monkeypatch):
+    def question(number, unit):
+        name = "Q" + "".join("aeiouybcdf"[int(digit)] for digit in str(number % 30))
+        return WALK.format(name, number // 30, unit, 100 + number % 30, name)
+
+    alignments, align = [], decontamination._alignments
+
+    def recorded(*inputs):
+        alignments.append(align(*inputs))
+        return alignments[-1]
+
+    monkeypatch.setattr(decontamination, "_alignments", recorded)
+    copies = [(number, question(number, "miles")) for number in range(900)]
+    variants = [(-1 - number, question(number, "km")) for number in range(900)]
+    both = (900, f"{copies[77][1]} and {copies[555][1]}")
+    docs = documents(spark, [*copies, *variants, both])
+    found = {
+        row.doc_id: [(leak.item_id, leak.reparameterised) for leak in row.leaks]
+        for row in find_leaks(docs, frame(spark, ITEMS, copies)).collect()
+    }
+    assert all(found[number] == [(number, False)] for number, _ in copies)
+    assert all([changed for _, changed in found[number]] == [True] for number, _ in variants)
+    assert found[900] == [(77, False), (555, False)]
+    # One alignment with the questions as written, and one with them in lower case.
+    assert alignments[0].count() <= 2 * (len(copies) + len(variants))
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     result = find_leaks(documents(spark, [(1, ORIGINAL)]), frame(spark, ITEMS, []))
     assert bag(result.select("contaminated", "leaks")) == bag([(False, [])])
