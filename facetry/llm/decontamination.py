@@ -65,8 +65,9 @@ def find_leaks(
     A document leaks an item if its matching windows cover ``min_tokens`` of the item's tokens, or
     all of a shorter one. Punctuation and spacing play no part, and a copy in upper or lower case is
     found too. ``leaks`` lists ``item_id``, ``matched_tokens`` and whether the item was
-    ``reparameterised``. A passage counts for the family it fits best. There it counts for the item
-    of which it is a copy, else for the one that has its rarest window; on a tie for the least id.
+    ``reparameterised``. A passage counts for every family that it fits. There it counts for the
+    item of which it is a copy, else for the one that has its rarest window; on a tie for the least
+    id. No more tokens match than the document spends on them, even if the item repeats itself.
 
     A null or empty text leaks nothing, and an empty benchmark leaves all documents clean. Each row
     is judged by its own text, whether ids are null or repeated on either side. An empty table gives
@@ -90,9 +91,9 @@ def find_leaks(
     # With both sides stored, adaptive execution can split the join on a very common passage.
     distinct = passages.select("passage", "windows").distinct()
     copies = _whole_copies(forms, window)
-    matches = materialize(_best_matches(_alignments(distinct, items), copies, min_tokens))
+    matches = materialize(_matches(_alignments(distinct, items), copies, min_tokens))
     own_key, found = free_name("_row", docs.columns), free_name("_leaks", docs.columns)
-    leaks = _leaks(passages.select("row", "passage").join(matches, "passage")).toDF(own_key, found)
+    leaks = _leaks(passages.drop("windows").join(matches, "passage")).toDF(own_key, found)
     flags = {"leaks": or_empty(F.col(found)), "contaminated": F.isnotnull(found)}
     joined = docs.withColumn(own_key, key).join(materialize(leaks), own_key, "left")
     return joined.select(*map(column, docs.columns), found).withColumns(flags).drop(found)
@@ -137,14 +138,15 @@ def _windows(templates: DataFrame, widths: Column) -> DataFrame:
 def _forms(benchmark: DataFrame) -> DataFrame:
     """The distinct spellings of the items: as written, and without capitals to go by.
 
-    ``outline`` is the hash of the template as written. ``roles`` gives the slots of one value the
-    same number, and plain words 0. The forms of a ``family`` agree in both.
+    ``roles`` gives the slots of one value the same number, and plain words 0. ``outline`` is the
+    hash of the template and the roles as written. The forms of a ``family`` agree in both.
     """
     text = text_or_empty("text")
     written = _templates(benchmark.select("item_id", *named(text=text, given=text)))
     spellings = F.explode(F.array("given", F.lower("given"), F.upper("given")))
     roles = F.transform("slots", lambda slot: F.coalesce(F.array_position("slots", slot), F.lit(0)))
-    spelt = written.select("item_id", *named(outline=F.xxhash64("template"), text=spellings))
+    outlined = written.withColumn("outline", F.xxhash64("template", roles))
+    spelt = outlined.select("item_id", "outline", spellings.alias("text"))
     return (
         _templates(spelt)
         .groupBy("outline", "template", "slots")
@@ -171,7 +173,7 @@ def _item_windows(forms: DataFrame, window: int) -> DataFrame:
 
 
 def _whole_copies(forms: DataFrame, window: int) -> DataFrame:
-    """For each form, the ``passage`` that a copy of it makes, and the form as its ``original``."""
+    """For each form, the ``wording`` that a copy of it has, and the form as its ``original``."""
     width = F.least("length", F.lit(window))
 
     def hit(place: Column) -> Column:
@@ -180,7 +182,7 @@ def _whole_copies(forms: DataFrame, window: int) -> DataFrame:
 
     hits = F.transform(F.sequence(F.lit(1), F.col("length") - width + 1), hit)
     original = _source(F.lit(0), F.col("item_id"))
-    return forms.select("family", *named(passage=F.xxhash64(hits), original=original))
+    return forms.select("family", *named(wording=F.xxhash64(hits), original=original))
 
 
 def _source(rivals: Column, item_id: Column) -> Column:
@@ -193,17 +195,27 @@ def _has_required_slots() -> Column:
 
 
 def _passages(hits: DataFrame) -> DataFrame:
-    """Each document's runs of adjacent hits: their ``windows`` in order, and a hash of those."""
+    """Each document's runs of adjacent hits: ``start``, ``windows``, and a hash of those."""
     order = Window.partitionBy("row", "width").orderBy("place")
     numbered = hits.distinct().withColumn("run", F.col("place") - F.row_number().over(order))
+    runs = numbered.groupBy("row", "width", "run").agg(
+        *named(start=F.min("place"), windows=_hits_in_order())
+    )
+    return runs.select("row", "start", "windows", F.xxhash64("windows").alias("passage"))
+
+
+def _hits_in_order() -> Column:
+    """The aggregate of the ``shape`` and ``values`` of a run's windows, by their places."""
     in_order = F.sort_array(F.collect_list(F.struct("place", "shape", "values")))
-    windows = F.transform(in_order, lambda hit: hit.dropFields("place"))
-    runs = numbered.groupBy("row", "width", "run").agg(windows.alias("windows"))
-    return runs.select("row", "windows", F.xxhash64("windows").alias("passage"))
+    return F.transform(in_order, lambda hit: hit.dropFields("place"))
 
 
 def _alignments(passages: DataFrame, items: DataFrame) -> DataFrame:
-    """Per passage, family and offset: the tokens that are ``aligned`` and those ``verbatim``."""
+    """Each run of windows that a passage shares with a family, from ``start`` to ``end``.
+
+    ``aligned`` and ``verbatim`` list the item's tokens, which lie ``offset`` after the passage's.
+    ``wording`` is the hash of the run. None of this depends on what other families match nearby.
+    """
     families = items.groupBy(*_SHARED).agg(
         *named(
             first=F.min(F.struct("item_id", "item_values")),
@@ -227,11 +239,18 @@ def _alignments(passages: DataFrame, items: DataFrame) -> DataFrame:
     slots = F.arrays_zip("entries", "roles", "item_values", "values")
     swaps = F.filter(slots, lambda swap: swap["values"].isNotNull())
     tokens = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
+    diagonal = ["passage", "family", "offset"]
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("place"))
     return (
         paired.where(F.col("is_free") | is_verbatim)
-        .groupBy("passage", "outline", "family", "length", F.col("item_place") - F.col("place"))
+        .withColumn("offset", F.col("item_place") - F.col("place"))
+        .withColumn("run", run)
+        .groupBy(*diagonal, "run", "outline", "length")
         .agg(
             *named(
+                start=F.min("place"),
+                end=F.max("place"),
+                wording=F.xxhash64(_hits_in_order()),
                 swaps=_union(F.transform(swaps, lambda swap: swap.dropFields("item_values"))),
                 changed=F.bool_or(~is_verbatim & F.exists(swaps, _is_change)),
                 aligned=_union(tokens),
@@ -243,25 +262,44 @@ def _alignments(passages: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _best_matches(alignments: DataFrame, copies: DataFrame, min_tokens: int) -> DataFrame:
-    """Of each outline's longest alignment with a passage, the ``match`` nearest to a leak."""
-    covered = F.when(F.col("consistent"), F.col("aligned")).otherwise(F.col("verbatim"))
-    needed = F.least("length", F.lit(min_tokens))
-    match = record(
-        shortfall=needed - F.size(covered),
-        reparameterised=F.col("consistent") & F.col("changed"),
-        source=F.coalesce("original", "source"),
-        family=F.col("family"),
-        needed=needed,
-        covered=covered,
+def _matches(alignments: DataFrame, copies: DataFrame, min_tokens: int) -> DataFrame:
+    """For every alignment, the item's tokens that are ``covered`` and the passage's ``spent``.
+
+    One that lies within another of its outline reads the same words in another spelling or at
+    another place of the item. It adds its tokens, but leaves ``source`` and ``reparameterised`` to
+    the outer one, and is inconsistent if that is.
+    """
+    outer_first = (
+        Window.partitionBy("passage", "outline")
+        .orderBy(
+            "start", F.desc("end"), F.desc("consistent"), "changed", "source", "family", "offset"
+        )
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    longest = F.min(record(order=-F.size("aligned"), match=match))["match"]
-    return (
-        alignments.join(copies, ["passage", "family"], "left")
-        .groupBy("passage", "outline")
-        .agg(longest.alias("match"))
-        .groupBy("passage")
-        .agg(F.min("match").alias("match"))
+
+    def lies_within(others: Column) -> Column:
+        reach = F.max(F.when(others, F.col("end"))).over(outer_first)
+        return F.coalesce(reach >= F.col("end"), F.lit(False))
+
+    consistent, is_outer, holds = F.col("consistent"), F.col("is_outer"), F.col("holds")
+    judged = (
+        alignments.join(copies, ["wording", "family"], "left")
+        .withColumn("source", F.coalesce("original", "source"))
+        .withColumn("is_outer", ~lies_within(F.lit(True)))
+        .withColumn("holds", consistent & ~lies_within(~consistent))
+    )
+    covered = F.when(holds, F.col("aligned")).otherwise(F.col("verbatim"))
+    return judged.select(
+        "passage",
+        "outline",
+        "family",
+        *named(
+            source=F.when(is_outer, F.col("source")),
+            reparameterised=is_outer & holds & F.col("changed"),
+            needed=F.least("length", F.lit(min_tokens)),
+            covered=covered,
+            spent=F.transform(covered, lambda token: token - F.col("offset")),
+        ),
     )
 
 
@@ -286,15 +324,19 @@ def _is_consistent(swaps: Column) -> Column:
 def _leaks(matches: DataFrame) -> DataFrame:
     """Per document with any: the items of which its passages together cover enough.
 
-    A passage that is too short by itself goes to the document's likeliest item of that family.
+    A match that is too short by itself, or has no source, goes to the document's likeliest item of
+    that outline. So all pieces of a family add up before any is found too short.
     """
-    likeliest = F.min("source").over(Window.partitionBy("row", "family"))
-    source = F.when(F.col("shortfall") > 0, likeliest).otherwise(F.col("source"))
+    likeliest = F.min("source").over(Window.partitionBy("row", "outline"))
+    own = F.when(F.size("covered") >= F.col("needed"), F.col("source"))
+    changed = F.bool_or("reparameterised").over(Window.partitionBy("row", "outline", "item_id"))
+    spent = F.transform("spent", lambda token: token + F.col("start"))
+    tokens = F.least(F.size(_union(F.col("covered"))), F.size(_union(spent)))
     per_form = (
-        matches.select("row", "match.*")
-        .withColumn("item_id", source["item_id"])
-        .groupBy("row", "item_id", "family", "needed")
-        .agg(*named(tokens=F.size(_union(F.col("covered"))), changed=F.bool_or("reparameterised")))
+        matches.withColumn("item_id", F.coalesce(own, likeliest)["item_id"])
+        .withColumn("changed", changed)
+        .groupBy("row", "outline", "item_id", "family", "needed", "changed")
+        .agg(tokens.alias("tokens"))
     )
     per_item = (
         per_form.where("tokens >= needed")

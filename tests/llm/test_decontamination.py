@@ -39,6 +39,15 @@ EXPECTED = {
 }
 
 
+def phrase(letter, count=10):
+    return " ".join(f"w{letter}{second}" for second in "abcdefghijklmnopqrst"[:count])
+
+
+def leaks_of(spark, items, texts):
+    result = find_leaks(documents(spark, list(enumerate(texts))), frame(spark, ITEMS, items))
+    return {row.text: [tuple(leak) for leak in row.leaks] for row in result.collect()}
+
+
 @pytest.mark.parametrize("broadcast_windows", [MAX_BROADCAST_WINDOWS, 0])
 def test_copies_and_consistent_variants_are_leaks(spark, as_if_large, broadcast_windows):
     rows = [(1, text) for text in EXPECTED] + [(None, ORIGINAL.upper())] * 2
@@ -86,6 +95,40 @@ def test_a_passage_meets_a_large_family_once_and_still_names_its_item(spark, mon
     assert alignments[0].count() <= 2 * (len(copies) + len(variants))
 
 
+def test_shared_text_counts_for_every_item_that_has_it(spark):
+    a, b, c, d, e, f, g, h, i, j = map(phrase, "abcdefghij")
+    items = [
+        (1, f"{a} {b}"),
+        (2, f"{a} link {c}"),
+        (3, f"{d} link 5 {e} 5"),
+        (4, f"{d} link 5 {e} 7"),
+        (5, f"{f} link {g}"),
+        (6, f"{f} {g}"),
+        (7, f"{h} link {h}"),
+        (8, f"Zelda {i} link {j} Zelda"),
+    ]
+    expected = {
+        f"{a} changed {c}": [(2, 20, False)],
+        a: [],
+        f"{a} changed {a}": [],
+        f"{d} changed 5 {e} 7": [(3, 21, False), (4, 22, False)],
+        f"{f} {g}": [(5, 20, False), (6, 20, False)],
+        h: [],
+        f"{h} changed {h}": [(7, 20, False)],
+        f"zelda {i} changed {j} Zelda": [(8, 21, False)],
+    }
+    assert leaks_of(spark, items, expected) == expected
+
+
+def test_an_item_within_another_is_named_too(spark):
+    values = [(5, 7), (5, 9), (6, 7), (6, 9)]
+    family = [(place, f"{x} {phrase('a', 14)} {y}") for place, (x, y) in enumerate(values)]
+    inner = family[3][1]
+    outer = f"{phrase('b')} {inner} {phrase('c')}"
+    expected = {outer: [(3, 16, False), (9, 36, False)], inner: [(3, 16, False), (9, 16, False)]}
+    assert leaks_of(spark, [*family, (9, outer)], expected) == expected
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     result = find_leaks(documents(spark, [(1, ORIGINAL)]), frame(spark, ITEMS, []))
     assert bag(result.select("contaminated", "leaks")) == bag([(False, [])])
