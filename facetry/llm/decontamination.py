@@ -8,7 +8,8 @@ Only Spark's built-in functions are used.
 3. Adjacent hits form passages. Each distinct passage is examined once, however many documents
    hold it: it is aligned with the items, and an alignment counts if its slots are *consistent*,
    that is, if each of the item's values is always replaced by the same one, and different names
-   stay different. Of an inconsistent alignment only the verbatim windows count.
+   stay different. Of an inconsistent alignment only the verbatim windows count. Windows that are
+   mostly slots count with other values where the alignment as a whole has enough plain words.
 
 Items that differ in nothing but their values form a *family*. A passage is aligned once with a
 family, however many items it has, and finds the item that it spells by looking up its values.
@@ -26,7 +27,7 @@ from facetry.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
-# A window with fewer plain words than this only matches verbatim, and a shorter item not at all.
+# An alignment with fewer plain words than this only counts verbatim, and a shorter item not at all.
 MIN_WORDS = 4
 
 # A benchmark with up to so many windows, at two hashes each, is broadcast.
@@ -160,18 +161,22 @@ def _forms(benchmark: DataFrame) -> DataFrame:
 def _item_windows(forms: DataFrame, window: int) -> DataFrame:
     """The distinct windows of each family, with the number of ``holders`` and their least id.
 
-    ``required`` is the hash of the slots where a window must match verbatim.
+    ``required`` is the hash of the slots where the whole item has too few plain words to vary.
     """
-    plain_words = F.col("width") - F.size(F.array_compact("item_values"))
+    is_fixed = _plain_words("slots") < MIN_WORDS
     return (
-        _windows(forms, F.array(F.least("length", F.lit(window))))
+        _windows(forms.withColumn("is_fixed", is_fixed), F.array(F.least("length", F.lit(window))))
         .withColumns({"item_place": F.col("place"), "roles": F.slice("roles", "place", "width")})
-        .groupBy(*_SHARED, F.col("values").alias("item_values"))
+        .groupBy(*_SHARED, "is_fixed", F.col("values").alias("item_values"))
         .agg(*named(holders=F.count("*"), item_id=F.min("item_id")))
-        .withColumn("required", F.when(plain_words < MIN_WORDS, F.xxhash64("item_values")))
+        .withColumn("required", F.when(F.col("is_fixed"), F.xxhash64("item_values")))
     )
 
 
+def _plain_words(slots: str) -> Column:
+    return F.size(slots) - F.size(F.array_compact(slots))
+
+
 def _whole_copies(forms: DataFrame, window: int) -> DataFrame:
     """For each form, the ``wording`` that a copy of it has, and the form as its ``original``."""
     width = F.least("length", F.lit(window))
@@ -215,13 +220,13 @@ def _alignments(passages: DataFrame, items: DataFrame) -> DataFrame:
 
     ``aligned`` and ``verbatim`` list the item's tokens, which lie ``offset`` after the passage's.
     ``wording`` is the hash of the run. None of this depends on what other families match nearby.
+
+    A window is *firm* if it is verbatim or has enough plain words by itself. Runs of firm windows
+    always stand. A *loose* run takes in the other windows too, and stands if it is consistent and
+    has enough plain words as a whole.
     """
     families = items.groupBy(*_SHARED).agg(
-        *named(
-            first=F.min(F.struct("item_id", "item_values")),
-            members=F.sum("holders"),
-            is_free=F.isnull(F.max("required")),
-        )
+        *named(first=F.min(F.struct("item_id", "item_values")), members=F.sum("holders"))
     )
     spelling = ["family", "item_place", "shape"]
     spelt = items.select(
@@ -239,10 +244,14 @@ def _alignments(passages: DataFrame, items: DataFrame) -> DataFrame:
     slots = F.arrays_zip("entries", "roles", "item_values", "values")
     swaps = F.filter(slots, lambda swap: swap["values"].isNotNull())
     tokens = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
-    diagonal = ["passage", "family", "offset"]
+    plain = F.filter(tokens, lambda _, index: F.isnull(F.get("values", index)))
+    is_firm = is_verbatim | (_plain_words("values") >= MIN_WORDS)
+    is_sound = F.col("consistent") & (F.col("plain_words") >= MIN_WORDS)
+    diagonal = ["passage", "family", "offset", "is_loose"]
     run = F.col("place") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("place"))
     return (
-        paired.where(F.col("is_free") | is_verbatim)
+        paired.withColumn("is_loose", F.explode(F.lit([False, True])))
+        .where(F.col("is_loose") | is_firm)
         .withColumn("offset", F.col("item_place") - F.col("place"))
         .withColumn("run", run)
         .groupBy(*diagonal, "run", "outline", "length")
@@ -253,12 +262,15 @@ def _alignments(passages: DataFrame, items: DataFrame) -> DataFrame:
                 wording=F.xxhash64(_hits_in_order()),
                 swaps=_union(F.transform(swaps, lambda swap: swap.dropFields("item_values"))),
                 changed=F.bool_or(~is_verbatim & F.exists(swaps, _is_change)),
+                all_firm=F.bool_and(is_firm),
+                plain_words=F.size(_union(plain)),
                 aligned=_union(tokens),
                 verbatim=_union(F.when(is_verbatim, tokens)),
                 source=F.min(F.coalesce("holder", _source(F.col("members"), F.col("item_id")))),
             )
         )
         .withColumn("consistent", _is_consistent(F.col("swaps")))
+        .where(~F.col("is_loose") | (is_sound & ~F.col("all_firm")))
     )
 
 

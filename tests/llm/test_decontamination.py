@@ -129,6 +129,27 @@ def test_an_item_within_another_is_named_too(spark):
     assert leaks_of(spark, [*family, (9, outer)], expected) == expected
 
 
+def test_windows_full_of_slots_count_in_an_alignment_with_enough_words(spark):
+    money = "{} has ${}, {} has ${} and {} has ${}. How much money do they have?"
+    shares = "{} got {}%, {} got {}%, {} got {}% of all the {} votes that were cast in {} towns"
+    items = [
+        (1, money.format("Tom", 5, "Mary", 7, "John", 9)),
+        (2, "1 2 3 4 5 6 7 8 9 10 11 12 13 14 which of these is prime"),
+        (3, shares.format("Tom", 5, "Mary", 7, "John", 9, 100, 4)),
+    ]
+    numbers = "9 8 7 6 5 4 3 2 1 0 19 18 17 16"
+    expected = {
+        items[0][1]: [(1, 19, False)],
+        money.format("Ann", 6, "Bob", 8, "Sam", 2): [(1, 19, True)],
+        money.format("Ann", 6, "Ann", 8, "Sam", 2): [],
+        numbers: [],
+        f"{numbers} which of these": [],
+        f"{numbers} which of these is prime": [(2, 19, True)],
+        shares.format("Ann", 1, "Ann", 2, "Sam", 3, 200, 6): [(3, 16, True)],
+    }
+    assert leaks_of(spark, items, expected) == expected
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     result = find_leaks(documents(spark, [(1, ORIGINAL)]), frame(spark, ITEMS, []))
     assert bag(result.select("contaminated", "leaks")) == bag([(False, [])])
