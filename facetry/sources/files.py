@@ -2,11 +2,14 @@
 
 import posixpath
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
+COPY_BUFFER_BYTES = 1024 * 1024
+
 
 def join(base: str, path: str) -> str:
     """``path`` below ``base``, unless it is absolute or a URI already."""
@@ -57,6 +60,12 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def list_parts(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files of a write with one file per task, in the order of the tasks."""
+    names = list_names(spark, folder, prefix="part-")
+    return sorted(names, key=lambda name: int(name.split("-")[1]))
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a name that is not taken yet."""
     system, origin = _locate(spark, source)
@@ -96,6 +105,38 @@ class OwnFolder:
         self.path = posixpath.join(parent, self.name)
         make_folder(spark, self.path)
 
+    def concatenate(self, subfolder: str, names: Sequence[str], target: str) -> None:
+        """Join files of a subfolder, in the order given, into a new file that appears at once.
+
+        The files may be used up. A file system that can, such as HDFS, only relinks their blocks.
+        On any other their bytes are streamed through a small buffer.
+        """
+        folder = f"{self.path}/{subfolder}"
+        if len(names) == 1:
+            rename(self._spark, f"{folder}/{names[0]}", target)
+            return
+        context = self._spark.sparkContext
+        draft = f"{folder}/_joined-{unique_suffix()}"
+        system, location = _locate(self._spark, draft)
+        parts = [_locate(self._spark, f"{folder}/{name}")[1] for name in names]
+        # HDFS refuses to relink empty or encrypted files.
+        parts = [part for part in parts if system.getFileStatus(part).getLen()]
+        can_relink = system.hasPathCapability(location, "fs.capability.paths.concat")
+        if parts and can_relink and not system.getFileStatus(parts[0]).isEncrypted():
+            path_class = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+            sources = context._gateway.new_array(path_class, len(parts))
+            for index, part in enumerate(parts):
+                sources[index] = part
+            system.create(location, False).close()
+            system.concat(location, sources)
+        else:
+            copy = getattr(context._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+            with closing(system.create(location, False)) as joined:
+                for part in parts:
+                    with closing(system.open(part)) as stream:
+                        copy(stream, joined, COPY_BUFFER_BYTES)
+        rename(self._spark, draft, target)
+
     def remove(self) -> None:
         """Delete the folder with all that was written into it."""
         system, location = _locate(self._spark, self.path)
