@@ -123,22 +123,23 @@ def _outlines(catalog: Catalog, values: DataFrame) -> DataFrame:
 def write_documents(fragments: DataFrame, folder: str, kind: str) -> DataFrame:
     """Write each document to ``<kind>-<name>.json``, and give a plan that reads them back.
 
-    One task streams a document's fragments into its file, which is then only given its final name.
+    Many tasks each sort and write a range of the fragments. A document's parts are then joined.
     """
     spark = fragments.sparkSession
     staging = files.OwnFolder(spark, folder, "_staging")
     written = files.join(staging.path, kind)
     # Hexadecimal names need no escaping, and the letter keeps an empty one from becoming null.
     keyed = fragments.withColumn("name", F.concat(F.lit("x"), F.hex("name")))
-    in_order = keyed.repartition("name").sortWithinPartitions("name", "place").drop("place")
+    ranges = keyed.repartitionByRange("name", "place")
+    in_order = ranges.sortWithinPartitions("name", "place").drop("place")
     in_order.write.partitionBy("name").option("maxRecordsPerFile", 0).text(written, "none")
 
     paths = []
     for partition in files.list_names(spark, written, prefix="name=x"):
         name = bytes.fromhex(partition.removeprefix("name=x")).decode()
         paths.append(files.join(folder, f"{kind}-{quote(name, safe='')}.json"))
-        (part,) = files.list_names(spark, files.join(written, partition), prefix="part-")
-        files.rename(spark, files.join(written, f"{partition}/{part}"), paths[-1])
+        parts = files.list_parts(spark, files.join(written, partition))
+        staging.concatenate(f"{kind}/{partition}", parts, paths[-1])
     staging.remove()
     if not paths:
         return literal_frame(spark, [], "document string")

@@ -26,6 +26,7 @@ from facetry.release.documents import write_documents
 from facetry.release.gate import run_gate
 from facetry.release.store import ReleaseStore
 from facetry.release.tables import find_datasets
+from facetry.sources.files import OwnFolder
 from facetry.sources.scratch import scratch_path
 from facetry.sources.tables import read_source
 from tests.example import CONFIG, DATA, EXAMPLES, edited
@@ -285,6 +286,23 @@ def test_any_id_makes_a_safe_file_name(spark, tmp_path):
     assert names == {"view-..%2Fa%20%C3%A9%2A.json", "view-.json"}
 
 
+def test_many_tasks_write_one_long_document_in_order(spark, as_if_large, tmp_path, monkeypatch):
+    part_lengths, remove = [], OwnFolder.remove
+
+    def measured(folder):
+        parts = Path(folder.path).rglob("part-*")
+        part_lengths.extend(len(part.read_text().split()) for part in parts)
+        remove(folder)
+
+    monkeypatch.setattr(OwnFolder, "remove", measured)
+    places = spark.range(5000).selectExpr("id * 37 % 5000 AS place")
+    fragments = places.selectExpr("'long' AS name", "place", "string(place) AS text")
+    [row] = write_documents(fragments, str(tmp_path), "view").collect()
+    assert max(part_lengths) < 2500
+    assert row.document == "".join(f"{place}\n" for place in range(5000))
+    assert [path.name for path in tmp_path.glob("[!.]*")] == ["view-long.json"]
+
+
 def test_view_documents_hold_the_whole_catalog_in_order(spark, as_if_large, awkward_dir):
     tables = duck(awkward_dir)
 
