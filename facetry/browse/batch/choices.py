@@ -2,25 +2,25 @@
 
 "One of these drugs, in these years" falls into disjoint *combinations*, each with one *part* per
 restricted filter: a picked value, or one of the few aligned blocks that tile a range. A
-combination's key is its parts in a row.
+combination's key holds the code of each part, and 0 for the other filters.
 
 The rows are rolled up a filter or two at a time. In each step a row goes on once without that
 filter and once under each part that it lies in, but only where some wanted key begins that way.
 Rows that then agree are merged. So each step starts from the roll-up before it, and none multiplies
-the rows by the number of requests or of the sets of filters that they use.
+the rows by the number of requests or of the sets of filters that they use. The wanted beginnings
+reach the rows as a sieve of bounded size, so rows are merged before they are shuffled.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
-from itertools import batched
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from facetry.browse.batch.keys import KeyLayout, PickCodes
 from facetry.browse.batch.range_blocks import RangeBlocks
 from facetry.browse.batch.slots import Slot
-from facetry.frames import fan_out
-from facetry.operators.sizing import is_small
+from facetry.operators import sieve
 from facetry.operators.skew import lookup_join
 from facetry.sources.scratch import materialize
 
@@ -45,47 +45,92 @@ def combination_count(slots: Sequence[Slot]) -> Column:
     return F.aggregate(sizes, F.lit(1.0), lambda so_far, size: so_far * F.greatest(size, F.lit(1)))
 
 
-def look_up_combinations(
-    cells: DataFrame,
-    slots: Sequence[Slot],
-    selections: DataFrame,
-    merge: Callable[[DataFrame, list[str]], DataFrame],
-) -> DataFrame:
-    """Each ``selection`` with the merged rows of each of its combinations.
+class Combinations:
+    """The combinations of some distinct ``selections``, over the values that ``cells`` have.
 
-    Both inputs have a ``key`` to start from. The other columns of ``cells`` that belong to no slot
-    are the measures: ``merge(rows, group)`` reduces them to few rows per group, and must give the
-    same when applied to its own results.
+    Each selection names the ``series`` of rows that it reads; every series is rolled up by itself.
     """
-    steps = _steps([slot for slot in slots if is_combinable(slot)], selections)
-    ahead = [slot for step in steps for slot in step]
-    rows = cells.drop(*[slot.cell for slot in slots if slot not in ahead])
-    rows = merge(rows, ["key", *[slot.cell for slot in ahead]])
-    parts = {slot.position: ([F.col(slot.cell)], _picked(slot)) for slot in ahead}
-    if ranges := [slot for slot in ahead if _is_range(slot)]:
-        rows = materialize(rows)
-        blocks = RangeBlocks(rows, ranges, selections)
-        rows, selections = blocks.with_places(rows), blocks.with_stretches(selections)
-        parts |= {slot.position: (blocks.holding(slot), blocks.tiling(slot)) for slot in ranges}
-
-    wanted = _combinations(selections, steps, {place: own[1] for place, own in parts.items()})
-    beginnings = [{"step": F.lit(n), "key": F.col(f"key_{n}")} for n in range(len(steps) + 1)]
-    beginnings = materialize(wanted.select(fan_out(beginnings)).distinct())
-    are_few = is_small(beginnings)
-    for number, step in enumerate(steps, start=1):
-        # A join that is not a broadcast reads its rows twice, to find the hot keys.
-        rows = rows if are_few else materialize(rows)
-        for slot in step:
-            ways = [_spelt(slot, part) for part in parts[slot.position][0]]
-            rows = _extended(rows, F.array(F.lit(""), *ways)).drop(slot.cell)
-            ahead.remove(slot)
-        allowed = beginnings.where(F.col("step") == number).select("key")
-        if are_few:
-            rows = rows.join(F.broadcast(allowed), "key", "left_semi")
-        else:
-            rows = lookup_join(rows, allowed, ["key"], "left_semi")
-        rows = merge(rows, ["key", *[slot.cell for slot in ahead]])
-    return lookup_join(wanted.select("selection", "key"), materialize(rows), ["key"]).drop("key")
+
+    def __init__(self, cells: DataFrame, slots: Sequence[Slot], selections: DataFrame):
+        self._steps = _steps([slot for slot in slots if is_combinable(slot)], selections)
+        self._used = [slot for step in self._steps for slot in step]
+        self._cells = cells.drop(*[slot.cell for slot in slots if slot not in self._used])
+        if ranges := [slot for slot in self._used if _is_range(slot)]:
+            self._blocks = RangeBlocks(cells, ranges, selections)
+            selections = self._blocks.with_stretches(selections)
+        # A selection has many combinations, which carry a number instead of its long digest.
+        number = F.monotonically_increasing_id().alias("number")
+        parts = [self._parts(slot).alias(slot.wants) for slot in self._used]
+        self._selections = materialize(selections.select("selection", "series", number, *parts))
+        if picks := [slot for slot in self._used if not _is_range(slot)]:
+            self._picks = PickCodes(picks, self._selections)
+        self._layout = KeyLayout({s.position: self._coder(s).largest_code(s) for s in self._used})
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that make up a key."""
+        return self._layout.words
+
+    def keyed_rows(self) -> DataFrame:
+        """The rows of ``cells`` with a ``key`` in place of the columns that belong to a slot."""
+        rows = self._layout.blank(self._cells)
+        for slot in self._used:
+            rows = self._layout.packed(self._coder(slot).coded(rows, slot), slot)
+        return rows
+
+    def look_up(
+        self, rows: DataFrame, merge: Callable[[DataFrame, list[str]], DataFrame]
+    ) -> DataFrame:
+        """Each ``selection`` that has any rows, with these merged.
+
+        ``rows`` have a ``key`` and a ``series``. Their other columns are the measures:
+        ``merge(rows, group)`` reduces them to few rows per group, and must give the same when
+        applied to its own results.
+        """
+        group, wanted = [*self.key, "series"], self._wanted()
+        beginnings = [
+            F.xxhash64(*self._layout.only(done), "series") for done in accumulate(self._steps)
+        ]
+        counts = wanted.agg(F.count("*"), *map(F.approx_count_distinct, beginnings)).first()[1:]
+        rows = merge(rows, group)
+        for step, beginning, count in zip(self._steps, beginnings, counts, strict=True):
+            for slot in step:
+                forked = rows.withColumn("code", F.explode(self._ways(slot)))
+                rows = self._layout.packed(forked.where(F.isnotnull("code")), slot)
+            rows = merge(sieve.sift(rows, wanted, beginning, count), group)
+            if count > sieve.CAPACITY:
+                # What an overfull sieve lets pass would multiply in the following steps.
+                allowed = wanted.select(beginning.alias("beginning")).distinct()
+                rows = materialize(rows).withColumn("beginning", beginning)
+                rows = lookup_join(rows, allowed, ["beginning"], "left_semi").drop("beginning")
+        found = merge(lookup_join(wanted, materialize(rows), group).drop(*group), ["number"])
+        return self._selections.select("selection", "number").join(found, "number").drop("number")
+
+    def _coder(self, slot: Slot) -> RangeBlocks | PickCodes:
+        return self._blocks if _is_range(slot) else self._picks
+
+    def _parts(self, slot: Slot) -> Column:
+        """A selection's picked values or blocks; one null if it does not restrict the filter."""
+        parts = self._blocks.tiling(slot) if _is_range(slot) else _picked(slot)
+        return F.when(slot.is_wanted(), parts).otherwise(F.array(F.lit(None)))
+
+    def _ways(self, slot: Slot) -> Column:
+        """The codes under which a row goes on. All but 0 are null if it lies in no part."""
+        code = self._layout.code(slot)
+        parts = self._blocks.holding(slot, code) if _is_range(slot) else [code]
+        return F.array(F.lit(0), *[F.when(code > 0, part) for part in parts])
+
+    def _wanted(self) -> DataFrame:
+        """A row per combination: its ``key``, and its selection's ``number`` and ``series``."""
+        wanted = self._layout.blank(self._selections)
+        for slot in self._used:
+            part = F.explode(slot.wants)
+            if _is_range(slot):
+                wanted = wanted.withColumn("code", part)
+            else:
+                wanted = self._picks.coded(wanted.withColumn(slot.cell, part), slot)
+            wanted = self._layout.packed(wanted, slot)
+        return materialize(wanted.select("number", "series", *self.key))
 
 
 def _is_range(slot: Slot) -> bool:
@@ -105,27 +150,3 @@ def _picked(slot: Slot) -> Column:
     """The values that all of a selection's conditions on a pick list allow."""
     first = F.get(slot.wants, 0).cast("array<string>")
     return F.aggregate(slot.wants, first, lambda kept, terms: F.array_intersect(kept, terms))
-
-
-def _spelt(slot: Slot, part: Column) -> Column:
-    """A part as it stands in a key, or null. With filter and length spelt out, keys never clash."""
-    return F.concat(F.lit(f";{slot.position}:"), F.length(part).cast("string"), F.lit(":"), part)
-
-
-def _extended(rows: DataFrame, ways: Column) -> DataFrame:
-    forked = rows.withColumn("_way", F.explode(ways))
-    return forked.withColumn("key", F.concat("key", "_way")).drop("_way")
-
-
-def _combinations(
-    selections: DataFrame, steps: Sequence[Sequence[Slot]], parts: dict[int, Column]
-) -> DataFrame:
-    """A row per ``selection`` and ``key``, with ``key_<n>`` as that stands after n steps."""
-    wanted = selections.withColumn("key_0", F.col("key"))
-    for number, step in enumerate(steps, start=1):
-        for slot in step:
-            spelt = F.transform(parts[slot.position], partial(_spelt, slot))
-            ways = F.when(slot.is_wanted(), spelt)
-            wanted = _extended(wanted, ways.otherwise(F.array(F.lit(""))))
-        wanted = wanted.withColumn(f"key_{number}", F.col("key"))
-    return materialize(wanted.select("selection", "key", wanted.colRegex(r"`key_\d+`")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetry.browse.batch.anchors import count_anchored
-from facetry.browse.batch.choices import look_up_combinations
+from facetry.browse.batch.choices import Combinations
 from facetry.browse.batch.selections import Requests
 from facetry.browse.batch.slots import wanted_shape
 from facetry.browse.filters import Filter
@@ -45,10 +45,10 @@ def count_gathered(rows: DataFrame, requests: Requests) -> DataFrame:
 
 
 def _count_choices(cells: DataFrame, requests: Requests) -> DataFrame:
-    totals = look_up_combinations(
-        cells.withColumns({"key": F.lit(""), "count": F.lit(1)}),
-        requests.slots,
-        requests.selections(is_choice=True).withColumn("key", F.lit("")),
+    selections = requests.selections(is_choice=True).withColumn("series", F.lit(0))
+    combinations = Combinations(cells, requests.slots, selections)
+    totals = combinations.look_up(
+        combinations.keyed_rows().withColumns({"series": F.lit(0), "count": F.lit(1)}),
         lambda rows, group: rows.groupBy(group).agg(F.sum("count").alias("count")),
     )
-    return totals.groupBy("selection").agg(F.sum("count").alias("row_count"))
+    return totals.withColumnRenamed("count", "row_count")

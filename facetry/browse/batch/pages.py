@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetry.browse.batch.anchors import matching_cells
-from facetry.browse.batch.choices import look_up_combinations
+from facetry.browse.batch.choices import Combinations
 from facetry.browse.batch.counts import count_gathered
 from facetry.browse.batch.selections import Requests
 from facetry.browse.filters import Filter
@@ -79,12 +79,12 @@ class _Finder:
         """The first rows of each combination, for the pages whose selection is made of such."""
         pages = self._asked.where("is_choice").drop("request_id").distinct()
         in_use = self._asked.where("is_choice").agg(F.collect_set("sort")).first()[0]
-        key = F.col("sort").cast("string")
-        rows = self._cells.withColumn("sort", F.explode(literal_list(in_use, "bigint")))
-        found = look_up_combinations(
-            rows.withColumns({"key": key, "order": self._order}).drop("sort", "row"),
-            self._requests.slots,
-            pages.withColumns({"key": key, "selection": F.col("page")}),
+        selections = pages.withColumns({"series": F.col("sort"), "selection": F.col("page")})
+        combinations = Combinations(self._cells, self._requests.slots, selections)
+        sorts = F.explode(literal_list(in_use, "bigint"))
+        rows = combinations.keyed_rows().withColumn("sort", sorts)
+        found = combinations.look_up(
+            rows.withColumns({"series": F.col("sort"), "order": self._order}).drop("sort", "row"),
             lambda rows, group: top_per_group(rows, group, ["order"], self._size, "n").drop("n"),
         )
         return found.withColumnRenamed("selection", "page")

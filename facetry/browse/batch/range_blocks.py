@@ -2,6 +2,7 @@
 
 A filter's distinct values are numbered in order. A block of level n holds ``4 ** n`` consecutive
 places, so a value lies in one block per level, and a range is tiled by at most six per level.
+The blocks' codes run from 1, level after level.
 """
 
 from collections.abc import Sequence
@@ -43,11 +44,13 @@ class RangeBlocks:
         self._slots, self._places = slots, materialize(counted.rows.withColumn("below", below))
         self._value_counts = dict(self._places.groupBy("slot").max("up_to").collect())
 
-    def with_places(self, rows: DataFrame) -> DataFrame:
-        """The rows, with each range filter's cell replaced by its place from 0."""
-        for slot in self._slots:
-            rows = self._placed(rows, slot, F.col(slot.cell), "below", slot.cell)
-        return rows
+    def largest_code(self, slot: Slot) -> int:
+        """A number that no code of the filter's blocks exceeds."""
+        return self._first_code(slot, self._shifts(slot)[-1] + _LEVEL_BITS) - 1
+
+    def coded(self, rows: DataFrame, slot: Slot) -> DataFrame:
+        """The rows, with the filter's cell replaced by the ``code`` of its smallest block."""
+        return self._placed(rows, slot, F.col(slot.cell), "up_to", "code").drop(slot.cell)
 
     def with_stretches(self, selections: DataFrame) -> DataFrame:
         """The selections, with each range's first place and the place after its last."""
@@ -57,28 +60,36 @@ class RangeBlocks:
             selections = self._placed(selections, slot, high, "up_to", f"{slot.wants}_stop")
         return selections
 
-    def holding(self, slot: Slot) -> list[Column]:
-        """The names of the blocks that a row of ``with_places`` lies in."""
-        return [_name(shift, F.shiftright(slot.cell, shift)) for shift in self._shifts(slot)]
+    def holding(self, slot: Slot, code: Column) -> list[Column]:
+        """The codes of all blocks that a row of ``coded`` lies in."""
+        return [
+            self._first_code(slot, shift) + F.shiftright(code - 1, shift)
+            for shift in self._shifts(slot)
+        ]
 
     def tiling(self, slot: Slot) -> Column:
-        """The names of the largest blocks that make up a range of ``with_stretches``."""
+        """The codes of the largest blocks that make up a range of ``with_stretches``."""
 
         def inside(shift: int) -> tuple[Column, Column]:
             first = F.shiftright(F.col(f"{slot.wants}_first") + (1 << shift) - 1, shift)
             return first, F.shiftright(f"{slot.wants}_stop", shift)
 
-        def named_blocks(shift: int, first: Column, stop: Column) -> Column:
-            numbers = F.when(first < stop, F.sequence(first, stop - 1))
-            return F.transform(numbers, lambda number: _name(shift, number))
+        def blocks(shift: int, first: Column, stop: Column) -> Column:
+            offset = self._first_code(slot, shift)
+            codes = F.sequence(first + offset, stop + offset - 1)
+            return F.when(first < stop, codes).otherwise(F.array())
 
         margins = []
         for shift in self._shifts(slot):
             first, stop = inside(shift)
             left, right = (F.shiftleft(end, _LEVEL_BITS) for end in inside(shift + _LEVEL_BITS))
-            margins.append(named_blocks(shift, first, F.least(left, stop)))
-            margins.append(named_blocks(shift, F.greatest(left, right), stop))
-        return F.flatten(F.array_compact(F.array(*margins)))
+            margins.append(blocks(shift, first, F.least(left, stop)))
+            margins.append(blocks(shift, F.greatest(left, right), stop))
+        return F.concat(*margins)
+
+    def _first_code(self, slot: Slot, shift: int) -> int:
+        count = self._value_counts[slot.position]
+        return 1 + sum((count >> lower) + 1 for lower in range(0, shift, _LEVEL_BITS))
 
     def _shifts(self, slot: Slot) -> range:
         return range(0, max(1, self._value_counts[slot.position].bit_length()), _LEVEL_BITS)
@@ -89,7 +100,3 @@ class RangeBlocks:
         own = self._places.where(F.col("slot") == slot.position).select("number", how)
         joined = lookup_join(rows.withColumn("number", number), own, ["number"], "left")
         return joined.withColumn(name, F.col(how)).drop("number", how)
-
-
-def _name(shift: int, number: Column) -> Column:
-    return F.concat(F.lit(f"{shift}/"), number.cast("string"))
