@@ -35,13 +35,16 @@ def is_combinable(slot: Slot) -> bool:
     return slot.filter_type in ("select_list", "range")
 
 
-def combination_count(slots: Sequence[Slot]) -> Column:
-    """About how many combinations a selection's picks and ranges make."""
-    sizes = [
-        F.when(slot.is_wanted(), _TYPICAL_BLOCKS if _is_range(slot) else F.size(_picked(slot)))
-        for slot in filter(is_combinable, slots)
-    ]
-    sizes = F.array_compact(F.array(*sizes).cast("array<int>"))
+def combinations_per_value(slots: Sequence[Slot]) -> Column:
+    """About how many combinations a selection makes for each value of its longest pick list."""
+    sizes, lengths = [], [F.lit(1)]
+    for slot in filter(is_combinable, slots):
+        if _is_range(slot):
+            sizes.append(F.when(slot.is_wanted(), _TYPICAL_BLOCKS))
+        else:
+            lengths.append(F.when(slot.is_wanted(), F.size(_picked(slot))))
+    shorter = F.slice(F.sort_array(F.array(*lengths), asc=False), 2, len(lengths))
+    sizes = F.concat(F.array(*sizes).cast("array<int>"), shorter)
     return F.aggregate(sizes, F.lit(1.0), lambda so_far, size: so_far * F.greatest(size, F.lit(1)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetry.browse.batch.anchors import matching_cells
-from facetry.browse.batch.choices import combination_count, is_combinable
+from facetry.browse.batch.choices import combinations_per_value, is_combinable
 from facetry.browse.batch.slots import Slot, assign_slots
 from facetry.browse.filters import Filter
 from facetry.frames import all_of
@@ -17,7 +17,8 @@ from facetry.operators.sizing import spread
 from facetry.operators.skew import lookup_join
 from facetry.sources.scratch import materialize
 
-# A selection with more combinations than this is answered from an anchor.
+# A selection with more combinations than this per picked value is answered from an anchor. One
+# long list is no reason for that: its combinations grow with the list, its hits with the dataset.
 MAX_COMBINATIONS = 1_000
 
 # About this many conditions at most are gathered into one row. A longer request is cut into parts.
@@ -53,7 +54,7 @@ class Requests:
             parts = materialize(_gather(cut, slots, "request_id", "part"))
             conditions = marked.where(F.isnull("_length"))
         is_choice = all_of(~slot.is_wanted() for slot in slots if not is_combinable(slot))
-        is_choice &= combination_count(slots) <= MAX_COMBINATIONS
+        is_choice &= combinations_per_value(slots) <= MAX_COMBINATIONS
         whole = _gather(spread(conditions), slots, "request_id").withColumn("is_choice", is_choice)
         return cls(slots, materialize(whole), parts)
 

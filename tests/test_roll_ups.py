@@ -54,3 +54,21 @@ def test_a_sieve_keeps_every_partner_and_few_others(spark, monkeypatch, words, s
     kept = sieve.sift(spark.range(11_000), spark.range(1000), F.xxhash64("id"), 1000)
     ids = sorted(row.id for row in kept.collect())
     assert ids[:1000] == list(range(1000)) and len(ids) < 1000 + strays
+
+
+def test_long_pick_lists_with_two_ranges_share_the_roll_ups(spark, monkeypatch):
+    def refuse(*_):
+        pytest.fail("every request was paired with the rows under its own list")
+
+    monkeypatch.setattr(counts, "count_anchored", refuse)
+    table = [(n % 71, n % 23, n % 19) for n in range(3000)]
+    log, expected = [], {}
+    for n in range(12):
+        log += [
+            (n, "drug", [str(drug) for drug in range(n, n + 60)], None, None),
+            (n, "year", None, float(n), 20.0),
+            (n, "dose", None, None, n + 0.5),
+        ]
+        expected[n] = sum(n <= d < n + 60 and n <= y <= 20 and dose <= n for d, y, dose in table)
+    rows = frame(spark, "drug int, year int, dose int", table)
+    assert counted(rows, {"drug": "select_list", "year": "range", "dose": "range"}, log) == expected
