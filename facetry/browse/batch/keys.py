@@ -22,10 +22,10 @@ class KeyLayout:
     """Gives each filter, by position, enough bits in one of the ``words`` for its largest code."""
 
     def __init__(self, largest_codes: Mapping[int, int]):
-        self.words, self._fields, used = ["word_0"], {}, 0
+        self.words, self._fields, used = [], {}, 0
         for position, largest in largest_codes.items():
             width = largest.bit_length()
-            if used + width > _BITS_PER_WORD:
+            if not self.words or used + width > _BITS_PER_WORD:
                 self.words.append(f"word_{len(self.words)}")
                 used = 0
             self._fields[position] = self.words[-1], used, ((1 << width) - 1) << used

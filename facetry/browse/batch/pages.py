@@ -12,7 +12,8 @@ from facetry.browse.batch.selections import Requests
 from facetry.browse.filters import Filter
 from facetry.frames import literal_list, record, union_all
 from facetry.functions.text import column, digest
-from facetry.operators.ordering import top_per_group
+from facetry.operators.ordering import contenders, sort_evenly, top_per_group
+from facetry.operators.sieve import sift
 from facetry.operators.skew import lookup_join
 from facetry.session import run_concurrently
 from facetry.sources.scratch import materialize
@@ -32,8 +33,9 @@ def first_pages(
     last, by a request's least such name if that is ``sortable``, and then by ``id_column``. A
     request without matches gets one row, with position 0 and no id.
 
-    Roll-ups keep only their first rows, so a wide range or a common value costs no more than a rare
-    one. Other selections fetch their matches, of which each task passes on the first.
+    Roll-ups keep only the ranks of their first rows, so a wide range or a common value costs no
+    more than a rare one. Other selections fetch their matches, of which each task passes on the
+    first.
     """
     requests = Requests.gather(filters, conditions)
     sort = F.array_position(literal_list(sortable, "string"), F.min("sort_column"))
@@ -44,16 +46,15 @@ def first_pages(
 
     keys = {f"by_{number}": column(name) for number, name in enumerate(sortable, start=1)}
     cells = requests.cells(rows, record(**keys, id=column(id_column)).alias("row"))
-    finder = _Finder(cells, requests, asked, _order(len(sortable)), size)
-    counts, *found = run_concurrently(
+    finder = _Finder(cells, requests, asked, len(sortable), size)
+    counts, *pages = run_concurrently(
         rows.sparkSession, lambda: count_gathered(rows, requests), finder.chosen, finder.fetched
     )
-    pages = top_per_group(union_all(found), ["page"], ["order"], size, "position")
     served = asked.select("request_id", "page").join(counts, "request_id")
-    return lookup_join(served, materialize(pages), ["page"], "left").select(
+    return lookup_join(served, union_all(pages), ["page"], "left").select(
         "request_id",
         F.zeroifnull("position").alias("position"),
-        F.col("order.id").alias("id"),
+        "id",
         F.col("row_count").alias("total_rows"),
     )
 
@@ -66,31 +67,61 @@ def _order(sort_count: int) -> Column:
     return record(is_null=is_null, **keys, has_no_id=F.isnull(row["id"]), id=row["id"])
 
 
+def _order_under(sort: int) -> Column:
+    """A smaller struct that sorts like ``_order`` under one given sort."""
+    row = F.col("row")
+    key = {"is_null": F.isnull(row[f"by_{sort}"]), "by": row[f"by_{sort}"]} if sort else {}
+    return record(**key, has_no_id=F.isnull(row["id"]), id=row["id"])
+
+
 class _Finder:
-    """Finds rows of ``page`` and ``order``, among which are the first ones of every page."""
+    """Finds the rows of every page, as ``page``, ``position`` and ``id``."""
 
     def __init__(
-        self, cells: DataFrame, requests: Requests, asked: DataFrame, order: Column, size: int
+        self, cells: DataFrame, requests: Requests, asked: DataFrame, sort_count: int, size: int
     ):
         self._cells, self._requests, self._asked = cells, requests, asked
-        self._order, self._size = order, size
+        self._order, self._size = _order(sort_count), size
 
     def chosen(self) -> DataFrame:
-        """The first rows of each combination, for the pages whose selection is made of such."""
+        """The pages whose selection is made of combinations.
+
+        The rows that can reach a page are sorted once. From then on a row is just its rank, and a
+        roll-up has one short list of ranks per key.
+        """
         pages = self._asked.where("is_choice").drop("request_id").distinct()
         in_use = self._asked.where("is_choice").agg(F.collect_set("sort")).first()[0]
         selections = pages.withColumns({"series": F.col("sort"), "selection": F.col("page")})
         combinations = Combinations(self._cells, self._requests.slots, selections)
-        sorts = F.explode(literal_list(in_use, "bigint"))
-        rows = combinations.keyed_rows().withColumn("sort", sorts)
-        found = combinations.look_up(
-            rows.withColumns({"series": F.col("sort"), "order": self._order}).drop("sort", "row"),
-            lambda rows, group: top_per_group(rows, group, ["order"], self._size, "n").drop("n"),
-        )
-        return found.withColumnRenamed("selection", "page")
+        orders = {sort: _order_under(sort) for sort in sorted(in_use)}
+        key, row_id = combinations.key, F.col("row.id")
+        rows = contenders(combinations.keyed_rows(), key, orders, self._size, row_id, "sort")
+        ranked = self._ranked(rows, key)
+        singles = ranked.select(*key, F.col("sort").alias("series"), F.array("rank").alias("ranks"))
+        firsts = materialize(combinations.look_up(singles, self._merge))
+
+        listed = firsts.select("selection", F.posexplode("ranks").alias("index", "rank"))
+        count = listed.agg(F.approx_count_distinct("rank")).first()[0]
+        ids = sift(ranked.select("rank", "id"), listed, F.xxhash64("rank"), count)
+        found = lookup_join(listed, ids, ["rank"])
+        return materialize(found.selectExpr("selection AS page", "index + 1 AS position", "id"))
+
+    def _ranked(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """``key``, ``sort``, ``id`` and a unique ``rank`` that rises with that sort's order."""
+        rows = rows.withColumn("order", self._order).select(*key, "sort", "order.*")
+        ordered = sort_evenly(rows, rows.drop(*key).columns)
+        rank = F.monotonically_increasing_id().alias("rank")
+        return materialize(ordered.select(*key, "sort", "id", rank))
+
+    def _merge(self, rows: DataFrame, group: list[str]) -> DataFrame:
+        """A group's least ``ranks``. These can only be in the lists that start lowest."""
+        rows = rows.withColumn("least", F.get("ranks", 0))
+        leading = top_per_group(rows, group, ["least"], self._size, "place")
+        ranks = F.sort_array(F.flatten(F.collect_list("ranks")))
+        return leading.groupBy(group).agg(F.slice(ranks, 1, self._size).alias("ranks"))
 
     def fetched(self) -> DataFrame:
-        """All matches of the other pages; of identical rows no more than a page can hold."""
+        """The other pages, from all their matches; of identical rows no more than a page holds."""
         requests, asked = self._requests, self._asked
         matches = matching_cells(self._cells, requests.slots, requests.selections(is_choice=False))
         matches = materialize(matches.select("selection", "row", "count"))
@@ -101,4 +132,6 @@ class _Finder:
             found.append(lookup_join(requests.matches_of_parts(self._cells), pages, ["request_id"]))
         copies = F.least("count", F.lit(self._size)).cast("int")
         orders = F.explode(F.array_repeat(self._order, copies))
-        return union_all(found).select("page", orders.alias("order"))
+        rows = union_all(found).select("page", orders.alias("order"))
+        firsts = top_per_group(rows, ["page"], ["order"], self._size, "position")
+        return materialize(firsts.select("page", "position", "order.id"))

@@ -1,8 +1,8 @@
 """Ranges as unions of a few aligned blocks, so that they can be looked up by equality.
 
-A filter's distinct values are numbered in order. A block of level n holds ``4 ** n`` consecutive
-places, so a value lies in one block per level, and a range is tiled by at most six per level.
-The blocks' codes run from 1, level after level.
+A filter's values are numbered in order, and those with no asked end between them share a *place*.
+A block of level n holds ``4 ** n`` consecutive places, so a value lies in one block per level, and
+a range is tiled by at most six per level. The blocks' codes run from 1, level after level.
 """
 
 from collections.abc import Sequence
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from facetry.browse.batch.slots import Slot
 from facetry.frames import fan_out
 from facetry.operators.ordering import Ordered
+from facetry.operators.sizing import MAX_BROADCAST_ROWS
 from facetry.operators.skew import lookup_join
 from facetry.sources.scratch import materialize
 
 _LEVEL_BITS = 2
 
+_ROLES = ("value", "low", "high")
+
 
 def _ends(slot: Slot) -> tuple[Column, Column]:
     low, high = slot.common_range()
@@ -28,21 +31,31 @@ class RangeBlocks:
     """The places of the values that ``rows`` have, and of the ends that ``selections`` ask for."""
 
     def __init__(self, rows: DataFrame, slots: Sequence[Slot], selections: DataFrame):
-        def listed(slot: Slot, number: Column, is_value: int) -> dict[str, Column]:
-            return {"slot": F.lit(slot.position), "number": number, "is_value": F.lit(is_value)}
+        def listed(slot: Slot, number: Column, role: str) -> dict[str, Column]:
+            roles = {name: F.lit(name == role) for name in _ROLES}
+            return {"slot": F.lit(slot.position), "number": number, **roles}
 
-        values = rows.select(fan_out([listed(slot, F.col(slot.cell), 1) for slot in slots]))
-        ends = selections.select(fan_out([listed(s, end, 0) for s in slots for end in _ends(s)]))
+        values = [listed(slot, F.col(slot.cell), "value") for slot in slots]
+        ends = [listed(s, *end) for s in slots for end in zip(_ends(s), ("low", "high"))]
         numbers = (
-            values.union(ends)
+            rows.select(fan_out(values))
+            .union(selections.select(fan_out(ends)))
             .dropna()
             .groupBy("slot", "number")
-            .agg(F.max("is_value").alias("is_value"))
+            .agg(*[F.bool_or(role).alias(role) for role in _ROLES])
+        )
+        last = {f"last_{role}": F.when(F.col(role), F.col("number")) for role in _ROLES}
+        is_cut_off = "last_value IS NULL OR low OR last_low > last_value OR last_high >= last_value"
+        opens = F.when(F.col("value") & F.expr(is_cut_off), 1).otherwise(0)
+        counted = (
+            Ordered.by(numbers, ["number"], ["slot"]).previous_max(**last).running_sum(up_to=opens)
         )
-        counted = Ordered.by(numbers, ["number"], ["slot"]).running_sum(up_to=F.col("is_value"))
-        below = F.col("up_to") - F.col("is_value")
-        self._slots, self._places = slots, materialize(counted.rows.withColumn("below", below))
-        self._value_counts = dict(self._places.groupBy("slot").max("up_to").collect())
+        below = (F.col("up_to") - opens).alias("below")
+        self._slots = slots
+        self._places = materialize(counted.rows.select("slot", "number", "up_to", below))
+        sizes = self._places.groupBy("slot").agg(F.max("up_to"), F.count("*")).collect()
+        self._place_counts = {position: places for position, places, _ in sizes}
+        self._number_counts = {position: count for position, _, count in sizes}
 
     def largest_code(self, slot: Slot) -> int:
         """A number that no code of the filter's blocks exceeds."""
@@ -88,15 +101,19 @@ class RangeBlocks:
         return F.concat(*margins)
 
     def _first_code(self, slot: Slot, shift: int) -> int:
-        count = self._value_counts[slot.position]
+        count = self._place_counts[slot.position]
         return 1 + sum((count >> lower) + 1 for lower in range(0, shift, _LEVEL_BITS))
 
     def _shifts(self, slot: Slot) -> range:
-        return range(0, max(1, self._value_counts[slot.position].bit_length()), _LEVEL_BITS)
+        return range(0, max(1, self._place_counts[slot.position].bit_length()), _LEVEL_BITS)
 
     def _placed(
         self, rows: DataFrame, slot: Slot, number: Column, how: str, name: str
     ) -> DataFrame:
         own = self._places.where(F.col("slot") == slot.position).select("number", how)
-        joined = lookup_join(rows.withColumn("number", number), own, ["number"], "left")
+        rows = rows.withColumn("number", number)
+        if self._number_counts[slot.position] <= MAX_BROADCAST_ROWS:
+            joined = rows.join(F.broadcast(own), "number", "left")
+        else:
+            joined = lookup_join(rows, own, ["number"], "left")
         return joined.withColumn(name, F.col(how)).drop("number", how)

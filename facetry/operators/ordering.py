@@ -16,6 +16,11 @@ from facetry.sources.scratch import materialize
 
 _SLICE = "_slice"
 
+# A group is crowded if it has so many rows for each one wanted. The bounds of so many crowded
+# groups at most are broadcast; smaller groups keep all their rows.
+_CROWDING = 10
+_MAX_BOUNDED_GROUPS = 20_000
+
 
 @dataclass(frozen=True)
 class Ordered:
@@ -117,6 +122,44 @@ def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return marked.orderBy(*order, "_origin").drop("_origin")
 
 
+def contenders(
+    rows: DataFrame,
+    group: Sequence[str],
+    orders: Mapping[int, Column],
+    count: int,
+    identity: Column,
+    name: str,
+) -> DataFrame:
+    """Each row once per order in which it may be among the first ``count`` of its group.
+
+    The column ``name`` holds the order's number. An order is a value that is never null, such as a
+    struct. A crowded group is dealt into ``count`` hands by ``identity``. Each hand has a first
+    row, so a row behind all of these has ``count`` rows before it and is left out. One pass finds
+    these bounds for all orders, and only the hands' first rows are shuffled.
+    """
+    dealt, bound = rows, {number: f"_bound_{number}" for number in orders}
+    if group:
+        sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
+        crowded = sizes.where(F.col("_size") > _CROWDING * count).orderBy(F.desc("_size"), *group)
+        dealt = rows.join(F.broadcast(crowded.limit(_MAX_BOUNDED_GROUPS)), list(group), "left_semi")
+    bounds = (
+        dealt.groupBy(F.pmod(F.xxhash64(identity), F.lit(max(count, 1))), *group)
+        .agg(F.count("*"), *[F.min(orders[number]).alias(own) for number, own in bound.items()])
+        .groupBy(*group)
+        .agg(F.count("*").alias("_hands"), *[F.max(own).alias(own) for own in bound.values()])
+        .where(F.col("_hands") == count)
+        .select(*group, F.struct("_hands", *bound.values()).alias("_bounds"))
+    )
+    if group:
+        rows = rows.join(F.broadcast(bounds), list(group), "left")
+    else:
+        rows = rows.withColumn("_bounds", bounds.scalar())
+    limits = F.col("_bounds")
+    within = [F.when(limits.isNull() | (orders[n] <= limits[own]), n) for n, own in bound.items()]
+    numbers = F.explode(F.array(*within).cast("array<bigint>"))
+    return rows.withColumn(name, numbers).where(F.isnotnull(name)).drop("_bounds")
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, name: str
 ) -> DataFrame:
